@@ -1,0 +1,13 @@
+"""Adding a column that is expensive to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for costly expressions that later filters refer to.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into it,
+    so a JSON payload would be parsed once per condition. No filter moves below an ``explode``.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
