@@ -5,6 +5,7 @@ import pytest
 
 from storylink.operators.skew import ROWS_PER_SALT_SETTING
 from storylink.session import create_session
+from tests.odd_archive import OddRows, write_archive
 from tests.support import settings
 
 
@@ -31,6 +32,16 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("odd"), **OddRows(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcast joins, and salted hot keys."""
