@@ -29,20 +29,24 @@ def parse_whole(text: Column, schema: str) -> Column:
 
 
 def string_of(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The value if it is a JSON string, else null. Of all JSON types only strings cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
-def number_of(value: Column) -> Column:
-    """The value if it is a whole number, written with or without quotes, else null."""
-    is_scalar = F.schema_of_variant(value).isin("BIGINT", "STRING")
-    return F.when(is_scalar, parse_number(value.try_cast("string")))
+def strings_of(value: Column) -> Column:
+    """The entries of a JSON array, with null for each that is no string; null for other values."""
+    return value.try_cast("array<binary>").cast("array<string>")
+
 
+def field_of_each(value: Column, field: str) -> Column:
+    """Like ``strings_of``, for one field of each object in a JSON array."""
+    return value.try_cast(f"array<struct<{field}: binary>>")[field].cast("array<string>")
 
-def strings_of(value: Column, path: str = "$") -> Column:
-    """The string at ``path`` in each entry of a JSON array, nulls kept; null for other values."""
-    entries = value.try_cast("array<variant>")
-    return F.transform(entries, lambda entry: string_of(F.try_variant_get(entry, path, "variant")))
+
+def number_of(value: Column) -> Column:
+    """The value if it is a whole number, written with or without quotes, else null."""
+    unquoted = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("string"))
+    return parse_number(F.coalesce(string_of(value), unquoted))
 
 
 def json_array(*values: Column) -> Column:

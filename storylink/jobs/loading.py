@@ -9,6 +9,8 @@ from storylink.sources.lines import read_folder
 from storylink.sources.news_files import Feed, check_lines
 from storylink.sources.post_files import extract_posts
 
+LOADED_POSTS = "file_name string, post_ts timestamp, urls array<string>, text string"
+
 
 def load_news(
     spark: SparkSession, feed: Feed, folder: str, target: str, prefixes: Sequence[str] = ("",)
@@ -44,11 +46,14 @@ def read_rejected(spark: SparkSession, path: str) -> DataFrame:
     return _read_status(spark, path, "reason string, raw_line string", "rejected")
 
 
-def load_posts(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Type raw post files into the new folder ``target``, and return its rows.
+def load_posts(spark: SparkSession, folder: str, target: str) -> None:
+    """Type raw post files into the new folder ``target``.
 
     Every line that is not blank gives a row; a bad line gives nulls and never stops the job.
     """
-    posts = extract_posts(read_folder(spark, folder))
-    posts.write.parquet(target)
-    return spark.read.schema(posts.schema).parquet(target)
+    extract_posts(read_folder(spark, folder)).write.parquet(target)
+
+
+def read_loaded_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``load_posts`` wrote."""
+    return spark.read.schema(LOADED_POSTS).parquet(path)

@@ -56,7 +56,7 @@ def build_serving_table(events: DataFrame, mentions: DataFrame, target: str) ->
 def read_serving_table(
     spark: SparkSession,
     path: str,
-    dates: Iterable[datetime.date] | None = None,
+    dates: Iterable[datetime.date | str] | None = None,
     with_changes: bool = False,
 ) -> DataFrame:
     """The current serving rows, of all dates or reading only some; optionally with ``change_kind``."""
@@ -64,6 +64,18 @@ def read_serving_table(
     return serving_rows(stored, "change_kind") if with_changes else serving_rows(stored)
 
 
+def look_up_url(
+    spark: SparkSession, path: str, url: str, first_day: datetime.date, last_day: datetime.date
+) -> DataFrame:
+    """The serving rows of one URL within some days, best match first.
+
+    Only those dates are read, and as their files are sorted by URL, only a sliver of each.
+    """
+    dates = Table.open(spark, path).partitions_between(first_day, last_day)
+    found = read_serving_table(spark, path, dates).where(F.col("url") == url)
+    return found.orderBy(F.desc("event_date"), "event_id")
+
+
 def merge_delivery(spark: SparkSession, events_folder: str, mentions_folder: str, target: str) -> int:
     """Merge the files that the table has not seen yet, and return how many there were.
 

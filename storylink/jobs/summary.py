@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 
 from storylink.functions.text import keywords
 from storylink.operators.matching import link_index, match_links, matchable, post_links
+from storylink.operators.skew import find_hot_keys
 from storylink.sources.messages import POST, SUMMARY
 from storylink.sources.topics import POSITION, Topic, as_messages
 
 
+def _links(messages: DataFrame) -> DataFrame:
+    links = matchable(post_links(POST.readable(messages)))
+    return links.select(*POSITION, "post_ts", "post_date", "link", "text")
+
+
 def publish_match_summaries(posts_topic: Topic, events: DataFrame, summary_topic: Topic) -> None:
     """Match the whole post topic and publish time, link, text, keywords and event id per match."""
-    posts = POST.readable(posts_topic.read(events.sparkSession))
-    links = matchable(post_links(posts)).select(*POSITION, "post_ts", "post_date", "link", "text")
+    messages = posts_topic.read(events.sparkSession)
+    hot = find_hot_keys(messages, ["link"], derive=_links)
     index = link_index(events.withColumn("keywords", keywords()), carry=["keywords"])
-    matches = match_links(links, index).withColumnRenamed("link", "first_link")
+    matches = match_links(_links(messages), index, hot=hot).withColumnRenamed("link", "first_link")
     summary_topic.publish(as_messages(matches, SUMMARY.payload()))

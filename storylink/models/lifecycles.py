@@ -34,7 +34,8 @@ def lifecycle_clusters(mentions: DataFrame, n_clusters: int = 5) -> DataFrame:
         return events.withColumn("cluster_no", F.lit(0))
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
     shapes = assembler.transform(materialize(events.groupBy(*SHARES).count(), "distinct-shapes"))
-    learner = KMeans(k=n_clusters, weightCol="count", maxIter=50, tol=1e-3)
+    # The row solver, unlike the default one, copes with fewer distinct shapes than clusters.
+    learner = KMeans(k=n_clusters, weightCol="count", maxIter=50, tol=1e-3, solver="row")
     model = min(
         (learner.setSeed(seed).fit(shapes) for seed in range(_RESTARTS)),
         key=lambda fitted: fitted.summary.trainingCost,

@@ -13,48 +13,89 @@ from pyspark.sql import functions as F
 
 from storylink.functions.text import content_words
 from storylink.operators.matching import distinct_matches
-from storylink.scratch import materialize
+from storylink.scratch import materialize, materialize_measured
+from storylink.session import shuffle_partitions
 
 VOCABULARY_SIZE = 50_000
 WORDS_PER_TOPIC = 8
-# LDA gives every document a little of every topic; below this share it is only that smoothing.
-MIN_TOPIC_SHARE = 0.1
+# An event's lesser topics are listed if they have at least this share of its words.
+MIN_TOPIC_SHARE = 0.15
+
+# A word that is used for more than both this share and this number of events is a stop word.
+_STOP_WORD_SHARE = 0.05
+_STOP_WORD_EVENTS = 50
+# Firm priors: under the sparse defaults, short documents lock into their random first topics.
+_TOPIC_PRIOR = 0.3
+_WORD_PRIOR = 0.5
+_UPDATES = 30
+_DOCUMENTS_PER_UPDATE = 4_000
 
 
 def event_documents(posts: DataFrame, events: DataFrame) -> tuple[DataFrame, list[str]]:
     """Per matched event, the vocabulary ``words`` of its posts; and the vocabulary.
 
-    The vocabulary is the words used for the most events, so no document outgrows it.
+    The vocabulary is the most widespread words that link at least two events and are no stop
+    words. Its size is fixed, so no document outgrows it, however many posts an event has.
     """
     matches = distinct_matches(posts, events, ["full_text"])
-    used = matches.select("event_id", F.explode(content_words("full_text")).alias("word")).distinct()
-    used = materialize(used, "event-words")
-    common = used.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    vocabulary = materialize(common.select("word"), "vocabulary")
-    documents = used.join(F.broadcast(vocabulary), "word").groupBy("event_id").agg(
-        F.sort_array(F.collect_list("word")).alias("words")
+    used, measured = materialize_measured(
+        matches.select("event_id", F.explode(content_words("full_text")).alias("word")).distinct(),
+        "event-words",
+        n_events=F.approx_count_distinct("event_id"),
+    )
+    most_events = max(_STOP_WORD_SHARE * measured["n_events"], _STOP_WORD_EVENTS)
+    telling = used.groupBy("word").count().where(F.col("count").between(2, most_events))
+    vocabulary = materialize(
+        telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word"), "vocabulary"
     )
-    return materialize(documents, "event-documents"), sorted(row.word for row in vocabulary.collect())
+    documents = (
+        used.join(F.broadcast(vocabulary), "word")
+        .repartition(shuffle_partitions(posts.sparkSession), "event_id")
+        .groupBy("event_id")
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+    )
+    words = sorted(row.word for row in vocabulary.collect())
+    return materialize(documents, "event-documents"), words
 
 
 def learn_topics(documents: DataFrame, vocabulary: list[str], n_topics: int) -> PipelineModel:
-    """Fit latent Dirichlet allocation to the documents."""
+    """Fit latent Dirichlet allocation in mini-batches that add up to at least one whole pass."""
     if not vocabulary:
-        raise ValueError("no matched post has any words to learn from")
+        raise ValueError("the matched posts share no words to learn topics from")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    learner = LDA(k=n_topics, maxIter=30, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    learner = LDA(
+        k=n_topics,
+        maxIter=_UPDATES,
+        subsamplingRate=min(0.5, max(_DOCUMENTS_PER_UPDATE / documents.count(), 1 / _UPDATES)),
+        docConcentration=[_TOPIC_PRIOR],
+        topicConcentration=_WORD_PRIOR,
+        optimizeDocConcentration=False,
+        learningOffset=1.0,
+        seed=0,
+    )
     return PipelineModel([counter, learner.fit(counter.transform(documents))])
 
 
 def event_topics(posts: DataFrame, events: DataFrame, n_topics: int = 24) -> DataFrame:
-    """One row per matched event and topic that it has a real ``share`` of, with the topic's words."""
+    """Each event's main topics: their ``share`` of its posts' words, and their own ``top_words``."""
     documents, vocabulary = event_documents(posts, events)
     model = learn_topics(documents, vocabulary, n_topics)
-    described = sorted(model.stages[-1].describeTopics(WORDS_PER_TOPIC).collect())
-    labels = F.lit([" ".join(vocabulary[place] for place in topic.termIndices) for topic in described])
-    mixed = model.transform(documents).select("event_id", vector_to_array("topicDistribution").alias("shares"))
+    labels = [
+        " ".join(vocabulary[place] for place in topic.termIndices)
+        for topic in sorted(model.stages[-1].describeTopics(WORDS_PER_TOPIC).collect())
+    ]
+    # The model's weights include the prior. Without it, they say how the words themselves divide.
+    n_words = F.size("words")
+    share = (F.col("weight") * (n_words + n_topics * _TOPIC_PRIOR) - _TOPIC_PRIOR) / n_words
     return (
-        mixed.select("event_id", "shares", F.posexplode("shares").alias("topic_no", "share"))
-        .where(F.col("share") >= F.least(F.array_max("shares"), F.lit(MIN_TOPIC_SHARE)))
-        .select("event_id", "topic_no", "share", labels[F.col("topic_no")].alias("top_words"))
+        model.transform(documents)
+        .withColumn("weights", vector_to_array("topicDistribution"))
+        .select("*", F.posexplode("weights").alias("topic_no", "weight"))
+        .where((share >= MIN_TOPIC_SHARE) | (F.col("weight") == F.array_max("weights")))
+        .select(
+            "event_id",
+            "topic_no",
+            share.alias("share"),
+            F.lit(labels)[F.col("topic_no")].alias("top_words"),
+        )
     )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from storylink.functions.text import keywords, pack
 from storylink.functions.times import DAY, MINUTE, elapsed, packed_digits, whole_units
 from storylink.operators.ranking import best_row
+from storylink.operators.skew import skew_join
+from storylink.scratch import materialize
 
 LIST_COLUMNS = ("source_names", "mention_urls")
 EVENT_FIGURES = ("keywords", "n_mentions", "n_articles", "url")
@@ -91,3 +93,20 @@ def serving_rows(catalog: DataFrame, *extra: str) -> DataFrame:
 def serving_table(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """The serving rows of archived events and mentions."""
     return serving_rows(join_event_mentions(distinct_events(events), mentions))
+
+
+def with_serving_rows(rows: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Add the serving row of its ``event_id`` to each row, straight from the archive.
+
+    Only the events that the rows name are rolled up, so no article list is built in vain.
+    """
+    rows = materialize(rows, "event-rows")
+    wanted = rows.select("event_id").distinct()
+    reports = mentions.select("event_id", "event_ts", "mention_ts", "source_name", "mention_url")
+    serving = serving_table(
+        events.join(wanted, "event_id", "left_semi"),
+        skew_join(reports, wanted, ["event_id"], "left_semi"),
+    )
+    # Its place in the written file tells a row from its copies, so that these too can be spread.
+    placed = rows.withColumn("_place", F.col("_metadata.row_index"))
+    return skew_join(placed, serving, ["event_id"]).drop("_place")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from storylink.scratch import materialize, materialize_measured
 
 MAX_LEVELS = 12
-MAX_SWEEPS = 4
+MAX_SWEEPS = 16
 # Sweeps stop once all possible moves together would add less modularity than this.
 MIN_GAIN = 0.002
 # If all nodes moved at once, neighbours would keep swapping communities.
-_MOVING_PERCENT = 70
+_MOVING_PERCENT = 75
 
 
 def louvain(edges: DataFrame) -> DataFrame:
@@ -53,21 +53,30 @@ def _contracted(graph: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _move_nodes(graph: DataFrame, members: DataFrame, total: int, level: int) -> DataFrame | None:
-    """The members after a few sweeps, or None if no move was worth making in the first place."""
+    """The best grouping that some sweeps of moves reach, or None if the given one is best.
+
+    Moves that are good one by one can be bad together, so each grouping is judged by the sweep
+    that follows it.
+    """
+    groupings = []
     for sweep in range(MAX_SWEEPS):
         choices, measured = materialize_measured(
-            _best_moves(graph, members, total), "moves", gain=F.sum("gain") * 2 / total
+            _best_moves(graph, members, total),
+            "moves",
+            fit=F.round(F.zeroifnull(F.sum("fit")) / total, 9),
+            gain=F.zeroifnull(F.sum(F.col("best_fit") - F.col("fit"))) * 2 / total,
         )
-        if (measured["gain"] or 0) < MIN_GAIN:
-            return members if sweep else None
-        may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
-        community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
+        groupings.append((measured["fit"], members if sweep else None))
+        if measured["gain"] < MIN_GAIN:
+            break
+        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(100))
+        community = F.when(lot < _MOVING_PERCENT, F.col("best")).otherwise(F.col("community"))
         members = choices.select("node", "degree", community.alias("community"))
-    return members
+    return max(groupings, key=lambda grouping: grouping[0])[1]
 
 
 def _best_moves(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Each node's ``best`` community, and its ``gain`` over the one it is in."""
+    """How well each node fits its community, and which neighbouring one it would fit ``best``."""
     labels = members.select("node", "community")
     staying = labels.withColumn("weight", F.lit(0))
     pulls = (
@@ -88,6 +97,7 @@ def _best_moves(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
         .groupBy("node", "degree", "community")
         .agg(
             F.max_by("option", F.struct(fit, is_own, "option")).alias("best"),
-            (F.max(fit) - F.max(F.when(is_own, fit))).alias("gain"),
+            F.max(fit).alias("best_fit"),
+            F.max(F.when(is_own, fit)).alias("fit"),
         )
     )

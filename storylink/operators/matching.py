@@ -184,10 +184,14 @@ def match_by_day_of_month(posts: DataFrame, events: DataFrame, month: datetime.d
 def match_normalized_urls(posts: DataFrame, events: DataFrame) -> DataFrame:
     """Match on the normal spelling of both URLs; ``is_exact`` tells if the raw ones agree too."""
     raw = matchable(post_links(posts)).select("post_id", "post_date", F.col("link").alias("raw_link"))
-    links = with_computed_once(raw, "link", normal_url("raw_link")).where(F.col("link") != "")
+
+    def respelled(links: DataFrame) -> DataFrame:
+        return with_computed_once(links, "link", normal_url("raw_link")).where(F.col("link") != "")
+
     articles = events.select("event_id", "event_date", F.col("url").alias("raw_url"))
     index = link_index(with_computed_once(articles, "url", normal_url("raw_url")), carry=["raw_url"])
-    return _match_distinct(links, index).select(
+    hot = find_hot_keys(raw, ["link"], derive=respelled)
+    return match_links(respelled(raw.distinct()), index, hot=hot).select(
         "post_id",
         F.col("link").alias("normal_url"),
         "event_id",

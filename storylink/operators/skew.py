@@ -7,7 +7,7 @@ are joined as usual, and Spark stays free to broadcast a side that turns out to
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,19 +38,24 @@ def _rows_per_salt(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], n_rows: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame,
+    columns: Sequence[str],
+    n_rows: int | None = None,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> HotKeys:
     """Estimate which keys are too frequent for one task, in one pass over the key columns.
 
     The estimate only steers rows to tasks; it cannot change a join's result. The pass is skipped
-    if the caller knows ``n_rows`` and one task could take them all.
+    if the caller knows ``n_rows`` and one task could take them all. If the keys are costly to
+    compute, give the raw rows and a function to ``derive`` them: it runs on a few rows only.
     """
     rows_per_salt = _rows_per_salt(rows.sparkSession)
     if rows.isStreaming or (n_rows is not None and n_rows <= rows_per_salt):
         return HotKeys(columns, {})
     fraction = min(1.0, _OBSERVATIONS_PER_SALT / rows_per_salt)
     hottest = (
-        rows.select(*columns)
-        .sample(fraction, seed=0)
+        derive(rows.sample(fraction, seed=0))
         .groupBy(F.xxhash64(*columns).alias("key"))
         .agg((F.count("*") / (fraction * rows_per_salt)).alias("load"))
         .where(F.col("load") > 1)

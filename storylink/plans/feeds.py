@@ -48,8 +48,9 @@ def scan_period(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def scan_posts_jsonl(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load raw JSON post files into a typed table of time, links and text."""
-    folder = Archive(spark, archive_dir).restore_post_files()
-    return loading.load_posts(spark, folder, new_path(spark, "loaded-posts")).select(
+    target = new_path(spark, "loaded-posts")
+    loading.load_posts(spark, Archive(spark, archive_dir).restore_post_files(), target)
+    return loading.read_loaded_posts(spark, target).select(
         "file_name",
         "post_ts",
         link_count().alias("n_links"),

@@ -15,7 +15,7 @@ from storylink.session import shuffle_partitions
 from storylink.sources.files import Folder, literal_name, no_rows
 
 _FOLDER_MARK = "file_name="
-_LINES_PER_PART = 200_000
+_LINES_PER_PART = 50_000
 
 
 def list_deliveries(
@@ -77,5 +77,4 @@ def _with_file_name(text: DataFrame) -> DataFrame:
 
 
 def _unescaped(name: Column) -> Column:
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylink.functions.formats import parse_feed_time
-from storylink.functions.json_values import parse_whole, string_of, strings_of
+from storylink.functions.json_values import field_of_each, parse_whole, string_of
 from storylink.operators.columns import with_computed_once
 
 RAW_POST = "struct<created_at: variant, full_text: variant, entities: variant>"
@@ -22,6 +22,6 @@ def extract_posts(lines: DataFrame) -> DataFrame:
     return parsed.select(
         *(name for name in lines.columns if name != "raw_line"),
         parse_feed_time(string_of(F.col("post.created_at"))).alias("post_ts"),
-        strings_of(link_entities, "$.expanded_url").alias("urls"),
+        field_of_each(link_entities, "expanded_url").alias("urls"),
         string_of(F.col("post.full_text")).alias("text"),
     )

@@ -2,11 +2,14 @@
 
 import collections
 import datetime
+import itertools
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,3 +98,33 @@ def settings(spark, values: dict):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def archived_files(archive_dir, table: str) -> dict[str, str]:
+    """The text of each file in one of the archive's line tables, by name."""
+    texts = f"SELECT file_name, string_agg(raw_line || chr(10), '' ORDER BY line_no) FROM {table}"
+    return dict(sql_rows(archive_dir, f"{texts} GROUP BY file_name ORDER BY file_name"))
+
+
+def write_files(folder: Path, files: dict[str, str], names=None) -> str:
+    """Deliver all or some of the files into the folder, as plain files."""
+    folder.mkdir(exist_ok=True)
+    for name in files if names is None else names:
+        (folder / name).write_bytes(files[name].encode())
+    return str(folder)
+
+
+@contextmanager
+def crashing(owner, method: str, after: bool, on_call: int = 1):
+    """Expect the block to fail because a method stops it, just before or just after its work."""
+    real, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) != on_call:
+            return real(*arguments, **options)
+        if after:
+            real(*arguments, **options)
+        raise RuntimeError("staged crash")
+
+    with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="staged crash"):
+        yield
