@@ -1,12 +1,10 @@
 """Checks on the feeds and topics: what is broken, missing, resent or inconsistent."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylink.functions.formats import parse_stamp
-from storylink.functions.text import digest
+from storylink.functions.text import fingerprint
 from storylink.functions.times import QUARTER_HOUR, elapsed, floor_time, shift_time, utc_date
 from storylink.operators.catalog import distinct_events, report_counts
 from storylink.sources.messages import Layout
@@ -28,7 +26,7 @@ def feed_file_audit(lines: DataFrame, feed: Feed) -> DataFrame:
         F.count_if(F.col("problem") == problem).alias(f"n_{problem}")
         for problem in ("empty", "bad_width", "bad_id")
     ]
-    n_different = F.count_distinct(F.when(is_good, digest("raw_line")))
+    n_different = F.count_distinct(F.when(is_good, fingerprint("raw_line")))
     counts = check_lines(lines, feed).groupBy("file_name").agg(
         F.col("file_name").endswith(feed.suffix).alias("is_loaded"),
         F.count("*").alias("n_lines"),
@@ -39,22 +37,6 @@ def feed_file_audit(lines: DataFrame, feed: Feed) -> DataFrame:
     return counts.select(F.lit(feed.name).alias("feed"), "*")
 
 
-def period_counts(rows: DataFrame, prefixes: Sequence[str]) -> DataFrame:
-    """How many files, lines and events of a parsed feed each file-name prefix selects."""
-    prefix = F.explode(F.lit(list(prefixes))).alias("prefix")
-    counts = (
-        rows.select(prefix, "file_name", "event_id")
-        .where(F.startswith("file_name", "prefix"))
-        .groupBy("prefix")
-        .agg(
-            F.count_distinct("file_name").alias("n_files"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("event_id").alias("n_events"),
-        )
-    )
-    return rows.sparkSession.range(1).select(prefix).join(counts, "prefix", "left").fillna(0)
-
-
 def missing_slices(archived: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
     """The runs of quarter hours for which neither the archive nor a new file has a delivery."""
     names = lines.select("file_name").distinct()
@@ -80,7 +62,7 @@ def missing_slices(archived: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
 
 def topic_audit(messages: DataFrame, layout: Layout) -> DataFrame:
     """Per partition, the skipped offsets, unreadable messages and payloads that were sent before."""
-    payload = F.when(F.col("is_readable"), digest("msg_value")).alias("payload")
+    payload = F.when(F.col("is_readable"), fingerprint("msg_value")).alias("payload")
     copies = layout.decode(messages).groupBy(payload, "msg_partition").agg(
         F.count("*").alias("n"),
         F.min("msg_time").alias("first_time"),

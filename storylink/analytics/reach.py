@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylink.functions.links import bare_host, link_host
-from storylink.functions.text import keywords
 from storylink.functions.times import HOUR, SECOND, elapsed, floor_time, utc_date
-from storylink.operators.catalog import distinct_events, report_counts
+from storylink.operators.catalog import report_counts, with_keywords
 from storylink.operators.matching import distinct_matches
 from storylink.operators.ranking import exact_quantiles, running_totals, top_k
 from storylink.operators.skew import skew_join
@@ -34,7 +33,7 @@ def event_social_reach(posts: DataFrame, events: DataFrame, mentions: DataFrame)
 
 def top_events_daily(posts: DataFrame, events: DataFrame, count: int = 10) -> DataFrame:
     """Each day's most shared events, with their share of that day's matched posts."""
-    matches = distinct_matches(posts, events.withColumn("keywords", keywords()), [], ["keywords"])
+    matches = distinct_matches(posts, with_keywords(events), [], ["keywords"])
     daily = matches.groupBy("post_date", "event_id", F.col("link").alias("url"), "keywords").agg(
         F.count("*").alias("n_posts")
     )

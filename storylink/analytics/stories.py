@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storylink.functions.text import fingerprint
 from storylink.operators.graph import connected_components, nearest_marked_ancestor
 from storylink.operators.matching import distinct_matches
 from storylink.operators.similarity import similar_sets
@@ -20,19 +21,14 @@ def story_clusters(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """
     known = events.select("event_id").distinct()
     cited = events.select("event_id", "url").union(mentions.select("event_id", "mention_url"))
-    articles = skew_join(
-        cited.where(F.col("url") != "").distinct(),
-        known,
-        ["event_id"],
-        hot=find_hot_keys(mentions, ["event_id"]),
-    )
-    articles = materialize(articles, "event-articles")
+    cited = cited.where(F.col("url") != "").select("event_id", fingerprint("url").alias("article"))
+    articles = materialize(skew_join(cited, known, ["event_id"], "left_semi"), "event-articles")
     anchors = (
-        articles.groupBy("url")
-        .agg(F.min("event_id").alias("dst"), F.count("*").alias("n_events"))
-        .where(F.col("n_events") > 1)
+        articles.groupBy("article")
+        .agg(F.min("event_id").alias("dst"), F.max("event_id").alias("highest"))
+        .where(F.col("dst") < F.col("highest"))
     )
-    edges = skew_join(articles, anchors, ["url"]).select(F.col("event_id").alias("src"), "dst")
+    edges = skew_join(articles, anchors, ["article"]).select(F.col("event_id").alias("src"), "dst")
     members = materialize(connected_components(edges).toDF("event_id", "component"), "stories")
     stories = members.groupBy("component").agg(
         F.min("event_id").alias("story_id"), F.count("*").alias("story_size")
@@ -48,7 +44,8 @@ def similar_events(
     mentions: DataFrame, threshold: Fraction = Fraction(4, 5), min_articles: int = 3
 ) -> DataFrame:
     """All pairs of events that nearly the same articles mention: one happening, recorded twice."""
-    members = mentions.select(F.col("event_id").alias("owner"), F.col("mention_url").alias("item"))
+    cited = mentions.dropna(subset=["mention_url"])
+    members = cited.select("event_id", fingerprint("mention_url")).toDF("owner", "item")
     pairs = similar_sets(members, threshold, min_articles)
     return pairs.withColumnsRenamed({"owner": "event_a", "partner": "event_b"})
 

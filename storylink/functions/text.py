@@ -35,6 +35,9 @@ def unpack(packed: Column) -> Column:
     return F.when(packed == "", F.array().cast("array<string>")).otherwise(F.split(packed, "\t", -1))
 
 
-def digest(text: Column | str) -> Column:
-    """32 bytes that stand in for a long text wherever only equality matters."""
-    return F.unhex(F.sha2(text, 256))
+def fingerprint(text: Column | str) -> Column:
+    """16 bytes that stand in for a long text wherever only equality matters.
+
+    Among a trillion different texts, the chance that any two share a fingerprint is below 1e-14.
+    """
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

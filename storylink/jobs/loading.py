@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylink.sources.lines import read_folder
-from storylink.sources.news_files import Feed, check_lines
+from storylink.sources.news_files import Feed, check_lines, read_feed
 from storylink.sources.post_files import extract_posts
 
 LOADED_POSTS = "file_name string, post_ts timestamp, urls array<string>, text string"
@@ -46,6 +46,17 @@ def read_rejected(spark: SparkSession, path: str) -> DataFrame:
     return _read_status(spark, path, "reason string, raw_line string", "rejected")
 
 
+def count_period(spark: SparkSession, feed: Feed, folder: str, prefix: str) -> DataFrame:
+    """One row with the files, lines and events that loading a prefix would give; zeros if none."""
+    return read_feed(spark, feed, folder, [prefix]).select(
+        F.lit(prefix).alias("prefix"),
+        F.lit(feed.name).alias("feed"),
+        F.count_distinct("file_name").alias("n_files"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("event_id").alias("n_events"),
+    )
+
+
 def load_posts(spark: SparkSession, folder: str, target: str) -> None:
     """Type raw post files into the new folder ``target``.
 

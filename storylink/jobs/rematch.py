@@ -19,7 +19,7 @@ def store_live_matches(posts: DataFrame, events: DataFrame, target: str) -> None
     links = matchable(post_links(posts)).select(
         "post_id", "post_date", "link", F.col("received_at").alias("seen_until")
     )
-    live = match_as_of(links.distinct(), events, ["post_id"]).withColumns(
+    live = match_as_of(links, events, ["post_id"]).withColumns(
         {"live_event_id": F.col("event_id"), "outcome": F.lit("kept")}
     )
     Table.open_or_create(posts.sparkSession, target, MATCHES, "post_date", ["post_id"]).replace(live)

@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylink.functions.text import keywords
 from storylink.operators.catalog import (
     COVERAGE_FIGURES,
     EVENT_FIGURES,
@@ -20,6 +19,7 @@ from storylink.operators.catalog import (
     latest_events,
     rollup_mentions,
     serving_rows,
+    with_keywords,
 )
 from storylink.scratch import staged
 from storylink.sources.lines import list_deliveries, read_lines
@@ -41,7 +41,7 @@ def _open_or_create(spark: SparkSession, path: str) -> Table:
 
 def _with_coverage(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """A row per event id in either input; ``file_name`` is null where only mentions exist."""
-    own = events.withColumn("keywords", keywords()).select("event_id", *_EVENT_VALUES)
+    own = with_keywords(events).select("event_id", *_EVENT_VALUES)
     return own.join(rollup_mentions(mentions).select("event_id", *COVERAGE_FIGURES), "event_id", "full")
 
 

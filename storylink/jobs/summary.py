@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from storylink.functions.text import keywords
+from storylink.operators.catalog import with_keywords
 from storylink.operators.matching import link_index, match_links, matchable, post_links
 from storylink.operators.skew import find_hot_keys
 from storylink.sources.messages import POST, SUMMARY
@@ -18,6 +18,6 @@ def publish_match_summaries(posts_topic: Topic, events: DataFrame, summary_topic
     """Match the whole post topic and publish time, link, text, keywords and event id per match."""
     messages = posts_topic.read(events.sparkSession)
     hot = find_hot_keys(messages, ["link"], derive=_links)
-    index = link_index(events.withColumn("keywords", keywords()), carry=["keywords"])
+    index = link_index(with_keywords(events), carry=["keywords"])
     matches = match_links(_links(messages), index, hot=hot).withColumnRenamed("link", "first_link")
     summary_topic.publish(as_messages(matches, SUMMARY.payload()))

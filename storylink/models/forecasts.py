@@ -121,7 +121,8 @@ def sharing_examples(posts: DataFrame, events: DataFrame, mentions: DataFrame) -
         F.col("post_ts") <= shift_time("start", SHARING_PERIOD)
     )
     in_posts = (
-        skew_join(links.distinct(), articles, ["url"], hot=find_hot_keys(links, ["url"]))
+        skew_join(links, articles, ["url"], condition=_by_deadline("received_at") | in_rest_of_week)
+        .distinct()
         .groupBy("url")
         .agg(
             F.count_if(_by_deadline("received_at")).alias("early_posts"),

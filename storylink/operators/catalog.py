@@ -45,6 +45,11 @@ def latest_events(event_lines: DataFrame, key: Sequence[str] = ("event_id",)) ->
     return best_row(event_lines, key, [F.desc("file_name"), F.desc("raw_line")]).drop("raw_line")
 
 
+def with_keywords(events: DataFrame) -> DataFrame:
+    """Add each event's ``keywords``."""
+    return events.withColumn("keywords", keywords())
+
+
 def rollup_mentions(mentions: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
     """Sum up each event's mentions in one shuffle. Figures that nobody selects are not computed.
 
@@ -76,8 +81,7 @@ def join_event_mentions(
 
     The figures of an unmentioned event are null, and mentions of unknown events are dropped.
     """
-    described = events.withColumn("keywords", keywords())
-    return described.join(rollup_mentions(mentions, key), list(key), "left")
+    return with_keywords(events).join(rollup_mentions(mentions, key), list(key), "left")
 
 
 def packed(rows: DataFrame) -> DataFrame:
@@ -107,6 +111,4 @@ def with_serving_rows(rows: DataFrame, events: DataFrame, mentions: DataFrame) -
         events.join(wanted, "event_id", "left_semi"),
         skew_join(reports, wanted, ["event_id"], "left_semi"),
     )
-    # Its place in the written file tells a row from its copies, so that these too can be spread.
-    placed = rows.withColumn("_place", F.col("_metadata.row_index"))
-    return skew_join(placed, serving, ["event_id"]).drop("_place")
+    return skew_join(rows, serving, ["event_id"])

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylink.functions.links import first_link, normal_url
-from storylink.functions.text import keywords
 from storylink.functions.times import utc_date
+from storylink.operators.catalog import with_keywords, with_serving_rows
 from storylink.operators.columns import with_computed_once
 from storylink.operators.ranking import best_row
 from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
@@ -47,7 +47,7 @@ def first_event_per_url(events: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_ids(events: DataFrame, group: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def _lowest_ids(events: DataFrame, group: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     carried = [F.min_by(name, "event_id").alias(name) for name in carry]
     dated = events.dropna(subset=["url", "event_date"])
     return dated.groupBy(F.col("url").alias("link"), *group).agg(
@@ -92,10 +92,6 @@ def match_links(
     return matched.drop("_stretch", "last_date")
 
 
-def _match_distinct(links: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
-    return match_links(links.distinct(), index, how, hot=find_hot_keys(links, ["link"]))
-
-
 def match_posts(
     posts: DataFrame, catalog: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -109,6 +105,16 @@ def match_posts(
     return match_links(matchable(post_links(posts)), described).drop("link", "post_date")
 
 
+def match_archived_posts(posts: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Like ``match_posts``, but from raw events and mentions, and without the posts' ``urls``.
+
+    Posts are matched to bare event ids first, so only the mentions of matched events are rolled up.
+    """
+    links = matchable(post_links(posts)).drop("urls")
+    matches = match_links(links, link_index(events)).drop("link", "post_date", "event_date")
+    return with_serving_rows(matches, events, mentions)
+
+
 def distinct_matches(
     posts: DataFrame,
     events: DataFrame,
@@ -123,7 +129,9 @@ def distinct_matches(
     links = post_links(posts).select("post_id", "post_date", "link", *post_columns)
     if how != "left":
         links = matchable(links)
-    return _match_distinct(links, link_index(events, carry=event_columns), how)
+    # Copies are dropped after the join, when the rows are fewer and need no longer hold a URL.
+    matches = match_links(links, link_index(events, carry=event_columns), how)
+    return matches.dropDuplicates(["post_id"])
 
 
 def match_as_of(
@@ -152,17 +160,17 @@ def match_as_of(
 
 def match_all_links(posts: DataFrame, events: DataFrame) -> DataFrame:
     """Match every entry of each post's link list; ``link_no`` is the entry's place from 1."""
-    entries = posts.select("post_id", "post_ts", F.posexplode("urls").alias("place", "entry"))
-    links = matchable(post_links(entries, F.col("entry"))).select("post_id", "post_date", "link", "place")
-    index = link_index(events.withColumn("keywords", keywords()), carry=["keywords"])
-    return _match_distinct(links, index).select(
+    entries = posts.select("post_id", "post_ts", F.posexplode("urls").alias("place", "link"))
+    links = matchable(post_links(entries, F.col("link")))
+    matches = match_links(links, link_index(with_keywords(events), carry=["keywords"]))
+    return matches.select(
         "post_id",
         (F.col("place") + 1).alias("link_no"),
         F.col("link").alias("url"),
         "event_id",
         "event_date",
         "keywords",
-    )
+    ).distinct()
 
 
 def match_by_day_of_month(posts: DataFrame, events: DataFrame, month: datetime.date) -> DataFrame:
@@ -174,41 +182,57 @@ def match_by_day_of_month(posts: DataFrame, events: DataFrame, month: datetime.d
     first_day = F.lit(month.replace(day=1))
     day = F.dayofmonth("post_date")
     moved = matchable(post_links(posts)).select(
-        "post_id", "link", day.alias("day_to"), F.date_add(first_day, day - 1).alias("post_date")
+        "post_id",
+        "link",
+        F.greatest(day - LOOKBACK_DAYS, F.lit(0)).alias("day_from"),
+        day.alias("day_to"),
+        F.date_add(first_day, day - 1).alias("post_date"),
     )
     index = link_index(events.where(F.col("event_date").between(first_day, F.last_day(first_day))))
-    day_from = F.greatest(F.col("day_to") - LOOKBACK_DAYS, F.lit(0)).alias("day_from")
-    return _match_distinct(moved, index).select("post_id", day_from, "day_to", "event_id", "event_date")
+    matches = match_links(moved, index)
+    return matches.select("post_id", "day_from", "day_to", "event_id", "event_date").distinct()
 
 
 def match_normalized_urls(posts: DataFrame, events: DataFrame) -> DataFrame:
     """Match on the normal spelling of both URLs; ``is_exact`` tells if the raw ones agree too."""
-    raw = matchable(post_links(posts)).select("post_id", "post_date", F.col("link").alias("raw_link"))
-
-    def respelled(links: DataFrame) -> DataFrame:
-        return with_computed_once(links, "link", normal_url("raw_link")).where(F.col("link") != "")
 
-    articles = events.select("event_id", "event_date", F.col("url").alias("raw_url"))
-    index = link_index(with_computed_once(articles, "url", normal_url("raw_url")), carry=["raw_url"])
-    hot = find_hot_keys(raw, ["link"], derive=respelled)
-    return match_links(respelled(raw.distinct()), index, hot=hot).select(
+    def respelled(rows: DataFrame) -> DataFrame:
+        return with_computed_once(rows, "link", normal_url("raw_link")).where(F.col("link") != "")
+
+    links = matchable(post_links(posts))
+    links = links.select("post_id", "post_date", F.col("link").alias("raw_link"))
+    # Many events share an article, so the articles are respelled instead of the events.
+    articles = _lowest_ids(events, ["event_date"]).withColumnRenamed("link", "raw_url")
+    articles = with_computed_once(articles, "url", normal_url("raw_url"))
+    hot = find_hot_keys(links, ["link"], derive=respelled)
+    matches = match_links(respelled(links), link_index(articles, carry=["raw_url"]), hot=hot)
+    return matches.select(
         "post_id",
         F.col("link").alias("normal_url"),
         "event_id",
         (F.col("raw_link") == F.col("raw_url")).alias("is_exact"),
-    )
+    ).distinct()
 
 
 def match_via_mentions(posts: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:
     """Match posts to an event's own article or, failing that, to any article that mentions it."""
-    reports = mentions.select("event_id", F.col("mention_url").alias("url")).dropna()
-    dates = events.select("event_id", "event_date").distinct()
-    hot_events = find_hot_keys(reports, ["event_id"])
-    reporting = skew_join(reports.distinct(), dates, ["event_id"], hot=hot_events)
+    links = matchable(post_links(posts)).select("post_id", "post_date", "link")
+    # Few of the mentioning articles are ever linked, so the others are dropped before all else.
+    linked_reports = skew_join(
+        mentions.select("event_id", F.col("mention_url").alias("url")).dropna(),
+        links.select(F.col("link").alias("url")).distinct(),
+        ["url"],
+        "left_semi",
+    )
+    reporting = skew_join(
+        linked_reports.distinct(),
+        events.select("event_id", "event_date").distinct(),
+        ["event_id"],
+        hot=find_hot_keys(mentions, ["event_id"]),
+    )
     own = link_index(events).withColumn("matched_by", F.lit("event_url"))
     other = link_index(reporting).withColumn("matched_by", F.lit("mention_url"))
-    links = matchable(post_links(posts)).select("post_id", "post_date", "link")
-    candidates = _match_distinct(links, own.unionByName(other))
+    candidates = match_links(links, own.unionByName(other))
     best = best_row(candidates, ["post_id"], [F.col("matched_by") != "event_url"])
     return best.select("post_id", "event_id", "event_date", "matched_by")
 

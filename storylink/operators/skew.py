@@ -28,10 +28,14 @@ class HotKeys:
     columns: Sequence[str]
     salts: Mapping[int, int]
 
+    def is_hot(self) -> Column:
+        hashes = ", ".join(f"{hashed}L" for hashed in self.salts)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
+
     def salt_count(self) -> Column:
-        key = F.xxhash64(*self.columns)
         entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self.salts.items())
-        return F.when(key.isin(list(self.salts)), F.expr(f"map({entries})")[key]).otherwise(1)
+        count = F.expr(f"map({entries})")[F.xxhash64(*self.columns)]
+        return F.when(self.is_hot(), count).otherwise(1)
 
 
 def _rows_per_salt(spark: SparkSession) -> int:
@@ -78,8 +82,8 @@ def skew_join(
     ``how`` is inner, left, left_semi or left_anti. ``condition`` further restricts the pairs.
     Pass ``hot`` when the keys are cheaper to count somewhere upstream of ``many``.
 
-    A row's salt is a hash of all its columns, not a random number, so a task that is run again
-    after an executor is lost sends every row to the same place.
+    A row's salt is a hash of its columns and of the partition it comes from, so exact copies are
+    spread too. Unlike a random number it is the same when a lost task is run again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
@@ -87,8 +91,8 @@ def skew_join(
     keys = list(on)
     if hot.salts:
         n_salts = hot.salt_count()
-        salt = F.when(n_salts > 1, F.pmod(F.hash(*many.columns), n_salts)).otherwise(0)
-        many = many.withColumn("_salt", salt)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), n_salts)
+        many = many.withColumn("_salt", F.when(hot.is_hot(), salt).otherwise(0))
         few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys.append("_salt")
     renamed = {key: f"_few_{key}" for key in keys}

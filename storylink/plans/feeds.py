@@ -1,5 +1,7 @@
 """Loading raw files and topics, and auditing them."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from storylink.jobs import loading
 from storylink.scratch import new_path
 from storylink.sources.archive import Archive
 from storylink.sources.messages import ENRICHED, POST
-from storylink.sources.news_files import EVENTS, MENTIONS, Feed, read_feed
+from storylink.sources.news_files import EVENTS, MENTIONS, Feed
 from storylink.sources.topics import POSITION
 
 # One file-name prefix of each kind: a year, a month, a day and a 15-minute slice.
@@ -37,13 +39,13 @@ def scan_mentions_tsv(spark: SparkSession, archive_dir: str) -> DataFrame:
 def scan_period(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Count what choosing news files by a year, a month, a day or a slice would load."""
     archive = Archive(spark, archive_dir)
-
-    def counts(feed: Feed, folder: str) -> DataFrame:
-        found = audits.period_counts(read_feed(spark, feed, folder, PERIOD_PREFIXES), PERIOD_PREFIXES)
-        return found.select("prefix", F.lit(feed.name).alias("feed"), "n_files", "n_rows", "n_events")
-
-    events = counts(EVENTS, archive.restore_event_files())
-    return events.unionByName(counts(MENTIONS, archive.restore_mention_files()))
+    folders = [(EVENTS, archive.restore_event_files()), (MENTIONS, archive.restore_mention_files())]
+    counts = [
+        loading.count_period(spark, feed, folder, prefix)
+        for feed, folder in folders
+        for prefix in PERIOD_PREFIXES
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def scan_posts_jsonl(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from storylink.analytics import match_quality
 from storylink.jobs import rematch
 from storylink.jobs.summary import publish_match_summaries
 from storylink.operators import matching
-from storylink.operators.catalog import SERVING_COLUMNS, with_serving_rows
+from storylink.operators.catalog import SERVING_COLUMNS
 from storylink.scratch import new_path
 from storylink.sources.archive import Archive
 from storylink.sources.messages import SUMMARY
@@ -22,16 +22,9 @@ LEGACY_MONTH = datetime.date(2015, 8, 1)
 def match_posts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Tell for each post which event it links to, and how widely and how long that was reported."""
     archive = Archive(spark, archive_dir)
-    # Its place in the file tells a post from its exact copies, so that these too can be spread.
-    posts = archive.posts.select(
-        "post_id", "post_ts", "urls", F.col("full_text").alias("text"), "_metadata.row_index"
-    )
-    links = matching.matchable(matching.post_links(posts)).drop("urls")
-    matches = matching.match_links(links, matching.link_index(archive.events))
-    traced = with_serving_rows(
-        matches.select("post_id", "post_ts", "text", "event_id"), archive.events, archive.mentions
-    )
-    return traced.select("post_id", "post_ts", "text", *SERVING_COLUMNS)
+    posts = archive.posts.select("post_id", "post_ts", "urls", F.col("full_text").alias("text"))
+    matches = matching.match_archived_posts(posts, archive.events, archive.mentions)
+    return matches.select("post_id", "post_ts", "text", *SERVING_COLUMNS)
 
 
 def first_event_per_url(spark: SparkSession, archive_dir: str) -> DataFrame:

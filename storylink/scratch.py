@@ -20,10 +20,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _process_folder() -> tempfile.TemporaryDirectory:
+def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="storylink-", ignore_cleanup_errors=True)
 
 
+def process_folder() -> str:
+    """A local folder that lasts as long as this process. Of no use on a cluster."""
+    return _temporary_folder().name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder; only a single-machine session may do without naming one."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _process_folder().name
+    return process_folder()
 
 
 def new_path(spark: SparkSession, label: str) -> str:

@@ -5,13 +5,15 @@ Every setting under ``spark.storylink.jdbc.`` becomes an option of Spark's JDBC
 """
 
 import datetime
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylink.session import runs_on_one_machine
+from storylink.scratch import process_folder
+from storylink.session import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.storylink.jdbc."
 # numPartitions is the most connections that a read or a write opens at once.
@@ -40,12 +42,12 @@ class Database:
         return cls({**_DEFAULT_OPTIONS, **given})
 
     @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> "Database":
-        """A new Derby database inside this process, for trying the jobs on one machine."""
-        if not runs_on_one_machine(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url: executors cannot see an embedded database")
-        folder = folder.removeprefix("file:")
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+    def embedded(cls, spark: SparkSession) -> "Database":
+        """A new Derby database that only this process sees, for trying the jobs without a server."""
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that the executors reach")
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{process_folder()}/derby.log")
+        folder = f"{process_folder()}/database-{uuid.uuid4().hex}"
         return cls({**_DEFAULT_OPTIONS, "url": f"jdbc:derby:{folder};create=true"})
 
     def append(self, rows: DataFrame, table: str) -> None:

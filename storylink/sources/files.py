@@ -25,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._root).isFile()
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
@@ -86,11 +89,11 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear anywhere below ``path``, which may also be one file."""
-    if not Folder(spark, path).exists():
-        raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches only it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{literal_name(name)}}}")
+    if Folder(spark, path).is_file():
+        # The file source refuses the path of a file, but takes a pattern that matches only it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{literal_name(name)}}}"
+    return reader.parquet(path)

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylink.functions.times import whole_units
-from storylink.session import shuffle_partitions
+from storylink.session import default_settings, listing_settings, shuffle_partitions
 from storylink.sources.files import Folder, literal_name, no_rows
 
 _FOLDER_MARK = "file_name="
 _LINES_PER_PART = 50_000
+# Only a line feed ends a line; a carriage return inside a field is an ordinary character.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def list_deliveries(
@@ -35,7 +37,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of the given deliveries; no deliveries give no lines."""
     if not paths:
         return no_rows(spark, "file_name string, raw_line string")
-    return _with_file_name(spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True))
+    with default_settings(spark, listing_settings(spark)):
+        return _with_file_name(spark.read.text(list(paths), **_TEXT_OPTIONS))
 
 
 def read_folder(
@@ -50,7 +53,8 @@ def stream_folder(
 ) -> DataFrame:
     """The lines of a folder's deliveries as they arrive. A file must appear complete."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    lines = _with_file_name(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+    with default_settings(spark, listing_settings(spark)):
+        lines = _with_file_name(reader.text(folder, **_TEXT_OPTIONS))
     return lines.where(F.col("file_name").endswith(suffix)) if suffix else lines
 
 

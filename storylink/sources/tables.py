@@ -19,6 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from storylink.session import default_settings, listing_settings
 from storylink.sources.files import Folder, no_rows
 
 # Spark's folder name for rows whose partition value is null.
@@ -97,7 +98,8 @@ class Table:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return reader.parquet(*folders).select(*self.schema.names)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, notes: Mapping | None = None

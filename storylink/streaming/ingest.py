@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from storylink.functions.text import digest
+from storylink.functions.text import fingerprint
 from storylink.sources.files import Folder
 from storylink.sources.lines import stream_folder
 from storylink.sources.messages import POST
@@ -42,13 +42,13 @@ def start_deduplication(
     """Copy the first of all readable messages with the same payload to the folder topic ``target``.
 
     The copy keeps its partition and offset. Resent messages may be any time apart, so the state
-    never expires; it holds 32 bytes per post, however long the post is.
+    never expires; it holds 16 bytes per post, however long the post is.
     """
     messages = posts_topic.read_stream(spark)
     readable = POST.readable(messages).select(*messages.columns)
     firsts = (
         without_nearby_copies(readable, "msg_value")
-        .withColumn("payload", digest("msg_value"))
+        .withColumn("payload", fingerprint("msg_value"))
         .dropDuplicates(["payload"])
         .drop("payload")
     )

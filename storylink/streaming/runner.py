@@ -5,15 +5,15 @@ Every ``start_*`` function takes a ``checkpoint`` folder on shared storage and a
 stops. Starting on a used checkpoint continues where it stopped; a new checkpoint replays the input.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storylink.scratch import staged
-from storylink.session import runs_on_one_machine
+from storylink.session import default_settings, listing_settings, runs_on_one_machine
 from storylink.sources.tables import Table
 
 # State lives on disk, not on the heap, and only its changes are checkpointed. No job here emits
@@ -50,27 +50,15 @@ class Batch:
 BatchHandler = Callable[[DataFrame, Batch], None]
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left open. A query copies them as it starts."""
-    defaults = dict(_STREAM_DEFAULTS)
-    if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
+    """Start a query. It copies the session's settings as it starts, our defaults among them."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _stream_defaults(spark):
+    defaults = {**_STREAM_DEFAULTS, **listing_settings(spark)}
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -112,14 +100,15 @@ def start_staged_batches(
 
 
 def without_nearby_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose ``key`` repeats within one Arrow batch of a task. No column may be null.
+    """Drop the rows whose ``key`` repeats within one Arrow batch of a task.
 
     Streaming ``dropDuplicates`` does not combine before its shuffle. With this in front of it, a
     row that was sent a billion times no longer lands on one task a billion times.
     """
 
-    def first_copies(frames):
-        for frame in frames:
-            yield frame.drop_duplicates(key)
+    def first_copies(batches):
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
 
-    return stream.mapInPandas(first_copies, stream.schema)
+    return stream.mapInArrow(first_copies, stream.schema)

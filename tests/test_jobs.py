@@ -143,9 +143,9 @@ def test_a_second_repair_writes_nothing(spark, odd_archive, tmp_path):
 
 
 @pytest.fixture
-def database(spark, tmp_path) -> Database:
+def database(spark) -> Database:
     """An embedded database, reached through the settings like a real one."""
-    url = Database.embedded(spark, str(tmp_path / "database")).options["url"]
+    url = Database.embedded(spark).options["url"]
     given = {"url": url, "user": "reader", "password": "made-up-password"}
     with settings(spark, {f"spark.storylink.jdbc.{name}": value for name, value in given.items()}):
         yield Database.from_settings(spark)
