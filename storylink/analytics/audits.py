@@ -1,14 +1,24 @@
 """Checks on the feeds and topics: what is broken, missing, resent or inconsistent."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylink.functions.formats import parse_stamp
 from storylink.functions.text import fingerprint
-from storylink.functions.times import QUARTER_HOUR, elapsed, floor_time, shift_time, utc_date
-from storylink.operators.catalog import distinct_events, report_counts
-from storylink.sources.messages import Layout
-from storylink.sources.news_files import Feed, check_lines
+from storylink.functions.times import (
+    MINUTE,
+    QUARTER_HOUR,
+    elapsed,
+    floor_time,
+    shift_time,
+    utc_date,
+)
+from storylink.operators.catalog import distinct_events, latest_events, report_counts
+from storylink.operators.ranking import exact_quantiles
+from storylink.sources.messages import POST, Layout
+from storylink.sources.news_files import EVENTS, Feed, check_lines
 
 # What identifies the batch that a delivery time falls in, for each way of batching.
 BATCH_UNITS = {
@@ -121,5 +131,47 @@ def period_cutoff_loss(events: DataFrame, mentions: DataFrame) -> DataFrame:
     return per_event.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
+def event_revisions(events: DataFrame, event_lines: DataFrame) -> DataFrame:
+    """Each time a file sent a known event again, and which of its values that ``changed``.
+
+    ``previous_file`` is empty if the version before came from the archive.
+    """
+    values = [name for name in EVENTS.fields if name != "event_id"]
+    # One version per file is kept, so an event's history is never longer than the list of files.
+    sent = latest_events(event_lines, ["event_id", "file_name"])
+    archived = distinct_events(events).withColumn("file_name", F.lit(""))
+    versions = sent.unionByName(archived, allowMissingColumns=True)
+    history = Window.partitionBy("event_id").orderBy("file_name")
+    changed = [F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in values]
+    return (
+        versions.withColumn("before", F.lag(F.struct("file_name", *values)).over(history))
+        .dropna(subset=["before"])
+        .select(
+            "event_id",
+            "file_name",
+            F.col("before.file_name").alias("previous_file"),
+            F.concat_ws(",", *changed).alias("changed"),
+        )
+    )
+
+
+def delivery_lateness(posts: DataFrame, mentions: DataFrame, messages: DataFrame) -> DataFrame:
+    """How many minutes after their own time rows arrive, to choose watermarks and waiting times."""
+
+    def delays(feed: str, rows: DataFrame, written: str, arrived: str) -> DataFrame:
+        delay = elapsed(written, arrived, MINUTE)
+        return rows.select(F.lit(feed).alias("feed"), delay.alias("minutes"))
+
+    every_delay = (
+        delays("posts", posts, "post_ts", "received_at")
+        .union(delays("mentions", mentions, "mention_ts", "slice_ts"))
+        .union(delays("post_topic", POST.readable(messages), "post_ts", "msg_time"))
+    )
+    quantiles = {f"p{share}_minutes": Fraction(share, 100) for share in (50, 95, 99, 100)}
+    n_early = _sum_if(F.col("minutes") < 0, F.col("n")).alias("n_early")
+    lateness = exact_quantiles(every_delay, ["feed"], "minutes", quantiles, [n_early])
+    return lateness.withColumnRenamed("n_values", "n_rows")
+
+
 def _sum_if(condition: Column, amount: Column) -> Column:
     return F.sum(F.when(condition, amount).otherwise(0))

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylink.functions.links import bare_host, link_host
-from storylink.functions.times import HOUR, SECOND, elapsed, floor_time, utc_date
+from storylink.functions.text import fingerprint
+from storylink.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    elapsed,
+    floor_time,
+    shift_time,
+    utc_date,
+)
 from storylink.operators.catalog import report_counts, with_keywords
-from storylink.operators.matching import distinct_matches
+from storylink.operators.matching import distinct_matches, post_links
 from storylink.operators.ranking import exact_quantiles, running_totals, top_k
 from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
@@ -112,6 +121,74 @@ def sources_at_post_time(posts: DataFrame, events: DataFrame, mentions: DataFram
     return skew_join(matched, totals.where("has_post").drop("has_post"), ["event_id", "post_ts"])
 
 
+def shared_before_corroboration(
+    posts: DataFrame, events: DataFrame, mentions: DataFrame, min_outlets: int = 2
+) -> DataFrame:
+    """The events that were shared while fewer than ``min_outlets`` outlets had reported them.
+
+    ``is_corroborated`` tells news that was merely ahead of its confirmation from news that
+    never got any.
+    """
+    shared = (
+        sources_at_post_time(posts, events, mentions)
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.count_if(F.col("n_outlets") < min_outlets).alias("n_early_posts"),
+        )
+        .where(F.col("n_early_posts") > 0)
+    )
+    return (
+        shared.join(report_counts(mentions).drop("n_reports"), "event_id", "left")
+        .fillna(0, ["n_outlets"])
+        .withColumn("is_corroborated", F.col("n_outlets") >= min_outlets)
+    )
+
+
+def coordinated_sharing(
+    posts: DataFrame, max_gap: int = 30 * MINUTE, min_users: int = 3
+) -> DataFrame:
+    """Waves in which several accounts post the same link with the very same text.
+
+    A wave ends at a pause of more than ``max_gap`` seconds. Waves are found among time cells of
+    that length, not among posts, so a campaign of any size sorts only a few rows per hour.
+    """
+    shares = (
+        post_links(posts)
+        .dropna(subset=["link", "post_ts", "full_text", "user_id"])
+        .select(
+            "post_id",
+            "post_ts",
+            "user_id",
+            F.col("link").alias("first_link"),
+            fingerprint("full_text").alias("wording"),
+            floor_time("post_ts", max_gap).alias("cell"),
+        )
+    )
+    shares = materialize(shares.distinct(), "shares")
+    campaign = ["first_link", "wording"]
+    in_order = Window.partitionBy(*campaign).orderBy("cell")
+    waves = (
+        shares.groupBy(*campaign, "cell")
+        .agg(F.min("post_ts").alias("first"), F.max("post_ts").alias("last"))
+        .withColumn("is_new", F.col("first") > shift_time(F.lag("last").over(in_order), max_gap))
+        .select(*campaign, "cell", F.count_if("is_new").over(in_order).alias("wave_no"))
+    )
+    return (
+        skew_join(shares, waves, [*campaign, "cell"])
+        .groupBy(*campaign, "wave_no")
+        .agg(
+            F.min("post_id").alias("first_post_id"),
+            F.min("post_ts").alias("first_post_ts"),
+            F.max("post_ts").alias("last_post_ts"),
+            F.count("*").alias("n_posts"),
+            F.count_distinct("user_id").alias("n_users"),
+        )
+        .where(F.col("n_users") >= min_users)
+        .drop("wording", "wave_no")
+    )
+
+
 def account_sourcing(posts: DataFrame, events: DataFrame) -> DataFrame:
     """Per account, how many of its posts have a link and how many of those lead to an event."""
     signed = posts.dropna(subset=["user_id"])

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylink.functions.text import fingerprint
+from storylink.operators.catalog import distinct_events
 from storylink.operators.graph import connected_components, nearest_marked_ancestor
 from storylink.operators.matching import distinct_matches
 from storylink.operators.similarity import similar_sets
-from storylink.operators.skew import find_hot_keys, skew_join
+from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
 
 
@@ -40,6 +41,32 @@ def story_clusters(events: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
+def story_reach(posts: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each story's span, coverage and sharing. An outlet or account counts once per story."""
+    stories = materialize(story_clusters(events, mentions).drop("story_size"), "story-events")
+    spans = (
+        stories.join(distinct_events(events), "event_id")
+        .groupBy("story_id")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+        )
+    )
+
+    def tally(rows: DataFrame, author: str, n_rows: str, n_authors: str) -> DataFrame:
+        return (
+            skew_join(rows.select("event_id", author), stories, ["event_id"])
+            .groupBy("story_id")
+            .agg(F.count("*").alias(n_rows), F.count_distinct(author).alias(n_authors))
+        )
+
+    shared = distinct_matches(posts, events, ["user_id"]).select("event_id", "user_id")
+    in_news = tally(mentions, "source_name", "n_reports", "n_outlets")
+    in_posts = tally(materialize(shared, "matched-posts"), "user_id", "n_posts", "n_users")
+    return spans.join(in_news, "story_id", "left").join(in_posts, "story_id", "left").fillna(0)
+
+
 def similar_events(
     mentions: DataFrame, threshold: Fraction = Fraction(4, 5), min_articles: int = 3
 ) -> DataFrame:

@@ -54,7 +54,8 @@ def rollup_mentions(mentions: DataFrame, key: Sequence[str] = ("event_id",)) ->
     """Sum up each event's mentions in one shuffle. Figures that nobody selects are not computed.
 
     Everything is combined before the shuffle and stays small, except ``mention_urls``: by
-    definition it is one value with an entry per mention. Select it only where it is the result.
+    definition it is one value with an entry per mention. Spark limits a value to 2 GB, some twenty
+    million URLs, so select it only where it is the result, and else use ``event_articles``.
     """
     packed_lag = legacy_lag(packed_digits("event_ts"), packed_digits("mention_ts"))
     return mentions.groupBy(*key).agg(
@@ -67,6 +68,19 @@ def rollup_mentions(mentions: DataFrame, key: Sequence[str] = ("event_id",)) ->
     )
 
 
+def event_articles(mentions: DataFrame) -> DataFrame:
+    """The article lists in long form: one row per event and article, for events of any size."""
+    return (
+        mentions.dropna(subset=["mention_url"])
+        .groupBy("event_id", "mention_url")
+        .agg(
+            F.count("*").alias("n_reports"),
+            F.min("mention_ts").alias("first_report_ts"),
+            F.max("mention_ts").alias("last_report_ts"),
+        )
+    )
+
+
 def report_counts(mentions: DataFrame) -> DataFrame:
     """Each event's number of mentions and of distinct outlets, without building any list."""
     return mentions.groupBy("event_id").agg(

@@ -11,7 +11,7 @@ from storylink.jobs import loading
 from storylink.scratch import new_path
 from storylink.sources.archive import Archive
 from storylink.sources.messages import ENRICHED, POST
-from storylink.sources.news_files import EVENTS, MENTIONS, Feed
+from storylink.sources.news_files import EVENTS, MENTIONS, Feed, parse_lines
 from storylink.sources.topics import POSITION
 
 # One file-name prefix of each kind: a year, a month, a day and a 15-minute slice.
@@ -36,6 +36,14 @@ def scan_mentions_tsv(spark: SparkSession, archive_dir: str) -> DataFrame:
     return loading.read_loaded(spark, MENTIONS, _loaded(spark, MENTIONS, folder))
 
 
+def rejected_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the lines that loading both feeds sets aside, with the reason, to report them back."""
+    archive = Archive(spark, archive_dir)
+    events = _loaded(spark, EVENTS, archive.restore_event_files())
+    mentions = _loaded(spark, MENTIONS, archive.restore_mention_files())
+    return loading.read_rejected(spark, events).unionByName(loading.read_rejected(spark, mentions))
+
+
 def scan_period(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Count what choosing news files by a year, a month, a day or a slice would load."""
     archive = Archive(spark, archive_dir)
@@ -108,3 +116,16 @@ def period_cutoff_loss(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Measure the mentions that a catalog loses when built by year, month, day or slice."""
     archive = Archive(spark, archive_dir)
     return audits.period_cutoff_loss(archive.events, archive.mentions)
+
+
+def event_revisions(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the events that a file sent again, and which of their values changed."""
+    archive = Archive(spark, archive_dir)
+    delivered = archive.event_lines.where(F.col("file_name").endswith(EVENTS.suffix))
+    return audits.event_revisions(archive.events, parse_lines(delivered, EVENTS))
+
+
+def delivery_lateness(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Measure how late posts, mentions and messages arrive."""
+    archive = Archive(spark, archive_dir)
+    return audits.delivery_lateness(archive.posts, archive.mentions, archive.post_topic.read(spark))

@@ -37,6 +37,12 @@ def story_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:
     return stories.story_clusters(archive.events, archive.mentions)
 
 
+def story_reach(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Sum up coverage and sharing per story instead of per event."""
+    archive = Archive(spark, archive_dir)
+    return stories.story_reach(archive.posts, archive.events, archive.mentions)
+
+
 def similar_events(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find events that are probably one happening recorded twice."""
     return stories.similar_events(Archive(spark, archive_dir).mentions)

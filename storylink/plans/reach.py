@@ -38,6 +38,17 @@ def sources_at_post_time(spark: SparkSession, archive_dir: str) -> DataFrame:
     return reach.sources_at_post_time(archive.posts, archive.events, archive.mentions)
 
 
+def shared_before_corroboration(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Find the events that were shared before a second outlet had reported them."""
+    archive = Archive(spark, archive_dir)
+    return reach.shared_before_corroboration(archive.posts, archive.events, archive.mentions)
+
+
+def coordinated_sharing(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Find waves in which several accounts post the same link with the same text."""
+    return reach.coordinated_sharing(Archive(spark, archive_dir).posts)
+
+
 def account_sourcing(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Show for each account how much of what it links to is traceable news."""
     archive = Archive(spark, archive_dir)

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Any join that degenerates into a cross join fails, in whichever step of a job.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and not on a full hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -5,6 +5,7 @@ and a third of all rows go to one URL, one event, one outlet and one account.
 """
 
 import datetime
+import itertools
 import json
 import random
 from pathlib import Path
@@ -68,7 +69,7 @@ class OddRows:
         return {
             "news_events": self.with_copies([self.event(event_id) for event_id in EVENT_IDS[:100]]),
             "news_mentions": self.with_copies([self.mention() for _ in range(400)] + self.twins()),
-            "social_posts": self.with_copies([self.post(post_id) for post_id in range(-5, 400)]),
+            "social_posts": self.with_copies([self.post(post_id) for post_id in range(-5, 400)] + self.campaign()),
             "url_lookups": [(n, self.skewed(URLS), self.date(), self.date()) for n in range(150)],
             "event_lines": self.news_lines(".export.csv", self.event_line, 150),
             "mention_lines": self.news_lines(".mentions.csv", self.mention_line, 300),
@@ -126,6 +127,15 @@ class OddRows:
         user = self.skewed([1, None, *range(2, 9)])
         return (post_id, self.sometimes(written, None), self.links(), self.pick(TEXTS), user, parent, self.near(written))
 
+    def campaign(self):
+        """One text and link, posted with pauses just below, at and above half an hour."""
+        pauses = [datetime.timedelta(seconds=self.pick([0, 5, 1799, 1800, 1801])) for _ in range(40)]
+        times = itertools.accumulate(pauses, initial=at("2015-08-09 20:00"))
+        return [
+            (500 + n, time, URLS[:1], "read this", self.pick([None, 1, 2, 3, 4]), None, time)
+            for n, time in enumerate(times)
+        ]
+
     def number(self, value):
         return self.sometimes(value, "", "n/a", " 4", "+4", "4.0", "٤", "1" * 19, "-07")
 
