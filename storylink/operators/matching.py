@@ -143,19 +143,22 @@ def match_as_of(
 ) -> DataFrame:
     """Match each link among only the events whose ``slice_ts`` is at most its ``seen_until``.
 
-    An event is kept as a candidate only if no lower id for its URL and date came before it. Ids
-    are issued in order, so that leaves about one candidate per date. ``key`` identifies a link.
+    An event stands for its URL and date from its delivery until one with a lower id is delivered.
+    Ids are issued in order, so that leaves about one candidate per date, and never more than one
+    per delivery. A link meets at most one for each day of its look-back. ``key`` identifies it.
     """
     arrivals = _lowest_ids(events, ["event_date", "slice_ts"], carry)
-    so_far = Window.partitionBy("link", "event_date").orderBy("slice_ts")
+    in_order = Window.partitionBy("link", "event_date").orderBy("slice_ts")
     candidates = (
-        arrivals.withColumn("_lowest", F.min("event_id").over(so_far))
+        arrivals.withColumn("_lowest", F.min("event_id").over(in_order))
         .where(F.col("event_id") == F.col("_lowest"))
+        .withColumn("_replaced", F.lead("slice_ts").over(in_order))
         .withColumn("last_date", F.date_add("event_date", LOOKBACK_DAYS))
-        .drop("_lowest")
     )
-    visible = match_links(links, candidates, how, F.col("slice_ts") <= F.col("seen_until"))
-    return best_row(visible, key, [F.desc("event_date"), "event_id"])
+    now, replaced = F.col("seen_until"), F.col("_replaced")
+    is_current = (F.col("slice_ts") <= now) & (replaced.isNull() | (replaced > now))
+    visible = match_links(links, candidates, how, is_current).drop("_lowest", "_replaced")
+    return best_row(visible, key, [F.desc("event_date")])
 
 
 def match_all_links(posts: DataFrame, events: DataFrame) -> DataFrame:
