@@ -56,7 +56,9 @@ def missing_slices(archived: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
     delivered = (
         stamped.dropna()
         .unionByName(archived.select("slice_ts"))
-        .select(F.lit(feed.name).alias("feed"), floor_time("slice_ts", QUARTER_HOUR).alias("quarter"))
+        .select(
+            F.lit(feed.name).alias("feed"), floor_time("slice_ts", QUARTER_HOUR).alias("quarter")
+        )
         .distinct()
     )
     # At most 96 rows per day are left to sort, however large the deliveries are.
@@ -70,8 +72,8 @@ def missing_slices(archived: DataFrame, lines: DataFrame, feed: Feed) -> DataFra
     return gaps.where(F.col("n_missing") > 0)
 
 
-def topic_audit(messages: DataFrame, layout: Layout) -> DataFrame:
-    """Per partition, the skipped offsets, unreadable messages and payloads that were sent before."""
+def topic_audit(topic: str, messages: DataFrame, layout: Layout) -> DataFrame:
+    """Per partition, the skipped offsets, unreadable messages and resent payloads."""
     payload = F.when(F.col("is_readable"), fingerprint("msg_value")).alias("payload")
     copies = layout.decode(messages).groupBy(payload, "msg_partition").agg(
         F.count("*").alias("n"),
@@ -80,10 +82,13 @@ def topic_audit(messages: DataFrame, layout: Layout) -> DataFrame:
         F.max("msg_offset").alias("last_offset"),
     )
     # However often a payload was sent, it is down to one row per partition here.
-    arrival = F.row_number().over(Window.partitionBy("payload").orderBy("first_time", "msg_partition"))
+    arrival = F.row_number().over(
+        Window.partitionBy("payload").orderBy("first_time", "msg_partition")
+    )
     is_readable = F.col("payload").isNotNull()
     n_later = F.col("n") - F.when(F.col("arrival") == 1, 1).otherwise(0)
-    return copies.withColumn("arrival", arrival).groupBy("msg_partition").agg(
+    partition = [F.lit(topic).alias("topic"), "msg_partition"]
+    return copies.withColumn("arrival", arrival).groupBy(*partition).agg(
         F.sum("n").alias("n_messages"),
         F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"),
@@ -95,7 +100,9 @@ def topic_audit(messages: DataFrame, layout: Layout) -> DataFrame:
 
 def catalog_reconciliation(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """The events on which the two feeds disagree, each with the first finding that applies."""
-    declared = distinct_events(events).select("event_id", "n_sources", F.lit(True).alias("is_known"))
+    declared = distinct_events(events).select(
+        "event_id", "n_sources", F.lit(True).alias("is_known")
+    )
     finding = (
         F.when(F.col("is_known").isNull(), "unknown_event")
         .when(F.col("n_reports") == 0, "no_mentions")
@@ -117,7 +124,9 @@ def period_cutoff_loss(events: DataFrame, mentions: DataFrame) -> DataFrame:
         _sum_if(batch("slice_ts") != batch("event_slice"), F.col("n")).alias(unit)
         for unit, batch in BATCH_UNITS.items()
     ]
-    per_event = deliveries.join(arrivals, "event_id").groupBy("event_id").agg(F.sum("n").alias("n"), *lost)
+    per_event = (
+        deliveries.join(arrivals, "event_id").groupBy("event_id").agg(F.sum("n").alias("n"), *lost)
+    )
     totals = [
         F.struct(
             F.lit(unit).alias("batch_unit"),

@@ -25,7 +25,8 @@ def store_audience_sketches(posts: DataFrame, events: DataFrame, target: str) ->
     """
     shared = matched_keywords(posts.dropna(subset=["user_id"]), events, "user_id")
     daily = shared.groupBy("keyword", "post_date").agg(
-        F.count("*").alias("n_posts"), F.hll_sketch_agg("user_id", _AUDIENCE_PRECISION).alias("users")
+        F.count("*").alias("n_posts"),
+        F.hll_sketch_agg("user_id", _AUDIENCE_PRECISION).alias("users"),
     )
     table = Table.open_or_create(posts.sparkSession, target, daily.schema, "post_date", ["keyword"])
     table.overwrite_partitions(daily)
@@ -68,7 +69,9 @@ def approx_heavy_links(posts: DataFrame, min_share: float = 0.0075) -> DataFrame
 
     The default, with the sketch's error, reports every link above 1% and none below 0.5%.
     """
-    shared = posts.select(utc_date("post_ts").alias("post_date"), F.explode("urls").alias("url")).dropna()
+    shared = posts.select(
+        utc_date("post_ts").alias("post_date"), F.explode("urls").alias("url")
+    ).dropna()
     most_heavy = F.lit(int(2 / min_share))
     daily = shared.groupBy("post_date").agg(
         F.count("*").alias("day_total"),

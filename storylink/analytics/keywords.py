@@ -14,7 +14,10 @@ from storylink.scratch import materialize, materialize_measured
 def actor_pairs(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """Which two actors appear together, in how many events, and how much those were reported."""
     paired = distinct_events(events.where(F.col("actor1") != F.col("actor2")))
-    pair = [F.least("actor1", "actor2").alias("actor_a"), F.greatest("actor1", "actor2").alias("actor_b")]
+    pair = [
+        F.least("actor1", "actor2").alias("actor_a"),
+        F.greatest("actor1", "actor2").alias("actor_b"),
+    ]
     return paired.join(report_counts(mentions), "event_id", "left").groupBy(*pair).agg(
         F.count("*").alias("n_events"),
         F.zeroifnull(F.sum("n_reports")).alias("n_reports"),
@@ -25,7 +28,9 @@ def actor_pairs(events: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def _keyword_days(events: DataFrame) -> DataFrame:
     """Per keyword and event date, the number of events and the lowest id among them."""
-    dated = events.dropna(subset=["event_date"]).select("event_id", "event_date", "actor1", "actor2")
+    dated = events.dropna(subset=["event_date"]).select(
+        "event_id", "event_date", "actor1", "actor2"
+    )
     return (
         dated.distinct()
         .withColumn("keyword", F.explode(keyword_list()))
@@ -42,14 +47,16 @@ def matched_keywords(posts: DataFrame, events: DataFrame, *post_columns: str) ->
 
 def keyword_daily_trend(posts: DataFrame, events: DataFrame) -> DataFrame:
     """Each keyword's events and posts per day, beside the sums of the seven days before."""
-    in_news = _keyword_days(events).select(
-        "keyword", F.col("event_date").alias("trend_date"), "n_events", F.lit(0).alias("n_posts")
+    in_news = _keyword_days(events).withColumnRenamed("event_date", "trend_date").drop("event_id")
+    in_posts = (
+        matched_keywords(posts, events)
+        .groupBy("keyword", F.col("post_date").alias("trend_date"))
+        .agg(F.count("*").alias("n_posts"))
     )
-    in_posts = matched_keywords(posts, events).select("keyword", "post_date", F.lit(0), F.lit(1))
-    daily = in_news.union(in_posts).groupBy("keyword", "trend_date").agg(
-        F.sum("n_events").alias("n_events"), F.sum("n_posts").alias("n_posts")
+    daily = in_news.join(in_posts, ["keyword", "trend_date"], "full").fillna(0)
+    week_before = (
+        Window.partitionBy("keyword").orderBy(F.unix_date("trend_date")).rangeBetween(-7, -1)
     )
-    week_before = Window.partitionBy("keyword").orderBy(F.unix_date("trend_date")).rangeBetween(-7, -1)
     return daily.withColumns(
         {
             "prior_events": F.zeroifnull(F.sum("n_events").over(week_before)),
@@ -81,7 +88,10 @@ def keyword_cross_search(posts: DataFrame, events: DataFrame) -> DataFrame:
     recent = (
         keyword_days.withColumn("post_date", F.explode(days_in_reach))
         .groupBy("keyword", "post_date")
-        .agg(F.sum("n_events").alias("n_events"), F.max_by("event_id", "event_date").alias("event_id"))
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.max_by("event_id", "event_date").alias("event_id"),
+        )
     )
     found = skew_join(materialize(named, "named-keywords"), recent, ["keyword", "post_date"])
     return found.drop("post_date")
@@ -97,5 +107,9 @@ def _word_runs(posts: DataFrame, lengths: list[int]) -> DataFrame:
         texts.withColumn("n_words", F.explode(F.lit(lengths)))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("post_id", "post_date", F.concat_ws(" ", F.slice("words", "start", "n_words")).alias("phrase"))
+        .select(
+            "post_id",
+            "post_date",
+            F.concat_ws(" ", F.slice("words", "start", "n_words")).alias("phrase"),
+        )
     )

@@ -16,7 +16,12 @@ from storylink.operators.matching import (
 def _posts_per_link_and_day(links: DataFrame, *more: str) -> DataFrame:
     """Distinct posts counted per link and day, which leaves even the hottest link few rows."""
     group = ["link", "post_date", *more]
-    return links.select("post_id", *group).distinct().groupBy(*group).agg(F.count("*").alias("n_posts"))
+    return (
+        links.select("post_id", *group)
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_posts"))
+    )
 
 
 def match_funnel(posts: DataFrame, events: DataFrame) -> DataFrame:
@@ -42,8 +47,12 @@ def lookback_sensitivity(posts: DataFrame, events: DataFrame, max_days: int = 30
     aged = with_event_age(_posts_per_link_and_day(matchable(post_links(posts))), events)
     # Posts that match under no look-back share one last bar, so the histogram has a fixed size.
     bars = aged.select(F.least("age_days", F.lit(max_days + 1)).alias("lookback_days"), "n_posts")
-    empty_bars = posts.sparkSession.range(max_days + 1).select(F.col("id").cast("int"), F.lit(0))
-    histogram = bars.union(empty_bars).groupBy("lookback_days").agg(F.sum("n_posts").alias("n_posts"))
+    empty_bars = posts.sparkSession.range(max_days + 1).select(
+        F.col("id").cast("int").alias("lookback_days"), F.lit(0).alias("n_posts")
+    )
+    histogram = (
+        bars.unionByName(empty_bars).groupBy("lookback_days").agg(F.sum("n_posts").alias("n_posts"))
+    )
     n_matched = F.sum("n_posts").over(Window.orderBy("lookback_days"))
     n_eligible = F.sum("n_posts").over(Window.partitionBy())
     return histogram.select(

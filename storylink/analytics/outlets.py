@@ -45,7 +45,15 @@ def outlet_profile(mentions: DataFrame) -> DataFrame:
     return (
         standing.join(articles, "source_name")
         .join(speed, "source_name", "left")
-        .select("source_name", "n_reports", "n_urls", "n_events", "n_first", "n_alone", "median_lag_minutes")
+        .select(
+            "source_name",
+            "n_reports",
+            "n_urls",
+            "n_events",
+            "n_first",
+            "n_alone",
+            "median_lag_minutes",
+        )
     )
 
 
@@ -66,7 +74,9 @@ def _follows(coverage: DataFrame) -> DataFrame:
     first_reports = best_row(coverage, ["event_id"], [F.asc_nulls_last("first_ts"), "source_name"])
     leaders = first_reports.select("event_id", F.col("source_name").alias("dst"))
     edges = (
-        skew_join(coverage.select("event_id", F.col("source_name").alias("src")), leaders, ["event_id"])
+        skew_join(
+            coverage.select("event_id", F.col("source_name").alias("src")), leaders, ["event_id"]
+        )
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("weight"))
@@ -103,17 +113,21 @@ def outlet_communities(mentions: DataFrame) -> DataFrame:
         F.min_by("source_name", F.struct(-F.col("n_events"), "source_name")).alias("community"),
         F.count("*").alias("community_size"),
     )
-    return outlets.join(communities, "label").select("source_name", "community", "community_size", "n_events")
+    return outlets.join(communities, "label").select(
+        "source_name", "community", "community_size", "n_events"
+    )
 
 
 def _co_reporting(coverage: DataFrame) -> DataFrame:
-    """A graph in which each event ties each of its outlets to the others with a total weight of one.
+    """A graph in which an event ties each of its outlets to the rest with a total weight of one.
 
     The outlets of a widely reported event are dealt by hash into small circles, and tied within
     their circle. Every outlet still gives its full weight, and any two are tied equally strongly
     on average, but the graph is linear in the number of reports.
     """
-    widths = coverage.groupBy("event_id").agg(F.ceil(F.count("*") / _CIRCLE_SIZE).alias("n_circles"))
+    widths = coverage.groupBy("event_id").agg(
+        F.ceil(F.count("*") / _CIRCLE_SIZE).alias("n_circles")
+    )
     circles = (
         skew_join(coverage.select("event_id", "source_name"), widths, ["event_id"])
         .groupBy("event_id", F.pmod(F.xxhash64("event_id", "source_name"), "n_circles"))

@@ -64,13 +64,18 @@ def event_attention_curve(posts: DataFrame, events: DataFrame, mentions: DataFra
     reported = mentions.dropna(subset=["mention_ts"]).select(
         "event_id", utc_date("mention_ts").alias("activity_date"), F.lit(True).alias("is_report")
     )
-    posted = distinct_matches(posts, events).select("event_id", "post_date", F.lit(False))
-    daily = reported.union(posted).groupBy("event_id", "activity_date").agg(
+    posted = distinct_matches(posts, events).select(
+        "event_id", F.col("post_date").alias("activity_date"), F.lit(False).alias("is_report")
+    )
+    daily = reported.unionByName(posted).groupBy("event_id", "activity_date").agg(
         F.count_if("is_report").alias("n_reports"), F.count_if(~F.col("is_report")).alias("n_posts")
     )
     so_far = Window.partitionBy("event_id").orderBy("activity_date")
     return daily.join(events.select("event_id").distinct(), "event_id").withColumns(
-        {"total_reports": F.sum("n_reports").over(so_far), "total_posts": F.sum("n_posts").over(so_far)}
+        {
+            "total_reports": F.sum("n_reports").over(so_far),
+            "total_posts": F.sum("n_posts").over(so_far),
+        }
     )
 
 
@@ -95,16 +100,22 @@ def sources_at_post_time(posts: DataFrame, events: DataFrame, mentions: DataFram
     matched = distinct_matches(posts, events, ["post_ts"]).select("post_id", "post_ts", "event_id")
     matched = materialize(matched, "matched-posts")
     timed = mentions.dropna(subset=["mention_ts"])
-    reports = timed.select("event_id", F.col("mention_ts").alias("post_ts"), F.lit("report").alias("tick"))
     outlets = (
         timed.dropna(subset=["source_name"])
         .groupBy("event_id", "source_name")
-        .agg(F.min("mention_ts").alias("post_ts"))
-        .select("event_id", "post_ts", F.lit("outlet"))
+        .agg(F.min("mention_ts").alias("joined_ts"))
+    )
+
+    def ticks(rows: DataFrame, time: str, kind: str) -> DataFrame:
+        return rows.select("event_id", F.col(time).alias("post_ts"), F.lit(kind).alias("tick"))
+
+    all_ticks = (
+        ticks(timed, "mention_ts", "report")
+        .unionByName(ticks(outlets, "joined_ts", "outlet"))
+        .unionByName(ticks(matched, "post_ts", "post"))
     )
-    readings = matched.select("event_id", "post_ts", F.lit("post"))
     tick = F.col("tick")
-    timeline = reports.union(outlets).union(readings).groupBy("event_id", "post_ts").agg(
+    timeline = all_ticks.groupBy("event_id", "post_ts").agg(
         F.count_if(tick == "report").alias("n_reports"),
         F.count_if(tick == "outlet").alias("n_outlets"),
         F.max(F.when(tick == "report", F.col("post_ts"))).alias("last_report_ts"),
@@ -203,7 +214,9 @@ def account_sourcing(posts: DataFrame, events: DataFrame) -> DataFrame:
 
 def link_domain_report(posts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per linked host, how much it is shared and whether the news feed knows it as an outlet."""
-    hosts = posts.select("post_id", "user_id", F.transform("urls", link_host).alias("hosts")).distinct()
+    hosts = posts.select(
+        "post_id", "user_id", F.transform("urls", link_host).alias("hosts")
+    ).distinct()
     entries = hosts.select("user_id", "hosts", F.posexplode("hosts").alias("place", "host"))
     is_first_in_post = F.array_position("hosts", F.col("host")) == F.col("place") + 1
     shared = entries.where(F.col("host") != "").groupBy("host").agg(

@@ -8,14 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from storylink.jobs import catalog, chain, legacy_catalog, loading, serving
+from storylink.jobs import catalog, chain, legacy_catalog, loading, rematch, serving
 from storylink.plans import all_plans
 from storylink.session import create_session
-from storylink.sources.archive import Archive
+from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
 from storylink.sources.database import Database
+from storylink.sources.files import stream_parquet
 from storylink.sources.news_files import FEEDS
 from storylink.sources.topics import open_topic
-from storylink.streaming import activity, enrich, ingest, news, save
+from storylink.streaming import activity, alerts, enrich, ingest, live_matching, news, save
 
 
 def run_plan(spark: SparkSession, plan: str, archive_dir: str, output: str | None = None) -> None:
@@ -60,6 +61,46 @@ def export_serving_table(spark: SparkSession, serving_table: str, database_table
     Database.from_settings(spark).append(rows, database_table)
 
 
+def repair_matches(spark: SparkSession, archive_dir: str, path: str) -> None:
+    """Bring stored matches up to date with the events that an archive holds now."""
+    archive = Archive(spark, archive_dir)
+    rematch.repair_matches(archive.posts, archive.events, path)
+
+
+def track_trends(
+    spark: SparkSession, posts_table: str, target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the trending links current from a growing Parquet table of posts."""
+    posts = stream_parquet(spark, posts_table, SOCIAL_POSTS)
+    return activity.start_trending_links(posts, target, checkpoint, interval)
+
+
+def raise_alerts(
+    spark: SparkSession,
+    mentions_table: str,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Alert on the events that five outlets have reported, from a growing table of mentions."""
+    mentions = stream_parquet(spark, mentions_table, NEWS_MENTIONS)
+    return alerts.start_corroboration_alerts(mentions, target, checkpoint, interval)
+
+
+def match_waiting(
+    spark: SparkSession,
+    posts_table: str,
+    events_table: str,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Match growing tables of posts and events, letting a post wait six hours for its event."""
+    posts = stream_parquet(spark, posts_table, SOCIAL_POSTS)
+    events = stream_parquet(spark, events_table, NEWS_EVENTS)
+    return live_matching.start_waiting_match(posts, events, target, checkpoint, interval)
+
+
 COMMANDS: dict[str, Callable] = {
     "run": run_plan,
     "load-news": load_news,
@@ -70,6 +111,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-delivery": serving.merge_delivery,
     "export-serving-table": export_serving_table,
     "look-up": serving.look_up_url,
+    "repair-matches": repair_matches,
     "ingest": ingest.start_ingest,
     "deduplicate": ingest.start_deduplication,
     "enrich": enrich.start_enricher,
@@ -77,6 +119,9 @@ COMMANDS: dict[str, Callable] = {
     "update-catalog": news.start_catalog_updates,
     "count-posts": activity.start_event_post_counts,
     "detect-bursts": activity.start_link_bursts,
+    "track-trends": track_trends,
+    "raise-alerts": raise_alerts,
+    "match-waiting": match_waiting,
     "trace": chain.trace_posts_from_files,
 }
 
@@ -104,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             command.add_argument(

@@ -32,7 +32,7 @@ def pack(values: Column | str) -> Column:
 
 def unpack(packed: Column) -> Column:
     """The pieces of a tab-joined string; none for the empty string, null for null."""
-    return F.when(packed == "", F.array().cast("array<string>")).otherwise(F.split(packed, "\t", -1))
+    return F.when(packed == "", F.array()).otherwise(F.split(packed, "\t", -1))
 
 
 def fingerprint(text: Column | str) -> Column:

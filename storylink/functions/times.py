@@ -31,7 +31,7 @@ def shift_time(time: Column | str, seconds: Column | int) -> Column:
 
 
 def elapsed(start: Column | str, end: Column | str, unit: int) -> Column:
-    """Whole units from ``start`` to ``end``, truncated toward zero; negative if ``end`` is earlier."""
+    """Whole units from ``start`` to ``end``, possibly negative, truncated toward zero."""
     return whole_units(F.unix_micros(end) - F.unix_micros(start), unit * 1_000_000)
 
 

@@ -22,7 +22,8 @@ def store_live_matches(posts: DataFrame, events: DataFrame, target: str) -> None
     live = match_as_of(links, events, ["post_id"]).withColumns(
         {"live_event_id": F.col("event_id"), "outcome": F.lit("kept")}
     )
-    Table.open_or_create(posts.sparkSession, target, MATCHES, "post_date", ["post_id"]).replace(live)
+    table = Table.open_or_create(posts.sparkSession, target, MATCHES, "post_date", ["post_id"])
+    table.replace(live)
 
 
 def repair_matches(posts: DataFrame, events: DataFrame, path: str) -> None:

@@ -42,7 +42,8 @@ def _open_or_create(spark: SparkSession, path: str) -> Table:
 def _with_coverage(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """A row per event id in either input; ``file_name`` is null where only mentions exist."""
     own = with_keywords(events).select("event_id", *_EVENT_VALUES)
-    return own.join(rollup_mentions(mentions).select("event_id", *COVERAGE_FIGURES), "event_id", "full")
+    coverage = rollup_mentions(mentions).select("event_id", *COVERAGE_FIGURES)
+    return own.join(coverage, "event_id", "full")
 
 
 def build_serving_table(events: DataFrame, mentions: DataFrame, target: str) -> None:
@@ -59,7 +60,7 @@ def read_serving_table(
     dates: Iterable[datetime.date | str] | None = None,
     with_changes: bool = False,
 ) -> DataFrame:
-    """The current serving rows, of all dates or reading only some; optionally with ``change_kind``."""
+    """The current serving rows of all dates or some, optionally with their ``change_kind``."""
     stored = Table.open(spark, path).read(dates).where(F.col("change_kind").isNotNull())
     return serving_rows(stored, "change_kind") if with_changes else serving_rows(stored)
 
@@ -76,7 +77,9 @@ def look_up_url(
     return found.orderBy(F.desc("event_date"), "event_id")
 
 
-def merge_delivery(spark: SparkSession, events_folder: str, mentions_folder: str, target: str) -> int:
+def merge_delivery(
+    spark: SparkSession, events_folder: str, mentions_folder: str, target: str
+) -> int:
     """Merge the files that the table has not seen yet, and return how many there were.
 
     Only the dates of the events concerned are rewritten. The names of the merged files are
@@ -92,7 +95,9 @@ def merge_delivery(spark: SparkSession, events_folder: str, mentions_folder: str
         return 0
     with staged(spark, _with_coverage(latest_events(event_lines), mention_lines)) as delivered:
         # Only the id column of the whole table is read, to learn which dates hold these events.
-        concerned = table.read().select("event_id", "event_date").join(delivered, "event_id", "left_semi")
+        concerned = (
+            table.read().select("event_id", "event_date").join(delivered, "event_id", "left_semi")
+        )
         dates = [row.event_date for row in concerned.select("event_date").distinct().collect()]
         with staged(spark, _combine(delivered, table.read(dates))) as rows:
             outdated = rows.where("was_stored").withColumn("event_date", F.col("stored_date"))
@@ -101,7 +106,9 @@ def merge_delivery(spark: SparkSession, events_folder: str, mentions_folder: str
     return len(new_files)
 
 
-def _unmerged(spark: SparkSession, feed: Feed, folder: str, merged: set[str]) -> tuple[set[str], DataFrame]:
+def _unmerged(
+    spark: SparkSession, feed: Feed, folder: str, merged: set[str]
+) -> tuple[set[str], DataFrame]:
     paths = list_deliveries(spark, folder, feed.suffix)
     names = paths.keys() - merged
     return names, parse_lines(read_lines(spark, [paths[name] for name in sorted(names)]), feed)
@@ -130,7 +137,9 @@ def _combine(delivered: DataFrame, stored: DataFrame) -> DataFrame:
         *(F.when(is_newer, new(name)).otherwise(old(name)).alias(name) for name in _EVENT_VALUES),
         either("n_reports", old("n_reports") + new("n_reports")),
         either("coverage_minutes", F.greatest(old("coverage_minutes"), new("coverage_minutes"))),
-        either("source_names", F.sort_array(F.array_union(old("source_names"), new("source_names")))),
+        either(
+            "source_names", F.sort_array(F.array_union(old("source_names"), new("source_names")))
+        ),
         either("mention_urls", F.sort_array(F.concat(old("mention_urls"), new("mention_urls")))),
         change_kind.alias("change_kind"),
         old("event_id").isNotNull().alias("was_stored"),

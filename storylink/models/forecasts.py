@@ -61,10 +61,14 @@ def _early_reports() -> list[Column]:
     ]
 
 
-def _fit_and_save(examples: DataFrame, features: Sequence[str], learner: Estimator, path: str) -> None:
+def _fit_and_save(
+    examples: DataFrame, features: Sequence[str], learner: Estimator, path: str
+) -> None:
     if examples.isEmpty():
         raise ValueError("there are no examples to learn from")
-    sections = FeatureHasher(inputCols=["section"], outputCol="sections", numFeatures=_SECTION_BUCKETS)
+    sections = FeatureHasher(
+        inputCols=["section"], outputCol="sections", numFeatures=_SECTION_BUCKETS
+    )
     assembler = VectorAssembler(inputCols=[*features, "sections"], outputCol="features")
     Pipeline(stages=[sections, assembler, learner]).fit(examples).save(path)
 
@@ -78,10 +82,14 @@ def coverage_examples(events: DataFrame, mentions: DataFrame) -> DataFrame:
         F.col("slice_ts").alias("start"),
         shift_time("slice_ts", HORIZON).alias("deadline"),
     )
-    examples = arrivals.join(_deliveries(mentions), "event_id", "left").groupBy(*arrivals.columns).agg(
-        *_early_reports(),
-        F.max(F.when(_by_deadline("delivered"), F.col("lag"))).alias("early_lag"),
-        (F.count_if(F.col("lag") >= LONG_COVERAGE_MINUTES) > 0).alias("is_long"),
+    examples = (
+        arrivals.join(_deliveries(mentions), "event_id", "left")
+        .groupBy(*arrivals.columns)
+        .agg(
+            *_early_reports(),
+            F.max(F.when(_by_deadline("delivered"), F.col("lag"))).alias("early_lag"),
+            (F.count_if(F.col("lag") >= LONG_COVERAGE_MINUTES) > 0).alias("is_long"),
+        )
     )
     return materialize(_log_scaled(examples, _COVERAGE_FEATURES).drop("url"), "coverage-examples")
 
@@ -96,16 +104,20 @@ def train_coverage_model(examples: DataFrame, path: str) -> None:
 def score_coverage(examples: DataFrame, path: str) -> DataFrame:
     """Each event's ``probability`` of being covered for a day or more."""
     scored = PipelineModel.load(path).transform(examples)
-    return scored.select("event_id", "is_long", vector_to_array("probability")[1].alias("probability"))
+    return scored.select(
+        "event_id", "is_long", vector_to_array("probability")[1].alias("probability")
+    )
 
 
 def sharing_examples(posts: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:
-    """One row per article: its ``start``, its first hour, and ``n_posts`` in the rest of its week."""
+    """One row per article: its ``start``, its first hour, and its later ``n_posts``."""
     events = events.dropna(subset=["url"])
     starts = events.groupBy("url").agg(F.min("slice_ts").alias("start"))
     articles = materialize(starts.withColumn("deadline", shift_time("start", HORIZON)), "articles")
 
-    known = skew_join(distinct_events(events), articles, ["url"], hot=find_hot_keys(events, ["url"]))
+    known = skew_join(
+        distinct_events(events), articles, ["url"], hot=find_hot_keys(events, ["url"])
+    )
     per_event = (
         known.where(_by_deadline("slice_ts"))
         .join(_deliveries(mentions), "event_id", "left")
@@ -113,10 +125,13 @@ def sharing_examples(posts: DataFrame, events: DataFrame, mentions: DataFrame) -
         .agg(*_early_reports())
     )
     in_news = per_event.groupBy("url", "start").agg(
-        F.count("*").alias("n_events"), *(F.max(name).alias(name) for name in (*_DECLARED, *_REPORTS))
+        F.count("*").alias("n_events"),
+        *(F.max(name).alias(name) for name in (*_DECLARED, *_REPORTS)),
     )
 
-    links = posts.select("post_id", "post_ts", "received_at", first_link().alias("url")).dropna(subset=["url"])
+    links = posts.select(
+        "post_id", "post_ts", "received_at", first_link().alias("url")
+    ).dropna(subset=["url"])
     in_rest_of_week = (F.col("post_ts") > F.col("deadline")) & (
         F.col("post_ts") <= shift_time("start", SHARING_PERIOD)
     )
@@ -137,12 +152,16 @@ def sharing_examples(posts: DataFrame, events: DataFrame, mentions: DataFrame) -
 
 
 def train_sharing_model(examples: DataFrame, path: str) -> None:
-    """Fit a ridge regression for ``ln(1 + n_posts)``, in one pass, and save it in the new folder ``path``."""
+    """Fit a ridge regression for ``ln(1 + n_posts)`` and save it in the new folder ``path``."""
     labelled = examples.withColumn("label", F.log1p("n_posts"))
-    _fit_and_save(labelled, _SHARING_FEATURES, LinearRegression(solver="normal", regParam=0.01), path)
+    _fit_and_save(
+        labelled, _SHARING_FEATURES, LinearRegression(solver="normal", regParam=0.01), path
+    )
 
 
 def score_sharing(examples: DataFrame, path: str) -> DataFrame:
     """Each article's ``predicted_log``, an estimate of ``ln(1 + n_posts)``."""
     scored = PipelineModel.load(path).transform(examples)
-    return scored.select("url", "n_posts", F.greatest("prediction", F.lit(0.0)).alias("predicted_log"))
+    return scored.select(
+        "url", "n_posts", F.greatest("prediction", F.lit(0.0)).alias("predicted_log")
+    )

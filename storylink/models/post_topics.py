@@ -24,6 +24,7 @@ MIN_TOPIC_SHARE = 0.15
 # A word that is used for more than both this share and this number of events is a stop word.
 _STOP_WORD_SHARE = 0.05
 _STOP_WORD_EVENTS = 50
+_LONGEST_WORD = 60
 # Firm priors: under the sparse defaults, short documents lock into their random first topics.
 _TOPIC_PRIOR = 0.3
 _WORD_PRIOR = 0.5
@@ -44,7 +45,8 @@ def event_documents(posts: DataFrame, events: DataFrame) -> tuple[DataFrame, lis
         n_events=F.approx_count_distinct("event_id"),
     )
     most_events = max(_STOP_WORD_SHARE * measured["n_events"], _STOP_WORD_EVENTS)
-    telling = used.groupBy("word").count().where(F.col("count").between(2, most_events))
+    is_telling = F.col("count").between(2, most_events) & (F.length("word") <= _LONGEST_WORD)
+    telling = used.groupBy("word").count().where(is_telling)
     vocabulary = materialize(
         telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word"), "vocabulary"
     )
@@ -77,7 +79,7 @@ def learn_topics(documents: DataFrame, vocabulary: list[str], n_topics: int) ->
 
 
 def event_topics(posts: DataFrame, events: DataFrame, n_topics: int = 24) -> DataFrame:
-    """Each event's main topics: their ``share`` of its posts' words, and their own ``top_words``."""
+    """Each event's main topics: their ``share`` of its words, and their own ``top_words``."""
     documents, vocabulary = event_documents(posts, events)
     model = learn_topics(documents, vocabulary, n_topics)
     labels = [

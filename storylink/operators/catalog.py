@@ -105,7 +105,11 @@ def packed(rows: DataFrame) -> DataFrame:
 
 def serving_rows(catalog: DataFrame, *extra: str) -> DataFrame:
     """The catalog as lookups and enriched posts show it."""
-    return packed(catalog).withColumn("day", F.dayofmonth("event_date")).select(*SERVING_COLUMNS, *extra)
+    return (
+        packed(catalog)
+        .withColumn("day", F.dayofmonth("event_date"))
+        .select(*SERVING_COLUMNS, *extra)
+    )
 
 
 def serving_table(events: DataFrame, mentions: DataFrame) -> DataFrame:

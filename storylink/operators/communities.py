@@ -19,7 +19,7 @@ _MOVING_PERCENT = 75
 
 
 def louvain(edges: DataFrame) -> DataFrame:
-    """A ``community`` for each ``node``. ``edges`` has ``src``, ``dst`` and ``weight``, both ways."""
+    """A ``community`` for each ``node``, from ``src``, ``dst`` and ``weight`` given both ways."""
     edges, measured = materialize_measured(edges, "graph", total=F.sum("weight"))
     total = measured["total"] or 1
     members = _alone(edges)
@@ -29,7 +29,9 @@ def louvain(edges: DataFrame) -> DataFrame:
         if moved is None:
             break
         merged = moved.select("node", "community").toDF("community", "merged")
-        members = members.join(merged, "community").select("node", "degree", F.col("merged").alias("community"))
+        members = members.join(merged, "community").select(
+            "node", "degree", F.col("merged").alias("community")
+        )
         graph = materialize(_contracted(graph, moved), "graph")
     members = materialize(members, "communities")
     # Whole groups were moved at the upper levels; now single nodes get a say again.
@@ -87,7 +89,9 @@ def _best_moves(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("pull"))
     )
-    volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    volumes = members.groupBy(F.col("community").alias("option")).agg(
+        F.sum("degree").alias("volume")
+    )
     is_own = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     fit = F.col("pull") - F.col("degree") / total * others

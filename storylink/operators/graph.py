@@ -7,7 +7,7 @@ costs one task instead of the whole computation.
 import functools
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylink.operators.skew import find_hot_keys, skew_join
@@ -66,7 +66,9 @@ def _final_groups(merges: list[tuple[DataFrame, int]]) -> DataFrame:
     final = merges[-1][0]
     for groups, n_nodes in reversed(merges[:-1]):
         hot = find_hot_keys(groups, ["component"], n_nodes)
-        followed = skew_join(groups, final.toDF("component", "later"), ["component"], "left", hot=hot)
+        followed = skew_join(
+            groups, final.toDF("component", "later"), ["component"], "left", hot=hot
+        )
         final = followed.select("node", F.coalesce("later", "component").alias("component"))
     return final
 
@@ -148,7 +150,7 @@ def _moves(states: DataFrame, n_nodes: int, edges: DataFrame, damping: float) ->
     """The share of its score that each state passes to each next state. The hub's node is null."""
     hub = F.struct(F.lit(None).cast(edges.schema["src"].dataType).alias("node"))
 
-    def state(end: str):
+    def state(end: str) -> Column:
         return F.struct(F.col(end).alias("node"))
 
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
@@ -158,7 +160,7 @@ def _moves(states: DataFrame, n_nodes: int, edges: DataFrame, damping: float) ->
     to_hub = states.join(totals, F.col("state.node") == F.col("src"), "left").select(
         "state", hub, F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
     )
-    # The hub keeps a share for itself; otherwise scores could swing between it and the nodes forever.
+    # The hub keeps a share, or scores could swing between it and the nodes forever.
     from_hub = states.select(hub, "state", F.lit(damping / n_nodes))
     at_hub = states.sparkSession.range(1).select(hub, hub, F.lit(1 - damping))
     moves = functools.reduce(DataFrame.union, [along_edges, to_hub, from_hub, at_hub])

@@ -35,7 +35,9 @@ def lookup_by_url(requests: DataFrame, events: DataFrame) -> DataFrame:
     daily = (
         events.dropna(subset=["url", "event_date"])
         .groupBy("url", "event_date")
-        .agg(F.min("event_id").alias("event_id"), F.min_by(keywords(), "event_id").alias("keywords"))
+        .agg(
+            F.min("event_id").alias("event_id"), F.min_by(keywords(), "event_id").alias("keywords")
+        )
         .withColumn("next_date", next_date)
     )
     is_newest = F.col("next_date").isNull() | (F.col("next_date") > F.col("date_to"))

@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storylink.functions.columns import with_computed_once
 from storylink.functions.links import first_link, normal_url
 from storylink.functions.times import utc_date
 from storylink.operators.catalog import with_keywords, with_serving_rows
-from storylink.operators.columns import with_computed_once
 from storylink.operators.ranking import best_row
 from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
 
@@ -124,7 +124,8 @@ def distinct_matches(
 ) -> DataFrame:
     """One narrow row per archived post that matches; with ``how="left"``, per post.
 
-    Gives ``post_id``, ``post_date``, ``link``, ``event_id``, ``event_date`` and the columns asked for.
+    Gives ``post_id``, ``post_date``, ``link``, ``event_id``, ``event_date`` and the columns
+    asked for.
     """
     links = post_links(posts).select("post_id", "post_date", "link", *post_columns)
     if how != "left":

@@ -72,7 +72,9 @@ def running_totals(
     """
     rows = rows.withColumn("_section", section)
     keys = [*group, "_section"]
-    earlier = Window.partitionBy(*group).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(*group).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
+    )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     totals = rows.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in aggregates.items()))

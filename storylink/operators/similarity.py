@@ -92,7 +92,7 @@ def _shared_items(members: DataFrame) -> DataFrame:
 
 
 def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE) -> DataFrame:
-    """Each owner's ``k`` most similar partners that share an item, ties going to the lesser partner.
+    """Each owner's ``k`` most similar partners that share an item; ties go to the lesser one.
 
     An ordinary item adds at most ``popular_above`` pairs per row, so that part is linear. For the
     popular items, owners that hold the same ones form a *kind*, and overlaps are counted between
@@ -110,11 +110,15 @@ def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE)
     )
     partners = owners.toDF("partner", "partner_size", "partner_kind")
     kind_items = skew_join(popular, owners, ["owner"], hot=find_hot_keys(members, ["owner"]))
-    kind_overlaps = materialize(_kind_overlaps(kind_items.select("item", "kind").distinct()), "kinds")
+    kind_overlaps = materialize(
+        _kind_overlaps(kind_items.select("item", "kind").distinct()), "kinds"
+    )
 
     smallest_first = ["partner_size", "partner"]
     stand_ins = top_k(partners, ["partner_kind"], smallest_first, k + 1)
-    offers = top_k(kind_overlaps.join(stand_ins, "partner_kind"), ["kind", "n_popular"], smallest_first, k + 1)
+    offers = top_k(
+        kind_overlaps.join(stand_ins, "partner_kind"), ["kind", "n_popular"], smallest_first, k + 1
+    )
     offered = owners.join(offers, "kind").select("owner", "partner", F.lit(0).alias("n_ordinary"))
     candidates = (
         _ordinary_pairs(marked.where(F.col("count").isNull()))

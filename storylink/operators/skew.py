@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SALT_SETTING = "spark.storylink.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 20_000
-# Keys beyond the hottest thousand hold under 0.1% of the rows each; adaptive execution splits those.
+# Any further key holds under 0.1% of the rows, and is left to adaptive execution to split.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 _OBSERVATIONS_PER_SALT = 50

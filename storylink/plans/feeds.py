@@ -95,15 +95,16 @@ def missing_slices(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find the 15-minute news deliveries that never came."""
     archive = Archive(spark, archive_dir)
     events = audits.missing_slices(archive.events, archive.event_lines, EVENTS)
-    return events.unionByName(audits.missing_slices(archive.mentions, archive.mention_lines, MENTIONS))
+    mentions = audits.missing_slices(archive.mentions, archive.mention_lines, MENTIONS)
+    return events.unionByName(mentions)
 
 
 def topic_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Check both topics for offset gaps, unreadable messages and resent payloads."""
     archive = Archive(spark, archive_dir)
-    posts = audits.topic_audit(archive.post_topic.read(spark), POST)
-    results = audits.topic_audit(archive.result_topic.read(spark), ENRICHED)
-    return posts.select(F.lit("posts").alias("topic"), "*").union(results.select(F.lit("results"), "*"))
+    posts = audits.topic_audit("posts", archive.post_topic.read(spark), POST)
+    results = audits.topic_audit("results", archive.result_topic.read(spark), ENRICHED)
+    return posts.unionByName(results)
 
 
 def catalog_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -92,4 +92,5 @@ def approx_keyword_audience(spark: SparkSession, archive_dir: str) -> DataFrame:
     daily = estimates.daily_audience(spark, path).select(
         "keyword", F.col("post_date").cast("string").alias("period"), "n_posts", "n_users"
     )
-    return daily.unionByName(estimates.audience_between(spark, path).withColumn("period", F.lit("all")))
+    overall = estimates.audience_between(spark, path).withColumn("period", F.lit("all"))
+    return daily.unionByName(overall)

@@ -17,7 +17,7 @@ from storylink.scratch import new_path
 from storylink.sources.archive import Archive
 from storylink.sources.messages import ENRICHED, POST
 from storylink.sources.topics import POSITION, FolderTopic
-from storylink.streaming import activity, ingest, live_matching, news, save
+from storylink.streaming import activity, alerts, ingest, live_matching, news, save
 from storylink.streaming.consumers import Consumer
 from storylink.streaming.enrich import start_enricher
 from storylink.streaming.event_store import add_events
@@ -121,7 +121,7 @@ def stream_catalog_slices(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Keep the catalog current from the 15-minute event and mention files."""
     archive = Archive(spark, archive_dir)
     target, checkpoint = _target_and_checkpoint(spark, "live-catalog")
-    folders = archive.restore_event_files(), archive.restore_mention_files()
+    folders = archive.restore_news_files()
     news.start_catalog_updates(spark, *folders, target, checkpoint).awaitTermination()
     return news.read_live_catalog(spark, target)
 
@@ -154,7 +154,8 @@ def stream_match_waiting(spark: SparkSession, archive_dir: str) -> DataFrame:
     for period in posts.even_periods(DELIVERIES):
         posts.deliver(period)
         events.deliver(period)
-        live_matching.start_waiting_match(posts.stream(), events.stream(), target, checkpoint).awaitTermination()
+        inputs = posts.stream(), events.stream()
+        live_matching.start_waiting_match(*inputs, target, checkpoint).awaitTermination()
     return live_matching.read_waiting_matches(spark, target)
 
 
@@ -165,8 +166,8 @@ def stream_corroboration_alerts(spark: SparkSession, archive_dir: str) -> DataFr
     mentions = Replay(reports, "slice_ts")
     for period in mentions.even_periods(DELIVERIES):
         mentions.deliver(period)
-        news.start_corroboration_alerts(mentions.stream(), target, checkpoint).awaitTermination()
-    return news.read_alerts(spark, target)
+        alerts.start_corroboration_alerts(mentions.stream(), target, checkpoint).awaitTermination()
+    return alerts.read_alerts(spark, target)
 
 
 def stream_event_post_counts(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -81,6 +81,10 @@ class Archive:
         """A new scratch folder with the mention files as they were delivered."""
         return restore_files(self.mention_lines, new_path(self.spark, "mention-files"))
 
+    def restore_news_files(self) -> tuple[str, str]:
+        """New scratch folders with the event files and with the mention files."""
+        return self.restore_event_files(), self.restore_mention_files()
+
     def restore_post_files(self) -> str:
         """A new scratch folder with the post files as they were delivered."""
         return restore_files(self.post_lines, new_path(self.spark, "post-files"))

@@ -43,7 +43,7 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new Derby database that only this process sees, for trying the jobs without a server."""
+        """A new Derby database that only this process sees, to try the jobs without a server."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that the executors reach")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{process_folder()}/derby.log")

@@ -59,15 +59,15 @@ def stream_folder(
 
 
 def restore_files(archived_lines: DataFrame, folder: str) -> str:
-    """Turn a table of ``file_name``, ``line_no`` and ``raw_line`` back into a new delivery folder."""
+    """Turn a table of ``file_name``, ``line_no`` and ``raw_line`` back into files."""
+    n_tasks = shuffle_partitions(archived_lines.sparkSession)
     part = whole_units("line_no", _LINES_PER_PART)
-    (
-        archived_lines.repartition(shuffle_partitions(archived_lines.sparkSession), "file_name", part)
+    in_order = (
+        archived_lines.repartition(n_tasks, "file_name", part)
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "raw_line")
-        .write.partitionBy("file_name")
-        .text(folder)
     )
+    in_order.write.partitionBy("file_name").text(folder)
     return folder
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storylink.functions.columns import with_computed_once
 from storylink.functions.formats import format_message_time, parse_message_time
 from storylink.functions.json_values import (
     json_array,
@@ -14,7 +15,6 @@ from storylink.functions.json_values import (
     string_of,
     strings_of,
 )
-from storylink.operators.columns import with_computed_once
 
 
 @dataclass(frozen=True)

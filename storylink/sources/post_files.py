@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storylink.functions.columns import with_computed_once
 from storylink.functions.formats import parse_feed_time
 from storylink.functions.json_values import field_of_each, parse_whole, string_of
-from storylink.operators.columns import with_computed_once
 
 RAW_POST = "struct<created_at: variant, full_text: variant, entities: variant>"
 

@@ -7,7 +7,7 @@ the folders that now make up each partition::
     <table>/data/write=<id>/event_date=2015-08-11/part-....parquet
     <table>/versions/0000000007.json
 
-Nothing is ever deleted; ``unused_folders`` tells a retention job what may go. A table has one
+Nothing is ever deleted; ``unused_paths`` tells a retention job what may go. A table has one
 writer at a time and any number of readers.
 """
 
@@ -32,6 +32,10 @@ def _partition_name(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Table:
     """One version of a stored table. Writing moves this object on to the version it made."""
 
@@ -85,10 +89,14 @@ class Table:
         """Facts that writers committed together with rows, such as the last batch applied."""
         return self._state["notes"]
 
+    @property
+    def partitions(self) -> list[str]:
+        """The stored dates or periods, as text and without null."""
+        return sorted(name for name in self._state["partitions"] if name != _NULL_PARTITION)
+
     def partitions_between(self, first: object, last: object = None) -> list[str]:
         """The stored dates or periods from ``first`` to ``last``, or from ``first`` on."""
-        names = (name for name in self._state["partitions"] if name != _NULL_PARTITION)
-        return [name for name in names if str(first) <= name <= str(last or name)]
+        return [name for name in self.partitions if str(first) <= name <= str(last or name)]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions; the other partitions are not even listed."""
@@ -150,16 +158,19 @@ class Table:
         others = self.read(touched).join(places.select(*key), list(key), "left_anti")
         self.replace(others.unionByName(rows.select(*self.schema.names)), touched, notes)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that this version does not read: superseded ones and unfinished writes."""
+    def unused_paths(self) -> list[str]:
+        """What this version does not need: older versions, their data, and unfinished writes."""
         used = {piece for pieces in self._state["partitions"].values() for piece in pieces}
         data = Folder(self.spark, f"{self.path}/data")
-        return [
+        versions = Folder(self.spark, f"{self.path}/versions")
+        unused_data = [
             f"{data.path}/{write}/{partition}"
             for write in (data.names() if data.exists() else [])
             for partition in Folder(self.spark, f"{data.path}/{write}").names()
             if f"{write}/{partition}" not in used
         ]
+        older = [name for name in versions.names() if name < _version_file(self.version)]
+        return [*unused_data, *(f"{versions.path}/{name}" for name in older)]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         column, sort_by = self._state["partition_by"], self._state["sort_by"]
@@ -175,5 +186,5 @@ class Table:
     def _commit(self, partitions: dict, notes: Mapping | None) -> None:
         state = {**self._state, "partitions": partitions, "notes": {**self.notes, **(notes or {})}}
         versions = Folder(self.spark, f"{self.path}/versions")
-        versions.write_text(f"{self.version + 1:010d}.json", json.dumps(state))
+        versions.write_text(_version_file(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state

@@ -3,6 +3,7 @@
 Both kinds give rows of ``MESSAGE`` and take rows of ``msg_key`` and ``msg_value``.
 """
 
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -52,22 +53,25 @@ class FolderTopic:
         return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
 
     def publish(self, messages: DataFrame, publication_id: str | None = None) -> None:
-        """Append the messages. Each writing task is a partition; offsets grow, with gaps."""
-        folder = Folder(messages.sparkSession, self.path)
-        folder.create()
-        published = folder.names()
-        if publication_id in published:
+        """Append the messages.
+
+        Each writing task is a partition. Its offsets count up from the clock in nanoseconds, so
+        they grow from one publication to the next without a counter having to be kept.
+        """
+        spark = messages.sparkSession
+        name = publication_id or uuid.uuid4().hex
+        if Folder(spark, f"{self.path}/{name}").exists():
             return
         place_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         draft = f"_draft-{uuid.uuid4().hex}"
         messages.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
-            (place_in_task + (len(published) << _ROW_BITS)).alias("msg_offset"),
+            (place_in_task + time.time_ns()).alias("msg_offset"),
             "msg_key",
             "msg_value",
             F.current_timestamp().alias("msg_time"),
-        ).write.parquet(f"{folder.path}/{draft}")
-        folder.rename(draft, publication_id or uuid.uuid4().hex)
+        ).write.parquet(f"{self.path}/{draft}")
+        Folder(spark, self.path).rename(draft, name)
 
 
 @dataclass(frozen=True)

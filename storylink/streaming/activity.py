@@ -25,6 +25,7 @@ ARRIVAL_DISORDER = HOUR
 BURST_GAP = 30 * MINUTE
 
 RANKING = "window_start timestamp, rank_no int, first_link string, n_posts bigint, day date"
+# A burst is filed under the day on which it ends.
 BURSTS = (
     "first_link string, first_post_ts timestamp, last_post_ts timestamp, n_posts bigint, day date"
 )
@@ -52,7 +53,11 @@ def start_event_post_counts(
     )
     start = F.col("window.start")
     counts = hourly.select(
-        "event_id", start.alias("window_start"), "n_posts", "max_reports", utc_date(start).alias("day")
+        "event_id",
+        start.alias("window_start"),
+        "n_posts",
+        "max_reports",
+        utc_date(start).alias("day"),
     )
     table = Table.open_or_create(spark, target, counts.schema, "day", ["event_id"])
 
@@ -63,6 +68,7 @@ def start_event_post_counts(
 
 
 def read_event_post_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The posts per event and hour, as counted so far."""
     return Table.open(spark, path).read().drop("day")
 
 
@@ -83,11 +89,10 @@ def start_trending_links(
         "post_id",
         first_link().alias("first_link"),
         F.unix_seconds(floor_time("post_ts", HOUR)).alias("hour"),
-        F.unix_seconds(F.least("post_ts", "received_at")).alias("clock"),
+        F.least("post_ts", "received_at").alias("clock"),
     )
     counts = (
         without_nearby_copies(fresh, "post_id")
-        .withColumn("clock", F.timestamp_seconds("clock"))
         .withWatermark("clock", f"{TREND_MAX_DELAY + ARRIVAL_DISORDER} seconds")
         .dropDuplicates(["post_id", "clock"])
         .groupBy("first_link", "hour", F.window("clock", "1 hour"))
@@ -131,6 +136,7 @@ def _rank_windows(hourly: Table, changed_hours: list[int]) -> DataFrame:
 
 
 def read_trending_links(spark: SparkSession, path: str) -> DataFrame:
+    """The top links of every window, as ranked so far."""
     return Table.open(spark, f"{path}/ranking").read().drop("day")
 
 
@@ -153,22 +159,24 @@ def start_link_bursts(
         if batch.is_in(table):
             return
         # Posts in the same half hour are in one burst, so a link has at most 48 pieces per day.
-        pieces = posts.groupBy("first_link", floor_time("post_ts", BURST_GAP)).agg(
+        half_hour = floor_time("post_ts", BURST_GAP).alias("half_hour")
+        pieces = posts.groupBy("first_link", half_hour).agg(
             F.min("post_ts").alias("first_post_ts"),
             F.max("post_ts").alias("last_post_ts"),
             F.count("*").alias("n_posts"),
         )
         touched = _bursts_near(table, posts)
-        columns = ["first_link", "first_post_ts", "last_post_ts", "n_posts"]
-        with staged(spark, _join_up(pieces.select(*columns).union(touched.select(*columns)))) as bursts:
+        joined = _join_up(pieces.drop("half_hour").unionByName(touched.drop("day")))
+        with staged(spark, joined) as bursts:
             table.upsert(bursts, ["first_link", "first_post_ts"], touched, batch.note)
 
-    posts = linked_post_stream(spark, posts_topic).select(F.col("link").alias("first_link"), "post_ts")
+    linked = linked_post_stream(spark, posts_topic)
+    posts = linked.select(F.col("link").alias("first_link"), "post_ts")
     return start_staged_batches(posts, merge, checkpoint, interval)
 
 
 def _bursts_near(table: Table, posts: DataFrame) -> DataFrame:
-    """The stored bursts within reach of the new posts of their link. ``day`` is the day they end."""
+    """The stored bursts within reach of the new posts of their link."""
     since = shift_time(F.min("post_ts"), -BURST_GAP)
     first_day = posts.select(utc_date(since).cast("string")).first()[0]
     reach = posts.groupBy(F.col("first_link").alias("link")).agg(
@@ -202,4 +210,5 @@ def _join_up(pieces: DataFrame) -> DataFrame:
 
 
 def read_link_bursts(spark: SparkSession, path: str) -> DataFrame:
+    """All bursts so far, open ones included."""
     return Table.open(spark, path).read().drop("day")

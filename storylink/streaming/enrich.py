@@ -34,7 +34,8 @@ def events_in_reach(
     """The part of a stored catalog that a batch of links can match.
 
     Only the dates within the look-back are read. For a batch of usual size, events that no post
-    links to are also dropped at the scan, so that a week of news is not shuffled for a minute of posts.
+    links to are also dropped at the scan, so that a minute of posts does not cause a week of news
+    to be shuffled.
     """
     days = links.groupBy(F.unix_date("post_date")).count().collect()
     epoch = datetime.date(1970, 1, 1).toordinal()
@@ -61,8 +62,14 @@ def start_enricher(
     """
 
     def enrich(posts: DataFrame, batch: Batch) -> None:
-        catalog = events_in_reach(posts, lambda dates: read_serving_table(spark, serving_table, dates))
-        results_topic.publish(as_messages(match_posts(posts, catalog), ENRICHED.payload()), batch.name)
+        catalog = events_in_reach(
+            posts, lambda dates: read_serving_table(spark, serving_table, dates)
+        )
+        results_topic.publish(
+            as_messages(match_posts(posts, catalog), ENRICHED.payload()), batch.name
+        )
 
     results_topic.create(spark)
-    return start_staged_batches(linked_post_stream(spark, posts_topic), enrich, checkpoint, interval)
+    return start_staged_batches(
+        linked_post_stream(spark, posts_topic), enrich, checkpoint, interval
+    )

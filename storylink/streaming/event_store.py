@@ -1,4 +1,4 @@
-"""A growing table of delivered events, for streams that match posts while news is still arriving."""
+"""A growing table of delivered events, for matching posts while news is still arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,13 @@ from storylink.functions.text import keywords
 from storylink.sources.tables import Table
 from storylink.streaming.enrich import events_in_reach
 
-DELIVERED_EVENTS = "event_id bigint, url string, keywords string, slice_ts timestamp, event_date date"
+DELIVERED_EVENTS = (
+    "event_id bigint, url string, keywords string, slice_ts timestamp, event_date date"
+)
 
 
 def open_event_store(spark: SparkSession, path: str) -> Table:
+    """The store at ``path``, started empty if there is none."""
     return Table.open_or_create(spark, path, DELIVERED_EVENTS, "event_date", ["url"])
 
 

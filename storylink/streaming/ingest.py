@@ -53,7 +53,9 @@ def start_deduplication(
         .drop("payload")
     )
     Folder(spark, target).create()
-    return start(spark, firsts.writeStream.format("parquet").option("path", target), checkpoint, interval)
+    return start(
+        spark, firsts.writeStream.format("parquet").option("path", target), checkpoint, interval
+    )
 
 
 def read_distinct_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -44,13 +44,16 @@ def start_live_matching(
 
     def match(rows: DataFrame, batch: Batch) -> None:
         if not batch.is_in(table):
-            matches = match_as_of(rows, stored_events_for(rows, event_store), POSITION, ["keywords"])
+            matches = match_as_of(
+                rows, stored_events_for(rows, event_store), POSITION, ["keywords"]
+            )
             table.append(matches.withColumn("msg_date", utc_date("seen_until")), batch.note)
 
     return start_staged_batches(links, match, checkpoint, interval)
 
 
 def read_live_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The matches that ``start_live_matching`` has appended."""
     return Table.open(spark, path).read().drop("msg_date")
 
 
@@ -72,33 +75,42 @@ def start_waiting_match(
     """
     spark = posts.sparkSession
     event_store = open_event_store(spark, f"{target}/events")
-    table = Table.open_or_create(spark, f"{target}/posts", WAITING_POSTS, "due_date", ["seen_until"])
-    links = matchable(post_links(posts)).withColumn("seen_until", shift_time("received_at", wait_hours * HOUR))
-    arrivals = links.select(*_POST_COLUMNS).unionByName(matchable_events(events), allowMissingColumns=True)
+    table = Table.open_or_create(
+        spark, f"{target}/posts", WAITING_POSTS, "due_date", ["seen_until"]
+    )
+    deadline = shift_time("received_at", wait_hours * HOUR)
+    links = matchable(post_links(posts)).withColumn("seen_until", deadline).select(*_POST_COLUMNS)
+    arrivals = links.unionByName(matchable_events(events), allowMissingColumns=True)
 
-    def match(rows: DataFrame, batch: Batch) -> None:
+    def take_in(rows: DataFrame, batch: Batch) -> None:
         new_events = rows.dropna(subset=["event_id"])
+        new_posts = rows.dropna(subset=["post_id"]).select(*_POST_COLUMNS)
         if not batch.is_in(event_store):
             event_store.append(new_events, batch.note)
-        new_posts = rows.dropna(subset=["post_id"]).select(*_POST_COLUMNS)
-        open_posts = new_posts.unionByName(_still_waiting(table, new_events)).distinct()
-        with staged(spark, open_posts) as waiting:
-            known = events_in_reach(waiting, event_store.read)
-            matches = match_as_of(waiting, known, ["post_id"], how="left").withColumns(
-                {"waited": F.col("slice_ts") > F.col("received_at"), "due_date": utc_date("seen_until")}
-            )
-            with staged(spark, matches.select(*table.schema.names)) as settled:
-                table.upsert(settled, ["post_id"])
+        waiting = new_posts.unionByName(_still_waiting(table, new_events))
+        with staged(spark, _best_so_far(waiting, event_store)) as matches:
+            table.upsert(matches, ["post_id"])
 
-    return start_staged_batches(arrivals, match, checkpoint, interval)
+    return start_staged_batches(arrivals, take_in, checkpoint, interval)
 
 
 def _still_waiting(table: Table, new_events: DataFrame) -> DataFrame:
     """The stored posts whose waiting time had not run out when the first of the events came."""
     first = F.min("slice_ts")
     day, micros = new_events.select(utc_date(first), F.unix_micros(first)).first()
-    recent = table.read(table.partitions_between(day) if day else [])
-    return recent.where(F.col("seen_until") >= F.timestamp_micros(F.lit(micros))).select(*_POST_COLUMNS)
+    recent = table.read(table.partitions_between(day) if day else []).select(*_POST_COLUMNS)
+    return recent.where(F.col("seen_until") >= F.timestamp_micros(F.lit(micros)))
+
+
+def _best_so_far(waiting: DataFrame, event_store: Table) -> DataFrame:
+    """One row per distinct post, with its match among the stored events or without any."""
+    known = events_in_reach(waiting, event_store.read)
+    return match_as_of(waiting, known, ["post_id"], how="left").select(
+        *_POST_COLUMNS,
+        "event_id",
+        (F.col("slice_ts") > F.col("received_at")).alias("waited"),
+        utc_date("seen_until").alias("due_date"),
+    )
 
 
 def read_waiting_matches(spark: SparkSession, path: str) -> DataFrame:

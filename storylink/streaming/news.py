@@ -1,26 +1,20 @@
-"""Streams over the news feeds: a catalog that stays current, and alerts on corroborated events."""
+"""A catalog that stays current as the 15-minute news files arrive."""
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storylink.functions.text import keywords
-from storylink.functions.times import MINUTE, whole_units
+from storylink.functions.times import MINUTE
 from storylink.operators.catalog import mention_lag
-from storylink.sources.files import Folder
 from storylink.sources.news_files import EVENTS, MENTIONS, stream_feed
 from storylink.sources.tables import Table
-from storylink.streaming.runner import Batch, start, start_staged_batches
+from storylink.streaming.runner import Batch, start_staged_batches
 
 LIVE_CATALOG = (
     "event_id bigint, event_date date, url string, keywords string, n_reports bigint,"
     " n_outlets bigint, coverage_minutes bigint"
 )
-ALERTS = "event_id bigint, first_ts timestamp, alert_ts timestamp"
-# Events with neighbouring ids share one state entry, which saves a Python call per event.
-_EVENTS_PER_STATE = 256
 
 
 def start_catalog_updates(
@@ -72,77 +66,5 @@ def start_catalog_updates(
 
 
 def read_live_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog as of the last files that ``start_catalog_updates`` took in."""
     return Table.open(spark, path).read()
-
-
-def corroboration_alerts(mentions: DataFrame, n_outlets: int = 5) -> DataFrame:
-    """A stream with one row per event, emitted when its ``n_outlets``-th outlet has reported it.
-
-    Mentions must arrive in order of ``slice_ts`` from batch to batch. The state of an event is the
-    fewer than ``n_outlets`` outlets seen so far, or just its id once it has been alerted.
-    """
-
-    # These are nested so that they travel to the executors with the query.
-    def earliest_outlets(reports: pd.DataFrame) -> pd.DataFrame:
-        firsts = reports.sort_values("micros").drop_duplicates(["event_id", "source_name"])
-        return firsts.groupby("event_id").head(n_outlets)
-
-    def combine(frames):
-        return map(earliest_outlets, frames)
-
-    def update(_, frames, state):
-        alerted, *seen = state.get if state.exists else ([], [], [], [])
-        done = set(alerted)
-        outlets: dict[int, dict[str, int]] = {}
-        arrived = (frame[["event_id", "source_name", "micros"]].to_numpy() for frame in frames)
-        for reports in (zip(*seen), *arrived):
-            for event_id, name, micros in reports:
-                if event_id not in done:
-                    joined = outlets.setdefault(event_id, {})
-                    joined[name] = min(micros, joined.get(name, micros))
-        alerts, waiting = [], []
-        for event_id, joined in outlets.items():
-            times = sorted(joined.values())
-            if len(times) >= n_outlets:
-                alerts.append((event_id, times[0], times[n_outlets - 1]))
-            else:
-                waiting.extend((event_id, name, micros) for name, micros in joined.items())
-        columns = [[row[place] for row in waiting] for place in range(3)]
-        state.update(([*alerted, *(alert[0] for alert in alerts)], *columns))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["event_id", "first", "last"])
-
-    reports = mentions.dropna(subset=["source_name"]).select(
-        "event_id", "source_name", F.unix_micros("slice_ts").alias("micros")
-    )
-    alerts = (
-        reports.mapInPandas(combine, reports.schema)
-        .withColumn("block", whole_units("event_id", _EVENTS_PER_STATE))
-        .groupBy("block")
-        .applyInPandasWithState(
-            update,
-            "event_id bigint, first bigint, last bigint",
-            "alerted array<bigint>, events array<bigint>, outlets array<string>, times array<bigint>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return alerts.select(
-        "event_id",
-        F.timestamp_micros("first").alias("first_ts"),
-        F.timestamp_micros("last").alias("alert_ts"),
-    )
-
-
-def start_corroboration_alerts(
-    mentions: DataFrame, target: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append the alerts for a stream of mentions to the Parquet folder ``target``, each once."""
-    spark = mentions.sparkSession
-    Folder(spark, target).create()
-    writer = corroboration_alerts(mentions).writeStream.format("parquet").option("path", target)
-    return start(spark, writer, checkpoint, interval)
-
-
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(path)

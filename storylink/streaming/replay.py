@@ -32,7 +32,7 @@ def periods_around(cuts: list[int]) -> list[Period]:
 
 
 class Replay:
-    """A scratch folder into which a table's rows are delivered, one period of ``time`` at a time."""
+    """A scratch folder that receives a table's rows period by period of the column ``time``."""
 
     def __init__(self, rows: DataFrame, time: str):
         self._rows = rows

@@ -29,7 +29,7 @@ _STREAM_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of one stream. After a failure it comes again with the same number and rows."""
+    """A micro-batch of a stream. After a failure it comes again, with the same number and rows."""
 
     stream_id: str
     number: int

@@ -35,7 +35,9 @@ def start_saving_matches(
     tables = {True: table("matches", *ENRICHED.slots), False: table("unreadable", "msg_value")}
 
     def save(rows: DataFrame, batch: Batch) -> None:
-        for is_readable, dates in rows.groupBy("is_readable").agg(F.collect_set("msg_date")).collect():
+        for is_readable, dates in rows.groupBy("is_readable").agg(
+            F.collect_set("msg_date")
+        ).collect():
             stored = tables[is_readable].read(dates).select(*POSITION)
             arrived = rows.where(F.col("is_readable") == is_readable)
             tables[is_readable].append(arrived.join(stored, list(POSITION), "left_anti"))

@@ -47,5 +47,7 @@ def empty_archive(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcast joins, and salted hot keys."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SALT_SETTING: "5"}):
+    with settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SALT_SETTING: "5"}
+    ):
         yield

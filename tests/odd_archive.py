@@ -42,11 +42,51 @@ URLS = [
     None,
     *(f"http://paper{n % 5}.example/section{n % 3}/story-{n}" for n in range(30)),
 ]
-ACTORS = ["IRELAND", "Ireland", "IRELAND ", "NORTH, EAST", '"COURT', "D'ÉTAT", "A B C D", "--", "", None, "𝐀", "ﬀ"]
-OUTLETS = ["wire.example", "WWW.Wire.example", "", None, "é.example", *(f"paper{n}.example" for n in range(12))]
-TEXTS = ["ireland, IRELAND!", "north-east\tcourt", "d état\n\"a b c d\"", "detat a b c", "😀 𝐀 \\", "", None]
+ACTORS = [
+    "IRELAND",
+    "Ireland",
+    "IRELAND ",
+    "NORTH, EAST",
+    '"COURT',
+    "D'ÉTAT",
+    "A B C D",
+    "--",
+    "",
+    None,
+    "𝐀",
+    "ﬀ",
+]
+OUTLETS = [
+    "wire.example",
+    "WWW.Wire.example",
+    "",
+    None,
+    "é.example",
+    *(f"paper{n}.example" for n in range(12)),
+]
+TEXTS = [
+    "ireland, IRELAND!",
+    "north-east\tcourt",
+    "d état\n\"a b c d\"",
+    "detat a b c",
+    "😀 𝐀 \\",
+    "",
+    None,
+]
 EVENT_IDS = [7, -3, 0, 999_999_999_999_999_999, 999_999_999_999_999_998, *range(100, 220)]
-BROKEN_JSON = ["", " \t", "not json", "[1, 2", "[]", "{}", '{"ping": 1}', "null", "5", '"text"', "['a', [], 'b']"]
+BROKEN_JSON = [
+    "",
+    " \t",
+    "not json",
+    "[1, 2",
+    "[]",
+    "{}",
+    '{"ping": 1}',
+    "null",
+    "5",
+    '"text"',
+    "['a', [], 'b']",
+]
 
 
 def write_archive(folder: Path, **tables) -> str:
@@ -69,11 +109,17 @@ class OddRows:
         return {
             "news_events": self.with_copies([self.event(event_id) for event_id in EVENT_IDS[:100]]),
             "news_mentions": self.with_copies([self.mention() for _ in range(400)] + self.twins()),
-            "social_posts": self.with_copies([self.post(post_id) for post_id in range(-5, 400)] + self.campaign()),
+            "social_posts": self.with_copies(
+                [self.post(post_id) for post_id in range(-5, 400)] + self.campaign()
+            ),
             "url_lookups": [(n, self.skewed(URLS), self.date(), self.date()) for n in range(150)],
             "event_lines": self.news_lines(".export.csv", self.event_line, 150),
             "mention_lines": self.news_lines(".mentions.csv", self.mention_line, 300),
-            "post_lines": [(self.pick(["posts_1.jsonl", "a b+%41[é].json"]), n, self.post_line()) for n in range(200)],
+            "post_lines": [
+                (
+                    self.pick(["posts_1.jsonl", "a b+%41[é].json"]), n, self.post_line()
+                ) for n in range(200)
+            ],
             "post_topic": self.topic(self.post_slots),
             "result_topic": self.topic(self.result_slots),
         }
@@ -93,22 +139,36 @@ class OddRows:
         return records
 
     def time(self):
-        offset = datetime.timedelta(days=self.pick(range(22)), minutes=self.pick([0, 30, 60, 360, 1425]))
+        offset = datetime.timedelta(
+            days=self.pick(range(22)), minutes=self.pick([0, 30, 60, 360, 1425])
+        )
         return at("2015-07-26") + offset + datetime.timedelta(seconds=self.pick([0, 0, 0, 1, -1]))
 
     def near(self, time):
-        seconds = self.pick([0, 0.5, -0.5, 59.9, -61, 1800, 3600, 21600, 86399, 86400, 86401, -90000, 600000])
+        seconds = self.pick(
+            [0, 0.5, -0.5, 59.9, -61, 1800, 3600, 21600, 86399, 86400, 86401, -90000, 600000]
+        )
         return time + datetime.timedelta(seconds=seconds)
 
     def date(self):
-        return self.sometimes(self.time().date(), None, datetime.date(2014, 8, 3), datetime.date(1969, 12, 31))
+        return self.sometimes(
+            self.time().date(), None, datetime.date(2014, 8, 3), datetime.date(1969, 12, 31)
+        )
 
     def links(self):
         return self.sometimes([self.skewed(URLS) for _ in range(self.pick([1, 1, 2, 3]))], None, [])
 
     def event(self, event_id):
         counts = [self.sometimes(self.pick(range(5)), None, -1) for _ in range(3)]
-        return (event_id, self.date(), self.skewed(ACTORS), self.pick(ACTORS), *counts, self.skewed(URLS), self.time())
+        return (
+            event_id,
+            self.date(),
+            self.skewed(ACTORS),
+            self.pick(ACTORS),
+            *counts,
+            self.skewed(URLS),
+            self.time(),
+        )
 
     def mention(self):
         seen = self.time()
@@ -118,18 +178,42 @@ class OddRows:
 
     def twins(self):
         """Events whose article sets are just above, at and below four fifths alike."""
-        sets = [range(5), range(4), range(5), range(1, 6), range(3), range(3), range(2), range(2), range(6)]
-        return [(900 + n, None, None, None, f"twin{k}", self.time()) for n, ks in enumerate(sets) for k in ks]
+        sets = [
+            range(5),
+            range(4),
+            range(5),
+            range(1, 6),
+            range(3),
+            range(3),
+            range(2),
+            range(2),
+            range(6),
+        ]
+        return [
+            (900 + n, None, None, None, f"twin{k}", self.time())
+            for n, ks in enumerate(sets)
+            for k in ks
+        ]
 
     def post(self, post_id):
         written = self.time()
         parent = self.pick([None, post_id - 1, post_id - 1, post_id + 1, post_id, 0, 9999])
         user = self.skewed([1, None, *range(2, 9)])
-        return (post_id, self.sometimes(written, None), self.links(), self.pick(TEXTS), user, parent, self.near(written))
+        return (
+            post_id,
+            self.sometimes(written, None),
+            self.links(),
+            self.pick(TEXTS),
+            user,
+            parent,
+            self.near(written),
+        )
 
     def campaign(self):
         """One text and link, posted with pauses just below, at and above half an hour."""
-        pauses = [datetime.timedelta(seconds=self.pick([0, 5, 1799, 1800, 1801])) for _ in range(40)]
+        pauses = [
+            datetime.timedelta(seconds=self.pick([0, 5, 1799, 1800, 1801])) for _ in range(40)
+        ]
         times = itertools.accumulate(pauses, initial=at("2015-08-09 20:00"))
         return [
             (500 + n, time, URLS[:1], "read this", self.pick([None, 1, 2, 3, 4]), None, time)
@@ -140,52 +224,97 @@ class OddRows:
         return self.sometimes(value, "", "n/a", " 4", "+4", "4.0", "٤", "1" * 19, "-07")
 
     def news_lines(self, suffix, make_line, count):
-        stamps = ["20150831140000", "20150831141500", "20150830000700", "20150901000000", "20150231000000"]
-        names = [stamp + suffix for stamp in [*stamps, "x y%[1]"]] + [f"{stamps[0]}{suffix}.tmp", stamps[0] + suffix.upper()]
+        stamps = [
+            "20150831140000", "20150831141500", "20150830000700", "20150901000000", "20150231000000"
+        ]
+        names = [stamp + suffix for stamp in [*stamps, "x y%[1]"]] + [
+            f"{stamps[0]}{suffix}.tmp", stamps[0] + suffix.upper()
+        ]
         lines = [make_line() for _ in range(count)]
-        lines = [self.sometimes(line, "", " ", line + "\t", line[:20], line + line, lines[0]) for line in lines]
+        lines = [
+            self.sometimes(line, "", " ", line + "\t", line[:20], line + line, lines[0])
+            for line in lines
+        ]
         return [(self.skewed(names), 3 * n, line) for n, line in enumerate(lines)]
 
     def event_line(self):
         written = self.sometimes(f"{self.time():%Y%m%d}", "", "20150230", "2015-08-01", "2015081")
-        fields = {0: self.number(str(self.pick(EVENT_IDS))), 1: written, 6: self.pick(ACTORS), 16: self.pick(ACTORS)}
-        return tab_line(61, {**fields, 31: self.number(3), 32: self.number(2), 33: self.number(1), 60: self.skewed(URLS)})
+        fields = {
+            0: self.number(str(self.pick(EVENT_IDS))),
+            1: written,
+            6: self.pick(ACTORS),
+            16: self.pick(ACTORS),
+        }
+        return tab_line(
+            61,
+            {
+                **fields,
+                31: self.number(3),
+                32: self.number(2),
+                33: self.number(1),
+                60: self.skewed(URLS),
+            },
+        )
 
     def mention_line(self):
         event_id, _, _, outlet, article, seen = self.mention()
         stamps = [f"{time:%Y%m%d%H%M%S}" for time in (seen, self.near(seen))]
-        first, later = (self.sometimes(stamp, "", "unknown", "20150801", "20150801246000") for stamp in stamps)
-        return tab_line(16, {0: self.number(str(event_id)), 1: first, 2: later, 4: outlet, 5: article})
+        first, later = (
+            self.sometimes(stamp, "", "unknown", "20150801", "20150801246000") for stamp in stamps
+        )
+        return tab_line(
+            16, {0: self.number(str(event_id)), 1: first, 2: later, 4: outlet, 5: article}
+        )
 
     def as_json(self, value):
         text = json.dumps(value, ensure_ascii=self.pick([True, False]))
-        return self.sometimes(text, text[:-1], text + text, text + "]", f"{text}, {text}", f" {text} ", *BROKEN_JSON)
+        return self.sometimes(
+            text, text[:-1], text + text, text + "]", f"{text}, {text}", f" {text} ", *BROKEN_JSON
+        )
 
     def post_line(self):
         zone = datetime.timezone(datetime.timedelta(minutes=self.pick([0, 0, 330, -480])))
         created = f"Mon {self.time().astimezone(zone):%b %d %H:%M:%S %z %Y}"
-        entries = [self.sometimes({"expanded_url": url}, {}, None, url, {"expanded_url": 5}) for url in self.links() or []]
+        entries = [
+            self.sometimes({"expanded_url": url}, {}, None, url, {"expanded_url": 5})
+            for url in self.links() or []
+        ]
         return self.as_json(
             {
                 "quoted_status": {"full_text": "nested", "created_at": created},
-                "created_at": self.sometimes(created, None, 5, created + " ", "Sun Feb 30 09:05:00 +0000 2015"),
-                "entities": self.sometimes({"urls": entries}, None, "none", [], {"urls": "none"}, {"urls": {}}),
+                "created_at": self.sometimes(
+                    created, None, 5, created + " ", "Sun Feb 30 09:05:00 +0000 2015"
+                ),
+                "entities": self.sometimes(
+                    {"urls": entries}, None, "none", [], {"urls": "none"}, {"urls": {}}
+                ),
                 "full_text": self.sometimes(self.pick(TEXTS), 5, {"a": 1}, ["a"], True),
             }
         )
 
     def post_slots(self):
-        written = self.sometimes(f"{self.time():%Y%m%d %H:%M:%S}", None, "", 5, "20150801 1:00:00", "20150832 10:00:00")
+        written = self.sometimes(
+            f"{self.time():%Y%m%d %H:%M:%S}", None, "", 5, "20150801 1:00:00", "20150832 10:00:00"
+        )
         links = self.sometimes(self.links(), URLS[0], [5, URLS[0]], [[URLS[0]]], {})
         return [written, links, self.sometimes(self.pick(TEXTS), 5, ["a"], False)]
 
     def result_slots(self):
         def figure(value):
-            return self.sometimes(self.pick([value, self.number(str(value))]), None, 2.5, True, [1], 10**18)
+            return self.sometimes(
+                self.pick([value, self.number(str(value))]), None, 2.5, True, [1], 10**18
+            )
 
         pieces = self.pick(["b\ta\ta", "\t", "a", "", None, 5])
         minutes = figure(self.pick([0, 1439, 1440, -5, 2160]))
-        event = [figure(self.skewed(EVENT_IDS)), figure(3), self.pick(ACTORS), figure(1), figure(2), self.pick(URLS)]
+        event = [
+            figure(self.skewed(EVENT_IDS)),
+            figure(3),
+            self.pick(ACTORS),
+            figure(1),
+            figure(2),
+            self.pick(URLS),
+        ]
         slots = [*self.post_slots(), *event, figure(self.pick(range(9))), minutes, pieces, pieces]
         return self.sometimes(slots, [*slots[:3], "q"], [*slots, 1])
 
@@ -193,4 +322,8 @@ class OddRows:
         values = [self.sometimes(self.as_json(make_slots()), None) for _ in range(250)]
         values += self.random.sample(values, 30) + [values[0]] * 30
         self.random.shuffle(values)
-        return [(n % 4, 2 * (n // 4) + self.pick([0, 1]), "key", value, self.time()) for n, value in enumerate(values)]
+        return [
+            (
+                n % 4, 2 * (n // 4) + self.pick([0, 1]), "key", value, self.time()
+            ) for n, value in enumerate(values)
+        ]

@@ -44,7 +44,9 @@ def _comparable(value):
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns)))
+    return list(
+        zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns))
+    )
 
 
 def rows(result, *columns) -> list[tuple]:
@@ -126,5 +128,7 @@ def crashing(owner, method: str, after: bool, on_call: int = 1):
             real(*arguments, **options)
         raise RuntimeError("staged crash")
 
-    with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="staged crash"):
+    with mock.patch.object(owner, method, interrupted), pytest.raises(
+        Exception, match="staged crash"
+    ):
         yield

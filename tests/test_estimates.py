@@ -14,7 +14,8 @@ from tests.support import at, day, frame, rows, sql_rows
 EXACT_AUDIENCE = """
     SELECT keyword, coalesce(period, 'all'), count(*), count(DISTINCT user_id)
     FROM (
-        SELECT unnest(list_distinct([actor1, actor2])) AS keyword, post_date::VARCHAR AS period, user_id
+        SELECT unnest(list_distinct([actor1, actor2])) AS keyword,
+            post_date::VARCHAR AS period, user_id
         FROM (
             SELECT *, (post_ts AT TIME ZONE 'UTC')::DATE AS post_date
             FROM social_posts JOIN news_events ON url = urls[1]
@@ -62,7 +63,9 @@ def test_lag_quantiles(spark, archive):
         )
     )
     found = rows(networks.approx_lag_quantiles(spark, archive))
-    assert {outlet: n for outlet, n, *_ in found} == {outlet: len(lags) for outlet, lags in exact.items()}
+    assert {outlet: n for outlet, n, *_ in found} == {
+        outlet: len(lags) for outlet, lags in exact.items()
+    }
     for outlet, n, *quantiles in found:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             first, last = math.floor((share - 0.005) * n), math.ceil((share + 0.005) * n) + 1
@@ -79,7 +82,9 @@ def assert_heavy_links(found: list[tuple], counts: collections.Counter) -> None:
 
 
 def test_heavy_links(spark, archive):
-    shared = sql_rows(archive, "SELECT (post_ts AT TIME ZONE 'UTC')::DATE, unnest(urls) FROM social_posts")
+    shared = sql_rows(
+        archive, "SELECT (post_ts AT TIME ZONE 'UTC')::DATE, unnest(urls) FROM social_posts"
+    )
     counts = collections.Counter(row for row in shared if None not in row)
     assert_heavy_links(rows(reach.approx_heavy_links(spark, archive)), counts)
 

@@ -80,7 +80,9 @@ def test_elapsed_time_is_truncated_toward_zero(spark):
         at("2015-08-01 11:59:01"): 0,
         at("2015-08-01 11:58:01"): -1,
     }
-    found = evaluate(spark, lambda end: times.elapsed(noon, end, times.MINUTE), expected, "timestamp")
+    found = evaluate(
+        spark, lambda end: times.elapsed(noon, end, times.MINUTE), expected, "timestamp"
+    )
     assert found == expected
 
 

@@ -30,15 +30,21 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, as_if_large):
     edges = [*itertools.pairwise(chain), *((1_000, n) for n in range(1_001, 1_200))]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (-2, -2)]
     found = graph.connected_components(frame(spark, EDGES, edges))
-    assert groups(rows(found)) == {frozenset(chain), frozenset(range(1_000, 1_200)), frozenset({-1, -2, -3})}
+    assert groups(rows(found)) == {
+        frozenset(chain), frozenset(range(1_000, 1_200)), frozenset({-1, -2, -3})
+    }
 
 
 def test_ancestors_in_long_chains_loops_and_broken_threads(spark):
     chain = [(n, n - 1, n + 1_000 if n in (0, 140) else None) for n in range(200)]
-    endless = [(500, 501, None), (501, 502, None), (502, 500, None), (503, 502, None), (504, 504, None)]
+    endless = [
+        (500, 501, None), (501, 502, None), (502, 500, None), (503, 502, None), (504, 504, None)
+    ]
     marked_loop = [(600, 601, 7), (601, 600, None)]
     broken = [(700, 9_999, None), (701, 700, None), (702, None, None)]
-    nodes = frame(spark, "node bigint, parent bigint, mark bigint", chain + endless + marked_loop + broken)
+    nodes = frame(
+        spark, "node bigint, parent bigint, mark bigint", chain + endless + marked_loop + broken
+    )
     origins = [0] * 140 + [140] * 60
     assert rows(graph.nearest_marked_ancestor(nodes)) == [
         *((n, origin, origin + 1_000, n - origin) for n, origin in enumerate(origins)),
@@ -54,14 +60,18 @@ def solved_page_rank(nodes: list, edges: list[tuple]) -> dict:
         weights[place[source], place[target]] = weight
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, scores))
 
 
 @pytest.mark.parametrize("edges", [[], [(0, 1, 1), (1, 0, 1), (2, 0, 3), (2, 3, 1)]])
 def test_page_rank_with_dead_ends_and_swings(spark, edges):
     nodes = list(range(5))
-    scores = graph.page_rank(spark.range(5).toDF("node"), frame(spark, f"{EDGES}, weight bigint", edges))
+    scores = graph.page_rank(
+        spark.range(5).toDF("node"), frame(spark, f"{EDGES}, weight bigint", edges)
+    )
     assert dict(rows(scores)) == pytest.approx(solved_page_rank(nodes, edges), abs=1e-9)
 
 
@@ -101,7 +111,9 @@ def test_outlet_communities_recover_regions_despite_a_story_that_all_report(spar
     for event in range(1, 600):
         reports += [(event, outlet) for outlet in chance.sample(regions[event % 4], 3)]
         reports.append((event, chance.choice(everyone)))
-    mentions = frame(spark, NEWS_MENTIONS, [{"event_id": e, "source_name": s} for e, s in reports * 2])
+    mentions = frame(
+        spark, NEWS_MENTIONS, [{"event_id": e, "source_name": s} for e, s in reports * 2]
+    )
     found = rows(outlet_communities(mentions), "source_name", "community")
     assert groups(found) == {*map(frozenset, regions), frozenset({"alone.example"})}
 
@@ -138,7 +150,9 @@ def test_similar_sets_miss_no_pair(spark, sets, as_if_large, threshold):
     large = [owner for owner in sets if len(sets[owner]) >= 3]
     scored = [(a, b, *overlap(sets[a], sets[b])) for a, b in itertools.combinations(large, 2)]
     found = similarity.similar_sets(members(spark, sets), threshold, min_size=3)
-    assert rows(found, "owner", "partner", "n_shared") == [row[:3] for row in scored if row[3] >= threshold]
+    assert rows(found, "owner", "partner", "n_shared") == [
+        row[:3] for row in scored if row[3] >= threshold
+    ]
 
 
 @pytest.mark.parametrize("popular_above", [0, 8, 100, 10_000])

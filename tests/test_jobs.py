@@ -15,6 +15,9 @@ from storylink.sources.lines import read_folder
 from storylink.sources.news_files import EVENTS, read_feed
 from storylink.sources.tables import Table
 from storylink.sources.topics import POSITION, FolderTopic
+from storylink.streaming.activity import read_trending_links
+from storylink.streaming.alerts import read_alerts
+from storylink.streaming.live_matching import read_waiting_matches
 from storylink.streaming.save import read_saved_matches
 from tests.odd_archive import tab_line
 from tests.support import (
@@ -60,7 +63,9 @@ def test_restored_and_plain_files_give_back_the_archived_lines(spark, odd_archiv
     assert rows(read_folder(spark, archive.restore_post_files())) == expected
 
 
-@pytest.mark.parametrize("prefix, n_files", [("2015", 3), ("201508", 2), ("20150831140000", 1), ("2016", 0)])
+@pytest.mark.parametrize(
+    "prefix, n_files", [("2015", 3), ("201508", 2), ("20150831140000", 1), ("2016", 0)]
+)
 def test_a_prefix_opens_only_its_files(spark, folders, prefix, n_files):
     chosen = read_feed(spark, EVENTS, folders[0], [prefix])
     assert len(chosen.inputFiles()) == chosen.count() == n_files
@@ -81,7 +86,9 @@ def test_rebuilding_a_period_replaces_it_and_leaves_the_others(spark, folders, t
     target = str(tmp_path / "catalog")
     catalog.build_catalog(spark, *folders, target)
     september = catalog.read_catalog(spark, target, ["201509"]).inputFiles()
-    corrected = {"20150831141500.export.csv": event_line(5), "20150901000000.export.csv": "broken\n"}
+    corrected = {
+        "20150831141500.export.csv": event_line(5), "20150901000000.export.csv": "broken\n"
+    }
     write_files(tmp_path / "events", corrected)
     catalog.build_catalog(spark, *folders, target, ["201508"])
     stored = catalog.read_catalog(spark, target)
@@ -93,7 +100,9 @@ def test_rebuilding_a_period_replaces_it_and_leaves_the_others(spark, folders, t
 
 def test_mentions_can_be_followed_beyond_the_period(spark, folders, tmp_path):
     catalog.build_catalog(spark, *folders, str(tmp_path), ["20150831"], mention_periods=["2015"])
-    assert rows(catalog.read_catalog(spark, str(tmp_path)), "event_id", "n_reports") == [(1, 2), (2, None)]
+    assert rows(
+        catalog.read_catalog(spark, str(tmp_path)), "event_id", "n_reports"
+    ) == [(1, 2), (2, None)]
 
 
 def test_catalog_errors_fail_the_job(spark, folders, tmp_path):
@@ -103,11 +112,15 @@ def test_catalog_errors_fail_the_job(spark, folders, tmp_path):
         catalog.build_catalog(spark, folders[0], str(tmp_path / "nowhere"), str(tmp_path))
 
 
-def test_merging_one_by_one_backwards_and_with_crashes_equals_one_merge(spark, odd_archive, tmp_path):
+def test_merging_one_by_one_backwards_and_with_crashes_equals_one_merge(
+    spark, odd_archive, tmp_path
+):
     archive, target = Archive(spark, odd_archive), str(tmp_path / "serving")
     for _ in range(2):
         serving.build_serving_table(archive.events, archive.mentions, target)
-    events, mentions = (archived_files(odd_archive, table) for table in ("event_lines", "mention_lines"))
+    events, mentions = (
+        archived_files(odd_archive, table) for table in ("event_lines", "mention_lines")
+    )
     for step, (event_file, mention_file) in enumerate(zip(reversed(events), mentions, strict=True)):
         folders = (
             write_files(tmp_path / "events", events, [event_file]),
@@ -127,7 +140,9 @@ def test_an_event_whose_date_changes_leaves_no_row_behind(spark, folders, tmp_pa
     for name, date in (("20150902000000", "20150101"), ("20150903000000", "20150102")):
         write_files(tmp_path / "events", {f"{name}.export.csv": event_line(1, date)})
         serving.merge_delivery(spark, *folders, target)
-    found = serving.look_up_url(spark, target, "http://a.example/1", day("2015-01-01"), day("2015-01-31"))
+    found = serving.look_up_url(
+        spark, target, "http://a.example/1", day("2015-01-01"), day("2015-01-31")
+    )
     assert rows(found, "event_id", "event_date", "n_reports") == [(1, day("2015-01-02"), 2)]
     assert all("event_date=2015-01-02" in path for path in found.inputFiles())
 
@@ -139,7 +154,9 @@ def test_a_second_repair_writes_nothing(spark, odd_archive, tmp_path):
     repaired = Table.open(spark, path).version
     rematch.repair_matches(archive.posts, archive.events, path)
     assert Table.open(spark, path).version == repaired
-    assert set(rows(rematch.read_matches(spark, path), "outcome")) == {("kept",), ("recovered",), ("replaced",)}
+    assert set(rows(rematch.read_matches(spark, path), "outcome")) == {
+        ("kept",), ("recovered",), ("replaced",)
+    }
 
 
 @pytest.fixture
@@ -155,7 +172,9 @@ def test_every_value_survives_the_database(spark, database):
     texts = [None, "", "a\tb ", "o'clock \"é😀\"", "long\t" * 50_000]
     records = [(2**63 - 1 - n, day(f"2015-08-1{n}"), text) for n, text in enumerate(texts)]
     outside = [(0, None, "no date"), (1, day("2015-08-15"), "too late")]
-    database.append(frame(spark, "id bigint, event_date date, note string", records + outside), "notes")
+    database.append(
+        frame(spark, "id bigint, event_date date, note string", records + outside), "notes"
+    )
     found = database.read_days(spark, "notes", "event_date", day("2015-08-10"), day("2015-08-14"))
     assert rows(found) == sorted(records)
     assert "*GreaterThanOrEqual(event_date" in plan_text(found)
@@ -169,7 +188,9 @@ def test_database_errors_fail_the_job(spark, database):
 
 
 def test_the_legacy_catalog_appends_to_one_table_per_month(spark, folders, database):
-    assert legacy_catalog.build_legacy_catalog(spark, *folders, database, "news") == ["201508", "201509"]
+    assert legacy_catalog.build_legacy_catalog(
+        spark, *folders, database, "news"
+    ) == ["201508", "201509"]
     legacy_catalog.build_legacy_catalog(spark, *folders, database, "news", ["201509"])
     assert rows(database.read(spark, "news_201508"), "eid") == [("1",), ("2",)]
     assert rows(database.read(spark, "news_201509"), "eid") == [("3",), ("3",)]
@@ -181,7 +202,9 @@ def command(name: str, **options) -> list[str]:
 
 def test_the_chain_ends_the_same_after_a_stop_in_every_stage(spark, odd_archive, tmp_path):
     inputs = {
-        f"{kind}s_folder": write_files(tmp_path / kind, archived_files(odd_archive, f"{kind}_lines"))
+        f"{kind}s_folder": write_files(
+            tmp_path / kind, archived_files(odd_archive, f"{kind}_lines")
+        )
         for kind in ("event", "mention", "post")
     }
     outputs = ("serving_table", "posts_topic", "results_topic", "target", "checkpoint")
@@ -202,7 +225,11 @@ def test_the_chain_ends_the_same_after_a_stop_in_every_stage(spark, odd_archive,
 
 def test_command_line_merges_looks_up_and_exports(spark, folders, database, tmp_path, capsys):
     table = tmp_path / "serving"
-    main(command("merge-delivery", events_folder=folders[0], mentions_folder=folders[1], target=table))
+    main(
+        command(
+            "merge-delivery", events_folder=folders[0], mentions_folder=folders[1], target=table
+        )
+    )
     days = {"first_day": "2015-08-31", "last_day": "2015-08-31"}
     main(command("look-up", path=table, url="http://a.example/1", **days))
     assert capsys.readouterr().out.count("RECORD") == 3
@@ -212,4 +239,21 @@ def test_command_line_merges_looks_up_and_exports(spark, folders, database, tmp_
 
 def test_command_line_runs_a_plan(spark, odd_archive, tmp_path):
     main(command("run", plan="match_funnel", archive_dir=odd_archive, output=tmp_path / "funnel"))
-    assert_equals_sql(spark.read.parquet(str(tmp_path / "funnel")), odd_archive, expected_sql("match_funnel"))
+    assert_equals_sql(
+        spark.read.parquet(str(tmp_path / "funnel")), odd_archive, expected_sql("match_funnel")
+    )
+
+
+@pytest.mark.parametrize(
+    "name, tables, read, plan",
+    [
+        ("track-trends", ["posts"], read_trending_links, "stream_trending_links"),
+        ("raise-alerts", ["mentions"], read_alerts, "stream_corroboration_alerts"),
+        ("match-waiting", ["posts", "events"], read_waiting_matches, "stream_match_waiting"),
+    ],
+)
+def test_command_line_streams_whole_tables(spark, odd_archive, tmp_path, name, tables, read, plan):
+    files = {"posts": "social_posts", "events": "news_events", "mentions": "news_mentions"}
+    inputs = {f"{table}_table": f"{odd_archive}/{files[table]}.parquet" for table in tables}
+    main(command(name, **inputs, target=tmp_path / "target", checkpoint=tmp_path / "checkpoint"))
+    assert_equals_sql(read(spark, str(tmp_path / "target")), odd_archive, expected_sql(plan))

@@ -98,14 +98,18 @@ def test_any_link(posts, events):
 
 def test_copies_of_a_post_are_kept_or_counted_once(posts, events):
     twice = posts.union(posts)
-    assert matching.match_posts(twice, catalog.distinct_events(events)).count() == 2 * len(expected(2))
+    assert matching.match_posts(
+        twice, catalog.distinct_events(events)
+    ).count() == 2 * len(expected(2))
     assert rows(matching.distinct_matches(twice, events), "post_id", "event_id") == expected(2)
 
 
 @pytest.mark.parametrize("lookback_days", [0, 7, 100])
 def test_an_event_is_found_on_every_day_of_its_lookback(spark, events, lookback_days):
     daily = spark.range(-3, 120).select(
-        F.timestamp_seconds(int(at("2015-08-05").timestamp()) + F.col("id") * 86_400).alias("post_ts"),
+        F.timestamp_seconds(
+            int(at("2015-08-05").timestamp()) + F.col("id") * 86_400
+        ).alias("post_ts"),
         F.array(F.lit(B)).alias("urls"),
         "id",
     )

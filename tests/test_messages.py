@@ -33,14 +33,30 @@ def payloads(spark, *values):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(st.none() | whole_seconds, st.none() | st.lists(texts), texts), min_size=5))
+@given(
+    st.lists(st.tuples(st.none() | whole_seconds, st.none() | st.lists(texts), texts), min_size=5)
+)
 def test_decoding_undoes_encoding(spark, records):
     posts = frame(spark, POSTS, records)
     assert rows(POST.readable(as_messages(posts, POST.payload())), *POST.slots) == rows(posts)
 
 
 def test_enriched_payload_is_a_plain_json_array(spark):
-    slots = ["20150812 09:30:00", ["u", None], 'é\t"x"', 10**18 - 1, 10, "", 6, 5, "u", None, -3, "a\tb", None]
+    slots = [
+        "20150812 09:30:00",
+        ["u", None],
+        'é\t"x"',
+        10**18 - 1,
+        10,
+        "",
+        6,
+        5,
+        "u",
+        None,
+        -3,
+        "a\tb",
+        None,
+    ]
     again = ENRICHED.readable(payloads(spark, json.dumps(slots))).select(ENRICHED.payload())
     assert json.loads(again.first()[0]) == slots
 
@@ -72,8 +88,9 @@ def test_numbers_may_be_quoted_but_must_be_whole(spark, written, number):
 
 def test_raw_posts_keep_what_is_readable(spark):
     created = '"created_at": "Wed Aug 12 09:30:00 +0000 2015"'
+    entities = '"entities": {"urls": [{"expanded_url": "u"}, {}, 5]}'
     lines = [
-        f'{{{created}, "entities": {{"urls": [{{"expanded_url": "u"}}, {{}}, 5]}}, "full_text": "a"}}',
+        f'{{{created}, {entities}, "full_text": "a"}}',
         f'{{"quoted_status": {{{created}}}, "entities": "none", "full_text": "b"}}',
         f'{{{created}, "full_text": "cut"',
         f"[{{{created}}}]",
@@ -121,5 +138,7 @@ def test_kafka_records_map_to_messages_and_back(spark):
         [(b"1", "é".encode(), 2, 7, at("2015-08-01")), (None, b"\xff", 0, 0, at("2015-08-01"))],
     )
     messages = from_kafka_records(records)
-    assert rows(messages) == [(0, 0, None, None, at("2015-08-01")), (2, 7, "1", "é", at("2015-08-01"))]
+    assert rows(messages) == [
+        (0, 0, None, None, at("2015-08-01")), (2, 7, "1", "é", at("2015-08-01"))
+    ]
     assert rows(to_kafka_records(messages)) == [(None, None), (b"1", "é".encode())]

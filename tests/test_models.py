@@ -48,7 +48,9 @@ def test_sharing_forecast_beats_the_mean(spark, archive):
     past = [n for _, n, is_new in sql_rows(archive.folder, POSTS_PER_ARTICLE) if not is_new]
     scored = models.predict_link_posts(spark, archive.folder).toPandas()
     actual = np.log1p(scored.n_posts)
-    assert ((actual - scored.predicted_log) ** 2).mean() < 0.7 * ((actual - np.log1p(past).mean()) ** 2).mean()
+    assert ((actual - scored.predicted_log) ** 2).mean() < 0.7 * (
+        (actual - np.log1p(past).mean()) ** 2
+    ).mean()
 
 
 def test_forecasts_cover_every_odd_row(spark, odd_archive):
@@ -64,7 +66,9 @@ def test_forecasts_cover_every_odd_row(spark, odd_archive):
 def test_features_do_not_change_when_the_future_is_removed(archive):
     now = F.lit(at("2015-08-20 12:00"))
     posts = archive.posts.where(F.col("received_at") <= now)
-    events, mentions = (table.where(F.col("slice_ts") <= now) for table in (archive.events, archive.mentions))
+    events, mentions = (
+        table.where(F.col("slice_ts") <= now) for table in (archive.events, archive.mentions)
+    )
 
     def features(examples):
         return rows(examples.where(shift_time("start", HOUR) <= now).drop("is_long", "n_posts"))
@@ -79,7 +83,12 @@ def test_features_do_not_change_when_the_future_is_removed(archive):
 
 @pytest.mark.parametrize(
     "plan",
-    [models.predict_long_coverage, models.predict_link_posts, models.link_posts_by_text, models.post_topics],
+    [
+        models.predict_long_coverage,
+        models.predict_link_posts,
+        models.link_posts_by_text,
+        models.post_topics,
+    ],
 )
 def test_learning_from_nothing_is_an_error(spark, empty_archive, plan):
     with pytest.raises(ValueError, match="learn"):
@@ -116,7 +125,9 @@ def test_text_linker_finds_the_events_of_unseen_posts(archive, tmp_path):
     text_linking.train_text_linker(texts.where(~is_unseen), archive.events, str(tmp_path))
     unseen = texts.where(is_unseen).dropna(subset=["event_id"])
     truth = dict(rows(unseen, "post_id", "event_id"))
-    linked = text_linking.link_by_text(unseen.select("post_id", "post_date", "words"), str(tmp_path))
+    linked = text_linking.link_by_text(
+        unseen.select("post_id", "post_date", "words"), str(tmp_path)
+    )
     found = rows(linked, "post_id", "event_id", "probability")
     assert sum(truth[post] == event for post, event, _ in found) / len(truth) > 0.75
     assert np.mean([truth[post] == event for post, event, chance in found if chance > 0.5]) > 0.9
@@ -129,7 +140,11 @@ def test_text_linker_keeps_to_the_lookback_and_skips_empty_texts(spark, tmp_path
     events = frame(
         spark,
         NEWS_EVENTS,
-        [{"event_id": event, "event_date": day("2015-08-01"), "url": url} for event, url in urls.items()],
+        [
+            {
+                "event_id": event, "event_date": day("2015-08-01"), "url": url
+            } for event, url in urls.items()
+        ],
     )
     linked = [(n, at("2015-08-02"), [urls[n % 2 + 1]], titles[n % 2 + 1]) for n in range(40)]
     unlinked = [
@@ -146,8 +161,12 @@ def test_text_linker_keeps_to_the_lookback_and_skips_empty_texts(spark, tmp_path
 
 def test_topics_recover_the_site_sections_that_the_model_never_sees(spark, data_dir):
     archive = Archive(spark, str(data_dir / "sf0.1"))
-    sections = archive.events.select("event_id", F.split_part("url", F.lit("/"), F.lit(4)).alias("section"))
-    topics = models.post_topics(spark, archive.folder).join(sections.distinct(), "event_id").toPandas()
+    sections = archive.events.select(
+        "event_id", F.split_part("url", F.lit("/"), F.lit(4)).alias("section")
+    )
+    topics = (
+        models.post_topics(spark, archive.folder).join(sections.distinct(), "event_id").toPandas()
+    )
     assert topics.groupby("event_id").share.sum().between(0, 1 + 1e-6).all()
     main = topics.loc[topics.groupby("event_id").share.idxmax()]
     in_commonest_section = main.groupby(["topic_no", "section"]).size().groupby("topic_no").max()

@@ -22,7 +22,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, skewed, as_if_large, how):
-    few = spark.range(600).select((F.col("id") % 300).alias("key"), (F.col("id") % 7).alias("limit"))
+    few = spark.range(600).select(
+        (F.col("id") % 300).alias("key"), (F.col("id") % 7).alias("limit")
+    )
     plain = skewed.join(
         few.withColumnRenamed("key", "other"),
         (F.col("key") == F.col("other")) & (F.col("value") < F.col("limit")),
@@ -60,14 +62,20 @@ def test_a_viral_link_is_matched_by_all_tasks(spark, skewed):
 def test_running_totals_continue_across_sections(skewed):
     keyed = skewed.dropna().withColumn("peak", F.when(F.col("id") % 11 == 0, F.col("value")))
     so_far = Window.partitionBy("key").orderBy("id")
-    plain = keyed.withColumns({"value": F.sum("value").over(so_far), "peak": F.max("peak").over(so_far)})
-    split = ranking.running_totals(keyed, ["key"], ["id"], F.floor(F.col("id") / 70), ["value"], ["peak"])
+    plain = keyed.withColumns(
+        {"value": F.sum("value").over(so_far), "peak": F.max("peak").over(so_far)}
+    )
+    split = ranking.running_totals(
+        keyed, ["key"], ["id"], F.floor(F.col("id") / 70), ["value"], ["peak"]
+    )
     assert rows(split, *plain.columns) == rows(plain)
 
 
 def test_rows_are_numbered_without_gaps_whatever_their_spacing(spark):
     sparse = spark.range(5_000).select((F.col("id") ** 5).cast("long").alias("offset"), "id")
-    numbered = ranking.number_rows(sparse, ["offset"], ranking.even_cuts(sparse, "offset"), "number")
+    numbered = ranking.number_rows(
+        sparse, ["offset"], ranking.even_cuts(sparse, "offset"), "number"
+    )
     assert rows(numbered, "id", "number") == [(n, n + 1) for n in range(5_000)]
 
 

@@ -17,7 +17,7 @@ from storylink.sources.files import stream_parquet
 from storylink.sources.messages import ENRICHED, POST
 from storylink.sources.tables import Table
 from storylink.sources.topics import MESSAGE, POSITION, FolderTopic, as_messages
-from storylink.streaming import activity, enrich, ingest, live_matching, news, save
+from storylink.streaming import activity, alerts, enrich, ingest, live_matching, news, save
 from storylink.streaming.consumers import Consumer
 from storylink.streaming.event_store import add_events
 from storylink.streaming.replay import Replay
@@ -57,7 +57,7 @@ def checkpoint(tmp_path) -> str:
 
 
 def shuffled_into(path: str, table):
-    """A function that delivers one of the arbitrary parts of a table; copies fall in different parts."""
+    """A function that delivers an arbitrary part of a table; copies fall in different parts."""
     part = F.pmod(F.hash("_metadata.row_index"), F.lit(DELIVERIES))
     return lambda number: table.where(part == number).write.mode("append").parquet(path)
 
@@ -77,7 +77,11 @@ def feed(deliver, start, crash=None) -> None:
 
 
 def publish(spark, topic: FolderTopic, *times: str) -> None:
-    posts = frame(spark, "post_ts timestamp, urls array<string>, text string", [(at(t), ["u"], "") for t in times])
+    posts = frame(
+        spark,
+        "post_ts timestamp, urls array<string>, text string",
+        [(at(t), ["u"], "") for t in times],
+    )
     topic.publish(as_messages(posts, POST.payload()))
 
 
@@ -85,7 +89,9 @@ def test_ingest(spark, archive, tmp_path, target, checkpoint):
     lines = "".join(archived_files(archive.folder, "post_lines").values()).split("\n")
     folder, topic = tmp_path / "posts", FolderTopic(target)
     feed(
-        lambda number: write_files(folder, {f"{number}.jsonl": "\n".join(lines[number::DELIVERIES])}),
+        lambda number: write_files(
+            folder, {f"{number}.jsonl": "\n".join(lines[number::DELIVERIES])}
+        ),
         lambda: ingest.start_ingest(spark, str(folder), topic, checkpoint),
         crashing(FolderTopic, "publish", after=True),
     )
@@ -116,19 +122,25 @@ def test_a_batch_too_large_to_broadcast_is_enriched_alike(spark, archive, monkey
     assert_equals_sql(enriched, archive.folder, expected_sql("stream_enrich_posts"))
 
 
-def test_a_missing_catalog_stops_the_enricher_and_loses_no_post(spark, tmp_path, inbox, target, checkpoint):
+def test_a_missing_catalog_stops_the_enricher_and_loses_no_post(
+    spark, tmp_path, inbox, target, checkpoint
+):
     serving, results = str(tmp_path / "serving"), FolderTopic(target)
     publish(spark, inbox, "2015-08-01")
     with pytest.raises(Exception, match="FileNotFoundError"):
         enrich.start_enricher(spark, inbox, serving, results, checkpoint).awaitTermination()
     assert results.read(spark).isEmpty()
-    events = frame(spark, NEWS_EVENTS, [{"event_id": 1, "event_date": day("2015-08-01"), "url": "u"}])
+    events = frame(
+        spark, NEWS_EVENTS, [{"event_id": 1, "event_date": day("2015-08-01"), "url": "u"}]
+    )
     build_serving_table(events, frame(spark, NEWS_MENTIONS, []), serving)
     enrich.start_enricher(spark, inbox, serving, results, checkpoint).awaitTermination()
     assert results.read(spark).count() == 1
 
 
-def test_saving_stores_no_message_twice_even_from_a_new_checkpoint(spark, archive, inbox, target, checkpoint):
+def test_saving_stores_no_message_twice_even_from_a_new_checkpoint(
+    spark, archive, inbox, target, checkpoint
+):
     messages = archive.result_topic.read(spark)
     feed(
         shuffled_into(inbox.path, messages),
@@ -140,7 +152,9 @@ def test_saving_stores_no_message_twice_even_from_a_new_checkpoint(spark, archiv
     shown = saved.withColumn("urls", joined_links()).withColumnRenamed("urls", "links")
     assert_equals_sql(shown, archive.folder, expected_sql("save_matches"))
     others = messages.join(saved, list(POSITION), "left_anti")
-    assert rows(save.read_unreadable_messages(spark, target)) == rows(others, *POSITION, "msg_value")
+    assert rows(save.read_unreadable_messages(spark, target)) == rows(
+        others, *POSITION, "msg_value"
+    )
 
 
 def test_deduplication(spark, archive, inbox, target, checkpoint):
@@ -153,7 +167,9 @@ def test_deduplication(spark, archive, inbox, target, checkpoint):
         "SELECT msg_value, msg_partition, msg_offset FROM post_topic"
         " WHERE CASE WHEN json_valid(msg_value) THEN json_array_length(msg_value) = 3 END",
     )
-    for result in (ingest.read_distinct_posts(spark, target), streams.stream_dedup_posts(spark, archive.folder)):
+    for result in (
+        ingest.read_distinct_posts(spark, target), streams.stream_dedup_posts(spark, archive.folder)
+    ):
         kept = rows(result, "msg_value", *POSITION)
         assert [row[0] for row in kept] == sorted({row[0] for row in copies})
         assert set(kept) < set(copies)
@@ -165,7 +181,8 @@ def test_a_consumer_that_crashed_repeats_no_match(spark, archive, tmp_path):
     with crashing(Table, "append", after=True):
         consumer.run(archive.post_topic, store)
     assert consumer.run(archive.post_topic, store) == 2
-    fresh = f"SELECT * EXCLUDE (consumer) FROM ({expected_sql('stream_resume')}) WHERE consumer = 'fresh'"
+    both = expected_sql("stream_resume")
+    fresh = f"SELECT * EXCLUDE (consumer) FROM ({both}) WHERE consumer = 'fresh'"
     assert_equals_sql(consumer.matches().drop("consumer"), archive.folder, fresh)
 
 
@@ -189,7 +206,9 @@ def test_waiting_match(spark, archive, tmp_path, target, checkpoint):
         shuffled_into(events, archive.events)(number)
 
     def start():
-        inputs = stream_parquet(spark, posts, SOCIAL_POSTS), stream_parquet(spark, events, NEWS_EVENTS)
+        inputs = stream_parquet(spark, posts, SOCIAL_POSTS), stream_parquet(
+            spark, events, NEWS_EVENTS
+        )
         return live_matching.start_waiting_match(*inputs, target, checkpoint)
 
     feed(deliver, start, crashing(Table, "append", after=True))
@@ -210,19 +229,27 @@ def test_catalog_updates(spark, archive, tmp_path, target, checkpoint):
         lambda: news.start_catalog_updates(spark, *map(str, folders.values()), target, checkpoint),
         crashing(Table, "upsert", after=True),
     )
-    assert_equals_sql(news.read_live_catalog(spark, target), archive.folder, expected_sql("stream_catalog_slices"))
+    assert_equals_sql(
+        news.read_live_catalog(spark, target), archive.folder, expected_sql("stream_catalog_slices")
+    )
 
 
 def test_an_alert_comes_with_the_fifth_outlet_and_never_again(spark, inbox, target, checkpoint):
-    alerts = []
-    for hour, outlets in enumerate([["a", "b", "b", None], ["a", "A", "c"], ["d", "e"], list("vwxyz")]):
-        reports = [{"event_id": 1, "source_name": name, "slice_ts": at(f"2015-08-01 0{hour}:00")} for name in outlets]
+    raised = []
+    for hour, outlets in enumerate(
+        [["a", "b", "b", None], ["a", "A", "c"], ["d", "e"], list("vwxyz")]
+    ):
+        reports = [
+            {
+                "event_id": 1, "source_name": name, "slice_ts": at(f"2015-08-01 0{hour}:00")
+            } for name in outlets
+        ]
         frame(spark, NEWS_MENTIONS, reports).write.mode("append").parquet(inbox.path)
         mentions = stream_parquet(spark, inbox.path, NEWS_MENTIONS)
-        news.start_corroboration_alerts(mentions, target, checkpoint).awaitTermination()
-        alerts.append(rows(news.read_alerts(spark, target)))
+        alerts.start_corroboration_alerts(mentions, target, checkpoint).awaitTermination()
+        raised.append(rows(alerts.read_alerts(spark, target)))
     alert = (1, at("2015-08-01 00:00"), at("2015-08-01 02:00"))
-    assert alerts == [[], [], [alert], [alert]]
+    assert raised == [[], [], [alert], [alert]]
 
 
 def test_event_post_counts(spark, archive, inbox, target, checkpoint):
@@ -237,9 +264,13 @@ def test_event_post_counts(spark, archive, inbox, target, checkpoint):
 
 def test_a_lateness_limit_closes_old_hours(spark, inbox, target, checkpoint):
     for offset, date in enumerate(["20150801", "20150810", "20150811", "20150801"]):
-        message = (0, offset, None, f'["{date} 10:00:00", [], "", 1{", null" * 9}]', at("2015-08-12"))
+        message = (
+            0, offset, None, f'["{date} 10:00:00", [], "", 1{", null" * 9}]', at("2015-08-12")
+        )
         frame(spark, MESSAGE, [message]).write.mode("append").parquet(inbox.path)
-        query = activity.start_event_post_counts(spark, inbox, target, checkpoint, max_lateness="2 days")
+        query = activity.start_event_post_counts(
+            spark, inbox, target, checkpoint, max_lateness="2 days"
+        )
         query.awaitTermination()
     assert rows(activity.read_event_post_counts(spark, target), "n_posts") == [(1,)] * 3
 
@@ -261,11 +292,16 @@ def test_link_bursts(spark, archive, inbox, target, checkpoint):
         lambda: activity.start_link_bursts(spark, inbox, target, checkpoint),
         crashing(Table, "upsert", after=True),
     )
-    assert_equals_sql(activity.read_link_bursts(spark, target), archive.folder, expected_sql("stream_link_bursts"))
+    assert_equals_sql(
+        activity.read_link_bursts(spark, target), archive.folder, expected_sql("stream_link_bursts")
+    )
 
 
 def test_a_late_post_joins_two_bursts_across_midnight(spark, inbox, target, checkpoint):
-    for times in (["2015-08-01 23:40:00", "2015-08-02 00:40:00", "2015-08-02 01:10:01"], ["2015-08-02 00:10:00"]):
+    for times in (
+        ["2015-08-01 23:40:00", "2015-08-02 00:40:00", "2015-08-02 01:10:01"],
+        ["2015-08-02 00:10:00"],
+    ):
         publish(spark, inbox, *times)
         activity.start_link_bursts(spark, inbox, target, checkpoint).awaitTermination()
     assert rows(activity.read_link_bursts(spark, target)) == [

@@ -53,7 +53,9 @@ def test_a_reader_keeps_its_version_while_the_table_changes(spark, table):
     before = table.read()
     table.replace(frame(spark, SCHEMA, [(9, FIRST)]))
     assert len(rows(before)) == 3
-    assert len(table.unused_folders()) == 3
+    unused = table.unused_paths()
+    assert [sum(part in path for path in unused) for part in ("/data/", "/versions/")] == [3, 2]
+    assert not any(path in used for path in unused for used in table.read().inputFiles())
 
 
 def test_a_second_writer_is_refused(spark, table):
