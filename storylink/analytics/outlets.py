@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storylink.functions.times import MINUTE
 from storylink.operators.catalog import mention_lag
 from storylink.operators.communities import louvain
-from storylink.operators.graph import page_rank
+from storylink.operators.graph import both_directions, page_rank
 from storylink.operators.ranking import best_row, exact_quantiles
 from storylink.operators.similarity import nearest_sets
 from storylink.operators.skew import skew_join
@@ -73,10 +73,9 @@ def _follows(coverage: DataFrame) -> DataFrame:
     """Edges from each outlet to the outlets that led on its events, weighted by how often."""
     first_reports = best_row(coverage, ["event_id"], [F.asc_nulls_last("first_ts"), "source_name"])
     leaders = first_reports.select("event_id", F.col("source_name").alias("dst"))
+    reporters = coverage.select("event_id", F.col("source_name").alias("src"))
     edges = (
-        skew_join(
-            coverage.select("event_id", F.col("source_name").alias("src")), leaders, ["event_id"]
-        )
+        skew_join(reporters, leaders, ["event_id"])
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.count("*").alias("weight"))
@@ -135,10 +134,11 @@ def _co_reporting(coverage: DataFrame) -> DataFrame:
         .where(F.size("circle") > 1)
     )
     share = F.round(_EVENT_WEIGHT / (F.size("circle") - 1)).cast("long").alias("share")
-    return (
+    ties = (
         circles.select(F.explode("circle").alias("src"), "circle", share)
         .select("src", F.explode("circle").alias("dst"), "share")
-        .where(F.col("src") != F.col("dst"))
+        .where(F.col("src") < F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.sum("share").alias("weight"))
     )
+    return both_directions(ties)

@@ -99,7 +99,15 @@ def sources_at_post_time(posts: DataFrame, events: DataFrame, mentions: DataFram
     """
     matched = distinct_matches(posts, events, ["post_ts"]).select("post_id", "post_ts", "event_id")
     matched = materialize(matched, "matched-posts")
-    timed = mentions.dropna(subset=["mention_ts"])
+    last_posts = matched.groupBy("event_id").agg(F.max("post_ts").alias("last_post_ts"))
+    # Most mentions are of events without posts, or come after the last one.
+    timed = skew_join(
+        mentions.select("event_id", "mention_ts", "source_name"),
+        materialize(last_posts, "last-posts"),
+        ["event_id"],
+        "left_semi",
+        F.col("mention_ts") <= F.col("last_post_ts"),
+    )
     outlets = (
         timed.dropna(subset=["source_name"])
         .groupBy("event_id", "source_name")

@@ -57,7 +57,7 @@ def _contracted(graph: DataFrame, members: DataFrame) -> DataFrame:
 def _move_nodes(graph: DataFrame, members: DataFrame, total: int, level: int) -> DataFrame | None:
     """The best grouping that some sweeps of moves reach, or None if the given one is best.
 
-    Moves that are good one by one can be bad together, so each grouping is judged by the sweep
+    Moves that are good one by one can be bad together, so each grouping is scored by the sweep
     that follows it.
     """
     groupings = []

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylink.operators.ranking import top_k
-from storylink.operators.skew import find_hot_keys, skew_join
+from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
 
 # Equally frequent items are ordered by a hash with this many values.
@@ -101,47 +101,56 @@ def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE)
     """
     members = materialize(members.dropna().distinct(), "set-members")
     popular_items = members.groupBy("item").count().where(F.col("count") > popular_above)
-    marked = skew_join(members, popular_items, ["item"], "left")
-    popular = marked.where(F.col("count").isNotNull())
+    marked = skew_join(members, materialize(popular_items, "popular-items"), ["item"], "left")
+    is_popular = F.col("count").isNotNull()
     # A kind is named by a 64-bit hash of its popular items; it is null for an owner without any.
-    kind = F.bit_xor(F.when(F.col("count").isNotNull(), F.xxhash64("item")))
-    owners = materialize(
-        marked.groupBy("owner").agg(F.count("*").alias("size"), kind.alias("kind")), "set-owners"
-    )
+    kind = F.bit_xor(F.when(is_popular, F.xxhash64("item")))
+    owners = marked.groupBy("owner").agg(F.count("*").alias("size"), kind.alias("kind"))
+    owners = materialize(owners, "set-owners")
     partners = owners.toDF("partner", "partner_size", "partner_kind")
-    kind_items = skew_join(popular, owners, ["owner"], hot=find_hot_keys(members, ["owner"]))
-    kind_overlaps = materialize(
-        _kind_overlaps(kind_items.select("item", "kind").distinct()), "kinds"
-    )
+    kind_items = skew_join(marked.where(is_popular), owners, ["owner"]).select("item", "kind")
+    kind_overlaps = materialize(_kind_overlaps(kind_items.distinct()), "kind-overlaps")
 
-    smallest_first = ["partner_size", "partner"]
-    stand_ins = top_k(partners, ["partner_kind"], smallest_first, k + 1)
-    offers = top_k(
-        kind_overlaps.join(stand_ins, "partner_kind"), ["kind", "n_popular"], smallest_first, k + 1
+    offered = owners.join(_best_offers(kind_overlaps, partners, k), "kind").select(
+        F.least("owner", "partner").alias("owner"), F.greatest("owner", "partner").alias("partner")
     )
-    offered = owners.join(offers, "kind").select("owner", "partner", F.lit(0).alias("n_ordinary"))
-    candidates = (
-        _ordinary_pairs(marked.where(F.col("count").isNull()))
-        .unionByName(offered)
-        .where(F.col("owner") != F.col("partner"))
+    pairs = (
+        _ordinary_pairs(marked.where(~is_popular))
+        .unionByName(offered, allowMissingColumns=True)
+        .where(F.col("owner") < F.col("partner"))
         .groupBy("owner", "partner")
-        .agg(F.sum("n_ordinary").alias("n_ordinary"))
+        .agg(F.count("item").alias("n_ordinary"))
+    )
+    both_ways = F.array(
+        F.struct("owner", "partner"),
+        F.struct(F.col("partner").alias("owner"), F.col("owner").alias("partner")),
     )
     scored = (
-        candidates.join(owners, "owner")
+        pairs.join(owners, "owner")
         .join(partners, "partner")
         .join(kind_overlaps, ["kind", "partner_kind"], "left")
-        .withColumn("n_shared", F.col("n_ordinary") + F.coalesce("n_popular", F.lit(0)))
-        .select("owner", "partner", "n_shared", _jaccard())
+        .withColumn("n_shared", F.col("n_ordinary") + F.zeroifnull("n_popular"))
+        .select(F.inline(both_ways), "n_shared", _jaccard())
     )
     return top_k(scored, ["owner"], [F.desc("jaccard"), "partner"], k)
 
 
+def _best_offers(kind_overlaps: DataFrame, partners: DataFrame, k: int) -> DataFrame:
+    """Per kind, the partners that could make an owner's top ``k`` on popular items alone.
+
+    One more than ``k`` is kept, as the owner may be among them itself.
+    """
+    smallest_first = ["partner_size", "partner"]
+    stand_ins = top_k(partners, ["partner_kind"], smallest_first, k + 1)
+    reachable = kind_overlaps.join(stand_ins, "partner_kind")
+    return top_k(reachable, ["kind", "n_popular"], smallest_first, k + 1)
+
+
 def _ordinary_pairs(members: DataFrame) -> DataFrame:
+    """A row per item and two of its owners, for items whose owners are known to be few."""
     lists = members.groupBy("item").agg(F.collect_list("owner").alias("owners"))
-    return lists.select(F.explode("owners").alias("owner"), "owners").select(
-        "owner", F.explode("owners").alias("partner"), F.lit(1).alias("n_ordinary")
-    )
+    paired = lists.withColumn("owner", F.explode("owners"))
+    return paired.select("item", "owner", F.explode("owners").alias("partner"))
 
 
 def _kind_overlaps(kind_items: DataFrame) -> DataFrame:

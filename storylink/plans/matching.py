@@ -1,4 +1,4 @@
-"""Matching posts to news events in batch, and judging how well that works."""
+"""Matching posts to news events in batch, and measuring how well that works."""
 
 import datetime
 

@@ -5,6 +5,9 @@ Every setting under ``spark.storylink.jdbc.`` becomes an option of Spark's JDBC
 """
 
 import datetime
+import functools
+import operator
+import string
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -64,6 +67,14 @@ class Database:
         chosen = {**self.options, **options}
         return spark.read.format("jdbc").options(**chosen, dbtable=table).load()
 
+    def read_by_last_digit(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        """A table without numbers or dates, fetched in parallel by how a text id column ends."""
+        rows = self.read(spark, table)
+        ends = [F.col(column).endswith(digit) for digit in string.digits]
+        parts = [first | second for first, second in zip(ends[::2], ends[1::2])]
+        rest = F.col(column).isNull() | ~functools.reduce(operator.or_, parts)
+        return functools.reduce(DataFrame.unionByName, map(rows.where, [*parts, rest]))
+
     def read_days(
         self,
         spark: SparkSession,

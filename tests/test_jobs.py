@@ -181,6 +181,15 @@ def test_every_value_survives_the_database(spark, database):
     assert "made-up-password" not in repr(database)
 
 
+def test_a_table_of_text_is_read_whole_by_several_connections(spark, database):
+    ids = [(value,) for value in [None, "", "x", "7 ", *map(str, range(30))]]
+    database.append(frame(spark, "eid string", ids), "ids")
+    found = database.read_by_last_digit(spark, "ids", "eid")
+    assert rows(found) == rows(frame(spark, "eid string", ids))
+    assert len(set(rows(found, F.spark_partition_id()))) == 6
+    assert "Filter " not in plan_text(found)
+
+
 def test_database_errors_fail_the_job(spark, database):
     database.append(spark.range(1), "numbers")
     with pytest.raises(Exception, match="other"):

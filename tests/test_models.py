@@ -1,11 +1,13 @@
 """The models: accuracy on data they have not seen, and no use of the future."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from storylink.functions.times import HOUR, shift_time
-from storylink.models import forecasts, lifecycles, text_linking
+from storylink.models import forecasts, lifecycles, post_topics, text_linking
 from storylink.plans import models
 from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
 from tests.support import at, day, frame, rows, sql_rows
@@ -171,3 +173,26 @@ def test_topics_recover_the_site_sections_that_the_model_never_sees(spark, data_
     main = topics.loc[topics.groupby("event_id").share.idxmax()]
     in_commonest_section = main.groupby(["topic_no", "section"]).size().groupby("topic_no").max()
     assert in_commonest_section.sum() / len(main) > 0.6
+
+
+def test_topics_separate_two_vocabularies_and_ignore_odd_posts(spark):
+    # The posts are made up: each has four words from the theme of its event.
+    themes = [
+        "goal match league striker coach season keeper final".split(),
+        "vote ballot senate mayor party poll cabinet debate".split(),
+    ]
+    chance, noon = random.Random(0), at("2015-08-01 12:00")
+    events = [{"event_id": n, "event_date": noon.date(), "url": f"u{n}"} for n in range(121)]
+    posts = [(n, noon, [f"u{n}"], " ".join(chance.sample(themes[n % 2], 4))) for n in range(120)]
+    odd = [
+        (200, noon, ["u120"], None),
+        (201, noon, ["u120"], "@goal http://vote.example 😀"),
+        (202, None, ["u0"], "vote ballot senate"),
+        (203, noon, None, "vote ballot senate"),
+    ]
+    found = post_topics.event_topics(
+        frame(spark, SOCIAL_POSTS, posts + posts[:5] + odd), frame(spark, NEWS_EVENTS, events), 2
+    )
+    main = rows(found.where(F.col("share") > 0.5), "event_id", "top_words")
+    assert [event for event, _ in main] == list(range(120))
+    assert all(set(words.split()) == set(themes[event % 2]) for event, words in main)
