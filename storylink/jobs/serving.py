@@ -36,7 +36,8 @@ _MERGED_FILES = "merged_files"
 
 
 def _open_or_create(spark: SparkSession, path: str) -> Table:
-    return Table.open_or_create(spark, path, STORED, "event_date", ["url"])
+    # An enricher that took a table still being built for an empty one would drop its posts.
+    return Table.open_or_create(spark, path, STORED, "event_date", ["url"], show_empty=False)
 
 
 def _with_coverage(events: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def merge_delivery(
     event_files, event_lines = _unmerged(spark, EVENTS, events_folder, merged)
     mention_files, mention_lines = _unmerged(spark, MENTIONS, mentions_folder, merged)
     new_files = event_files | mention_files
-    if not new_files:
+    if table.version and not new_files:
         return 0
     with staged(spark, _with_coverage(latest_events(event_lines), mention_lines)) as delivered:
         # Only the id column of the whole table is read, to learn which dates hold these events.

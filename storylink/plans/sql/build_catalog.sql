@@ -2,7 +2,8 @@
 WITH latest AS (
     SELECT file_name[:6] AS period, *
     FROM file_events
-    QUALIFY row_number() OVER (PARTITION BY period, event_id ORDER BY file_name DESC, raw_line DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY period, event_id ORDER BY file_name DESC, raw_line DESC) = 1
 ), reported AS (
     SELECT file_name[:6] AS period, event_id, count(*) AS n_reports,
         coalesce(string_agg(mention_url, chr(9) ORDER BY mention_url), '') AS mention_urls,

@@ -15,6 +15,7 @@ WITH all_events AS (
 SELECT event_id, event_date, day(event_date)::INTEGER AS day, keywords, n_mentions, n_articles, url,
     n_reports, coverage_minutes, source_names, mention_urls,
     CASE WHEN event_id NOT IN (SELECT event_id FROM known_events) THEN 'inserted'
-         WHEN file_name IS NOT NULL OR event_id IN (SELECT event_id FROM file_mentions) THEN 'updated'
+         WHEN file_name IS NOT NULL OR event_id IN (SELECT event_id FROM file_mentions)
+             THEN 'updated'
          ELSE 'kept' END AS change_kind
 FROM all_events LEFT JOIN reported USING (event_id)

@@ -7,7 +7,8 @@ WITH spaced AS (
     WINDOW in_order AS (PARTITION BY first_link, full_text ORDER BY post_ts)
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (is_new) OVER (PARTITION BY first_link, full_text ORDER BY post_ts) AS wave_no
+        count(*) FILTER (is_new)
+            OVER (PARTITION BY first_link, full_text ORDER BY post_ts) AS wave_no
     FROM spaced
 )
 SELECT first_link, min(post_id) AS first_post_id,

@@ -11,6 +11,7 @@ WITH activity AS (
     FROM activity
     GROUP BY event_id, activity_date
 )
-SELECT *, (sum(n_reports) OVER so_far)::BIGINT AS total_reports, (sum(n_posts) OVER so_far)::BIGINT AS total_posts
+SELECT *, (sum(n_reports) OVER so_far)::BIGINT AS total_reports,
+    (sum(n_posts) OVER so_far)::BIGINT AS total_posts
 FROM daily
 WINDOW so_far AS (PARTITION BY event_id ORDER BY activity_date)

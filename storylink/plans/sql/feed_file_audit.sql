@@ -5,7 +5,8 @@ WITH delivered AS (
 ), classed AS (
     SELECT *, CASE WHEN raw_line = '' THEN 'empty'
                    WHEN len(string_split(raw_line, chr(9))) <> width THEN 'width'
-                   WHEN NOT regexp_full_match(split_part(raw_line, chr(9), 1), '-?[0-9]{1,18}') THEN 'id'
+                   WHEN NOT regexp_full_match(split_part(raw_line, chr(9), 1), '-?[0-9]{1,18}')
+                       THEN 'id'
                    ELSE 'good' END AS class
     FROM delivered
 )

@@ -1,5 +1,7 @@
 -- uses: matches
-WITH oldest AS (SELECT url AS first_link, min(event_date) AS oldest_date FROM known_events GROUP BY url)
+WITH oldest AS (
+    SELECT url AS first_link, min(event_date) AS oldest_date FROM known_events GROUP BY url
+)
 SELECT received_date, outcome, count(*) AS n_posts
 FROM (
     SELECT received_at::DATE AS received_date,

@@ -1,14 +1,17 @@
 -- uses: posts, known_events
 WITH parts AS (
-    SELECT raw, regexp_extract(trim(raw, ' '), '(?s)^(?:[hH][tT][tT][pP][sS]?://)?([^/?#]*)([^?#]*)\??([^#]*)',
+    SELECT raw, regexp_extract(trim(raw, ' '),
+        '(?s)^(?:[hH][tT][tT][pP][sS]?://)?([^/?#]*)([^?#]*)\??([^#]*)',
                                ['host', 'path', 'query']) AS part
     FROM (SELECT first_link AS raw FROM posts UNION SELECT url FROM known_events)
 ), spellings AS (
     SELECT raw,
-        regexp_replace(translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '^www\.', '')
+        regexp_replace(translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz'), '^www\.', '')
         || rtrim(part.path, '/')
         || coalesce('?' || nullif(array_to_string(
-            [piece FOR piece IN string_split(part.query, '&') IF piece <> '' AND NOT starts_with(piece, 'utm_')],
+            [piece FOR piece IN string_split(part.query, '&') IF piece <> ''
+                AND NOT starts_with(piece, 'utm_')],
             '&'), ''), '') AS normal_url
     FROM parts
 )

@@ -10,7 +10,8 @@ WITH deliveries AS (
     SELECT DISTINCT feed, time_bucket(INTERVAL 15 MINUTE, slice_ts) AS start
     FROM deliveries WHERE slice_ts IS NOT NULL
 )
-SELECT feed, start + INTERVAL 15 MINUTE AS first_missing, next_start - INTERVAL 15 MINUTE AS last_missing,
+SELECT feed, start + INTERVAL 15 MINUTE AS first_missing,
+    next_start - INTERVAL 15 MINUTE AS last_missing,
     date_sub('minute', start, next_start) // 15 - 1 AS n_missing
 FROM (SELECT *, lead(start) OVER (PARTITION BY feed ORDER BY start) AS next_start FROM quarters)
 WHERE n_missing > 0

@@ -8,7 +8,8 @@ WITH reported AS (
     GROUP BY a.source_name, b.source_name, a.size, b.size
 )
 SELECT source_name,
-    row_number() OVER (PARTITION BY source_name ORDER BY jaccard DESC, partner_name)::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY source_name ORDER BY jaccard DESC, partner_name)::INTEGER
+        AS rank_no,
     partner_name, n_shared, jaccard
 FROM pairs
 QUALIFY rank_no <= 5

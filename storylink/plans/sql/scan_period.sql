@@ -8,6 +8,7 @@ WITH choices AS (
     SELECT 'mentions', file_name, event_id FROM file_mentions
 )
 SELECT prefix, choices.feed,
-    count(DISTINCT file_name) AS n_files, count(event_id) AS n_rows, count(DISTINCT event_id) AS n_events
+    count(DISTINCT file_name) AS n_files, count(event_id) AS n_rows,
+        count(DISTINCT event_id) AS n_events
 FROM choices LEFT JOIN kept ON kept.feed = choices.feed AND starts_with(file_name, prefix)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 SELECT file_name, raw_line,
     CASE WHEN regexp_full_match(f[1], '-?[0-9]{1,18}') THEN (f[1])::BIGINT END AS event_id,
-    CASE WHEN regexp_full_match(f[2], '[0-9]{8}') THEN try_strptime(f[2], '%Y%m%d')::DATE END AS event_date,
+    CASE WHEN regexp_full_match(f[2], '[0-9]{8}')
+        THEN try_strptime(f[2], '%Y%m%d')::DATE END AS event_date,
     nullif(f[7], '') AS actor1,
     nullif(f[17], '') AS actor2,
     CASE WHEN regexp_full_match(f[32], '-?[0-9]{1,18}') THEN (f[32])::BIGINT END AS n_mentions,

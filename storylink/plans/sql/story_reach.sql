@@ -1,6 +1,7 @@
 -- uses: stories, matches
 WITH spans AS (
-    SELECT story_id, count(*) AS n_events, min(event_date) AS first_date, max(event_date) AS last_date
+    SELECT story_id, count(*) AS n_events, min(event_date) AS first_date,
+        max(event_date) AS last_date
     FROM stories JOIN known_events USING (event_id)
     GROUP BY story_id
 ), in_news AS (

@@ -1,10 +1,13 @@
 -- uses: post_messages, result_messages
 WITH messages AS (
-    SELECT 'posts' AS topic, msg_partition, msg_offset, msg_time, msg_value, is_readable FROM post_messages
+    SELECT 'posts' AS topic, msg_partition, msg_offset, msg_time, msg_value, is_readable
+    FROM post_messages
     UNION ALL
-    SELECT 'results', msg_partition, msg_offset, msg_time, msg_value, is_readable FROM result_messages
+    SELECT 'results', msg_partition, msg_offset, msg_time, msg_value, is_readable
+    FROM result_messages
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY topic, msg_value ORDER BY msg_time, msg_partition, msg_offset) AS copy_no
+    SELECT *, row_number()
+        OVER (PARTITION BY topic, msg_value ORDER BY msg_time, msg_partition, msg_offset) AS copy_no
     FROM messages
 )
 SELECT topic, msg_partition, count(*) AS n_messages,

@@ -1,8 +1,10 @@
 -- uses: file_posts, latest_file_events, file_mentions
 WITH matched AS (
     SELECT post_ts, text, event_id, event_date, keywords, n_mentions, n_articles, url
-    FROM file_posts JOIN latest_file_events ON url = urls[1] AND post_ts::DATE - event_date BETWEEN 0 AND 7
-    QUALIFY row_number() OVER (PARTITION BY file_posts.file_name, line_no ORDER BY event_date DESC, event_id) = 1
+    FROM file_posts JOIN latest_file_events
+        ON url = urls[1] AND post_ts::DATE - event_date BETWEEN 0 AND 7
+    QUALIFY row_number()
+        OVER (PARTITION BY file_posts.file_name, line_no ORDER BY event_date DESC, event_id) = 1
 ), reported AS (
     SELECT event_id,
         count(*) AS n_reports,
@@ -12,6 +14,7 @@ WITH matched AS (
     FROM file_mentions
     GROUP BY event_id
 )
-SELECT post_ts, text, event_id, day(event_date)::INTEGER AS day, keywords, n_mentions, n_articles, url,
+SELECT post_ts, text, event_id, day(event_date)::INTEGER AS day, keywords, n_mentions, n_articles,
+    url,
     n_reports, coverage_minutes, source_names, mention_urls
 FROM matched LEFT JOIN reported USING (event_id)

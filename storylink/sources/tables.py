@@ -63,19 +63,28 @@ class Table:
         schema: StructType | str,
         partition_by: str,
         sort_by: Sequence[str] = (),
+        show_empty: bool = True,
     ) -> "Table":
         """Open a table, or start an empty one.
 
         With ``sort_by``, rows are shuffled into a few evenly sized, sorted files per partition.
-        Without it they are written by the tasks that hold them.
+        Without it they are written by the tasks that hold them. Without ``show_empty``, readers
+        find no new table until its first write is complete.
         """
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         try:
             table = cls.open(spark, path)
         except FileNotFoundError:
-            layout = {"partition_by": partition_by, "sort_by": list(sort_by)}
-            table = cls(spark, path, 0, {"schema": fields.jsonValue(), **layout, "notes": {}})
-            table._commit({}, None)
+            state = {
+                "schema": fields.jsonValue(),
+                "partition_by": partition_by,
+                "sort_by": list(sort_by),
+                "partitions": {},
+                "notes": {},
+            }
+            table = cls(spark, path, 0, state)
+            if show_empty:
+                table._commit({}, None)
         if table.schema.simpleString() != fields.simpleString():
             raise ValueError(f"{path} already holds a table of {table.schema.simpleString()}")
         return table

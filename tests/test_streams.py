@@ -122,18 +122,19 @@ def test_a_batch_too_large_to_broadcast_is_enriched_alike(spark, archive, monkey
     assert_equals_sql(enriched, archive.folder, expected_sql("stream_enrich_posts"))
 
 
-def test_a_missing_catalog_stops_the_enricher_and_loses_no_post(
+def test_an_unfinished_catalog_stops_the_enricher_and_loses_no_post(
     spark, tmp_path, inbox, target, checkpoint
 ):
     serving, results = str(tmp_path / "serving"), FolderTopic(target)
     publish(spark, inbox, "2015-08-01")
+    event = {"event_id": 1, "event_date": day("2015-08-01"), "url": "u"}
+    news_tables = frame(spark, NEWS_EVENTS, [event]), frame(spark, NEWS_MENTIONS, [])
+    with crashing(Table, "replace", after=False):
+        build_serving_table(*news_tables, serving)
     with pytest.raises(Exception, match="FileNotFoundError"):
         enrich.start_enricher(spark, inbox, serving, results, checkpoint).awaitTermination()
     assert results.read(spark).isEmpty()
-    events = frame(
-        spark, NEWS_EVENTS, [{"event_id": 1, "event_date": day("2015-08-01"), "url": "u"}]
-    )
-    build_serving_table(events, frame(spark, NEWS_MENTIONS, []), serving)
+    build_serving_table(*news_tables, serving)
     enrich.start_enricher(spark, inbox, serving, results, checkpoint).awaitTermination()
     assert results.read(spark).count() == 1
 
