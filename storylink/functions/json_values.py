@@ -2,30 +2,41 @@
 
 Values are held as variants, because reading a JSON number or object into a string column would
 silently turn it into text, while a wrongly typed value has to become null.
+
+Spark's parsers stop after the first value, so two glued messages would pass as the first. A text
+is therefore parsed as the start of an array, and counts only if our own end mark comes next.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storylink.functions.formats import parse_number
+from storylink.functions.columns import with_computed_once
+from storylink.functions.formats import MAX_NUMBER, parse_number
+
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_broken",
+}
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def with_json_array(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the entries of the column ``text`` if it is exactly one JSON array, else null."""
+    marked = F.concat(F.lit("["), text, F.lit(',["_end"]]'))
+    items = F.try_parse_json(marked).try_cast("array<array<variant>>")
+    is_whole = (F.size(name) == 2) & (string_of(F.get(F.get(name, 1), 0)) == "_end")
+    return with_computed_once(rows, name, items).withColumn(name, F.when(is_whole, F.get(name, 0)))
 
-def parse_whole(text: Column, schema: str) -> Column:
-    """Parse a text that is exactly one JSON value of the given type; anything else gives null.
 
-    Spark's parser stops after the first value, so two glued messages would pass as the first. The
-    text is therefore parsed inside an array, where what follows it is an error or a second item.
-    """
-    wrapped = F.concat(F.lit('[{"item":'), text, F.lit('},{"is_end":true}]'))
-    items = F.from_json(wrapped, f"array<struct<item: {schema}, is_end: boolean>>", _STANDARD_JSON)
-    # The lambda names the parsed value, so that using it three times does not parse it three times.
-    checked = F.transform(
-        F.array(items),
-        lambda found: F.when((F.size(found) == 2) & F.get(found, 1).is_end, F.get(found, 0).item),
-    )
-    return checked[0]
+def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add the declared ``fields`` of the column ``text`` if it is exactly one JSON object."""
+    # The parser may pick itself up after an error inside a field; only an outer record tells.
+    record = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
+    schema = f"items array<struct<{fields}, _end: boolean>>, _broken string"
+    items = F.col(name)["items"]
+    is_whole = F.col(name)["_broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"]
+    parsed = with_computed_once(rows, name, F.from_json(record, schema, _STRICT_OPTIONS))
+    return parsed.withColumn(name, F.when(is_whole, F.get(items, 0)))
 
 
 def string_of(value: Column) -> Column:
@@ -45,8 +56,9 @@ def field_of_each(value: Column, field: str) -> Column:
 
 def number_of(value: Column) -> Column:
     """The value if it is a whole number, written with or without quotes, else null."""
-    unquoted = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("string"))
-    return parse_number(F.coalesce(string_of(value), unquoted))
+    unquoted = value.try_cast("long")
+    is_number = (F.schema_of_variant(value) == "BIGINT") & unquoted.between(-MAX_NUMBER, MAX_NUMBER)
+    return F.when(is_number, unquoted).otherwise(parse_number(string_of(value)))
 
 
 def json_array(*values: Column) -> Column:

@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storylink.functions.columns import with_computed_once
 from storylink.functions.formats import format_message_time, parse_message_time
 from storylink.functions.json_values import (
     json_array,
     number_of,
-    parse_whole,
     string_of,
     strings_of,
+    with_json_array,
 )
 
 
@@ -47,13 +46,12 @@ class Layout:
         A message is readable if it is one JSON array of the right length. The slots of any other
         message are null, as is a single slot of the wrong type or form. Works on streams too.
         """
-        array = parse_whole(F.col("msg_value"), "array<variant>")
         is_readable = F.array_size("_slots").eqNullSafe(len(self.slots))
         values = [
             F.when(is_readable, slot.read(F.get("_slots", place))).alias(name)
             for place, (name, slot) in enumerate(self.slots.items())
         ]
-        parsed = with_computed_once(messages, "_slots", array)
+        parsed = with_json_array(messages, "_slots", "msg_value")
         return parsed.select(*messages.columns, is_readable.alias("is_readable"), *values)
 
     def readable(self, messages: DataFrame) -> DataFrame:

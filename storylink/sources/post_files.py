@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylink.functions.columns import with_computed_once
 from storylink.functions.formats import parse_feed_time
-from storylink.functions.json_values import field_of_each, parse_whole, string_of
+from storylink.functions.json_values import field_of_each, string_of, with_json_object
 
-RAW_POST = "struct<created_at: variant, full_text: variant, entities: variant>"
+RAW_POST = "created_at: variant, full_text: variant, entities: variant"
 
 
 def extract_posts(lines: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def extract_posts(lines: DataFrame) -> DataFrame:
     not one JSON object. Quoted posts nested in a post are ignored. Works on streams too.
     """
     filled = lines.where(F.col("raw_line").rlike(r"[^ \t]"))
-    parsed = with_computed_once(filled, "post", parse_whole(F.col("raw_line"), RAW_POST))
+    parsed = with_json_object(filled, "post", "raw_line", RAW_POST)
     link_entities = F.try_variant_get("post.entities", "$.urls", "variant")
     return parsed.select(
         *(name for name in lines.columns if name != "raw_line"),

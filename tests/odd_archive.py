@@ -116,9 +116,8 @@ class OddRows:
             "event_lines": self.news_lines(".export.csv", self.event_line, 150),
             "mention_lines": self.news_lines(".mentions.csv", self.mention_line, 300),
             "post_lines": [
-                (
-                    self.pick(["posts_1.jsonl", "a b+%41[é].json"]), n, self.post_line()
-                ) for n in range(200)
+                (self.pick(["posts_1.jsonl", "a b+%41[é].json"]), n, self.post_line())
+                for n in range(200)
             ],
             "post_topic": self.topic(self.post_slots),
             "result_topic": self.topic(self.result_slots),
@@ -323,7 +322,6 @@ class OddRows:
         values += self.random.sample(values, 30) + [values[0]] * 30
         self.random.shuffle(values)
         return [
-            (
-                n % 4, 2 * (n // 4) + self.pick([0, 1]), "key", value, self.time()
-            ) for n, value in enumerate(values)
+            (n % 4, 2 * (n // 4) + self.pick([0, 1]), "key", value, self.time())
+            for n, value in enumerate(values)
         ]

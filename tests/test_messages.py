@@ -95,6 +95,9 @@ def test_raw_posts_keep_what_is_readable(spark):
         f'{{{created}, "full_text": "cut"',
         f"[{{{created}}}]",
         " \t",
+        '{"full_text": "c"}{"full_text": "glued"}',
+        '{"id": 1, "id": 2, "full_text": "d"}',
+        '{"entities": {/"urls": []}, "full_text": "e"}',
     ]
     posts = extract_posts(frame(spark, "line_no int, raw_line string", list(enumerate(lines))))
     assert rows(posts) == [
@@ -102,6 +105,9 @@ def test_raw_posts_keep_what_is_readable(spark):
         (1, None, None, "b"),
         (2, None, None, None),
         (3, None, None, None),
+        (5, None, None, None),
+        (6, None, None, "d"),
+        (7, None, None, None),
     ]
 
 

@@ -143,9 +143,8 @@ def test_text_linker_keeps_to_the_lookback_and_skips_empty_texts(spark, tmp_path
         spark,
         NEWS_EVENTS,
         [
-            {
-                "event_id": event, "event_date": day("2015-08-01"), "url": url
-            } for event, url in urls.items()
+            {"event_id": event, "event_date": day("2015-08-01"), "url": url}
+            for event, url in urls.items()
         ],
     )
     linked = [(n, at("2015-08-02"), [urls[n % 2 + 1]], titles[n % 2 + 1]) for n in range(40)]

@@ -241,9 +241,8 @@ def test_an_alert_comes_with_the_fifth_outlet_and_never_again(spark, inbox, targ
         [["a", "b", "b", None], ["a", "A", "c"], ["d", "e"], list("vwxyz")]
     ):
         reports = [
-            {
-                "event_id": 1, "source_name": name, "slice_ts": at(f"2015-08-01 0{hour}:00")
-            } for name in outlets
+            {"event_id": 1, "source_name": name, "slice_ts": at(f"2015-08-01 0{hour}:00")}
+            for name in outlets
         ]
         frame(spark, NEWS_MENTIONS, reports).write.mode("append").parquet(inbox.path)
         mentions = stream_parquet(spark, inbox.path, NEWS_MENTIONS)
