@@ -20,12 +20,13 @@ _STRICT_OPTIONS = {
 }
 
 
-def with_json_array(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the entries of the column ``text`` if it is exactly one JSON array, else null."""
-    marked = F.concat(F.lit("["), text, F.lit(',["_end"]]'))
+def with_json_array(rows: DataFrame, name: str, text: str, length: int) -> DataFrame:
+    """Add the entries of the column ``text`` if it is one JSON array of that length, else null."""
+    marked = F.concat(F.lit("["), text, F.lit(",[]]"))
     items = F.try_parse_json(marked).try_cast("array<array<variant>>")
-    is_whole = (F.size(name) == 2) & (string_of(F.get(F.get(name, 1), 0)) == "_end")
-    return with_computed_once(rows, name, items).withColumn(name, F.when(is_whole, F.get(name, 0)))
+    entries, mark = F.get(name, 0), F.get(name, 1)
+    is_whole = (F.size(name) == 2) & (F.size(entries) == length) & (F.size(mark) == 0)
+    return with_computed_once(rows, name, items).withColumn(name, F.when(is_whole, entries))
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:

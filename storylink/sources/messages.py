@@ -46,13 +46,13 @@ class Layout:
         A message is readable if it is one JSON array of the right length. The slots of any other
         message are null, as is a single slot of the wrong type or form. Works on streams too.
         """
-        is_readable = F.array_size("_slots").eqNullSafe(len(self.slots))
+        parsed = with_json_array(messages, "_slots", "msg_value", len(self.slots))
+        is_readable = F.col("_slots").isNotNull().alias("is_readable")
         values = [
-            F.when(is_readable, slot.read(F.get("_slots", place))).alias(name)
+            slot.read(F.get("_slots", place)).alias(name)
             for place, (name, slot) in enumerate(self.slots.items())
         ]
-        parsed = with_json_array(messages, "_slots", "msg_value")
-        return parsed.select(*messages.columns, is_readable.alias("is_readable"), *values)
+        return parsed.select(*messages.columns, is_readable, *values)
 
     def readable(self, messages: DataFrame) -> DataFrame:
         """The readable messages, decoded."""

@@ -94,9 +94,12 @@ def test_staging_removes_its_own_folder_and_nothing_else(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
+def session_without_settings(master: str) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    assert Path(scratch.shared_folder(session_without_settings("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session_without_settings("yarn"))
