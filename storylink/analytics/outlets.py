@@ -9,8 +9,8 @@ from storylink.functions.times import MINUTE
 from storylink.operators.catalog import mention_lag
 from storylink.operators.communities import louvain
 from storylink.operators.graph import both_directions, page_rank
+from storylink.operators.neighbours import nearest_sets
 from storylink.operators.ranking import best_row, exact_quantiles
-from storylink.operators.similarity import nearest_sets
 from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
 

@@ -1,7 +1,9 @@
-"""Exact Jaccard similarity between sets, given as rows of ``owner`` and ``item``.
+"""All pairs of nearly equal sets, given as rows of ``owner`` and ``item``.
 
-Pairing up all owners of each item is quadratic as soon as one item is popular. Both operators
-avoid that without giving up a single result.
+Prefix filtering (Xiao, Wang, Lin and Yu, 2008): with items ordered from rare to frequent, two
+similar sets must share an item so early that enough items remain in both to reach the needed
+overlap. Only such early items propose pairs, and popular items come last. Proposed pairs are then
+counted exactly, so no pair is missed and none is false.
 """
 
 from fractions import Fraction
@@ -9,47 +11,74 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylink.operators.ranking import top_k
 from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
+from storylink.session import shuffle_partitions
 
 # Equally frequent items are ordered by a hash with this many values.
 _TIE_BUCKETS = 64
-# An item with more owners than this is popular, and its owners are never paired directly.
-POPULAR_ABOVE = 64
-_TILE_SIZE = 256
+_COPIES_PER_LIST = 256
 
 
-def _jaccard() -> Column:
+def jaccard() -> Column:
+    """The Jaccard similarity from ``n_shared``, ``size`` and ``partner_size``."""
     union = F.col("size") + F.col("partner_size") - F.col("n_shared")
     return (F.col("n_shared") / union).alias("jaccard")
 
 
-def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("owner").agg(F.count("*").alias("size"))
-
-
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs ``owner`` < ``partner`` whose Jaccard similarity is at least ``threshold``.
 
-    Prefix filtering (Xiao, Wang, Lin and Yu, 2008): with items ordered from rare to frequent, two
-    similar sets must share an item so early that enough items remain in both to reach the needed
-    overlap. Only such early items propose pairs, and popular items come last. Proposed pairs are
-    then counted exactly.
+    Of sets that are equal, by a 128-bit hash of their items, only one takes part in the search.
     """
     members = materialize(members.dropna().distinct(), "set-members")
-    shared = _shared_items(members)
+    content = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)))
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), content.alias("content"))
+    sets = materialize(sets.where(F.col("size") >= min_size), "sets")
+    originals = sets.groupBy("content", "size").agg(
+        F.min("owner").alias("original"), F.count("*").alias("n_copies")
+    )
+    sizes = originals.select(F.col("original").alias("owner"), "size")
+    different = _similar_pairs(_shared_items(members), sizes, threshold)
+    equal = originals.where(F.col("n_copies") > 1).select(
+        F.col("original").alias("owner"),
+        F.col("original").alias("partner"),
+        F.col("size").alias("n_shared"),
+        F.lit(1.0).alias("jaccard"),
+    )
+    copies = skew_join(sets, originals, ["content", "size"])
+    return _for_all_copies(different.unionByName(equal), copies)
+
+
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def _shared_items(members: DataFrame) -> DataFrame:
+    """The members whose item has several owners, with the item's ``rank`` from rare to frequent."""
+    rank = F.count("*") * _TIE_BUCKETS + F.pmod(F.xxhash64("item"), F.lit(_TIE_BUCKETS))
+    ranks = members.groupBy("item").agg(rank.alias("rank")).where(F.col("rank") >= 2 * _TIE_BUCKETS)
+    return materialize(skew_join(members, ranks, ["item"]), "shared-items")
+
+
+def _early_items(shared: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members from which on enough items are ``remaining`` in their set to be similar."""
     from_rank = Window.partitionBy("owner").orderBy(F.desc("rank"))
     # Ranks, not items, are sorted per owner: their number stays small however large a set is.
     early_ranks = (
         shared.groupBy("owner", "rank")
         .count()
         .select("owner", "rank", F.sum("count").over(from_rank).alias("remaining"))
-        .join(_sizes(members).where(F.col("size") >= min_size), "owner")
+        .join(sizes, "owner")
         .where(_at_least(F.col("remaining"), threshold, F.col("size")))
     )
-    early = materialize(shared.join(early_ranks, ["owner", "rank"]).drop("rank"), "set-prefixes")
+    early = skew_join(shared, early_ranks, ["owner", "rank"])
+    return materialize(early.drop("rank"), "set-prefixes")
 
+
+def _similar_pairs(shared: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs among the owners in ``sizes``, each once, the larger set first."""
+    early = _early_items(shared, sizes, threshold)
     # The overlap that a pair needs, as a share of the sum of its sizes.
     needed = threshold / (1 + threshold)
     size_sum = F.col("size") + F.col("partner_size")
@@ -59,116 +88,40 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         F.col("size").alias("partner_size"),
         F.col("remaining").alias("partner_remaining"),
     )
-    is_possible = (F.struct("partner_size", "partner") < F.struct("size", "owner")) & _at_least(
-        F.least("remaining", "partner_remaining"), needed, size_sum
-    )
+    is_ordered = F.struct("partner_size", "partner") < F.struct("size", "owner")
+    can_reach = _at_least(F.least("remaining", "partner_remaining"), needed, size_sum)
     pair = ["owner", "size", "partner", "partner_size"]
-    proposed = skew_join(early, smaller, ["item"], condition=is_possible).select(*pair).distinct()
-
+    proposed = skew_join(early, smaller, ["item"], condition=is_ordered & can_reach)
     partner_items = shared.select(F.col("owner").alias("partner"), "item")
-    counted = (
-        skew_join(partner_items, proposed, ["partner"])
+    return (
+        skew_join(partner_items, proposed.select(*pair).distinct(), ["partner"])
         .join(shared, ["owner", "item"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("n_shared"))
-    )
-    return counted.where(_at_least(F.col("n_shared"), needed, size_sum)).select(
-        F.least("owner", "partner").alias("owner"),
-        F.greatest("owner", "partner").alias("partner"),
-        "n_shared",
-        _jaccard(),
+        .where(_at_least(F.col("n_shared"), needed, size_sum))
+        .select("owner", "partner", "n_shared", jaccard())
     )
 
 
-def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
-    return part * share.denominator >= whole * share.numerator
-
-
-def _shared_items(members: DataFrame) -> DataFrame:
-    """The members whose item has several owners, with the item's ``rank`` from rare to frequent."""
-    rank = F.count("*") * _TIE_BUCKETS + F.pmod(F.xxhash64("item"), F.lit(_TIE_BUCKETS))
-    ranks = members.groupBy("item").agg(rank.alias("rank")).where(F.col("rank") >= 2 * _TIE_BUCKETS)
-    return materialize(skew_join(members, ranks, ["item"]), "shared-items")
-
-
-def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE) -> DataFrame:
-    """Each owner's ``k`` most similar partners that share an item; ties go to the lesser one.
-
-    An ordinary item adds at most ``popular_above`` pairs per row, so that part is linear. For the
-    popular items, owners that hold the same ones form a *kind*, and overlaps are counted between
-    kinds. Among partners that share equally many popular items with an owner and nothing else,
-    the smallest sets are the most similar, so only the first few of those need to be scored.
-    """
-    members = materialize(members.dropna().distinct(), "set-members")
-    popular_items = members.groupBy("item").count().where(F.col("count") > popular_above)
-    marked = skew_join(members, materialize(popular_items, "popular-items"), ["item"], "left")
-    is_popular = F.col("count").isNotNull()
-    # A kind is named by a 64-bit hash of its popular items; it is null for an owner without any.
-    kind = F.bit_xor(F.when(is_popular, F.xxhash64("item")))
-    owners = marked.groupBy("owner").agg(F.count("*").alias("size"), kind.alias("kind"))
-    owners = materialize(owners, "set-owners")
-    partners = owners.toDF("partner", "partner_size", "partner_kind")
-    kind_items = skew_join(marked.where(is_popular), owners, ["owner"]).select("item", "kind")
-    kind_overlaps = materialize(_kind_overlaps(kind_items.distinct()), "kind-overlaps")
-
-    offered = owners.join(_best_offers(kind_overlaps, partners, k), "kind").select(
-        F.least("owner", "partner").alias("owner"), F.greatest("owner", "partner").alias("partner")
-    )
-    pairs = (
-        _ordinary_pairs(marked.where(~is_popular))
-        .unionByName(offered, allowMissingColumns=True)
-        .where(F.col("owner") < F.col("partner"))
-        .groupBy("owner", "partner")
-        .agg(F.count("item").alias("n_ordinary"))
-    )
-    both_ways = F.array(
-        F.struct("owner", "partner"),
-        F.struct(F.col("partner").alias("owner"), F.col("owner").alias("partner")),
-    )
-    scored = (
-        pairs.join(owners, "owner")
-        .join(partners, "partner")
-        .join(kind_overlaps, ["kind", "partner_kind"], "left")
-        .withColumn("n_shared", F.col("n_ordinary") + F.zeroifnull("n_popular"))
-        .select(F.inline(both_ways), "n_shared", _jaccard())
-    )
-    return top_k(scored, ["owner"], [F.desc("jaccard"), "partner"], k)
-
-
-def _best_offers(kind_overlaps: DataFrame, partners: DataFrame, k: int) -> DataFrame:
-    """Per kind, the partners that could make an owner's top ``k`` on popular items alone.
-
-    One more than ``k`` is kept, as the owner may be among them itself.
-    """
-    smallest_first = ["partner_size", "partner"]
-    stand_ins = top_k(partners, ["partner_kind"], smallest_first, k + 1)
-    reachable = kind_overlaps.join(stand_ins, "partner_kind")
-    return top_k(reachable, ["kind", "n_popular"], smallest_first, k + 1)
-
-
-def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    """A row per item and two of its owners, for items whose owners are known to be few."""
-    lists = members.groupBy("item").agg(F.collect_list("owner").alias("owners"))
-    paired = lists.withColumn("owner", F.explode("owners"))
-    return paired.select("item", "owner", F.explode("owners").alias("partner"))
-
-
-def _kind_overlaps(kind_items: DataFrame) -> DataFrame:
-    """How many items each two kinds share, as a sparse matrix product in tiles of bounded size."""
-    n_tiles = F.ceil(F.count("*").over(Window.partitionBy("item")) / _TILE_SIZE)
-    tiles = (
-        kind_items.withColumn("n_tiles", n_tiles)
-        .groupBy("item", "n_tiles", F.pmod("kind", "n_tiles").alias("tile"))
-        .agg(F.collect_list("kind").alias("kinds"))
-        .select("item", "tile", "kinds", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Repeat each pair of originals for their copies, in short lists dealt out to all tasks."""
+    list_no = F.pmod(F.hash("owner"), F.ceil(F.col("n_copies") / _COPIES_PER_LIST))
+    lists = (
+        copies.groupBy("original", list_no)
+        .agg(F.collect_list("owner").alias("copies"))
+        .select("original", "copies")
     )
-    # Both sides carry both tile numbers, so the tile pairs of one item are spread over all tasks.
-    rows = tiles.toDF("item", "row", "kinds", "column")
-    columns = tiles.toDF("item", "column", "partner_kinds", "row")
     return (
-        rows.join(columns.hint("merge"), ["item", "row", "column"])
-        .select(F.explode("kinds").alias("kind"), "partner_kinds")
-        .select("kind", F.explode("partner_kinds").alias("partner_kind"))
-        .groupBy("kind", "partner_kind")
-        .agg(F.count("*").alias("n_popular"))
+        pairs.join(lists.toDF("owner", "owner_copies"), "owner")
+        .join(lists.toDF("partner", "partner_copies"), "partner")
+        .repartition(shuffle_partitions(pairs.sparkSession), "owner_copies", "partner_copies")
+        .withColumn("one", F.explode("owner_copies"))
+        .withColumn("other", F.explode("partner_copies"))
+        .where((F.col("owner") != F.col("partner")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("owner"),
+            F.greatest("one", "other").alias("partner"),
+            "n_shared",
+            "jaccard",
+        )
     )

@@ -1,4 +1,7 @@
-"""The archive: a folder that holds one Parquet table ``<name>.parquet`` per kind of record."""
+"""The archive: a folder that holds one Parquet table ``<name>.parquet`` per kind of record.
+
+Besides the tables below it holds ``post_topic`` and ``result_topic``, copies of the two topics.
+"""
 
 from dataclasses import dataclass
 
@@ -8,19 +11,25 @@ from storylink.scratch import new_path
 from storylink.sources.lines import restore_files
 from storylink.sources.topics import FolderTopic
 
+# news_events: something that happened on event_date between two actors, as found in the article at
+# url. The three counts are the feed's own on first sight; slice_ts is the delivery that brought it.
 NEWS_EVENTS = (
     "event_id bigint, event_date date, actor1 string, actor2 string, n_mentions bigint,"
     " n_sources bigint, n_articles bigint, url string, slice_ts timestamp"
 )
+# news_mentions: at mention_ts, an outlet's article mentioned an event first seen at event_ts.
 NEWS_MENTIONS = (
     "event_id bigint, event_ts timestamp, mention_ts timestamp, source_name string,"
     " mention_url string, slice_ts timestamp"
 )
+# social_posts: a post written at post_ts and collected at received_at, with its links in order.
 SOCIAL_POSTS = (
     "post_id bigint, post_ts timestamp, urls array<string>, full_text string, user_id bigint,"
     " reply_to_id bigint, received_at timestamp"
 )
+# url_lookups: a reader asks which event a URL belongs to, optionally within some days.
 URL_LOOKUPS = "lookup_id bigint, url string, date_from date, date_to date"
+# event_lines, mention_lines, post_lines: raw files that are not loaded yet, one row per line.
 FILE_LINES = "file_name string, line_no bigint, raw_line string"
 
 

@@ -62,10 +62,12 @@ def restore_files(archived_lines: DataFrame, folder: str) -> str:
     """Turn a table of ``file_name``, ``line_no`` and ``raw_line`` back into files."""
     n_tasks = shuffle_partitions(archived_lines.sparkSession)
     part = whole_units("line_no", _LINES_PER_PART)
+    # Readers drop a byte order mark that starts a part. A blank line, which they skip, saves it.
+    line = F.concat_ws("\n", F.when(F.col("raw_line").startswith("\ufeff"), ""), "raw_line")
     in_order = (
         archived_lines.repartition(n_tasks, "file_name", part)
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "raw_line")
+        .select("file_name", line)
     )
     in_order.write.partitionBy("file_name").text(folder)
     return folder

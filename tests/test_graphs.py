@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from storylink.analytics.outlets import outlet_communities
-from storylink.operators import graph, similarity
+from storylink.operators import graph, neighbours, similarity
 from storylink.operators.communities import louvain
 from storylink.plans import networks
 from storylink.sources.archive import NEWS_MENTIONS
@@ -146,7 +146,8 @@ def overlap(left: set, right: set) -> tuple[int, Fraction]:
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
-def test_similar_sets_miss_no_pair(spark, sets, as_if_large, threshold):
+def test_similar_sets_miss_no_pair(spark, sets, as_if_large, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "_COPIES_PER_LIST", 2)
     large = [owner for owner in sets if len(sets[owner]) >= 3]
     scored = [(a, b, *overlap(sets[a], sets[b])) for a, b in itertools.combinations(large, 2)]
     found = similarity.similar_sets(members(spark, sets), threshold, min_size=3)
@@ -157,11 +158,11 @@ def test_similar_sets_miss_no_pair(spark, sets, as_if_large, threshold):
 
 @pytest.mark.parametrize("popular_above", [0, 8, 100, 10_000])
 def test_nearest_sets_are_exact_wherever_popular_starts(spark, sets, monkeypatch, popular_above):
-    monkeypatch.setattr(similarity, "_TILE_SIZE", 5)
+    monkeypatch.setattr(neighbours, "_TILE_SIZE", 5)
     expected = []
     for owner, items in sets.items():
         scored = [(other, *overlap(items, sets[other])) for other in sets if other != owner]
         best = sorted((row for row in scored if row[1]), key=lambda row: (-row[2], row[0]))[:3]
         expected += [(owner, place, *row[:2]) for place, row in enumerate(best, 1)]
-    found = similarity.nearest_sets(members(spark, sets), 3, popular_above)
+    found = neighbours.nearest_sets(members(spark, sets), 3, popular_above)
     assert rows(found, "owner", "rank_no", "partner", "n_shared") == expected

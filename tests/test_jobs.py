@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from storylink.cli import main
 from storylink.jobs import catalog, legacy_catalog, loading, rematch, serving
 from storylink.plans.sql import expected_sql
-from storylink.sources.archive import Archive
+from storylink.sources.archive import FILE_LINES, Archive
 from storylink.sources.database import Database
-from storylink.sources.lines import read_folder
+from storylink.sources.lines import read_folder, restore_files
 from storylink.sources.news_files import EVENTS, read_feed
 from storylink.sources.tables import Table
 from storylink.sources.topics import POSITION, FolderTopic
@@ -63,6 +63,12 @@ def test_restored_and_plain_files_give_back_the_archived_lines(spark, odd_archiv
     assert rows(read_folder(spark, archive.restore_post_files())) == expected
 
 
+def test_restoring_keeps_byte_order_marks_and_carriage_returns(spark, tmp_path):
+    lines = frame(spark, FILE_LINES, [("a/b:c", 1, "\ufeff1"), ("a/b:c", 2, "x\ry\r")])
+    restored = read_folder(spark, restore_files(lines, str(tmp_path / "files")))
+    assert rows(restored.where(F.col("raw_line") != "")) == rows(lines, "file_name", "raw_line")
+
+
 @pytest.mark.parametrize(
     "prefix, n_files", [("2015", 3), ("201508", 2), ("20150831140000", 1), ("2016", 0)]
 )

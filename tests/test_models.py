@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storylink.functions.times import HOUR, shift_time
 from storylink.models import forecasts, lifecycles, post_topics, text_linking
+from storylink.operators.matching import match_normalized_urls
 from storylink.plans import models
 from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
 from tests.support import at, day, frame, rows, sql_rows
@@ -135,6 +136,17 @@ def test_text_linker_finds_the_events_of_unseen_posts(archive, tmp_path):
     assert np.mean([truth[post] == event for post, event, chance in found if chance > 0.5]) > 0.9
 
 
+def test_text_linker_agrees_with_the_respelled_links_that_it_cannot_use(spark, archive):
+    respelled = match_normalized_urls(archive.posts, archive.events)
+    linked = models.link_posts_by_text(spark, archive.folder)
+    both = rows(
+        linked.join(respelled.withColumnRenamed("event_id", "true_id"), "post_id"),
+        "event_id",
+        "true_id",
+    )
+    assert len(both) > 200 and np.mean([found == true for found, true in both]) > 0.8
+
+
 def test_text_linker_keeps_to_the_lookback_and_skips_empty_texts(spark, tmp_path):
     # The articles and posts are made up.
     titles = {1: "harbour-bridge-closed", 2: "harbour-festival-opens"}
