@@ -100,13 +100,14 @@ def outlet_communities(mentions: DataFrame) -> DataFrame:
     A community is named after its most active outlet. An outlet that shares no event with another
     is a community of its own.
     """
-    coverage = _coverage(mentions)
-    found = louvain(_co_reporting(coverage)).toDF("source_name", "label")
+    # The graph is built on 64-bit hashes of the names, which are much cheaper to join.
+    coverage = _coverage(mentions).withColumn("node", F.xxhash64("source_name"))
+    found = louvain(_co_reporting(coverage.select("event_id", "node"))).toDF("node", "label")
     outlets = (
-        coverage.groupBy("source_name")
+        coverage.groupBy("source_name", "node")
         .agg(F.count("*").alias("n_events"))
-        .join(found, "source_name", "left")
-        .withColumn("label", F.coalesce("label", "source_name"))
+        .join(found, "node", "left")
+        .withColumn("label", F.coalesce("label", "node"))
     )
     communities = outlets.groupBy("label").agg(
         F.min_by("source_name", F.struct(-F.col("n_events"), "source_name")).alias("community"),
@@ -128,9 +129,9 @@ def _co_reporting(coverage: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / _CIRCLE_SIZE).alias("n_circles")
     )
     circles = (
-        skew_join(coverage.select("event_id", "source_name"), widths, ["event_id"])
-        .groupBy("event_id", F.pmod(F.xxhash64("event_id", "source_name"), "n_circles"))
-        .agg(F.collect_list("source_name").alias("circle"))
+        skew_join(coverage, widths, ["event_id"])
+        .groupBy("event_id", F.pmod(F.xxhash64("event_id", "node"), "n_circles"))
+        .agg(F.collect_list("node").alias("circle"))
         .where(F.size("circle") > 1)
     )
     share = F.round(_EVENT_WEIGHT / (F.size("circle") - 1)).cast("long").alias("share")

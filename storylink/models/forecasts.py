@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storylink.functions.links import first_link
 from storylink.functions.times import DAY, HOUR, MINUTE, shift_time
 from storylink.operators.catalog import distinct_events, mention_lag
-from storylink.operators.skew import find_hot_keys, skew_join
+from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
 
 HORIZON = HOUR
@@ -111,44 +111,46 @@ def score_coverage(examples: DataFrame, path: str) -> DataFrame:
 
 def sharing_examples(posts: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:
     """One row per article: its ``start``, its first hour, and its later ``n_posts``."""
-    events = events.dropna(subset=["url"])
+    events = events.dropna(subset=["url"]).select("event_id", "url", "slice_ts", *_DECLARED)
     starts = events.groupBy("url").agg(F.min("slice_ts").alias("start"))
     articles = materialize(starts.withColumn("deadline", shift_time("start", HORIZON)), "articles")
-
-    known = skew_join(
-        distinct_events(events), articles, ["url"], hot=find_hot_keys(events, ["url"])
+    examples = (
+        _article_news(articles, events, mentions)
+        .join(_article_posts(articles, posts), "url", "left")
+        .withColumns({"n_posts": F.zeroifnull("n_posts"), "has_posts": F.sign("early_posts")})
     )
-    per_event = (
-        known.where(_by_deadline("slice_ts"))
+    return materialize(_log_scaled(examples, _SHARING_FEATURES), "sharing-examples")
+
+
+def _article_news(articles: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per article, its events in the first hour and the largest figures that any had by then."""
+    known = skew_join(events, articles, ["url"], condition=_by_deadline("slice_ts"))
+    largest = [F.max(name).alias(name) for name in (*_DECLARED, *_REPORTS)]
+    return (
+        distinct_events(known)
         .join(_deliveries(mentions), "event_id", "left")
         .groupBy("event_id", "url", "start", *_DECLARED)
         .agg(*_early_reports())
-    )
-    in_news = per_event.groupBy("url", "start").agg(
-        F.count("*").alias("n_events"),
-        *(F.max(name).alias(name) for name in (*_DECLARED, *_REPORTS)),
+        .groupBy("url", "start")
+        .agg(F.count("*").alias("n_events"), *largest)
     )
 
-    links = posts.select(
-        "post_id", "post_ts", "received_at", first_link().alias("url")
-    ).dropna(subset=["url"])
-    in_rest_of_week = (F.col("post_ts") > F.col("deadline")) & (
-        F.col("post_ts") <= shift_time("start", SHARING_PERIOD)
-    )
-    in_posts = (
-        skew_join(links, articles, ["url"], condition=_by_deadline("received_at") | in_rest_of_week)
+
+def _article_posts(articles: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per linked article, the posts received up to its deadline and those written after it."""
+    links = posts.select("post_id", "post_ts", "received_at", first_link().alias("url"))
+    is_early = _by_deadline("received_at")
+    is_later = ~_by_deadline("post_ts") & (F.col("post_ts") <= shift_time("start", SHARING_PERIOD))
+    return (
+        skew_join(links.dropna(subset=["url"]), articles, ["url"], condition=is_early | is_later)
         .distinct()
         .groupBy("url")
         .agg(
-            F.count_if(_by_deadline("received_at")).alias("early_posts"),
+            F.count_if(is_early).alias("early_posts"),
             F.count_if(_just_before_deadline("received_at")).alias("recent_posts"),
-            F.count_if(in_rest_of_week).alias("n_posts"),
+            F.count_if(is_later).alias("n_posts"),
         )
     )
-    examples = in_news.join(in_posts, "url", "left").withColumns(
-        {"n_posts": F.zeroifnull("n_posts"), "has_posts": F.sign("early_posts")}
-    )
-    return materialize(_log_scaled(examples, _SHARING_FEATURES), "sharing-examples")
 
 
 def train_sharing_model(examples: DataFrame, path: str) -> None:

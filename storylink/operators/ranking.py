@@ -92,6 +92,7 @@ def running_totals(
 def even_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values of a numeric column that divide the rows into ranges of about equal size."""
     shares = [place / NUMBERING_RANGES for place in range(1, NUMBERING_RANGES)]
+    # As SQL text the shares reach the JVM in one call instead of thousands.
     cuts = F.percentile_approx(column, F.expr(f"array{tuple(shares)}"), 4 * NUMBERING_RANGES)
     return sorted({float(cut) for cut in rows.select(cuts).first()[0] or [0]})
 

@@ -42,7 +42,10 @@ def post_timeline(messages: DataFrame) -> DataFrame:
 
 
 def post_detail(messages: DataFrame) -> DataFrame:
-    """Each enriched post with its event's keywords, counts, length of coverage and sources."""
+    """Each enriched post with its event's keywords, counts, length of coverage and sources.
+
+    Filter on ``event_id`` for the page of one event.
+    """
     days = F.coalesce("coverage_minutes", F.lit(0)) / (DAY // MINUTE)
     return ENRICHED.readable(messages).select(
         *POSITION,

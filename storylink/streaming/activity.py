@@ -1,13 +1,11 @@
 """Live figures on posting: posts per event and hour, trending links, and bursts of sharing."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storylink.functions.links import first_link
-from storylink.functions.times import DAY, HOUR, MINUTE, floor_time, shift_time, utc_date
+from storylink.functions.times import HOUR, MINUTE, floor_time, shift_time, utc_date
 from storylink.operators.ranking import top_k
 from storylink.scratch import staged
 from storylink.sources.messages import ENRICHED
@@ -88,7 +86,7 @@ def start_trending_links(
     fresh = posts.where(is_fresh & first_link().isNotNull()).select(
         "post_id",
         first_link().alias("first_link"),
-        F.unix_seconds(floor_time("post_ts", HOUR)).alias("hour"),
+        floor_time("post_ts", HOUR).alias("hour"),
         F.least("post_ts", "received_at").alias("clock"),
     )
     counts = (
@@ -100,9 +98,9 @@ def start_trending_links(
         .select(
             "first_link",
             "hour",
-            F.unix_seconds("window.start").alias("clock_hour"),
+            F.col("window.start").alias("clock_hour"),
             "n_posts",
-            utc_date(F.timestamp_seconds("hour")).alias("day"),
+            utc_date("hour").alias("day"),
         )
     )
     hourly = Table.open_or_create(spark, f"{target}/hourly", counts.schema, "day", ["hour"])
@@ -110,25 +108,25 @@ def start_trending_links(
 
     def update(rows: DataFrame, batch: Batch) -> None:
         hourly.upsert(rows, ["first_link", "hour", "clock_hour"])
-        changed_hours = [row.hour for row in rows.select("hour").distinct().collect()]
-        with staged(spark, _rank_windows(hourly, changed_hours)) as ranked:
+        with staged(spark, _rank_windows(hourly, rows)) as ranked:
             ranking.upsert(ranked, ["window_start"])
 
     return start_staged_batches(counts, update, checkpoint, interval, "update")
 
 
-def _rank_windows(hourly: Table, changed_hours: list[int]) -> DataFrame:
-    """The top links of each window that holds one of the hours, all given in epoch seconds."""
-    steps = [step * HOUR for step in range(TREND_HOURS)]
-    starts = {hour - step for hour in changed_hours for step in steps}
-    days = {(start + step) // DAY for start in starts for step in steps}
-    dates = [datetime.date(1970, 1, 1) + datetime.timedelta(days=day) for day in days]
-    is_changed = F.expr(f"start IN ({', '.join(map(str, starts)) or 'NULL'})")
+def _rank_windows(hourly: Table, changed: DataFrame) -> DataFrame:
+    """The top links of each window that holds the ``hour`` of a changed count."""
+    offsets = [step * HOUR for step in range(TREND_HOURS)]
+    window_start = F.explode(F.array(*(shift_time("hour", -offset) for offset in offsets)))
+    # There are 24 windows a day, however many posts there are.
+    windows = changed.select("hour").distinct().select(window_start.alias("window_start"))
+    ends = F.array(utc_date("window_start"), utc_date(shift_time("window_start", offsets[-1])))
+    days = [day for (day,) in windows.select(F.explode(ends)).distinct().collect()]
     totals = (
-        hourly.read(dates)
-        .withColumn("start", F.explode(F.array(*(F.col("hour") - step for step in steps))))
-        .where(is_changed)
-        .groupBy(F.timestamp_seconds("start").alias("window_start"), "first_link")
+        hourly.read(days)
+        .withColumn("window_start", window_start)
+        .join(F.broadcast(windows), "window_start", "left_semi")
+        .groupBy("window_start", "first_link")
         .agg(F.sum("n_posts").alias("n_posts"))
     )
     best = top_k(totals, ["window_start"], [F.desc("n_posts"), "first_link"], TREND_LINKS)

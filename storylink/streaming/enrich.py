@@ -5,7 +5,6 @@ without a restart. A batch reads only the dates that its own posts can match. Th
 state: a late post is matched on its own time, and one that precedes its event is dropped.
 """
 
-import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +27,16 @@ def linked_post_stream(spark: SparkSession, posts_topic: Topic) -> DataFrame:
     return matchable(post_links(posts))
 
 
-def events_in_reach(
-    links: DataFrame, read_dates: Callable[[set[datetime.date]], DataFrame]
-) -> DataFrame:
+def events_in_reach(links: DataFrame, read_dates: Callable[[set[str]], DataFrame]) -> DataFrame:
     """The part of a stored catalog that a batch of links can match.
 
     Only the dates within the look-back are read. For a batch of usual size, events that no post
     links to are also dropped at the scan, so that a minute of posts does not cause a week of news
     to be shuffled.
     """
-    days = links.groupBy(F.unix_date("post_date")).count().collect()
-    epoch = datetime.date(1970, 1, 1).toordinal()
-    ordinals = {epoch + day - back for day, _ in days for back in range(LOOKBACK_DAYS + 1)}
-    last = datetime.date.max.toordinal()
-    events = read_dates({datetime.date.fromordinal(day) for day in ordinals if 1 <= day <= last})
+    lookback = F.sequence(F.date_sub("post_date", LOOKBACK_DAYS), "post_date").cast("array<string>")
+    days = links.groupBy("post_date").count().select(lookback, "count").collect()
+    events = read_dates({date for dates, _ in days for date in dates})
     if sum(n_links for _, n_links in days) > MAX_BROADCAST_LINKS:
         return events
     wanted = F.broadcast(links.select(F.xxhash64("link").alias("_link_hash")).distinct())
