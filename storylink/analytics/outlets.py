@@ -14,7 +14,8 @@ from storylink.operators.ranking import best_row, exact_quantiles
 from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
 
-_CIRCLE_SIZE = 16
+# The outlets of an event with more than this many are not tied to each other directly.
+_WIDELY_REPORTED = 32
 # The weight of one, in units small enough for edge weights to be whole numbers.
 _EVENT_WEIGHT = 10_000
 
@@ -121,25 +122,24 @@ def outlet_communities(mentions: DataFrame) -> DataFrame:
 def _co_reporting(coverage: DataFrame) -> DataFrame:
     """A graph in which an event ties each of its outlets to the rest with a total weight of one.
 
-    The outlets of a widely reported event are dealt by hash into small circles, and tied within
-    their circle. Every outlet still gives its full weight, and any two are tied equally strongly
-    on average, but the graph is linear in the number of reports.
+    The few outlets of an ordinary event are tied directly. A widely reported event becomes a node
+    itself, tied to each of its outlets, so the graph stays linear in the number of reports.
     """
-    widths = coverage.groupBy("event_id").agg(
-        F.ceil(F.count("*") / _CIRCLE_SIZE).alias("n_circles")
+    wide = coverage.groupBy("event_id").count().where(F.col("count") > _WIDELY_REPORTED)
+    marked = skew_join(coverage, materialize(wide, "wide-events"), ["event_id"], "left")
+    through_event = marked.where(F.col("count").isNotNull()).select(
+        F.col("node").alias("src"),
+        F.xxhash64(F.lit("event"), "event_id").alias("dst"),
+        F.lit(_EVENT_WEIGHT).alias("weight"),
     )
-    circles = (
-        skew_join(coverage, widths, ["event_id"])
-        .groupBy("event_id", F.pmod(F.xxhash64("event_id", "node"), "n_circles"))
-        .agg(F.collect_list("node").alias("circle"))
-        .where(F.size("circle") > 1)
-    )
-    share = F.round(_EVENT_WEIGHT / (F.size("circle") - 1)).cast("long").alias("share")
-    ties = (
-        circles.select(F.explode("circle").alias("src"), "circle", share)
-        .select("src", F.explode("circle").alias("dst"), "share")
+    direct = (
+        marked.where(F.col("count").isNull())
+        .groupBy("event_id")
+        .agg(F.collect_list("node").alias("outlets"))
+        .withColumn("src", F.explode("outlets"))
+        .withColumn("dst", F.explode("outlets"))
         .where(F.col("src") < F.col("dst"))
         .groupBy("src", "dst")
-        .agg(F.sum("share").alias("weight"))
+        .agg(F.sum(F.floor(_EVENT_WEIGHT / (F.size("outlets") - 1))).alias("weight"))
     )
-    return both_directions(ties)
+    return both_directions(direct.unionByName(through_event))

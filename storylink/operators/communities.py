@@ -5,99 +5,122 @@ the nodes of a smaller graph, until no move is worth making. Weights are integer
 is decided by a hash, so the result does not depend on how the rows are partitioned.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
 from storylink.scratch import materialize, materialize_measured
 
 MAX_LEVELS = 12
 MAX_SWEEPS = 16
 # Sweeps stop once all possible moves together would add less modularity than this.
-MIN_GAIN = 0.002
+MIN_GAIN = 0.005
 # If all nodes moved at once, neighbours would keep swapping communities.
 _MOVING_PERCENT = 75
+_MIN_MOVING_PERCENT = 20
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Stored edges, their total weight, and the nodes with too many edges for one task."""
+
+    edges: DataFrame
+    total: int
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Graph":
+        stored, measured = materialize_measured(
+            edges, "graph", total=F.sum("weight"), n_edges=F.count("*")
+        )
+        hubs = find_hot_keys(stored, ["src"], measured["n_edges"])
+        return cls(stored, measured["total"] or 1, hubs)
+
+    def look_up(self, rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+        """Join on a column of nodes, or of communities, which are named after nodes."""
+        return skew_join(rows, facts, [key], hot=HotKeys([key], self.hubs.salts))
+
+    def each_alone(self) -> DataFrame:
+        """Every ``node`` with its ``degree``, in a ``community`` of its own."""
+        nodes = self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+        return nodes.withColumn("community", F.col("node"))
+
+    def merged(self, members: DataFrame) -> "_Graph":
+        """The graph whose nodes are the communities of this one."""
+        labels = members.select("node", "community")
+        edges = self.look_up(self.edges, labels.toDF("src", "from"), "src")
+        edges = self.look_up(edges, labels.toDF("dst", "to"), "dst")
+        ends = [F.col("from").alias("src"), F.col("to").alias("dst")]
+        return _Graph.of(edges.groupBy(*ends).agg(F.sum("weight").alias("weight")))
 
 
 def louvain(edges: DataFrame) -> DataFrame:
     """A ``community`` for each ``node``, from ``src``, ``dst`` and ``weight`` given both ways."""
-    edges, measured = materialize_measured(edges, "graph", total=F.sum("weight"))
-    total = measured["total"] or 1
-    members = _alone(edges)
-    graph = edges
+    finest = graph = _Graph.of(edges)
+    members = finest.each_alone()
     for level in range(MAX_LEVELS):
-        moved = _move_nodes(graph, _alone(graph), total, level)
+        moved = _move_nodes(graph, graph.each_alone(), level)
         if moved is None:
             break
-        merged = moved.select("node", "community").toDF("community", "merged")
-        members = members.join(merged, "community").select(
-            "node", "degree", F.col("merged").alias("community")
-        )
-        graph = materialize(_contracted(graph, moved), "graph")
+        merges = moved.select("node", "community").toDF("community", "merged")
+        followed = finest.look_up(members, merges, "community")
+        members = followed.select("node", "degree", F.col("merged").alias("community"))
+        graph = graph.merged(moved)
     members = materialize(members, "communities")
     # Whole groups were moved at the upper levels; now single nodes get a say again.
-    refined = _move_nodes(edges, members, total, MAX_LEVELS)
+    refined = _move_nodes(finest, members, MAX_LEVELS)
     return (members if refined is None else refined).select("node", "community")
 
 
-def _alone(graph: DataFrame) -> DataFrame:
-    degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("community", F.col("node"))
-
-
-def _contracted(graph: DataFrame, members: DataFrame) -> DataFrame:
-    labels = members.select("node", "community")
-    return (
-        graph.join(labels.toDF("src", "from"), "src")
-        .join(labels.toDF("dst", "to"), "dst")
-        .groupBy(F.col("from").alias("src"), F.col("to").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
-def _move_nodes(graph: DataFrame, members: DataFrame, total: int, level: int) -> DataFrame | None:
+def _move_nodes(graph: _Graph, members: DataFrame, level: int) -> DataFrame | None:
     """The best grouping that some sweeps of moves reach, or None if the given one is best.
 
-    Moves that are good one by one can be bad together, so each grouping is scored by the sweep
-    that follows it.
+    Moves that are good one by one can be bad together. Each sweep therefore also scores the
+    grouping that it starts from; after a loss the moves are made again, by half as many nodes.
     """
-    groupings = []
+    best, best_fit, percent = None, -math.inf, _MOVING_PERCENT
     for sweep in range(MAX_SWEEPS):
-        choices, measured = materialize_measured(
-            _best_moves(graph, members, total),
+        moves, measured = materialize_measured(
+            _best_moves(graph, members),
             "moves",
-            fit=F.round(F.zeroifnull(F.sum("fit")) / total, 9),
-            gain=F.zeroifnull(F.sum(F.col("best_fit") - F.col("fit"))) * 2 / total,
+            fit=F.round(F.zeroifnull(F.sum("fit")) / graph.total, 9),
+            gain=F.zeroifnull(F.sum(F.col("best_fit") - F.col("fit"))) * 2 / graph.total,
         )
-        groupings.append((measured["fit"], members if sweep else None))
-        if measured["gain"] < MIN_GAIN:
-            break
+        if measured["fit"] > best_fit:
+            best, best_fit, choices = members if sweep else None, measured["fit"], moves
+            if measured["gain"] < MIN_GAIN:
+                break
+        elif measured["fit"] < best_fit:
+            percent //= 2
+            if percent < _MIN_MOVING_PERCENT:
+                break
         lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(100))
-        community = F.when(lot < _MOVING_PERCENT, F.col("best")).otherwise(F.col("community"))
+        community = F.when(lot < percent, F.col("best")).otherwise(F.col("community"))
         members = choices.select("node", "degree", community.alias("community"))
-    return max(groupings, key=lambda grouping: grouping[0])[1]
+    return best
 
 
-def _best_moves(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
+def _best_moves(graph: _Graph, members: DataFrame) -> DataFrame:
     """How well each node fits its community, and which neighbouring one it would fit ``best``."""
     labels = members.select("node", "community")
-    staying = labels.withColumn("weight", F.lit(0))
+    between_nodes = graph.edges.where(F.col("src") != F.col("dst"))
+    staying = labels.toDF("node", "option").withColumn("weight", F.lit(0))
     pulls = (
-        graph.where(F.col("src") != F.col("dst"))
-        .join(labels.toDF("dst", "option"), "dst")
+        graph.look_up(between_nodes, labels.toDF("dst", "option"), "dst")
         .select(F.col("src").alias("node"), "option", "weight")
-        .union(staying)
+        .unionByName(staying)
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("pull"))
     )
-    volumes = members.groupBy(F.col("community").alias("option")).agg(
-        F.sum("degree").alias("volume")
-    )
+    volumes = members.groupBy("community").agg(F.sum("degree")).toDF("option", "volume")
     is_own = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    fit = F.col("pull") - F.col("degree") / total * others
+    fit = F.col("pull") - F.col("degree") / graph.total * others
     return (
-        pulls.join(volumes, "option")
-        .join(members, "node")
+        graph.look_up(graph.look_up(pulls, volumes, "option"), members, "node")
         .groupBy("node", "degree", "community")
         .agg(
             F.max_by("option", F.struct(fit, is_own, "option")).alias("best"),

@@ -23,7 +23,9 @@ def _counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge from ``src`` to ``dst`` and also the other way."""
-    return edges.unionByName(edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
+    forward = F.struct("src", "dst")
+    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(forward, backward)), *edges.drop("src", "dst").columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def test_outlet_influence(spark, odd_archive):
     ]
 
 
-def test_louvain_separates_a_ring_of_cliques(spark):
+def test_louvain_separates_a_ring_of_cliques(spark, as_if_large):
     cliques = [range(start, start + 6) for start in range(0, 36, 6)]
     edges = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
     edges += [(clique[0], (clique[-1] + 2) % 36) for clique in cliques]
@@ -108,6 +108,8 @@ def test_outlet_communities_recover_regions_despite_a_story_that_all_report(spar
     regions = [[f"{region}{n}.example" for n in range(25)] for region in "abcd"]
     everyone = list(itertools.chain(*regions))
     reports = [(0, outlet) for outlet in everyone] + [(-1, "alone.example"), (-1, None)]
+    chain = [f"chain{n}.example" for n in range(200)]
+    reports += [(-2, outlet) for outlet in chain]
     for event in range(1, 600):
         reports += [(event, outlet) for outlet in chance.sample(regions[event % 4], 3)]
         reports.append((event, chance.choice(everyone)))
@@ -115,7 +117,7 @@ def test_outlet_communities_recover_regions_despite_a_story_that_all_report(spar
         spark, NEWS_MENTIONS, [{"event_id": e, "source_name": s} for e, s in reports * 2]
     )
     found = rows(outlet_communities(mentions), "source_name", "community")
-    assert groups(found) == {*map(frozenset, regions), frozenset({"alone.example"})}
+    assert groups(found) == set(map(frozenset, [*regions, chain, ["alone.example"]]))
 
 
 @pytest.mark.parametrize("plan", [networks.outlet_influence_rank, networks.outlet_communities])
