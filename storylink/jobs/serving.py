@@ -83,9 +83,9 @@ def merge_delivery(
 ) -> int:
     """Merge the files that the table has not seen yet, and return how many there were.
 
-    Only the dates of the events concerned are rewritten. The names of the merged files are
-    committed together with the rows, so a merge that is repeated, or stopped and started again,
-    counts nothing twice. Files may come in any order and grouping.
+    Only the dates that hold one of the delivered events are rewritten. The names of the merged
+    files are committed together with the rows, so a merge that is repeated, or stopped and started
+    again, counts nothing twice. Files may come in any order and grouping.
     """
     table = _open_or_create(spark, target)
     merged = set(table.notes.get(_MERGED_FILES, []))
@@ -95,15 +95,9 @@ def merge_delivery(
     if table.version and not new_files:
         return 0
     with staged(spark, _with_coverage(latest_events(event_lines), mention_lines)) as delivered:
-        # Only the id column of the whole table is read, to learn which dates hold these events.
-        concerned = (
-            table.read().select("event_id", "event_date").join(delivered, "event_id", "left_semi")
-        )
-        dates = [row.event_date for row in concerned.select("event_date").distinct().collect()]
-        with staged(spark, _combine(delivered, table.read(dates))) as rows:
-            outdated = rows.where("was_stored").withColumn("event_date", F.col("stored_date"))
-            notes = {_MERGED_FILES: sorted(merged | new_files)}
-            table.upsert(rows, ["event_id"], outdated, notes)
+        dates = _dates_holding(table, delivered)
+        notes = {_MERGED_FILES: sorted(merged | new_files)}
+        table.replace(_combine(delivered, table.read(dates)), dates, notes)
     return len(new_files)
 
 
@@ -115,8 +109,14 @@ def _unmerged(
     return names, parse_lines(read_lines(spark, [paths[name] for name in sorted(names)]), feed)
 
 
+def _dates_holding(table: Table, events: DataFrame) -> list[datetime.date | None]:
+    """The dates under which any of the events is stored. Only the table's id column is read."""
+    found = table.read().join(events.select("event_id"), "event_id", "left_semi")
+    return [row.event_date for row in found.select("event_date").distinct().collect()]
+
+
 def _combine(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new state of each delivered event: the later file's values, and both sides' mentions."""
+    """Each event of either side, with the later file's values and the mentions of both."""
 
     def new(name: str) -> Column:
         return F.col(f"new.{name}")
@@ -129,20 +129,18 @@ def _combine(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
     is_newer = new("file_name") > F.coalesce(old("file_name"), F.lit(""))
     change_kind = (
-        F.when(old("change_kind") == "kept", "updated")
+        F.when((old("change_kind") == "kept") & new("event_id").isNotNull(), "updated")
         .when(old("change_kind").isNotNull(), old("change_kind"))
         .when(is_newer, "inserted")
     )
-    return delivered.alias("new").join(stored.alias("old"), "event_id", "left").select(
+    outlets = F.array_union(old("source_names"), new("source_names"))
+    articles = F.concat(old("mention_urls"), new("mention_urls"))
+    return delivered.alias("new").join(stored.alias("old"), "event_id", "full").select(
         "event_id",
         *(F.when(is_newer, new(name)).otherwise(old(name)).alias(name) for name in _EVENT_VALUES),
         either("n_reports", old("n_reports") + new("n_reports")),
         either("coverage_minutes", F.greatest(old("coverage_minutes"), new("coverage_minutes"))),
-        either(
-            "source_names", F.sort_array(F.array_union(old("source_names"), new("source_names")))
-        ),
-        either("mention_urls", F.sort_array(F.concat(old("mention_urls"), new("mention_urls")))),
+        either("source_names", F.sort_array(outlets)),
+        either("mention_urls", F.sort_array(articles)),
         change_kind.alias("change_kind"),
-        old("event_id").isNotNull().alias("was_stored"),
-        old("event_date").alias("stored_date"),
     )

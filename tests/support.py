@@ -128,7 +128,6 @@ def crashing(owner, method: str, after: bool, on_call: int = 1):
             real(*arguments, **options)
         raise RuntimeError("staged crash")
 
-    with mock.patch.object(owner, method, interrupted), pytest.raises(
-        Exception, match="staged crash"
-    ):
-        yield
+    with mock.patch.object(owner, method, interrupted):
+        with pytest.raises(Exception, match="staged crash"):
+            yield

@@ -153,6 +153,18 @@ def test_an_event_whose_date_changes_leaves_no_row_behind(spark, folders, tmp_pa
     assert all("event_date=2015-01-02" in path for path in found.inputFiles())
 
 
+def test_a_merge_rewrites_only_the_dates_of_its_events(spark, folders, tmp_path):
+    target = str(tmp_path / "serving")
+    write_files(tmp_path / "events", {"20150902000000.export.csv": event_line(9, "20150902")})
+    serving.merge_delivery(spark, *folders, target)
+    august = serving.read_serving_table(spark, target, [day("2015-08-31")]).inputFiles()
+    write_files(tmp_path / "mentions", {"20150903000000.mentions.csv": mention_line(9)})
+    assert serving.merge_delivery(spark, *folders, target) == 1
+    merged = serving.read_serving_table(spark, target)
+    assert rows(merged, "event_id", "n_reports") == [(1, 2), (2, None), (3, 1), (9, 1)]
+    assert set(august) < set(merged.inputFiles())
+
+
 def test_a_second_repair_writes_nothing(spark, odd_archive, tmp_path):
     archive, path = Archive(spark, odd_archive), str(tmp_path)
     rematch.store_live_matches(archive.posts, archive.events, path)
@@ -225,7 +237,7 @@ def test_the_chain_ends_the_same_after_a_stop_in_every_stage(spark, odd_archive,
     outputs = ("serving_table", "posts_topic", "results_topic", "target", "checkpoint")
     trace = command("trace", **inputs, **{name: tmp_path / name for name in outputs})
     for stop in (
-        crashing(Table, "upsert", after=True),
+        crashing(Table, "replace", after=True),
         crashing(FolderTopic, "publish", after=True),
         crashing(FolderTopic, "publish", after=True, on_call=2),
         crashing(Table, "append", after=True),
