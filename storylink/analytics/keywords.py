@@ -1,5 +1,7 @@
 """Keywords, which are the actors of events, followed through the news and through posts."""
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from storylink.functions.text import keyword_list, words
 from storylink.functions.times import utc_date
 from storylink.operators.catalog import distinct_events, report_counts
 from storylink.operators.matching import LOOKBACK_DAYS, distinct_matches
-from storylink.operators.skew import skew_join
+from storylink.operators.skew import find_hot_keys, skew_join
 from storylink.scratch import materialize, materialize_measured
 
+# Keywords up to this total size go to every executor, so that no word of any post is shuffled.
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def actor_pairs(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """Which two actors appear together, in how many events, and how much those were reported."""
@@ -73,17 +78,7 @@ def keyword_cross_search(posts: DataFrame, events: DataFrame) -> DataFrame:
     keyword and day before they meet posts.
     """
     keyword_days = materialize(_keyword_days(events), "keyword-days")
-    spelled = keyword_days.select("keyword").distinct().withColumn("words", words("keyword"))
-    phrases, measured = materialize_measured(
-        spelled.where(F.size("words") > 0).select(
-            "keyword", F.array_join("words", " ").alias("phrase"), F.size("words").alias("length")
-        ),
-        "keyword-phrases",
-        lengths=F.collect_set("length"),
-    )
-    runs = _word_runs(posts, list(measured["lengths"]) or [1])
-    named = runs.join(phrases, "phrase").select("post_id", "keyword", "post_date").distinct()
-
+    named = _named_keywords(posts, keyword_days.select("keyword").distinct())
     days_in_reach = F.sequence("event_date", F.date_add("event_date", LOOKBACK_DAYS))
     recent = (
         keyword_days.withColumn("post_date", F.explode(days_in_reach))
@@ -97,6 +92,24 @@ def keyword_cross_search(posts: DataFrame, events: DataFrame) -> DataFrame:
     return found.drop("post_date")
 
 
+def _named_keywords(posts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """One row per distinct post and keyword whose words occur in a row in its text."""
+    spelled = keywords.withColumn("words", words("keyword")).where(F.size("words") > 0)
+    phrases, measured = materialize_measured(
+        spelled.withColumn("phrase", F.array_join("words", " ")),
+        "keyword-phrases",
+        lengths=F.collect_set(F.size("words")),
+        n_bytes=F.zeroifnull(F.sum(F.octet_length("keyword") + F.octet_length("phrase"))),
+    )
+    runs = functools.partial(_word_runs, lengths=list(measured["lengths"]) or [1])
+    if measured["n_bytes"] <= MAX_BROADCAST_BYTES:
+        named = runs(posts).join(F.broadcast(phrases), "phrase")
+    else:
+        common_runs = find_hot_keys(posts, ["phrase"], derive=runs)
+        named = skew_join(runs(posts), phrases, ["phrase"], hot=common_runs)
+    return named.select("post_id", "keyword", "post_date").distinct()
+
+
 def _word_runs(posts: DataFrame, lengths: list[int]) -> DataFrame:
     """Every run of consecutive words of one of the lengths, in the whole text of each post."""
     texts = posts.dropna(subset=["post_ts", "full_text"]).select(

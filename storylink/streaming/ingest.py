@@ -39,7 +39,7 @@ def start_deduplication(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Copy the first of all readable messages with the same payload to the folder topic ``target``.
+    """Copy one of all readable messages with the same payload to the folder topic ``target``.
 
     The copy keeps its partition and offset. Resent messages may be any time apart, so the state
     never expires; it holds 16 bytes per post, however long the post is.
@@ -53,12 +53,11 @@ def start_deduplication(
         .drop("payload")
     )
     Folder(spark, target).create()
-    return start(
-        spark, firsts.writeStream.format("parquet").option("path", target), checkpoint, interval
-    )
+    writer = firsts.writeStream.format("parquet").option("path", target)
+    return start(spark, writer, checkpoint, interval)
 
 
 def read_distinct_posts(spark: SparkSession, path: str) -> DataFrame:
-    """What ``start_deduplication`` has kept: each payload with its time and its first position."""
+    """What ``start_deduplication`` has kept: each payload with its time and position."""
     posts = POST.decode(FolderTopic(path).read(spark))
     return posts.select("msg_value", "post_ts", *POSITION)
