@@ -15,8 +15,10 @@ from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS,
 from storylink.sources.database import Database
 from storylink.sources.files import stream_parquet
 from storylink.sources.news_files import FEEDS
-from storylink.sources.topics import open_topic
+from storylink.sources.topics import Topic, open_topic
 from storylink.streaming import activity, alerts, enrich, ingest, live_matching, news, save
+from storylink.streaming.consumers import Consumer
+from storylink.streaming.event_store import add_events
 
 
 def run_plan(spark: SparkSession, plan: str, archive_dir: str, output: str | None = None) -> None:
@@ -61,12 +63,30 @@ def export_serving_table(spark: SparkSession, serving_table: str, database_table
     Database.from_settings(spark).append(rows, database_table)
 
 
+def store_live_matches(spark: SparkSession, archive_dir: str, target: str) -> None:
+    """Store the matches that an archive's posts had at the time they were received."""
+    archive = Archive(spark, archive_dir)
+    rematch.store_live_matches(archive.posts, archive.events, target)
+
+
 def repair_matches(spark: SparkSession, archive_dir: str, path: str) -> None:
     """Bring stored matches up to date with the events that an archive holds now."""
     archive = Archive(spark, archive_dir)
     rematch.repair_matches(archive.posts, archive.events, path)
 
 
+def store_events(spark: SparkSession, archive_dir: str, event_store: str) -> None:
+    """Add an archive's events to the store that match-live and consume read."""
+    add_events(Archive(spark, archive_dir).events, event_store)
+
+
+def consume(
+    spark: SparkSession, name: str, folder: str, posts_topic: Topic, event_store: str
+) -> None:
+    """Match the posts that the named consumer, kept in ``folder``, has not seen yet."""
+    Consumer(spark, folder, name).run(posts_topic, event_store)
+
+
 def track_trends(
     spark: SparkSession, posts_table: str, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -111,11 +131,15 @@ COMMANDS: dict[str, Callable] = {
     "merge-delivery": serving.merge_delivery,
     "export-serving-table": export_serving_table,
     "look-up": serving.look_up_url,
+    "store-live-matches": store_live_matches,
     "repair-matches": repair_matches,
     "ingest": ingest.start_ingest,
     "deduplicate": ingest.start_deduplication,
     "enrich": enrich.start_enricher,
     "save-matches": save.start_saving_matches,
+    "store-events": store_events,
+    "match-live": live_matching.start_live_matching,
+    "consume": consume,
     "update-catalog": news.start_catalog_updates,
     "count-posts": activity.start_event_post_counts,
     "detect-bursts": activity.start_link_bursts,

@@ -17,6 +17,7 @@ MESSAGE = (
     "msg_partition bigint, msg_offset bigint, msg_key string, msg_value string, msg_time timestamp"
 )
 POSITION = ("msg_partition", "msg_offset")
+KAFKA_FORMAT = "kafka"
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -97,14 +98,15 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **target, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
+        reader = spark.read.format(KAFKA_FORMAT).options(**self.read_options())
+        return from_kafka_records(reader.load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options())
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**self.read_options())
         return from_kafka_records(reader.load())
 
     def publish(self, messages: DataFrame, publication_id: str | None = None) -> None:
-        writer = to_kafka_records(messages).write.format("kafka").mode("append")
+        writer = to_kafka_records(messages).write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self.write_options()).save()
 
 

@@ -131,3 +131,8 @@ def crashing(owner, method: str, after: bool, on_call: int = 1):
     with mock.patch.object(owner, method, interrupted):
         with pytest.raises(Exception, match="staged crash"):
             yield
+
+
+def command(name: str, **options) -> list[str]:
+    """The command line for a subcommand with the given options."""
+    return [name, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())]

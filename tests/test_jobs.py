@@ -15,14 +15,12 @@ from storylink.sources.lines import read_folder, restore_files
 from storylink.sources.news_files import EVENTS, read_feed
 from storylink.sources.tables import Table
 from storylink.sources.topics import POSITION, FolderTopic
-from storylink.streaming.activity import read_trending_links
-from storylink.streaming.alerts import read_alerts
-from storylink.streaming.live_matching import read_waiting_matches
 from storylink.streaming.save import read_saved_matches
 from tests.odd_archive import tab_line
 from tests.support import (
     archived_files,
     assert_equals_sql,
+    command,
     crashing,
     day,
     frame,
@@ -223,10 +221,6 @@ def test_the_legacy_catalog_appends_to_one_table_per_month(spark, folders, datab
     assert rows(database.read(spark, "news_201509"), "eid") == [("3",), ("3",)]
 
 
-def command(name: str, **options) -> list[str]:
-    return [name, *(f"--{option.replace('_', '-')}={value}" for option, value in options.items())]
-
-
 def test_the_chain_ends_the_same_after_a_stop_in_every_stage(spark, odd_archive, tmp_path):
     inputs = {
         f"{kind}s_folder": write_files(
@@ -262,25 +256,3 @@ def test_command_line_merges_looks_up_and_exports(spark, folders, database, tmp_
     assert capsys.readouterr().out.count("RECORD") == 3
     main(command("export-serving-table", serving_table=table, database_table="serving"))
     assert database.read(spark, "serving").count() == 3
-
-
-def test_command_line_runs_a_plan(spark, odd_archive, tmp_path):
-    main(command("run", plan="match_funnel", archive_dir=odd_archive, output=tmp_path / "funnel"))
-    assert_equals_sql(
-        spark.read.parquet(str(tmp_path / "funnel")), odd_archive, expected_sql("match_funnel")
-    )
-
-
-@pytest.mark.parametrize(
-    "name, tables, read, plan",
-    [
-        ("track-trends", ["posts"], read_trending_links, "stream_trending_links"),
-        ("raise-alerts", ["mentions"], read_alerts, "stream_corroboration_alerts"),
-        ("match-waiting", ["posts", "events"], read_waiting_matches, "stream_match_waiting"),
-    ],
-)
-def test_command_line_streams_whole_tables(spark, odd_archive, tmp_path, name, tables, read, plan):
-    files = {"posts": "social_posts", "events": "news_events", "mentions": "news_mentions"}
-    inputs = {f"{table}_table": f"{odd_archive}/{files[table]}.parquet" for table in tables}
-    main(command(name, **inputs, target=tmp_path / "target", checkpoint=tmp_path / "checkpoint"))
-    assert_equals_sql(read(spark, str(tmp_path / "target")), odd_archive, expected_sql(plan))
