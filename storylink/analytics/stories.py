@@ -30,7 +30,7 @@ def story_clusters(events: DataFrame, mentions: DataFrame) -> DataFrame:
         .where(F.col("dst") < F.col("highest"))
     )
     edges = skew_join(articles, anchors, ["article"]).select(F.col("event_id").alias("src"), "dst")
-    members = materialize(connected_components(edges).toDF("event_id", "component"), "stories")
+    members = connected_components(edges).toDF("event_id", "component")
     stories = members.groupBy("component").agg(
         F.min("event_id").alias("story_id"), F.count("*").alias("story_size")
     )

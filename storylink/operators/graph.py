@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins, for chains of any length and nodes of any degree.
 
 Each step writes its result to the shared scratch folder, so plans stay short and a lost executor
-costs one task instead of the whole computation.
+costs one task instead of the whole computation. A finished step's folder is removed again.
 """
 
 import functools
@@ -10,17 +10,12 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storylink.operators.skew import find_hot_keys, skew_join
-from storylink.scratch import materialize, materialize_measured
+from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
+from storylink.scratch import Workspace, materialize, materialize_measured
 
 _STEPS_PER_WRITE = 6
 
 
-def _counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, label, n_rows=F.count("*"))
-    return stored, measured["n_rows"]
-
-
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge from ``src`` to ``dst`` and also the other way."""
     forward = F.struct("src", "dst")
@@ -36,26 +31,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     next graph. Any graph shrinks by a constant factor per step, so a chain of a million nodes takes
     a few dozen steps and all steps together cost a small multiple of the first.
     """
-    edges, n_edges = _counted(_simple(edges), "edges")
-    merges = []
-    for step in itertools.count():
-        order = functools.partial(F.xxhash64, F.lit(step))
-        earlier_end = F.when(order("dst") < order("src"), F.col("dst")).otherwise(F.col("src"))
-        choices = (
-            both_directions(edges)
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min_by(earlier_end, order(earlier_end)).alias("component"))
-        )
-        groups, n_nodes = _counted(choices, "groups")
-        merges.append((groups, n_nodes))
-        between = edges
-        for end in ("src", "dst"):
-            hot = find_hot_keys(edges, [end], n_edges)
-            between = skew_join(between, groups.toDF(end, f"{end}_group"), [end], hot=hot)
-        between = between.select("src_group", "dst_group").toDF("src", "dst")
-        edges, n_edges = _counted(_simple(between), "edges")
-        if not n_edges:
-            return _final_groups(merges)
+    with Workspace(edges.sparkSession, "contraction") as work:
+        edges, n_edges = work.hold_counted(_simple(edges))
+        merges = []
+        for step in itertools.count():
+            order = functools.partial(F.xxhash64, F.lit(step))
+            earlier_end = F.when(order("dst") < order("src"), F.col("dst")).otherwise(F.col("src"))
+            groups, n_nodes = work.hold_counted(
+                both_directions(edges)
+                .groupBy(F.col("src").alias("node"))
+                .agg(F.min_by(earlier_end, order(earlier_end)).alias("component"))
+            )
+            merges.append((groups, n_nodes))
+            hubs = find_hot_keys(edges, ["src"], n_edges, both_directions).salts
+            finer = between = edges
+            for end in ("src", "dst"):
+                labels = groups.toDF(end, f"{end}_group")
+                between = skew_join(between, labels, [end], hot=HotKeys([end], hubs))
+            between = between.select("src_group", "dst_group").toDF("src", "dst")
+            edges, n_edges = work.hold_counted(_simple(between))
+            work.release(finer)
+            if not n_edges:
+                return materialize(_final_groups(merges), "components")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -122,30 +119,30 @@ def page_rank(
     several steps run as one Spark job. It stops when the scores move by less than ``tolerance``
     in all, which a damping below 1 guarantees.
     """
-    nodes, n_nodes = _counted(nodes.select(F.struct("node").alias("state")), "nodes")
-    if not n_nodes:
-        return nodes.select("state.node", F.lit(0.0).alias("score"))
-    moves = materialize(_moves(nodes, n_nodes, edges, damping), "moves")
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-    while True:
-        before = scores
-        for _ in range(_STEPS_PER_WRITE):
-            scores = (
-                moves.join(scores, "state")
-                .groupBy(F.col("next_state").alias("state"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+    with Workspace(nodes.sparkSession, "page-rank") as work:
+        states, n_nodes = work.hold_counted(nodes.select(F.struct("node").alias("state")))
+        if not n_nodes:
+            return nodes.select("node", F.lit(0.0).alias("score"))
+        moves = work.hold(_moves(states, n_nodes, edges, damping))
+        stored, scores = states, states.withColumn("score", F.lit(1 / n_nodes))
+        while True:
+            earlier, before = stored, scores.toDF("state", "before")
+            for _ in range(_STEPS_PER_WRITE):
+                scores = (
+                    moves.join(scores, "state")
+                    .groupBy(F.col("next_state").alias("state"))
+                    .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+                )
+            stored, measured = work.hold_measured(
+                scores.join(before, "state", "left"),
+                change=F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))),
+                on_nodes=F.sum(F.when(F.col("state.node").isNotNull(), F.col("score"))),
             )
-        compared = scores.join(before.toDF("state", "before"), "state", "left")
-        stored, measured = materialize_measured(
-            compared,
-            "scores",
-            change=F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))),
-            on_nodes=F.sum(F.when(F.col("state.node").isNotNull(), F.col("score"))),
-        )
-        scores = stored.select("state", "score")
-        if measured["change"] < tolerance:
-            share = (F.col("score") / measured["on_nodes"]).alias("score")
-            return scores.select("state.node", share).dropna(subset=["node"])
+            work.release(earlier)
+            scores = stored.select("state", "score")
+            if measured["change"] < tolerance:
+                share = (F.col("score") / measured["on_nodes"]).alias("score")
+                return materialize(scores.select("state.node", share).dropna(), "ranks")
 
 
 def _moves(states: DataFrame, n_nodes: int, edges: DataFrame, damping: float) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storylink.scratch import Workspace
+
 NUMBERING_RANGES = 2_048
 
 
@@ -107,6 +109,18 @@ def number_rows(
     """
     ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order[0], outputCol="_range")
     rows = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+    return _number_ranges(rows, order, name)
+
+
+def number_sorted(
+    rows: DataFrame, order: Sequence[Column | str], name: str, work: Workspace
+) -> DataFrame:
+    """``number_rows`` for an order of any type: Spark picks the ranges, and ``work`` holds them."""
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return _number_ranges(work.hold(ranges), order, name)
+
+
+def _number_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     shifts = rows.groupBy("_range").count().select("_range", rows_before.alias("_shift"))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -19,6 +19,8 @@ DEFAULT_ROWS_PER_SALT = 20_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 _OBSERVATIONS_PER_SALT = 50
+BROADCAST_BYTES_SETTING = "spark.storylink.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,17 @@ class HotKeys:
     columns: Sequence[str]
     salts: Mapping[int, int]
 
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, columns: Sequence[str], count: Column | str
+    ) -> "HotKeys":
+        """The hot keys of some rows, from a table that has one row per key with their ``count``."""
+        n_rows = F.col(count) if isinstance(count, str) else count
+        load = n_rows / _rows_per_salt(counts.sparkSession)
+        loads = counts.select(F.xxhash64(*columns), load.alias("load")).where(F.col("load") > 1)
+        hottest = loads.orderBy(F.desc("load")).take(MAX_HOT_KEYS)
+        return cls(columns, {key: min(math.ceil(load), MAX_SALTS) for key, load in hottest})
+
     def is_hot(self) -> Column:
         hashes = ", ".join(f"{hashed}L" for hashed in self.salts)
         return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
@@ -58,15 +71,8 @@ def find_hot_keys(
     if rows.isStreaming or (n_rows is not None and n_rows <= rows_per_salt):
         return HotKeys(columns, {})
     fraction = min(1.0, _OBSERVATIONS_PER_SALT / rows_per_salt)
-    hottest = (
-        derive(rows.sample(fraction, seed=0))
-        .groupBy(F.xxhash64(*columns).alias("key"))
-        .agg((F.count("*") / (fraction * rows_per_salt)).alias("load"))
-        .where(F.col("load") > 1)
-        .orderBy(F.desc("load"))
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys(columns, {key: min(math.ceil(load), MAX_SALTS) for key, load in hottest})
+    counts = derive(rows.sample(fraction, seed=0)).groupBy(*columns).agg(F.count("*").alias("_n"))
+    return HotKeys.from_counts(counts, columns, F.col("_n") / fraction)
 
 
 def skew_join(
@@ -101,3 +107,17 @@ def skew_join(
         conditions.append(condition)
     joined = many.join(few.withColumnsRenamed(renamed), conditions, how)
     return joined.drop("_salt", *renamed.values())
+
+
+def sized_join(
+    many: DataFrame, few: DataFrame, few_bytes: int, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``skew_join``, but ``many`` stays in place if ``few`` was measured to fit a broadcast.
+
+    For wide rows such as whole documents, where avoiding the shuffle is worth a larger broadcast
+    than Spark would choose.
+    """
+    limit = many.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    if few_bytes <= int(limit):
+        return skew_join(many, F.broadcast(few), on, how, hot=HotKeys(on, {}))
+    return skew_join(many, few, on, how)

@@ -9,14 +9,18 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from storylink.session import runs_on_one_machine
+from storylink.session import default_settings, runs_on_one_machine
 from storylink.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Nothing reads the shuffle files of a finished write again. Left alone, they would fill the
+# executors' disks until the next full garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @functools.cache
@@ -46,16 +50,64 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written result."""
-    return _write_and_read(rows.sparkSession, rows, new_path(rows.sparkSession, label))
+    return write_and_read(rows, new_path(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and evaluate some aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
+    observed, observation = measuring(rows, **metrics)
     return materialize(observed, label), observation.get
 
 
+def measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over them that are known once the rows have been written."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in metrics.items())
+    return rows.observe(observation, *named), observation
+
+
+class Workspace:
+    """Intermediate results that are needed only within a ``with`` block, or within a part of it.
+
+    Each result gets a new folder, and those folders alone are removed. Whatever leaves the block
+    must not read from them: pass it through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._shared = Folder(spark, shared_folder(spark))
+        self._label = label
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as a scan of the written result."""
+        with ExitStack() as folder:
+            path = folder.enter_context(self._shared.temporary_child(self._label))
+            stored = write_and_read(rows, path)
+            self._folders[stored] = folder.pop_all()
+        return stored
+
+    def hold_measured(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Like ``hold``, and evaluate some aggregates in the same pass."""
+        observed, observation = measuring(rows, **metrics)
+        return self.hold(observed), observation.get
+
+    def hold_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``hold``, and count the rows in the same pass."""
+        stored, measured = self.hold_measured(rows, n_rows=F.count("*"))
+        return stored, measured["n_rows"]
+
+    def release(self, *results: DataFrame) -> None:
+        """Remove held results ahead of time, such as the finished steps of a loop."""
+        for stored in results:
+            self._folders.pop(stored).close()
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` in a new folder for the length of a ``with`` block, read through ``spark``.
@@ -63,9 +115,12 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     For jobs that run indefinitely and must not leave a folder behind per micro-batch.
     """
     with Folder(spark, shared_folder(spark)).temporary_child("staged") as path:
-        yield _write_and_read(spark, rows, path)
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a path that must be new, and return them as a scan of it."""
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

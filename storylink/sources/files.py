@@ -22,6 +22,16 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path, with the file system that it is on."""
+        return self._fs.makeQualified(self._root).toString()
+
+    @property
+    def uri(self) -> str:
+        """The qualified path with URI escapes, for libraries other than Spark."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
