@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from storylink.functions.times import HOUR, MINUTE, packed_digits, shift_time, utc_date
 
-MAX_NUMBER = 10**18 - 1
-
 _YEAR = "(?!0000)[0-9]{4}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _WEEKDAY = "(Mon|Tue|Wed|Thu|Fri|Sat|Sun)"

@@ -1,67 +1,96 @@
-"""Strict reading and writing of JSON whose values have mixed types.
+"""Strict reading and writing of JSON whose values have mixed types and any size.
 
-Values are held as variants, because reading a JSON number or object into a string column would
-silently turn it into text, while a wrongly typed value has to become null.
+Spark reads a JSON number or object into a string column as its text, while a wrongly typed value
+has to become null. Variants would keep the type, but are limited in size and refuse repeated keys.
+So before parsing, a tag is put at the start of every JSON string. A *value* below is then either a
+tagged string, or the JSON text of anything else, which never starts with the tag.
 
-Spark's parsers stop after the first value, so two glued messages would pass as the first. A text
-is therefore parsed as the start of an array, and counts only if our own end mark comes next.
+Spark's parsers also stop after the first value, so two glued messages would pass as the first. A
+text is therefore parsed as the start of an array, and counts only if an end mark comes next. The
+mark is a string without the tag, which no input can produce.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylink.functions.columns import with_computed_once
-from storylink.functions.formats import MAX_NUMBER, parse_number
+from storylink.functions.formats import parse_number
 
+_TAG = "s"
+# It is possessive and needs no closing quote, so it never backtracks.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_broken",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 
+def _tagged(text: str) -> Column:
+    return F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1')
+
+
 def with_json_array(rows: DataFrame, name: str, text: str, length: int) -> DataFrame:
-    """Add the entries of the column ``text`` if it is one JSON array of that length, else null."""
-    marked = F.concat(F.lit("["), text, F.lit(",[]]"))
-    items = F.try_parse_json(marked).try_cast("array<array<variant>>")
-    entries, mark = F.get(name, 0), F.get(name, 1)
-    is_whole = (F.size(name) == 2) & (F.size(entries) == length) & (F.size(mark) == 0)
+    """Add the values in the column ``text`` if it is one JSON array of that length, else null."""
+    marked = F.concat(F.lit("["), _tagged(text), F.lit(',["_end"]]'))
+    items = F.from_json(marked, "array<array<string>>", _STRICT_OPTIONS)
+    entries, mark = F.get(name, 0), F.get(F.get(name, 1), 0)
+    is_whole = (F.size(entries) == length) & (mark == "_end")
     return with_computed_once(rows, name, items).withColumn(name, F.when(is_whole, entries))
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
-    """Add the declared ``fields`` of the column ``text`` if it is exactly one JSON object."""
+def with_json_object(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
+    """Add the values of some ``fields`` of the column ``text`` if it is exactly one JSON object."""
     # The parser may pick itself up after an error inside a field; only an outer record tells.
-    record = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
-    schema = f"items array<struct<{fields}, _end: boolean>>, _broken string"
+    record = F.concat(F.lit('{"items":['), _tagged(text), F.lit(',{"_end":true}]}'))
+    declared = "".join(f"{_TAG}{field}: string, " for field in fields)
+    schema = f"items array<struct<{declared}_end: boolean>>, _broken string"
     items = F.col(name)["items"]
-    is_whole = F.col(name)["_broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"]
+    is_whole = F.col(name)["_broken"].isNull() & F.get(items, 1)["_end"]
+    values = F.struct(*(F.get(items, 0)[_TAG + field].alias(field) for field in fields))
     parsed = with_computed_once(rows, name, F.from_json(record, schema, _STRICT_OPTIONS))
-    return parsed.withColumn(name, F.when(is_whole, F.get(items, 0)))
+    return parsed.withColumn(name, F.when(is_whole, values))
+
+
+def _parsed(value: Column, opening: str, schema: str) -> Column:
+    return F.from_json(F.when(value.startswith(opening), value), schema, _STRICT_OPTIONS)
+
+
+def field_of(value: Column, field: str) -> Column:
+    """One field of a JSON object; null for other values."""
+    return _parsed(value, "{", f"{_TAG}{field} string")[_TAG + field]
+
+
+def entries_of(value: Column) -> Column:
+    """The entries of a JSON array; null for other values."""
+    return _parsed(value, "[", "array<string>")
 
 
 def string_of(value: Column) -> Column:
-    """The value if it is a JSON string, else null. Of all JSON types only strings cast to bytes."""
-    return value.try_cast("binary").cast("string")
+    """The value if it is a JSON string, else null."""
+    return F.when(value.startswith(_TAG), F.substr(value.cast("binary"), F.lit(2)).cast("string"))
 
 
 def strings_of(value: Column) -> Column:
     """The entries of a JSON array, with null for each that is no string; null for other values."""
-    return value.try_cast("array<binary>").cast("array<string>")
-
-
-def field_of_each(value: Column, field: str) -> Column:
-    """Like ``strings_of``, for one field of each object in a JSON array."""
-    return value.try_cast(f"array<struct<{field}: binary>>")[field].cast("array<string>")
+    return F.transform(entries_of(value), string_of)
 
 
 def number_of(value: Column) -> Column:
     """The value if it is a whole number, written with or without quotes, else null."""
-    unquoted = value.try_cast("long")
-    is_number = (F.schema_of_variant(value) == "BIGINT") & unquoted.between(-MAX_NUMBER, MAX_NUMBER)
-    return F.when(is_number, unquoted).otherwise(parse_number(string_of(value)))
+    return parse_number(F.coalesce(string_of(value), value))
 
 
 def json_array(*values: Column) -> Column:
-    """The values, whatever their types, as the text of one JSON array."""
-    return F.to_json(F.array(*(value.cast("variant") for value in values)))
+    """Numbers, strings and lists of those, as the text of one JSON array."""
+    # They are written as an object whose keys are then taken out. Within a string every quote is
+    # escaped, so nothing else looks like a key.
+    record = F.struct(*(value.alias("v") for value in values), F.lit(0).alias("end"))
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    for key, punctuation in {'{"v":': "[", ',"v":': ",", ',"end":0}': "]"}.items():
+        text = F.replace(text, F.lit(key), F.lit(punctuation))
+    return text

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylink.functions.formats import parse_feed_time
-from storylink.functions.json_values import field_of_each, string_of, with_json_object
+from storylink.functions.json_values import entries_of, field_of, string_of, with_json_object
 
-RAW_POST = "created_at: variant, full_text: variant, entities: variant"
+RAW_POST = ("created_at", "full_text", "entities")
 
 
 def extract_posts(lines: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def extract_posts(lines: DataFrame) -> DataFrame:
     """
     filled = lines.where(F.col("raw_line").rlike(r"[^ \t]"))
     parsed = with_json_object(filled, "post", "raw_line", RAW_POST)
-    link_entities = F.try_variant_get("post.entities", "$.urls", "variant")
+    link_entities = entries_of(field_of(F.col("post.entities"), "urls"))
+    urls = F.transform(link_entities, lambda entity: string_of(field_of(entity, "expanded_url")))
     return parsed.select(
         *(name for name in lines.columns if name != "raw_line"),
         parse_feed_time(string_of(F.col("post.created_at"))).alias("post_ts"),
-        field_of_each(link_entities, "expanded_url").alias("urls"),
+        urls.alias("urls"),
         string_of(F.col("post.full_text")).alias("text"),
     )

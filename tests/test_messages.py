@@ -111,6 +111,43 @@ def test_raw_posts_keep_what_is_readable(spark):
     ]
 
 
+def test_a_repeated_key_costs_at_most_its_own_value(spark):
+    message = payloads(spark, '["20150801 10:00:00",["u"],{"a":1,"a":2}]')
+    assert rows(POST.readable(message), *POST.slots) == [(at("2015-08-01 10:00"), ("u",), None)]
+    entities = '{"hashtags": [], "hashtags": [], "urls": [{"expanded_url": "u", "n": 1, "n": 2}]}'
+    line = frame(spark, "raw_line string", [(f'{{"full_text": "t", "entities": {entities}}}',)])
+    assert rows(extract_posts(line)) == [(None, ("u",), "t")]
+
+
+def test_no_text_can_pass_for_whole_by_ending_itself(spark):
+    good = '["20150801 10:00:00",["u"],"t"]'
+    ends = [",[]] junk", ',["_end"]] junk', ',["_end"]]', r',["\u005fend"]]', ',["', ',"']
+    assert rows(POST.readable(payloads(spark, *(good + end for end in ends)))) == []
+    ends = [',{"_end":true}]} junk', '],"items":[{"full_text":"other"}', ',{"_end":true}],"x":[1']
+    lines = frame(spark, "raw_line string", [('{"full_text":"t"}' + end,) for end in ends])
+    assert rows(extract_posts(lines)) == [(None, None, None)] * 3
+
+
+def test_strings_that_look_like_json_stay_strings(spark):
+    tricky = ['{"v":', ',"v":', ',"end":0}', "v", "s", "", "\\", '\\"', "[1]", "5", "null", "x,"]
+    posts = frame(spark, POSTS, [(None, tricky, text) for text in tricky])
+    messages = as_messages(posts, POST.payload())
+    assert sorted(json.loads(value)[2] for (value,) in rows(messages, "msg_value")) == sorted(tricky)
+    assert rows(POST.readable(messages), *POST.slots) == rows(posts)
+
+
+def test_a_list_of_140_megabytes_is_encoded_and_decoded(spark):
+    article = 'https://outlet.example/"é"/story\t'
+    n_articles = (140_000_000 // len(article) + F.col("id")).cast("int")
+    serving_row = spark.range(1, numPartitions=1).select(
+        *(F.lit(None).cast("long").alias(name) for name in list(ENRICHED.slots)[1:-1]),
+        F.lit(None).cast("timestamp").alias("post_ts"),
+        F.repeat(F.lit(article), n_articles).alias("mention_urls"),
+    )
+    decoded = ENRICHED.readable(as_messages(serving_row, ENRICHED.payload()))
+    assert rows(decoded, F.md5("mention_urls")) == rows(serving_row, F.md5("mention_urls"))
+
+
 def test_folder_topic_publishes_each_id_once_at_growing_offsets(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for publication_id in ("first", "second", "first"):

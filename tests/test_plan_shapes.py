@@ -25,7 +25,7 @@ def test_reports_read_neither_texts_nor_article_urls(shape, name):
 @pytest.mark.parametrize("name", ["decode_post_topic", "post_detail", "source_report"])
 def test_a_message_is_parsed_once_in_the_jvm_and_never_shuffled(shape, name):
     plan = shape(name)
-    assert plan.count("parseJson(") == 1
+    assert plan.count("regexp_replace(msg_value") == 1
     assert not re.search("Exchange|Python", plan)
 
 
