@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The price of one unit of weight: a feature must explain more than one example to be used.
-_SPARSITY = 0.7
+# The price of one unit of weight, so that a feature which others explain gets none.
+_SPARSITY = 0.3
 # A slight ridge, which shares weight between features that always come together.
 _RIDGE = 0.02
 # The bias sees one more example that is this much positive, so it is finite without any others.

@@ -57,8 +57,8 @@ IDENTITY_TERMS = (
 _SWAPS_PER_TEXT = 3
 # Word beginnings of so many bytes let a rare inflection profit from its relatives.
 _STEM_BYTES = (4, 5, 6, 7)
-# The likelihood-ratio statistic that one unrelated cue in a hundred reaches by chance.
-_MIN_EVIDENCE = 6.63
+# The likelihood-ratio statistic that one unrelated cue in a thousand reaches by chance.
+_MIN_EVIDENCE = 10.83
 # Latin-1 signs, general punctuation and CJK punctuation, which would otherwise stick to words.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _COUNTING_BLOCK_BYTES = 2 << 20
