@@ -7,7 +7,8 @@ gets its own array, which is scanned side by side with all levels for equal head
 compared in full. Levels of similar size are merged, so there are only logarithmically many, and
 each suffix is rewritten logarithmically often.
 
-Levels are bucketed Parquet tables with the same buckets, so the scan shuffles none of them::
+Levels are bucketed Parquet tables with the same buckets, so the scan is a merge join per level that
+shuffles nothing::
 
     <index>/texts/<id>/    <index>/spans/<id>/    per batch: its documents, and what it repeated
     <index>/levels/<id>/
@@ -40,6 +41,7 @@ HEAD_BYTES = 32
 _LEVEL_RATIO = 1.5
 _TEXTS = "batch int, text_no bigint, doc_id bigint, text string"
 _SUFFIXES = "batch int, text_no bigint, head binary, start int, lead int, length int"
+_LEVEL = f"{_SUFFIXES}, salt int"
 _PIECES = "batch int, text_no bigint, start int, lead int, context binary"
 _CLEANED = "doc_id bigint, n_bytes int, spans array<struct<begin: int, end: int>>, kept binary"
 _TEXT_KEY = ["batch", "text_no"]
@@ -111,7 +113,7 @@ class SuffixIndex:
         suffixes = self._suffixes(texts).withColumn("salt", salt)
         levels = [*levels, self._write_level(suffixes, sizes.get["n_bytes"] or 0)]
         with Workspace(self._spark, "repeats") as work:
-            matches = self._scan(levels, number, hot)
+            matches = self._scan(levels, hot)
             pieces = self._contexts(matches, self._read("texts", _TEXTS).union(texts), work)
             spans = repeated_spans(pieces, *self._lengths, self._max_group, work)
             write_and_read(spans, f"{self._path}/spans/{folder}")
@@ -184,35 +186,42 @@ class SuffixIndex:
         folder, n_buckets = uuid.uuid4().hex, self._state["n_buckets"]
         writer = suffixes.repartition(n_buckets, *_SORT_KEY).write
         writer.bucketBy(n_buckets, *_SORT_KEY).sortBy(*_SORT_KEY).saveAsTable(
-            f"suffixes_{folder}", "parquet", path=self._level_uri(folder), compression="zstd"
+            f"suffixes_{folder}", "parquet", path=self._level_path(folder), compression="zstd"
         )
         self._spark.sql(f"DROP TABLE suffixes_{folder}")
         return {"folder": folder, "n_bytes": n_bytes}
 
-    def _read_levels(self, levels: list[dict]) -> DataFrame:
-        """The levels side by side: one partition holds the same bucket of each."""
-        arrays, key = [], ", ".join(_SORT_KEY)
-        for level in levels:
-            table = f"suffixes_{uuid.uuid4().hex}"
-            self._spark.sql(
-                f"CREATE TABLE {table} ({_SUFFIXES}, salt int) USING parquet CLUSTERED BY ({key})"
-                f" SORTED BY ({key}) INTO {self._state['n_buckets']} BUCKETS LOCATION {{place}}",
-                place=self._level_uri(level["folder"]),
-            )
-            arrays.append(self._spark.table(table))
-            self._spark.sql(f"DROP TABLE {table}")
-        return functools.reduce(DataFrame.union, arrays)
-
-    def _level_uri(self, folder: str) -> str:
+    def _read_level(self, level: dict) -> DataFrame:
+        """A level with its buckets declared, so that two levels join bucket by bucket."""
+        table, key = f"suffixes_{uuid.uuid4().hex}", ", ".join(_SORT_KEY)
+        self._spark.sql(
+            f"CREATE TABLE {table} ({_LEVEL}) USING parquet CLUSTERED BY ({key})"
+            f" SORTED BY ({key}) INTO {self._state['n_buckets']} BUCKETS LOCATION {{place}}",
+            place=self._level_path(level["folder"]),
+        )
+        suffixes = self._spark.table(table)
+        self._spark.sql(f"DROP TABLE {table}")
+        return suffixes
+
+    def _level_path(self, folder: str) -> str:
         return Folder(self._spark, f"{self._path}/levels/{folder}").qualified
 
-    def _scan(self, levels: list[dict], newest: int, hot: HotKeys) -> DataFrame:
-        """The suffixes that share their head with another, where one is of the newest batch."""
-        same_head = Window.partitionBy(*_SORT_KEY)
-        is_match = (F.count("*").over(same_head) > 1) & (F.max("batch").over(same_head) == newest)
-        if hot.salts:
-            is_match |= hot.is_hot()
-        return self._read_levels(levels).withColumn("is_match", is_match).where("is_match")
+    def _scan(self, levels: list[dict], hot: HotKeys) -> DataFrame:
+        """The suffixes that share their head with another, where one is in the last level."""
+        *older, newest = arrays = [self._read_level(level) for level in levels]
+        new_heads = shared = newest.groupBy(*_SORT_KEY).agg((F.count("*") > 1).alias("is_shared"))
+        for suffixes in older:
+            known = suffixes.groupBy(*_SORT_KEY).count().hint("merge")
+            is_shared = (F.col("is_shared") | F.col("count").isNotNull()).alias("is_shared")
+            shared = shared.join(known, _SORT_KEY, "left").select(*_SORT_KEY, is_shared)
+        wanted = [new_heads] * len(older) + [shared.where("is_shared")]
+        # The suffixes of a salted head do not meet in a bucket, so all of them count as matches.
+        is_salted = hot.is_hot() if hot.salts else F.lit(False)
+        matches = [suffixes.where(is_salted) for suffixes in arrays] + [
+            suffixes.where(~is_salted).join(heads.hint("merge"), _SORT_KEY, "left_semi")
+            for suffixes, heads in zip(arrays, wanted)
+        ]
+        return functools.reduce(DataFrame.unionByName, matches)
 
     @staticmethod
     def _contexts(matches: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
@@ -242,7 +251,8 @@ class SuffixIndex:
             n_bytes += merging[-1]["n_bytes"]
         if len(merging) == 1:
             return levels
-        return [*older, self._write_level(self._read_levels(merging), n_bytes)]
+        paths = [self._level_path(level["folder"]) for level in merging]
+        return [*older, self._write_level(self._spark.read.schema(_LEVEL).parquet(*paths), n_bytes)]
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, n_batches: int = 3) -> DataFrame:
