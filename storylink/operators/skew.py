@@ -110,7 +110,12 @@ def skew_join(
 
 
 def sized_join(
-    many: DataFrame, few: DataFrame, few_bytes: int, on: Sequence[str], how: str = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    few_bytes: int,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``skew_join``, but ``many`` stays in place if ``few`` was measured to fit a broadcast.
 
@@ -120,4 +125,4 @@ def sized_join(
     limit = many.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     if few_bytes <= int(limit):
         return skew_join(many, F.broadcast(few), on, how, hot=HotKeys(on, {}))
-    return skew_join(many, few, on, how)
+    return skew_join(many, few, on, how, hot=hot)

@@ -39,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The settings whose names start with ``prefix``, by the rest of their names."""
+    given = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in given if name.startswith(prefix)}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in those of the settings that the user has left open."""

@@ -48,6 +48,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. The other entries never leave the JVM."""
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_name(self.path)}/{pattern}"))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry its final name, which must still be free."""
         target = self._child(new)

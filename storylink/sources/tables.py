@@ -13,7 +13,7 @@ writer at a time and any number of readers.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +49,11 @@ class Table:
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """The newest version of an existing table."""
         versions = Folder(spark, f"{path}/versions")
-        names = versions.names()
-        if not names:
+        newest = versions.last_name("*.json")
+        if newest is None:
             raise FileNotFoundError(versions.path)
-        state = json.loads(versions.read_text(names[-1]))
-        return cls(spark, path, int(names[-1].removesuffix(".json")), state)
+        state = json.loads(versions.read_text(newest))
+        return cls(spark, path, int(newest.removesuffix(".json")), state)
 
     @classmethod
     def open_or_create(
@@ -134,12 +134,20 @@ class Table:
         written = {name: [piece] for name, piece in self._write(rows).items()}
         self._commit({**self._state["partitions"], **written}, None)
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add ``rows``, merging the files of partitions that have been appended to often."""
+    def append(
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows``, merging the files of partitions that have been appended to often.
+
+        ``condense`` may drop those stored rows of such partitions that later ones have replaced.
+        """
         stored = self._state["partitions"]
         scattered = [name for name, pieces in stored.items() if len(pieces) >= MAX_PIECES]
         if scattered:
-            rows = rows.select(*self.schema.names).unionByName(self.read(scattered))
+            rows = rows.select(*self.schema.names).unionByName(condense(self.read(scattered)))
         self.replace(rows, scattered, notes)
 
     def upsert(

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from storylink.operators.skew import ROWS_PER_SALT_SETTING
+from storylink.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from storylink.session import create_session
 from tests.odd_archive import OddRows, write_archive
 from tests.support import settings
@@ -51,7 +51,6 @@ def empty_archive(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcast joins, and salted hot keys."""
-    with settings(
-        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SALT_SETTING: "5"}
-    ):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "-1"}
+    with settings(spark, {**no_broadcasts, ROWS_PER_SALT_SETTING: "5"}):
         yield
