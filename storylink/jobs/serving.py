@@ -4,11 +4,17 @@ The table is partitioned by event date and sorted by URL. Besides what readers s
 what a later merge needs: the file that its event's values came from, and how merges have changed
 it. Mentions of an event that has not arrived yet are held in a row without ``change_kind``, which
 readers never get.
+
+A delivery names some dozen events but touches many days. So a merge only appends its own roll-up to
+a *journal*, a second table that readers combine with the first. Now and then the journal is folded
+into the days that it touches, and a new one is started.
 """
 
 import datetime
+import uuid
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +27,9 @@ from storylink.operators.catalog import (
     serving_rows,
     with_keywords,
 )
-from storylink.scratch import staged
+from storylink.operators.skew import HotKeys, sized_join
+from storylink.scratch import Workspace
+from storylink.sources.files import no_rows
 from storylink.sources.lines import list_deliveries, read_lines
 from storylink.sources.news_files import EVENTS, MENTIONS, Feed, parse_lines
 from storylink.sources.tables import Table
@@ -32,7 +40,10 @@ STORED = (
     " mention_urls array<string>, file_name string, change_kind string"
 )
 _EVENT_VALUES = ("event_date", *EVENT_FIGURES, "file_name")
-_MERGED_FILES = "merged_files"
+# A row of the kind "change" is what one merge brought for one event; a "file" names a merged file.
+_JOURNAL = f"{STORED}, kind string"
+# Six hours of quarter-hourly deliveries.
+MERGES_PER_FOLD = 24
 
 
 def _open_or_create(spark: SparkSession, path: str) -> Table:
@@ -40,6 +51,12 @@ def _open_or_create(spark: SparkSession, path: str) -> Table:
     return Table.open_or_create(spark, path, STORED, "event_date", ["url"], show_empty=False)
 
 
+def _open_journal(table: Table, name: str | None = None) -> Table:
+    """The journal that this version of the table names, or another one of the same table."""
+    path = f"{table.path}/journals/{name or table.notes.get('journal')}"
+    return Table.open_or_create(table.spark, path, _JOURNAL, "kind", ["event_id"], show_empty=False)
+
+
 def _with_coverage(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """A row per event id in either input; ``file_name`` is null where only mentions exist."""
     own = with_keywords(events).select("event_id", *_EVENT_VALUES)
@@ -52,7 +69,7 @@ def build_serving_table(events: DataFrame, mentions: DataFrame, target: str) ->
     # The empty file name sorts before all others, so any delivered line corrects the archive.
     rows = _with_coverage(distinct_events(events).withColumn("file_name", F.lit("")), mentions)
     rows = rows.withColumn("change_kind", F.when(F.col("file_name").isNotNull(), "kept"))
-    _open_or_create(events.sparkSession, target).replace(rows, notes={_MERGED_FILES: []})
+    _open_or_create(events.sparkSession, target).replace(rows, notes={"journal": uuid.uuid4().hex})
 
 
 def read_serving_table(
@@ -62,8 +79,32 @@ def read_serving_table(
     with_changes: bool = False,
 ) -> DataFrame:
     """The current serving rows of all dates or some, optionally with their ``change_kind``."""
-    stored = Table.open(spark, path).read(dates).where(F.col("change_kind").isNotNull())
-    return serving_rows(stored, "change_kind") if with_changes else serving_rows(stored)
+    current = _current_rows(Table.open(spark, path), dates)
+    return serving_rows(current, "change_kind") if with_changes else serving_rows(current)
+
+
+def _current_rows(table: Table, dates: Iterable[datetime.date | str] | None) -> DataFrame:
+    """The table with its journal applied. Only the rows of changed events are shuffled."""
+    journal = _open_journal(table)
+    is_shown = F.col("change_kind").isNotNull()
+    if not journal.notes.get("n_changes"):
+        return table.read(dates).where(is_shown)
+    if dates is not None:
+        wanted = {date and str(date) for date in dates}
+        date_text = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
+        is_shown &= date_text.isin([date or "" for date in wanted])
+        dates = wanted | {old for old, new in journal.notes["moves"] if new in wanted}
+    stored, changes = table.read(dates), journal.read(["change"])
+    unchanged, changed = (
+        _by_event(stored, changes, journal.notes["n_changes"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return unchanged.unionByName(_combine(changed, changes)).where(is_shown)
+
+
+def _by_event(stored: DataFrame, events: DataFrame, n_events: int, how: str) -> DataFrame:
+    key = ["event_id"]
+    return sized_join(stored, events.select(key), 32 * n_events, key, how, HotKeys(key, {}))
 
 
 def look_up_url(
@@ -73,8 +114,10 @@ def look_up_url(
 
     Only those dates are read, and as their files are sorted by URL, only a sliver of each.
     """
-    dates = Table.open(spark, path).partitions_between(first_day, last_day)
-    found = read_serving_table(spark, path, dates).where(F.col("url") == url)
+    table = Table.open(spark, path)
+    known = {*table.partitions, *_open_journal(table).notes.get("dates", [])}
+    dates = [date for date in known if str(first_day) <= date <= str(last_day)]
+    found = serving_rows(_current_rows(table, dates)).where(F.col("url") == url)
     return found.orderBy(F.desc("event_date"), "event_id")
 
 
@@ -83,64 +126,115 @@ def merge_delivery(
 ) -> int:
     """Merge the files that the table has not seen yet, and return how many there were.
 
-    Only the dates that hold one of the delivered events are rewritten. The names of the merged
-    files are committed together with the rows, so a merge that is repeated, or stopped and started
+    No stored day is rewritten, except by every ``MERGES_PER_FOLD``-th merge. The names of the files
+    are committed together with their rows, so a merge that is repeated, or stopped and started
     again, counts nothing twice. Files may come in any order and grouping.
     """
     table = _open_or_create(spark, target)
-    merged = set(table.notes.get(_MERGED_FILES, []))
-    event_files, event_lines = _unmerged(spark, EVENTS, events_folder, merged)
-    mention_files, mention_lines = _unmerged(spark, MENTIONS, mentions_folder, merged)
-    new_files = event_files | mention_files
+    journal = _open_journal(table)
+    paths = {
+        **list_deliveries(spark, events_folder, EVENTS.suffix),
+        **list_deliveries(spark, mentions_folder, MENTIONS.suffix),
+    }
+    new_files = sorted(paths)
+    if journal.version:
+        merged = journal.read(["file"])
+        unmerged = _file_rows(spark, new_files).join(merged, "file_name", "left_anti")
+        new_files = sorted(row.file_name for row in unmerged.collect())
     if table.version and not new_files:
         return 0
-    with staged(spark, _with_coverage(latest_events(event_lines), mention_lines)) as delivered:
-        dates = _dates_holding(table, delivered)
-        notes = {_MERGED_FILES: sorted(merged | new_files)}
-        table.replace(_combine(delivered, table.read(dates)), dates, notes)
-    return len(new_files)
 
+    def new_lines(feed: Feed) -> DataFrame:
+        own = [paths[name] for name in new_files if name.endswith(feed.suffix)]
+        return parse_lines(read_lines(spark, own), feed)
 
-def _unmerged(
-    spark: SparkSession, feed: Feed, folder: str, merged: set[str]
-) -> tuple[set[str], DataFrame]:
-    paths = list_deliveries(spark, folder, feed.suffix)
-    names = paths.keys() - merged
-    return names, parse_lines(read_lines(spark, [paths[name] for name in sorted(names)]), feed)
+    delivered = _with_coverage(latest_events(new_lines(EVENTS)), new_lines(MENTIONS))
+    entries = (
+        no_rows(spark, _JOURNAL)
+        .unionByName(delivered.withColumn("kind", F.lit("change")), allowMissingColumns=True)
+        .unionByName(_file_rows(spark, new_files), allowMissingColumns=True)
+    )
+    with Workspace(spark, "delivery") as work:
+        if table.version and journal.notes.get("n_merges", 0) + 1 < MERGES_PER_FOLD:
+            _record(table, journal, entries, work)
+        else:
+            _fold(table, journal.read().unionByName(entries), work)
+    return len(new_files)
 
 
-def _dates_holding(table: Table, events: DataFrame) -> list[datetime.date | None]:
-    """The dates under which any of the events is stored. Only the table's id column is read."""
-    found = table.read().join(events.select("event_id"), "event_id", "left_semi")
-    return [row.event_date for row in found.select("event_date").distinct().collect()]
+def _file_rows(spark: SparkSession, names: list[str]) -> DataFrame:
+    files = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return files.withColumn("kind", F.lit("file"))
 
 
-def _combine(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each event of either side, with the later file's values and the mentions of both."""
+def _record(table: Table, journal: Table, entries: DataFrame, work: Workspace) -> None:
+    """Append to the journal, noting between which dates events move, so that readers find them."""
+    has_line = (F.col("kind") == "change") & F.col("file_name").isNotNull()
+    date = F.col("event_date").cast("string")
+    entries, measured = work.hold_measured(
+        entries,
+        n_changes=F.count("event_id"),
+        lowest_id=F.min(F.when(has_line, F.col("event_id"))),
+        dates=F.collect_set(F.when(has_line, date)),
+    )
+    moves = set(map(tuple, journal.notes.get("moves", [])))
+    if measured["lowest_id"] is not None:
+        # Ids are issued in order, so Parquet's statistics rule out nearly all stored files.
+        stored = table.read().where(F.col("event_id") >= measured["lowest_id"])
+        resent = sized_join(
+            stored.select("event_id", date.alias("old")),
+            entries.where(has_line).select("event_id", date.alias("new")),
+            64 * measured["n_changes"],
+            ["event_id"],
+        )
+        moves.update(map(tuple, resent.select("old", "new").distinct().collect()))
+    notes = {
+        "n_merges": journal.notes.get("n_merges", 0) + 1,
+        "n_changes": journal.notes.get("n_changes", 0) + measured["n_changes"],
+        "dates": sorted({*journal.notes.get("dates", []), *measured["dates"]}),
+        "moves": [(old, new) for old, new in moves if old != new],
+    }
+    journal.append(entries, notes)
+
+
+def _fold(table: Table, entries: DataFrame, work: Workspace) -> None:
+    """Rewrite the days that the entries touch. The same commit switches to a new journal."""
+    date = F.struct("event_date")
+    entries, measured = work.hold_measured(
+        entries, n_changes=F.count("event_id"), dates=F.collect_set(date)
+    )
+    changes = entries.where(F.col("kind") == "change")
+    dates = {row.event_date for row in measured["dates"]}
+    if table.version:
+        holding = _by_event(table.read(), changes, measured["n_changes"], "left_semi")
+        dates.update(row.event_date for row in holding.select("event_date").distinct().collect())
+    name = uuid.uuid4().hex
+    _open_journal(table, name).append(entries.where(F.col("kind") == "file"))
+    table.replace(_combine(table.read(dates), changes), dates, {"journal": name})
 
-    def new(name: str) -> Column:
-        return F.col(f"new.{name}")
 
-    def old(name: str) -> Column:
-        return F.col(f"old.{name}")
+def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each event of either input, with the latest file's values and all of its mentions."""
 
-    def either(name: str, both: Column) -> Column:
-        return F.coalesce(both, old(name), new(name)).alias(name)
+    def all_of(lists: str) -> Column:
+        return F.when(F.count(lists) > 0, F.flatten(F.collect_list(lists)))
 
-    is_newer = new("file_name") > F.coalesce(old("file_name"), F.lit(""))
+    was = F.max("change_kind")
     change_kind = (
-        F.when((old("change_kind") == "kept") & new("event_id").isNotNull(), "updated")
-        .when(old("change_kind").isNotNull(), old("change_kind"))
-        .when(is_newer, "inserted")
+        F.when((was == "kept") & (F.count("*") > 1), "updated")
+        .when(was.isNotNull(), was)
+        .when(F.count("file_name") > 0, "inserted")
     )
-    outlets = F.array_union(old("source_names"), new("source_names"))
-    articles = F.concat(old("mention_urls"), new("mention_urls"))
-    return delivered.alias("new").join(stored.alias("old"), "event_id", "full").select(
-        "event_id",
-        *(F.when(is_newer, new(name)).otherwise(old(name)).alias(name) for name in _EVENT_VALUES),
-        either("n_reports", old("n_reports") + new("n_reports")),
-        either("coverage_minutes", F.greatest(old("coverage_minutes"), new("coverage_minutes"))),
-        either("source_names", F.sort_array(outlets)),
-        either("mention_urls", F.sort_array(articles)),
-        change_kind.alias("change_kind"),
+    return (
+        stored.unionByName(changes.drop("kind"))
+        .groupBy("event_id")
+        .agg(
+            F.max_by(F.struct(*_EVENT_VALUES), "file_name").alias("latest"),
+            F.sum("n_reports").alias("n_reports"),
+            F.max("coverage_minutes").alias("coverage_minutes"),
+            F.sort_array(F.array_distinct(all_of("source_names"))).alias("source_names"),
+            F.sort_array(all_of("mention_urls")).alias("mention_urls"),
+            change_kind.alias("change_kind"),
+        )
+        .select("event_id", "latest.*", *COVERAGE_FIGURES, "change_kind")
     )

@@ -7,13 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from storylink.functions.text import keywords
 from storylink.functions.times import MINUTE
 from storylink.operators.catalog import mention_lag
+from storylink.operators.ranking import best_row
 from storylink.sources.news_files import EVENTS, MENTIONS, stream_feed
 from storylink.sources.tables import Table
 from storylink.streaming.runner import Batch, start_staged_batches
 
+# Of the rows for one event and date, the highest version counts, unless the event has_moved.
 LIVE_CATALOG = (
     "event_id bigint, event_date date, url string, keywords string, n_reports bigint,"
-    " n_outlets bigint, coverage_minutes bigint"
+    " n_outlets bigint, coverage_minutes bigint, version bigint, has_moved boolean"
 )
 
 
@@ -30,7 +32,8 @@ def start_catalog_updates(
     Both feeds flow into one aggregation by event id. Its state holds the winning event line and
     the mention figures, so mentions wait there until their event comes. It grows with the number
     of outlets of an event, not with its mentions, and never expires, as a mention may come at any
-    time. Changed events are upserted whole, which makes a replayed batch harmless.
+    time. Changed events are appended whole as a new version, so a batch writes only what it changes
+    and a replayed one is harmless. Older versions go when the files of their day are merged.
     """
     table = Table.open_or_create(spark, target, LIVE_CATALOG, "event_date", ["url"])
     line = F.struct("file_name", "raw_line", "event_date", "url", keywords().alias("keywords"))
@@ -59,12 +62,23 @@ def start_catalog_updates(
     )
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        # The state knows every date an event has had, so its old row is found without a search.
-        table.upsert(rows, ["event_id"], outdated=rows.select("event_id", F.inline("dates")))
+        # The state knows every date an event has had, so its old rows are voided without a search.
+        dated = rows.withColumn("filed", F.explode("dates"))
+        versioned = {
+            "has_moved": ~F.col("event_date").eqNullSafe(F.col("filed.event_date")),
+            "event_date": F.col("filed.event_date"),
+            "version": F.lit(table.version + 1).cast("long"),
+        }
+        table.append(dated.withColumns(versioned), condense=_newest)
 
     return start_staged_batches(changes, upsert, checkpoint, interval, "update")
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = best_row(rows, ["event_date", "event_id"], [F.desc("version")])
+    return newest.where(~F.col("has_moved"))
+
+
 def read_live_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The catalog as of the last files that ``start_catalog_updates`` took in."""
-    return Table.open(spark, path).read()
+    return _newest(Table.open(spark, path).read()).drop("version", "has_moved")
