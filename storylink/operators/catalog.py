@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from storylink.functions.text import keywords, pack
 from storylink.functions.times import DAY, MINUTE, elapsed, packed_digits, whole_units
 from storylink.operators.ranking import best_row
-from storylink.operators.skew import skew_join
-from storylink.scratch import materialize
+from storylink.operators.skew import HotKeys, find_hot_keys, sized_join, skew_join
+from storylink.scratch import materialize_measured
 
 LIST_COLUMNS = ("source_names", "mention_urls")
 EVENT_FIGURES = ("keywords", "n_mentions", "n_articles", "url")
@@ -122,11 +122,12 @@ def with_serving_rows(rows: DataFrame, events: DataFrame, mentions: DataFrame) -
 
     Only the events that the rows name are rolled up, so no article list is built in vain.
     """
-    rows = materialize(rows, "event-rows")
-    wanted = rows.select("event_id").distinct()
+    rows, measured = materialize_measured(rows, "event-rows", n_rows=F.count("*"))
+    key, id_bytes = ["event_id"], 32 * measured["n_rows"]
+    wanted = rows.select(key).distinct()
     reports = mentions.select("event_id", "event_ts", "mention_ts", "source_name", "mention_url")
     serving = serving_table(
-        events.join(wanted, "event_id", "left_semi"),
-        skew_join(reports, wanted, ["event_id"], "left_semi"),
+        sized_join(events, wanted, id_bytes, key, "left_semi", HotKeys(key, {})),
+        sized_join(reports, wanted, id_bytes, key, "left_semi"),
     )
-    return skew_join(rows, serving, ["event_id"])
+    return skew_join(rows, serving, key, hot=find_hot_keys(rows, key, measured["n_rows"]))

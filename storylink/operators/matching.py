@@ -98,11 +98,19 @@ def match_posts(
     """Each post that matches an event, followed by all columns of that event's catalog row.
 
     ``posts`` needs ``post_ts`` and ``urls``; every row is matched, copies too. ``catalog`` must be
-    unique on ``event_id``. Its wide columns are attached to the finished index, by id.
+    unique on ``event_id``. Posts are matched to bare ids, and the wide columns attached last.
     """
-    index = link_index(catalog, lookback_days).select("event_id", "last_date")
-    described = catalog.join(index, "event_id").withColumn("link", F.col("url"))
-    return match_links(matchable(post_links(posts)), described).drop("link", "post_date")
+    links, index = matchable(post_links(posts)), link_index(catalog, lookback_days)
+    hot_links = find_hot_keys(links, ["link"])
+
+    def with_ids(rows: DataFrame) -> DataFrame:
+        return match_links(rows, index, hot=hot_links).drop("link", "post_date", "event_date")
+
+    # An event has one URL, so it can be hot only if a link is.
+    hot_events = HotKeys(["event_id"], {})
+    if hot_links.salts:
+        hot_events = find_hot_keys(links, ["event_id"], derive=with_ids)
+    return skew_join(with_ids(links), catalog, ["event_id"], hot=hot_events)
 
 
 def match_archived_posts(posts: DataFrame, events: DataFrame, mentions: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Named consumers of the post topic, for matching in scheduled runs instead of around the clock."""
+"""Named consumers of the post topic: the enricher in scheduled runs instead of around the clock."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylink.operators.matching import link_index, match_links
+from storylink.operators.catalog import distinct_events
 from storylink.sources.files import Folder
 from storylink.sources.tables import Table
-from storylink.sources.topics import POSITION, Topic
-from storylink.streaming.enrich import linked_post_stream
-from storylink.streaming.event_store import stored_events_for
-from storylink.streaming.runner import Batch, start_staged_batches
+from storylink.sources.topics import Topic
+from storylink.streaming.enrich import start_matching
+from storylink.streaming.runner import Batch
 
 CONSUMED = "msg_partition bigint, msg_offset bigint, run_no int, event_id bigint"
 
@@ -38,13 +37,15 @@ class Consumer:
         runs.write_text(f"{run_no:06d}", "")
         table = Table.open_or_create(self.spark, self._path("matches"), CONSUMED, "run_no")
 
-        def match(links: DataFrame, batch: Batch) -> None:
+        def read_dates(dates: set[str]) -> DataFrame:
+            return distinct_events(Table.open(self.spark, event_store).read(dates))
+
+        def keep(matches: DataFrame, batch: Batch) -> None:
             if not batch.is_in(table):
-                matches = match_links(links, link_index(stored_events_for(links, event_store)))
                 table.append(matches.withColumn("run_no", F.lit(run_no)), batch.note)
 
-        links = linked_post_stream(self.spark, posts_topic).select(*POSITION, "link", "post_date")
-        start_staged_batches(links, match, self._path("checkpoint"), None).awaitTermination()
+        checkpoint = self._path("checkpoint")
+        start_matching(self.spark, posts_topic, read_dates, keep, checkpoint).awaitTermination()
         return run_no
 
     def matches(self) -> DataFrame:

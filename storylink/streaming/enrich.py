@@ -5,6 +5,7 @@ without a restart. A batch reads only the dates that its own posts can match. Th
 state: a late post is matched on its own time, and one that precedes its event is dropped.
 """
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from storylink.jobs.serving import read_serving_table
 from storylink.operators.matching import LOOKBACK_DAYS, match_posts, matchable, post_links
 from storylink.sources.messages import ENRICHED, POST
 from storylink.sources.topics import POSITION, Topic, as_messages
-from storylink.streaming.runner import Batch, start_staged_batches
+from storylink.streaming.runner import Batch, BatchHandler, start_staged_batches
 
 # The link hashes of a batch of up to this many posts, 8 bytes each, are sent to every executor.
 MAX_BROADCAST_LINKS = 2_000_000
@@ -43,6 +44,22 @@ def events_in_reach(links: DataFrame, read_dates: Callable[[set[str]], DataFrame
     return events.join(wanted, F.xxhash64("url") == F.col("_link_hash"), "left_semi")
 
 
+def start_matching(
+    spark: SparkSession,
+    posts_topic: Topic,
+    read_dates: Callable[[set[str]], DataFrame],
+    deliver: BatchHandler,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand ``deliver`` each batch's matching posts, with their positions and their catalog rows."""
+
+    def match(posts: DataFrame, batch: Batch) -> None:
+        deliver(match_posts(posts, events_in_reach(posts, read_dates)), batch)
+
+    return start_staged_batches(linked_post_stream(spark, posts_topic), match, checkpoint, interval)
+
+
 def start_enricher(
     spark: SparkSession,
     posts_topic: Topic,
@@ -56,15 +73,9 @@ def start_enricher(
     An error in reading the table or in publishing stops the query; it is never taken for a match.
     """
 
-    def enrich(posts: DataFrame, batch: Batch) -> None:
-        catalog = events_in_reach(
-            posts, lambda dates: read_serving_table(spark, serving_table, dates)
-        )
-        results_topic.publish(
-            as_messages(match_posts(posts, catalog), ENRICHED.payload()), batch.name
-        )
+    def publish(matches: DataFrame, batch: Batch) -> None:
+        results_topic.publish(as_messages(matches, ENRICHED.payload()), batch.name)
 
     results_topic.create(spark)
-    return start_staged_batches(
-        linked_post_stream(spark, posts_topic), enrich, checkpoint, interval
-    )
+    read_dates = functools.partial(read_serving_table, spark, serving_table)
+    return start_matching(spark, posts_topic, read_dates, publish, checkpoint, interval)

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from storylink.operators.catalog import rollup_mentions
+from storylink.operators.catalog import rollup_mentions, serving_table
+from storylink.operators.matching import match_posts
 from storylink.plans import all_plans
+from storylink.scratch import materialize
 from storylink.sources.archive import Archive
 from tests.support import plan_text
 
@@ -44,3 +46,13 @@ def test_top_lists_are_cut_before_the_shuffle(shape):
 def test_nothing_is_broadcast_against_the_size_limit(shape):
     for name in ("match_posts", "filter_url_days", "sources_at_post_time", "outlet_overlap"):
         assert "Broadcast" not in shape(name)
+
+
+def test_article_lists_are_shuffled_by_event_and_never_by_link(spark, odd_archive, as_if_large):
+    archive = Archive(spark, odd_archive)
+    catalog = materialize(serving_table(archive.events, archive.mentions), "catalog")
+    plan = match_posts(archive.posts, catalog)._jdf.queryExecution()
+    described = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", described)
+    [keys] = [keys for columns, keys in shuffles if "mention_urls" in columns]
+    assert "event_id" in keys and "link" not in keys
