@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylink.session import settings_under
 from storylink.sources.files import Folder, stream_parquet
 
 MESSAGE = (
@@ -18,6 +19,18 @@ MESSAGE = (
 )
 POSITION = ("msg_partition", "msg_offset")
 KAFKA_FORMAT = "kafka"
+# Every Spark setting under this prefix becomes an option of the connector.
+KAFKA_SETTINGS_PREFIX = "spark.storylink.topics."
+# A backlog is worked off in batches of this many messages.
+_KAFKA_READING = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000000"}
+# The message of a widely reported event is far above Kafka's default of 1 MB, but compresses well.
+# The topic's own max.message.bytes must allow for it too.
+_KAFKA_WRITING = {
+    "kafka.acks": "all",
+    "kafka.compression.type": "zstd",
+    "kafka.max.request.size": str(64 << 20),
+    "kafka.buffer.memory": str(128 << 20),
+}
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -89,25 +102,27 @@ class KafkaTopic:
     def create(self, spark: SparkSession) -> None:
         """Nothing to do: topics are set up on the cluster."""
 
-    def read_options(self) -> dict[str, str]:
-        start = {"subscribe": self.name, "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **start, **self.options}
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        return {"subscribe": self.name, **_KAFKA_READING, **self._given_options(spark)}
 
-    def write_options(self) -> dict[str, str]:
-        target = {"topic": self.name, "kafka.acks": "all"}
-        return {"kafka.bootstrap.servers": self.servers, **target, **self.options}
+    def write_options(self, spark: SparkSession) -> dict[str, str]:
+        return {"topic": self.name, **_KAFKA_WRITING, **self._given_options(spark)}
+
+    def _given_options(self, spark: SparkSession) -> dict[str, str]:
+        settings = settings_under(spark, KAFKA_SETTINGS_PREFIX)
+        return {"kafka.bootstrap.servers": self.servers, **settings, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format(KAFKA_FORMAT).options(**self.read_options())
+        reader = spark.read.format(KAFKA_FORMAT).options(**self.read_options(spark))
         return from_kafka_records(reader.load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format(KAFKA_FORMAT).options(**self.read_options())
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**self.read_options(spark))
         return from_kafka_records(reader.load())
 
     def publish(self, messages: DataFrame, publication_id: str | None = None) -> None:
         writer = to_kafka_records(messages).write.format(KAFKA_FORMAT).mode("append")
-        writer.options(**self.write_options()).save()
+        writer.options(**self.write_options(messages.sparkSession)).save()
 
 
 Topic = FolderTopic | KafkaTopic

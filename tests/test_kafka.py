@@ -13,7 +13,7 @@ from pyspark.sql.datasource import (
 
 from storylink.sources import topics
 from storylink.sources.topics import MESSAGE, KafkaTopic, as_messages
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 
 TOPIC = KafkaTopic("broker.example:9092", "posts", {"kafka.security.protocol": "SSL"})
 CONNECTION = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.security.protocol": "SSL"}
@@ -66,12 +66,33 @@ def test_reading_subscribes_from_the_earliest_offset(connected):
     [(partition, offset, options)] = rows(messages, "msg_partition", "msg_offset", "msg_value")
     assert (partition, offset) == (3, 7)
     assert json.loads(options) == {
-        **CONNECTION, "subscribe": "posts", "startingoffsets": "earliest"
+        **CONNECTION,
+        "subscribe": "posts",
+        "startingoffsets": "earliest",
+        "maxoffsetspertrigger": "1000000",
     }
 
 
 def test_publishing_sends_bytes_and_waits_for_all_replicas(connected, tmp_path):
     TOPIC.publish(as_messages(connected.range(0, 1, numPartitions=1), F.lit("é"), F.col("id")))
     options, sent = json.loads((tmp_path / "written.json").read_text())
-    assert options == {**CONNECTION, "topic": "posts", "kafka.acks": "all"}
+    assert options == {
+        **CONNECTION,
+        "topic": "posts",
+        "kafka.acks": "all",
+        "kafka.compression.type": "zstd",
+        "kafka.max.request.size": "67108864",
+        "kafka.buffer.memory": "134217728",
+    }
     assert sent == [["0", "é"]]
+
+
+def test_settings_reach_the_connector_of_a_topic_named_on_the_command_line(connected, tmp_path):
+    topic = topics.open_topic("kafka://broker.example:9092/posts")
+    given = {"maxOffsetsPerTrigger": "500", "kafka.max.request.size": "9000000"}
+    with settings(connected, {f"spark.storylink.topics.{name}": given[name] for name in given}):
+        [(reading,)] = rows(topic.read(connected), "msg_value")
+        topic.publish(as_messages(connected.range(0, 1, numPartitions=1), F.lit(""), F.col("id")))
+    writing, _ = json.loads((tmp_path / "written.json").read_text())
+    assert json.loads(reading)["maxoffsetspertrigger"] == "500"
+    assert writing["kafka.max.request.size"] == "9000000"

@@ -132,7 +132,7 @@ def test_strings_that_look_like_json_stay_strings(spark):
     tricky = ['{"v":', ',"v":', ',"end":0}', "v", "s", "", "\\", '\\"', "[1]", "5", "null", "x,"]
     posts = frame(spark, POSTS, [(None, tricky, text) for text in tricky])
     messages = as_messages(posts, POST.payload())
-    assert sorted(json.loads(value)[2] for (value,) in rows(messages, "msg_value")) == sorted(tricky)
+    assert {json.loads(value)[2] for (value,) in rows(messages, "msg_value")} == set(tricky)
     assert rows(POST.readable(messages), *POST.slots) == rows(posts)
 
 
@@ -164,12 +164,12 @@ def test_keys_spread_identical_messages_evenly(spark):
     assert len(loads) == 6 and all(800 < load < 1_200 for (load,) in loads)
 
 
-def test_topic_addresses():
+def test_topic_addresses(spark):
     assert open_topic("/data/posts") == FolderTopic("/data/posts")
     topic = open_topic("kafka://a.example:9092,b.example:9092/posts")
     assert topic == KafkaTopic("a.example:9092,b.example:9092", "posts")
-    assert topic.read_options()["startingOffsets"] == "earliest"
-    assert topic.write_options()["kafka.acks"] == "all"
+    assert topic.read_options(spark)["startingOffsets"] == "earliest"
+    assert topic.write_options(spark)["kafka.acks"] == "all"
     with pytest.raises(ValueError):
         open_topic("kafka://a.example:9092")
 
