@@ -18,8 +18,6 @@ TREND_HOURS = 6
 TREND_LINKS = 5
 # A post that took longer than this to be collected is too stale to trend.
 TREND_MAX_DELAY = 24 * HOUR
-# How far a post may arrive behind one that was received later.
-ARRIVAL_DISORDER = HOUR
 BURST_GAP = 30 * MINUTE
 
 RANKING = "window_start timestamp, rank_no int, first_link string, n_posts bigint, day date"
@@ -71,15 +69,21 @@ def read_event_post_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_trending_links(
-    posts: DataFrame, target: str, checkpoint: str, interval: str | None = None
+    posts: DataFrame,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+    max_disorder_hours: int | None = None,
 ) -> StreamingQuery:
     """Keep the most posted links of every six-hour window current, one window per hour.
 
-    ``posts`` is a stream that arrives by ``received_at``. The stream counts per hour; the six
-    windows of an hour are summed from the stored counts, and only changed windows are ranked again.
+    The stream counts per hour; the six windows of an hour are summed from the stored counts, and
+    only changed windows are ranked again.
 
-    The watermark runs on the earlier of a post's two times. A post dated in the future therefore
-    cannot push it ahead, and no post that counts falls behind it, yet state expires after a day.
+    By default posts may arrive in any order, and state never expires. ``max_disorder_hours``
+    promises that no post arrives further behind one with a later ``received_at``. State is then
+    released after a day, and posts that break the promise are dropped. That watermark runs on the
+    earlier of a post's two times, so a post dated in the future cannot push it ahead.
     """
     spark = posts.sparkSession
     is_fresh = F.col("received_at") <= shift_time("post_ts", TREND_MAX_DELAY)
@@ -89,10 +93,12 @@ def start_trending_links(
         floor_time("post_ts", HOUR).alias("hour"),
         F.least("post_ts", "received_at").alias("clock"),
     )
+    fresh = without_nearby_copies(fresh, "post_id")
+    if max_disorder_hours is not None:
+        allowance = TREND_MAX_DELAY + max_disorder_hours * HOUR
+        fresh = fresh.withWatermark("clock", f"{allowance} seconds")
     counts = (
-        without_nearby_copies(fresh, "post_id")
-        .withWatermark("clock", f"{TREND_MAX_DELAY + ARRIVAL_DISORDER} seconds")
-        .dropDuplicates(["post_id", "clock"])
+        fresh.dropDuplicates(["post_id", "clock"])
         .groupBy("first_link", "hour", F.window("clock", "1 hour"))
         .agg(F.count("*").alias("n_posts"))
         .select(

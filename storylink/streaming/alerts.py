@@ -1,104 +1,78 @@
-"""One alert per event, as soon as enough different outlets have reported it."""
+"""One alert per event, as soon as enough different outlets have reported it.
 
-import itertools
-from collections.abc import Callable
+The stream itself has no state. Two tables that only grow keep the alerts, and for each event that
+has none yet the few outlets seen so far. Both are partitioned by blocks of event ids, and live
+events have neighbouring ids, so a batch reads little of them.
+"""
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from storylink.functions.times import whole_units
-from storylink.sources.files import Folder
-from storylink.streaming.runner import start
+from storylink.operators.ranking import top_k
+from storylink.scratch import Workspace
+from storylink.sources.tables import Table
+from storylink.streaming.runner import Batch, start_staged_batches
 
-ALERTS = "event_id bigint, first_ts timestamp, alert_ts timestamp"
-# Events with neighbouring ids form a block with one state entry, to save a Python call per event.
-_EVENTS_PER_BLOCK = 256
-# A block's alerted events, and for the others one entry per outlet in three parallel lists.
-_BLOCK_STATE = (
-    "alerted array<bigint>, events array<bigint>, outlets array<string>, times array<bigint>"
-)
+N_OUTLETS = 5
+ALERTS = "event_id bigint, first_ts timestamp, alert_ts timestamp, block int"
+OUTLETS = "event_id bigint, source_name string, slice_ts timestamp, block int"
+# Blocks of about a million ids are numbered round and round, which bounds the partitions.
+_BLOCK_BITS = 20
+_N_BLOCKS = 1_024
 
 
-def corroboration_alerts(mentions: DataFrame, n_outlets: int = 5) -> DataFrame:
-    """A stream with one row per event, emitted when its ``n_outlets``-th outlet has reported it.
+def start_corroboration_alerts(
+    mentions: DataFrame,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+    n_outlets: int = N_OUTLETS,
+) -> StreamingQuery:
+    """Append one alert per event, in the batch that brings its ``n_outlets``-th outlet.
 
-    Mentions must arrive in order of ``slice_ts`` from batch to batch. The state of an event is the
-    fewer than ``n_outlets`` outlets seen so far, or just its id once it has been alerted.
+    An alert is never revised, so its times are the earliest ones only if mentions arrive in order
+    of ``slice_ts`` from batch to batch. A replayed batch adds nothing.
     """
-    reports = mentions.dropna(subset=["source_name"]).select(
-        "event_id", "source_name", F.unix_micros("slice_ts").alias("micros")
-    )
-    alerts = (
-        reports.mapInPandas(_earliest_outlets(n_outlets), reports.schema)
-        .withColumn("block", whole_units("event_id", _EVENTS_PER_BLOCK))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _block_updater(n_outlets),
-            outputStructType="event_id bigint, first bigint, last bigint",
-            stateStructType=_BLOCK_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    spark = mentions.sparkSession
+    alerts = Table.open_or_create(spark, f"{target}/alerts", ALERTS, "block", ["event_id"])
+    outlets = Table.open_or_create(spark, f"{target}/outlets", OUTLETS, "block", ["event_id"])
+
+    def raise_alerts(reports: DataFrame, batch: Batch) -> None:
+        if batch.is_in(outlets):
+            return
+        blocks = [row.block for row in reports.select("block").distinct().collect()]
+        remembered = outlets.read(blocks).join(reports.select("event_id").distinct(), "event_id")
+        firsts = _first_outlets(reports, remembered, n_outlets)
+        with Workspace(spark, "alerts") as work:
+            events = work.hold(firsts.join(alerts.read(blocks), "event_id", "left_anti"))
+            is_due, times = F.size("outlets") == n_outlets, F.col("outlets.slice_ts")
+            due = {"first_ts": F.array_min(times), "alert_ts": F.array_max(times)}
+            alerts.append(events.where(is_due).withColumns(due))
+            waiting = events.where(~is_due).select("event_id", "block", F.inline("outlets"))
+            outlets.append(waiting.where("is_new"), batch.note)
+
+    block = F.pmod(F.shiftright("event_id", _BLOCK_BITS), F.lit(_N_BLOCKS)).cast("int")
+    named = mentions.dropna(subset=["source_name"])
+    reports = named.select("event_id", "source_name", "slice_ts", block.alias("block"))
+    return start_staged_batches(reports, raise_alerts, checkpoint, interval)
+
+
+def _first_outlets(reports: DataFrame, remembered: DataFrame, n_outlets: int) -> DataFrame:
+    """Each event's earliest ``outlets``, with when they joined and whether that ``is_new``."""
+    joined = F.min("slice_ts")
+    times = (
+        remembered.withColumn("known_ts", F.col("slice_ts"))
+        .unionByName(reports, allowMissingColumns=True)
+        .groupBy("event_id", "block", "source_name")
+        .agg(joined.alias("slice_ts"), (~joined.eqNullSafe(F.min("known_ts"))).alias("is_new"))
     )
-    return alerts.select(
-        "event_id",
-        F.timestamp_micros("first").alias("first_ts"),
-        F.timestamp_micros("last").alias("alert_ts"),
+    earliest = top_k(times, ["event_id"], ["slice_ts", "source_name"], n_outlets)
+    return earliest.groupBy("event_id", "block").agg(
+        F.collect_list(F.struct("source_name", "slice_ts", "is_new")).alias("outlets")
     )
 
 
-def _earliest_outlets(n_outlets: int) -> Callable:
-    """The step before the shuffle: within any set of reports, only the first outlets can matter."""
-
-    def combine(frames):
-        for reports in frames:
-            firsts = reports.sort_values("micros").drop_duplicates(["event_id", "source_name"])
-            yield firsts.groupby("event_id").head(n_outlets)
-
-    return combine
-
-
-def _block_updater(n_outlets: int) -> Callable:
-    """The step after the shuffle: add a block's new reports to its state, and emit its alerts."""
-
-    def update(_, frames, state):
-        alerted, *remembered = state.get if state.exists else ([], [], [], [])
-        alerted = set(alerted)
-        arrived = (row for new in frames for row in zip(new.event_id, new.source_name, new.micros))
-        outlets: dict[int, dict[str, int]] = {}
-        for event_id, name, micros in itertools.chain(zip(*remembered), arrived):
-            if event_id not in alerted:
-                joined = outlets.setdefault(event_id, {})
-                joined[name] = min(micros, joined.get(name, micros))
-
-        alerts, waiting = [], []
-        for event_id, joined in outlets.items():
-            times = sorted(joined.values())
-            if len(times) >= n_outlets:
-                alerted.add(event_id)
-                alerts.append((event_id, times[0], times[n_outlets - 1]))
-            else:
-                waiting.extend((event_id, name, micros) for name, micros in joined.items())
-        state.update((list(alerted), *([row[place] for row in waiting] for place in range(3))))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["event_id", "first", "last"])
-
-    return update
-
-
-def start_corroboration_alerts(
-    mentions: DataFrame, target: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append the alerts for a stream of mentions to the Parquet folder ``target``, each once."""
-    spark = mentions.sparkSession
-    Folder(spark, target).create()
-    writer = corroboration_alerts(mentions).writeStream.format("parquet").option("path", target)
-    return start(spark, writer, checkpoint, interval)
-
-
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts raised so far."""
-    return spark.read.schema(ALERTS).parquet(path)
+    return Table.open(spark, f"{path}/alerts").read().drop("block")
