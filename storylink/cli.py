@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from storylink.jobs import catalog, chain, legacy_catalog, loading, rematch, serving
+from storylink.jobs import catalog, chain, legacy_catalog, loading, reading, rematch, serving
 from storylink.plans import all_plans
 from storylink.session import create_session
 from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
@@ -88,11 +88,16 @@ def consume(
 
 
 def track_trends(
-    spark: SparkSession, posts_table: str, target: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    posts_table: str,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+    max_disorder_hours: int | None = None,
 ) -> StreamingQuery:
     """Keep the trending links current from a growing Parquet table of posts."""
     posts = stream_parquet(spark, posts_table, SOCIAL_POSTS)
-    return activity.start_trending_links(posts, target, checkpoint, interval)
+    return activity.start_trending_links(posts, target, checkpoint, interval, max_disorder_hours)
 
 
 def raise_alerts(
@@ -131,6 +136,12 @@ COMMANDS: dict[str, Callable] = {
     "merge-delivery": serving.merge_delivery,
     "export-serving-table": export_serving_table,
     "look-up": serving.look_up_url,
+    "look-up-exported": reading.look_up_exported_url,
+    "preview-posts": reading.preview_posts,
+    "preview-results": reading.preview_results,
+    "timeline": reading.timeline_page,
+    "event-detail": reading.event_detail,
+    "event-sources": reading.event_sources,
     "store-live-matches": store_live_matches,
     "repair-matches": repair_matches,
     "ingest": ingest.start_ingest,
@@ -164,6 +175,8 @@ _OPTIONS = {
     "periods": _PREFIXES,
     "mention_periods": _PREFIXES,
     "months": _PREFIXES,
+    **dict.fromkeys(["count", "page", "event_id"], {"type": int}),
+    "max_disorder_hours": {"type": int, "help": "release old state, and drop posts further behind"},
     "interval": {"help": "such as '1 minute'; without it, work off what has arrived and stop"},
 }
 

@@ -1,6 +1,7 @@
 """What readers see of the topics: previews, the timeline, and the details of enriched posts.
 
-Every function takes the undecoded messages of a topic.
+The previews take the undecoded messages of a topic. The others take enriched posts with their
+positions, either decoded from the topic or read from the table of saved matches.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from storylink.functions.links import first_link, is_linked
 from storylink.functions.text import unpack
 from storylink.functions.times import DAY, MINUTE
 from storylink.operators.ranking import even_cuts, number_rows
+from storylink.scratch import materialize
 from storylink.sources.messages import ENRICHED, POST
 from storylink.sources.topics import POSITION
 
@@ -33,21 +35,22 @@ def preview_results(messages: DataFrame, count: int = PREVIEW_SIZE) -> DataFrame
     return decoded.withColumn("urls", first_link()).withColumnRenamed("urls", "first_link")
 
 
-def post_timeline(messages: DataFrame) -> DataFrame:
+def post_timeline(posts: DataFrame) -> DataFrame:
     """All enriched posts, numbered in topic order without gaps so that they can be paged."""
     shown = ("post_ts", "text", "event_id")
-    posts = ENRICHED.readable(messages).select(*POSITION, *shown)
-    numbered = number_rows(posts, TOPIC_ORDER, even_cuts(messages, TOPIC_ORDER[0]), "seq_no")
+    # Numbering reads its input three times, which must not mean decoding it as often.
+    narrow = materialize(posts.select(*POSITION, *shown), "timeline")
+    numbered = number_rows(narrow, TOPIC_ORDER, even_cuts(narrow, TOPIC_ORDER[0]), "seq_no")
     return numbered.select(*POSITION, "seq_no", *shown)
 
 
-def post_detail(messages: DataFrame) -> DataFrame:
+def post_detail(posts: DataFrame) -> DataFrame:
     """Each enriched post with its event's keywords, counts, length of coverage and sources.
 
     Filter on ``event_id`` for the page of one event.
     """
     days = F.coalesce("coverage_minutes", F.lit(0)) / (DAY // MINUTE)
-    return ENRICHED.readable(messages).select(
+    return posts.select(
         *POSITION,
         "event_id",
         "post_ts",
@@ -62,25 +65,21 @@ def post_detail(messages: DataFrame) -> DataFrame:
     )
 
 
-def source_report(messages: DataFrame) -> DataFrame:
+def source_report(posts: DataFrame) -> DataFrame:
     """One row per enriched post and source article; a post without any has ``url_no`` 0."""
     sources = F.posexplode_outer(unpack(F.col("mention_urls"))).alias("place", "source_url")
-    return (
-        ENRICHED.readable(messages)
-        .select("*", sources)
-        .select(
-            *POSITION,
-            F.coalesce(F.col("place") + 1, F.lit(0)).alias("url_no"),
-            "source_url",
-            "post_ts",
-            first_link().alias("first_link"),
-            "text",
-            "event_id",
-            "keywords",
-            "n_mentions",
-            "n_articles",
-            "n_reports",
-            "coverage_minutes",
-            "source_names",
-        )
+    return posts.select("*", sources).select(
+        *POSITION,
+        F.coalesce(F.col("place") + 1, F.lit(0)).alias("url_no"),
+        "source_url",
+        "post_ts",
+        first_link().alias("first_link"),
+        "text",
+        "event_id",
+        "keywords",
+        "n_mentions",
+        "n_articles",
+        "n_reports",
+        "coverage_minutes",
+        "source_names",
     )

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storylink.operators import views
 from storylink.sources.archive import Archive
+from storylink.sources.messages import ENRICHED
+
+
+def _enriched_posts(archive: Archive) -> DataFrame:
+    return ENRICHED.readable(archive.result_topic.read(archive.spark))
 
 
 def preview_posts(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -18,14 +23,14 @@ def preview_results(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def post_timeline(spark: SparkSession, archive_dir: str) -> DataFrame:
     """List all enriched posts in topic order, numbered for paging."""
-    return views.post_timeline(Archive(spark, archive_dir).result_topic.read(spark))
+    return views.post_timeline(_enriched_posts(Archive(spark, archive_dir)))
 
 
 def post_detail(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Give the detail view of every enriched post."""
-    return views.post_detail(Archive(spark, archive_dir).result_topic.read(spark))
+    return views.post_detail(_enriched_posts(Archive(spark, archive_dir)))
 
 
 def source_report(spark: SparkSession, archive_dir: str) -> DataFrame:
     """List every source article behind every enriched post."""
-    return views.source_report(Archive(spark, archive_dir).result_topic.read(spark))
+    return views.source_report(_enriched_posts(Archive(spark, archive_dir)))

@@ -5,24 +5,33 @@ Every setting under ``spark.storylink.jdbc.`` becomes an option of Spark's JDBC
 """
 
 import datetime
-import functools
-import operator
-import string
+import itertools
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylink.scratch import process_folder
-from storylink.session import runs_in_one_process
+from storylink.session import runs_in_one_process, settings_under
 
 SETTINGS_PREFIX = "spark.storylink.jdbc."
 # numPartitions is the most connections that a read or a write opens at once.
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "1000", "fetchsize": "1000"}
 
 
+def text_equals(column: str, text: str) -> Column:
+    """Exact equality, whatever a database's collation and type for text.
+
+    The database gets a prefix match, which an index serves; Spark then compares the bytes. The
+    prefix ends before any character that a pattern would have to escape.
+    """
+    prefix = re.match(r"[^'\\%_\[]*", text)[0]
+    return F.col(column).startswith(prefix) & (F.encode(column, "UTF-8") == text.encode())
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection options. Any database error is raised and fails the job."""
@@ -37,12 +46,7 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         if not cls.is_configured(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to the address of the database")
-        given = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
-        return cls({**_DEFAULT_OPTIONS, **given})
+        return cls({**_DEFAULT_OPTIONS, **settings_under(spark, SETTINGS_PREFIX)})
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -67,13 +71,27 @@ class Database:
         chosen = {**self.options, **options}
         return spark.read.format("jdbc").options(**chosen, dbtable=table).load()
 
-    def read_by_last_digit(self, spark: SparkSession, table: str, column: str) -> DataFrame:
-        """A table without numbers or dates, fetched in parallel by how a text id column ends."""
-        rows = self.read(spark, table)
-        ends = [F.col(column).endswith(digit) for digit in string.digits]
-        parts = [first | second for first, second in zip(ends[::2], ends[1::2])]
-        rest = F.col(column).isNull() | ~functools.reduce(operator.or_, parts)
-        return functools.reduce(DataFrame.unionByName, map(rows.where, [*parts, rest]))
+    def read_id_ranges(self, spark: SparkSession, table: str, column: str) -> DataFrame:
+        """A table whose ids are digits stored as text, fetched in parallel by ranges of them.
+
+        An index on the column serves each range, and the one look at all ids that places the cuts.
+        """
+        n_ranges = int(self.options["numPartitions"])
+        shares = [place / n_ranges for place in range(1, n_ranges)] or [1.0]
+        number = F.abs(F.col(column).try_cast("decimal(20)"))
+        ids = self.read(spark, table).select(F.percentile_approx(number, shares, 1_000)).first()[0]
+        cuts = sorted({f"'{cut}'" for cut in ids or [0]})
+        url = self.options["url"]
+        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+        if url.startswith("jdbc:derby:"):
+            # Derby stores text as large objects, which it does not compare.
+            name = f"CAST({name} AS VARCHAR(64))"
+        ranges = [
+            f"{name} < {cuts[0]} OR {name} IS NULL",
+            *(f"{name} >= {low} AND {name} < {high}" for low, high in itertools.pairwise(cuts)),
+            f"{name} >= {cuts[-1]}",
+        ]
+        return spark.read.jdbc(url, table, predicates=ranges, properties=dict(self.options))
 
     def read_days(
         self,

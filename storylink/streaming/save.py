@@ -1,5 +1,7 @@
 """Saving the enriched topic into a typed table that readers can query later."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,11 +30,14 @@ def start_saving_matches(
     unreadable_value = F.when(~F.col("is_readable"), F.col("msg_value"))
     decoded = ENRICHED.decode(messages).withColumn("msg_value", unreadable_value)
 
-    def table(name: str, *columns: str) -> Table:
+    def table(name: str, columns: Iterable[str], order: Sequence[str]) -> Table:
         schema = decoded.select(*POSITION, *columns, "msg_date").schema
-        return Table.open_or_create(spark, f"{target}/{name}", schema, "msg_date", POSITION)
+        return Table.open_or_create(spark, f"{target}/{name}", schema, "msg_date", order)
 
-    tables = {True: table("matches", *ENRICHED.slots), False: table("unreadable", "msg_value")}
+    tables = {
+        True: table("matches", ENRICHED.slots, ["event_id", *POSITION]),
+        False: table("unreadable", ["msg_value"], POSITION),
+    }
 
     def save(rows: DataFrame, batch: Batch) -> None:
         for is_readable, dates in rows.groupBy("is_readable").agg(

@@ -3,11 +3,14 @@
 All lines, file names and credentials here are made up.
 """
 
+import json
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from storylink.cli import main
-from storylink.jobs import catalog, legacy_catalog, loading, rematch, serving
+from storylink.jobs import catalog, legacy_catalog, loading, reading, rematch, serving
 from storylink.plans.sql import expected_sql
 from storylink.sources.archive import FILE_LINES, Archive
 from storylink.sources.database import Database
@@ -116,9 +119,11 @@ def test_catalog_errors_fail_the_job(spark, folders, tmp_path):
         catalog.build_catalog(spark, folders[0], str(tmp_path / "nowhere"), str(tmp_path))
 
 
+@pytest.mark.parametrize("merges_per_fold", [2, 100])
 def test_merging_one_by_one_backwards_and_with_crashes_equals_one_merge(
-    spark, odd_archive, tmp_path
+    spark, odd_archive, tmp_path, monkeypatch, merges_per_fold
 ):
+    monkeypatch.setattr(serving, "MERGES_PER_FOLD", merges_per_fold)
     archive, target = Archive(spark, odd_archive), str(tmp_path / "serving")
     for _ in range(2):
         serving.build_serving_table(archive.events, archive.mentions, target)
@@ -137,30 +142,61 @@ def test_merging_one_by_one_backwards_and_with_crashes_equals_one_merge(
     assert serving.merge_delivery(spark, *folders, target) == 0
     merged = serving.read_serving_table(spark, target, with_changes=True)
     assert_equals_sql(merged, odd_archive, expected_sql("catalog_merge_delivery"))
+    all_rows = rows(merged)
+    dates = list(dict.fromkeys(row[1] for row in all_rows))
+    for some in (dates[::2], dates[1::2]):
+        found = serving.read_serving_table(spark, target, some, with_changes=True)
+        assert rows(found) == [row for row in all_rows if row[1] in some]
 
 
-def test_an_event_whose_date_changes_leaves_no_row_behind(spark, folders, tmp_path):
+@pytest.mark.parametrize("merges_per_fold, stored_day", [(1, "2015-01-02"), (100, "2015-01-01")])
+def test_an_event_whose_date_changes_leaves_no_row_behind(
+    spark, folders, tmp_path, monkeypatch, merges_per_fold, stored_day
+):
+    monkeypatch.setattr(serving, "MERGES_PER_FOLD", merges_per_fold)
     target = str(tmp_path / "serving")
     for name, date in (("20150902000000", "20150101"), ("20150903000000", "20150102")):
         write_files(tmp_path / "events", {f"{name}.export.csv": event_line(1, date)})
         serving.merge_delivery(spark, *folders, target)
-    found = serving.look_up_url(
-        spark, target, "http://a.example/1", day("2015-01-01"), day("2015-01-31")
-    )
-    assert rows(found, "event_id", "event_date", "n_reports") == [(1, day("2015-01-02"), 2)]
-    assert all("event_date=2015-01-02" in path for path in found.inputFiles())
+    for first_day in ("2015-01-01", "2015-01-02"):
+        found = serving.look_up_url(
+            spark, target, "http://a.example/1", day(first_day), day("2015-01-31")
+        )
+        assert rows(found, "event_id", "event_date", "n_reports") == [(1, day("2015-01-02"), 2)]
+        days_read = [path for path in found.inputFiles() if "/journals/" not in path]
+        assert all(f"event_date={stored_day}" in path for path in days_read)
+    assert serving.read_serving_table(spark, target, [day("2015-01-01")]).isEmpty()
+
+
+def test_a_late_mention_rewrites_no_day(spark, folders, tmp_path):
+    target = tmp_path / "serving"
+    serving.merge_delivery(spark, *folders, str(target))
+    before = set(target.rglob("*.parquet"))
+    write_files(tmp_path / "mentions", {"20150903000000.mentions.csv": mention_line(2)})
+    assert serving.merge_delivery(spark, *folders, str(target)) == 1
+    merged = serving.read_serving_table(spark, str(target))
+    assert rows(merged, "event_id", "n_reports") == [(1, 2), (2, 1), (3, 1)]
+    written = spark.read.parquet(*map(str, set(target.rglob("*.parquet")) - before))
+    assert rows(written, "event_id", "file_name") == [
+        (None, "20150903000000.mentions.csv"), (2, None)
+    ]
 
 
-def test_a_merge_rewrites_only_the_dates_of_its_events(spark, folders, tmp_path):
-    target = str(tmp_path / "serving")
-    write_files(tmp_path / "events", {"20150902000000.export.csv": event_line(9, "20150902")})
-    serving.merge_delivery(spark, *folders, target)
-    august = serving.read_serving_table(spark, target, [day("2015-08-31")]).inputFiles()
-    write_files(tmp_path / "mentions", {"20150903000000.mentions.csv": mention_line(9)})
-    assert serving.merge_delivery(spark, *folders, target) == 1
-    merged = serving.read_serving_table(spark, target)
-    assert rows(merged, "event_id", "n_reports") == [(1, 2), (2, None), (3, 1), (9, 1)]
-    assert set(august) < set(merged.inputFiles())
+def test_folding_rewrites_only_the_touched_days_each_in_one_piece(
+    spark, folders, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(serving, "MERGES_PER_FOLD", 2)
+    target = tmp_path / "serving"
+    serving.merge_delivery(spark, *folders, str(target))
+    august = serving.read_serving_table(spark, str(target)).inputFiles()
+    for event in range(10, 14):
+        delivery = {f"20150902{event}.export.csv": event_line(event, "20150902")}
+        write_files(tmp_path / "events", delivery)
+        serving.merge_delivery(spark, *folders, str(target))
+    merged = serving.read_serving_table(spark, str(target))
+    assert rows(merged, "event_id") == [(1,), (2,), (3,), (10,), (11,), (12,), (13,)]
+    assert len(set(merged.inputFiles()) - set(august)) == 1
+    assert not any(".csv" in version.read_text() for version in target.rglob("*.json"))
 
 
 def test_a_second_repair_writes_nothing(spark, odd_archive, tmp_path):
@@ -198,11 +234,11 @@ def test_every_value_survives_the_database(spark, database):
 
 
 def test_a_table_of_text_is_read_whole_by_several_connections(spark, database):
-    ids = [(value,) for value in [None, "", "x", "7 ", *map(str, range(30))]]
+    ids = [(value,) for value in [None, "", "x", "7 ", "-5", "9" * 99, *map(str, range(100, 180))]]
     database.append(frame(spark, "eid string", ids), "ids")
-    found = database.read_by_last_digit(spark, "ids", "eid")
+    found = database.read_id_ranges(spark, "ids", "eid")
     assert rows(found) == rows(frame(spark, "eid string", ids))
-    assert len(set(rows(found, F.spark_partition_id()))) == 6
+    assert len(set(rows(found, F.spark_partition_id()))) == 8
     assert "Filter " not in plan_text(found)
 
 
@@ -256,3 +292,49 @@ def test_command_line_merges_looks_up_and_exports(spark, folders, database, tmp_
     assert capsys.readouterr().out.count("RECORD") == 3
     main(command("export-serving-table", serving_table=table, database_table="serving"))
     assert database.read(spark, "serving").count() == 3
+    main(command("look-up-exported", database_table="serving", url="http://a.example/1", **days))
+    assert capsys.readouterr().out.count("RECORD") == 3
+
+
+def test_a_lookup_in_the_database_is_exact_and_filtered_there(spark, database):
+    urls = ["http://a.example/" + end for end in ["", "x", "X", "x ", "x/y", "_", "%", "o'k\\"]]
+    dates = [day(f"2015-08-0{n}") for n in (1, 2, 3)]
+    records = [(10 * n + date.day, date, url) for n, url in enumerate(urls) for date in dates]
+    database.append(frame(spark, "event_id bigint, event_date date, url string", records), "urls")
+    for n, url in enumerate(urls):
+        found = reading.look_up_exported_url(spark, "urls", url, *dates[:2])
+        assert [row.event_id for row in found.collect()] == [10 * n + 2, 10 * n + 1]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "*StringStartsWith(url" in plan_text(found)
+
+
+def test_readers_see_what_the_chain_wrote(spark, folders, tmp_path, capsys, monkeypatch):
+    write_files(tmp_path / "events", {"20150902000000.export.csv": event_line(4, url="other")})
+    posts = [
+        {
+            "created_at": "Tue Sep 01 09:00:00 +0000 2015",
+            "full_text": f"post {number}",
+            "entities": {"urls": [{"expanded_url": url}]},
+        }
+        for number, url in enumerate(["http://a.example/1", "other", "http://a.example/1", "none"])
+    ]
+    posts_folder = write_files(tmp_path / "posts", {"p.jsonl": "\n".join(map(json.dumps, posts))})
+    inputs = dict(events_folder=folders[0], mentions_folder=folders[1], posts_folder=posts_folder)
+    names = ("serving_table", "posts_topic", "results_topic", "target", "checkpoint")
+    outputs = {name: tmp_path / name for name in names}
+    main(command("trace", **inputs, **outputs))
+
+    def shown(name: str, column: str, **options) -> list[str]:
+        main(command(name, **options))
+        return sorted(re.findall(rf"(?m)^ {column} *\| (.*?) *$", capsys.readouterr().out))
+
+    saved = outputs["target"]
+    monkeypatch.setattr(reading, "PAGE_SIZE", 2)
+    assert len(shown("preview-posts", "text", posts_topic=outputs["posts_topic"])) == 4
+    results = outputs["results_topic"]
+    assert len(shown("preview-results", "url", results_topic=results, count=2)) == 2
+    assert shown("timeline", "seq_no", saved=saved, page=2) == ["3"]
+    assert shown("event-detail", "text", saved=saved, event_id=1) == ["post 0", "post 2"]
+    sources = shown("event-sources", "source_url", saved=saved, event_id=1)
+    assert sources == ["http://x.example/9"] * 4
+    assert "EqualTo(event_id,4)" in plan_text(reading.event_detail(spark, str(saved), 4))

@@ -4,14 +4,18 @@ In the second delivery the stream also crashes between writing its output and re
 did, so the batch is replayed. Unless a stream relies on the order of arrival, rows arrive shuffled.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from storylink.functions.formats import format_message_time
 from storylink.functions.links import joined_links, link_count
 from storylink.jobs.serving import build_serving_table
+from storylink.operators.views import post_detail
 from storylink.plans import streams
 from storylink.plans.sql import expected_sql
+from storylink.sources import tables
 from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
 from storylink.sources.files import stream_parquet
 from storylink.sources.messages import ENRICHED, POST
@@ -21,6 +25,7 @@ from storylink.streaming import activity, alerts, enrich, ingest, live_matching,
 from storylink.streaming.consumers import Consumer
 from storylink.streaming.event_store import add_events
 from storylink.streaming.replay import Replay
+from tests.odd_archive import tab_line
 from tests.support import (
     archived_files,
     assert_equals_sql,
@@ -28,6 +33,7 @@ from tests.support import (
     crashing,
     day,
     frame,
+    recorded_plans,
     rows,
     sql_rows,
     write_files,
@@ -116,6 +122,25 @@ def test_enricher(spark, archive, tmp_path, inbox, target, checkpoint):
     assert_equals_sql(shown, archive.folder, expected_sql("stream_enrich_posts"))
 
 
+def test_a_list_of_25_megabytes_reaches_the_readers_unchanged(
+    spark, tmp_path, inbox, target, checkpoint
+):
+    serving, results = str(tmp_path / "serving"), FolderTopic(str(tmp_path / "results"))
+    event = {"event_id": 1, "event_date": day("2015-08-01"), "url": "u"}
+    mentions = frame(spark, NEWS_MENTIONS, [{"event_id": 1}]).withColumn(
+        "number", F.explode(F.sequence(F.lit(1), F.lit(250_000)))
+    )
+    mentions = mentions.withColumn("mention_url", F.lpad(F.col("number").cast("string"), 99, "0"))
+    build_serving_table(frame(spark, NEWS_EVENTS, [event]), mentions, serving)
+    publish(spark, inbox, "2015-08-01")
+    enrich.start_enricher(spark, inbox, serving, results, checkpoint).awaitTermination()
+    save.start_saving_matches(spark, results, target, f"{checkpoint}-save").awaitTermination()
+    articles = "\t".join(f"{number:099d}" for number in range(1, 250_001))
+    for posts in (ENRICHED.readable(results.read(spark)), save.read_saved_matches(spark, target)):
+        [(n_urls, shown)] = rows(post_detail(posts), "n_urls", "mention_urls")
+        assert (n_urls, shown == articles) == (250_000, True)
+
+
 def test_a_batch_too_large_to_broadcast_is_enriched_alike(spark, archive, monkeypatch):
     monkeypatch.setattr(enrich, "MAX_BROADCAST_LINKS", 0)
     enriched = streams.stream_enrich_posts(spark, archive.folder)
@@ -217,7 +242,8 @@ def test_waiting_match(spark, archive, tmp_path, target, checkpoint):
     assert_equals_sql(matches, archive.folder, expected_sql("stream_match_waiting"))
 
 
-def test_catalog_updates(spark, archive, tmp_path, target, checkpoint):
+def test_catalog_updates(spark, archive, tmp_path, target, checkpoint, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PIECES", 2)
     folders = {table: tmp_path / table for table in ("event_lines", "mention_lines")}
 
     def deliver(number: int) -> None:
@@ -228,13 +254,37 @@ def test_catalog_updates(spark, archive, tmp_path, target, checkpoint):
     feed(
         deliver,
         lambda: news.start_catalog_updates(spark, *map(str, folders.values()), target, checkpoint),
-        crashing(Table, "upsert", after=True),
+        crashing(Table, "append", after=True),
     )
     assert_equals_sql(
         news.read_live_catalog(spark, target), archive.folder, expected_sql("stream_catalog_slices")
     )
 
 
+def test_a_late_mention_adds_one_row_to_the_live_catalog(spark, tmp_path, target, checkpoint):
+    events = "".join(tab_line(61, {0: event, 1: "20150831"}) + "\n" for event in range(1, 6))
+    folders = write_files(tmp_path / "events", {"1.export.csv": events}), str(tmp_path / "mentions")
+    for mentions in ({}, {"2.mentions.csv": tab_line(16, {0: 3})}):
+        write_files(tmp_path / "mentions", mentions)
+        news.start_catalog_updates(spark, *folders, target, checkpoint).awaitTermination()
+    assert Table.open(spark, target).read().count() == 6
+    assert rows(news.read_live_catalog(spark, target), "n_reports") == [(None,)] * 4 + [(1,)]
+
+
+@pytest.mark.parametrize("after_write", [1, 2])
+def test_alerts(spark, archive, target, checkpoint, after_write):
+    mentions = Replay(archive.mentions, "slice_ts")
+    with recorded_plans() as plans:
+        feed(
+            in_order(mentions),
+            lambda: alerts.start_corroboration_alerts(mentions.stream(), target, checkpoint),
+            crashing(Table, "append", after=True, on_call=after_write),
+        )
+    raised = alerts.read_alerts(spark, target)
+    assert_equals_sql(raised, archive.folder, expected_sql("stream_corroboration_alerts"))
+    assert plans and not any(re.search("Python|Pandas|Arrow", plan) for plan in plans)
+
+
 def test_an_alert_comes_with_the_fifth_outlet_and_never_again(spark, inbox, target, checkpoint):
     raised = []
     for hour, outlets in enumerate(
@@ -275,11 +325,14 @@ def test_a_lateness_limit_closes_old_hours(spark, inbox, target, checkpoint):
     assert rows(activity.read_event_post_counts(spark, target), "n_posts") == [(1,)] * 3
 
 
-def test_trending_links(spark, archive, target, checkpoint):
+@pytest.mark.parametrize("max_disorder_hours", [None, 1])
+def test_trending_links(spark, archive, target, checkpoint, max_disorder_hours):
     posts = Replay(archive.posts, "received_at")
     feed(
-        in_order(posts),
-        lambda: activity.start_trending_links(posts.stream(), target, checkpoint),
+        in_order(posts) if max_disorder_hours else shuffled_into(posts.path, archive.posts),
+        lambda: activity.start_trending_links(
+            posts.stream(), target, checkpoint, max_disorder_hours=max_disorder_hours
+        ),
         crashing(Table, "upsert", after=True),
     )
     ranking = activity.read_trending_links(spark, target)
