@@ -14,11 +14,6 @@ from storylink.operators.ranking import best_row, exact_quantiles
 from storylink.operators.skew import skew_join
 from storylink.scratch import materialize
 
-# The outlets of an event with more than this many are not tied to each other directly.
-_WIDELY_REPORTED = 32
-# The weight of one, in units small enough for edge weights to be whole numbers.
-_EVENT_WEIGHT = 10_000
-
 
 def _coverage(mentions: DataFrame) -> DataFrame:
     """One row per event and outlet: its number of reports and the time of its first."""
@@ -120,26 +115,14 @@ def outlet_communities(mentions: DataFrame) -> DataFrame:
 
 
 def _co_reporting(coverage: DataFrame) -> DataFrame:
-    """A graph in which an event ties each of its outlets to the rest with a total weight of one.
+    """A graph of outlets and events, with an edge per report, so no outlets are ever paired.
 
-    The few outlets of an ordinary event are tied directly. A widely reported event becomes a node
-    itself, tied to each of its outlets, so the graph stays linear in the number of reports.
+    An event with a single outlet ties it to no other, and is left out.
     """
-    wide = coverage.groupBy("event_id").count().where(F.col("count") > _WIDELY_REPORTED)
-    marked = skew_join(coverage, materialize(wide, "wide-events"), ["event_id"], "left")
-    through_event = marked.where(F.col("count").isNotNull()).select(
+    shared = coverage.groupBy("event_id").count().where(F.col("count") > 1)
+    reports = skew_join(coverage, shared, ["event_id"], "left_semi").select(
         F.col("node").alias("src"),
         F.xxhash64(F.lit("event"), "event_id").alias("dst"),
-        F.lit(_EVENT_WEIGHT).alias("weight"),
-    )
-    direct = (
-        marked.where(F.col("count").isNull())
-        .groupBy("event_id")
-        .agg(F.collect_list("node").alias("outlets"))
-        .withColumn("src", F.explode("outlets"))
-        .withColumn("dst", F.explode("outlets"))
-        .where(F.col("src") < F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.sum(F.floor(_EVENT_WEIGHT / (F.size("outlets") - 1))).alias("weight"))
+        F.lit(1).alias("weight"),
     )
-    return both_directions(direct.unionByName(through_event))
+    return both_directions(reports)

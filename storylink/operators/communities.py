@@ -5,6 +5,7 @@ the nodes of a smaller graph, until no move is worth making. Weights are integer
 is decided by a hash, so the result does not depend on how the rows are partitioned.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -12,15 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
-from storylink.scratch import materialize, materialize_measured
+from storylink.scratch import Workspace, materialize
 
-MAX_LEVELS = 12
-MAX_SWEEPS = 16
-# Sweeps stop once all possible moves together would add less modularity than this.
+# The search has converged once all possible moves together would add less modularity than this.
 MIN_GAIN = 0.005
 # If all nodes moved at once, neighbours would keep swapping communities.
-_MOVING_PERCENT = 75
-_MIN_MOVING_PERCENT = 20
+_MOVING_SHARE = 0.75
+_LOTS = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -32,10 +31,8 @@ class _Graph:
     hubs: HotKeys
 
     @classmethod
-    def of(cls, edges: DataFrame) -> "_Graph":
-        stored, measured = materialize_measured(
-            edges, "graph", total=F.sum("weight"), n_edges=F.count("*")
-        )
+    def of(cls, edges: DataFrame, work: Workspace) -> "_Graph":
+        stored, measured = work.hold_measured(edges, total=F.sum("weight"), n_edges=F.count("*"))
         hubs = find_hot_keys(stored, ["src"], measured["n_edges"])
         return cls(stored, measured["total"] or 1, hubs)
 
@@ -48,59 +45,64 @@ class _Graph:
         nodes = self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
         return nodes.withColumn("community", F.col("node"))
 
-    def merged(self, members: DataFrame) -> "_Graph":
+    def merged(self, members: DataFrame, work: Workspace) -> "_Graph":
         """The graph whose nodes are the communities of this one."""
         labels = members.select("node", "community")
         edges = self.look_up(self.edges, labels.toDF("src", "from"), "src")
         edges = self.look_up(edges, labels.toDF("dst", "to"), "dst")
         ends = [F.col("from").alias("src"), F.col("to").alias("dst")]
-        return _Graph.of(edges.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        return _Graph.of(edges.groupBy(*ends).agg(F.sum("weight").alias("weight")), work)
 
 
 def louvain(edges: DataFrame) -> DataFrame:
     """A ``community`` for each ``node``, from ``src``, ``dst`` and ``weight`` given both ways."""
-    finest = graph = _Graph.of(edges)
-    members = finest.each_alone()
-    for level in range(MAX_LEVELS):
-        moved = _move_nodes(graph, graph.each_alone(), level)
-        if moved is None:
-            break
-        merges = moved.select("node", "community").toDF("community", "merged")
-        followed = finest.look_up(members, merges, "community")
-        members = followed.select("node", "degree", F.col("merged").alias("community"))
-        graph = graph.merged(moved)
-    members = materialize(members, "communities")
-    # Whole groups were moved at the upper levels; now single nodes get a say again.
-    refined = _move_nodes(finest, members, MAX_LEVELS)
-    return (members if refined is None else refined).select("node", "community")
-
-
-def _move_nodes(graph: _Graph, members: DataFrame, level: int) -> DataFrame | None:
-    """The best grouping that some sweeps of moves reach, or None if the given one is best.
+    with Workspace(edges.sparkSession, "louvain") as work:
+        finest = graph = _Graph.of(edges, work)
+        members = work.hold(finest.each_alone())
+        for level in itertools.count():
+            moved = _move_nodes(graph, graph.each_alone(), level, work)
+            if moved is None:
+                break
+            merges = moved.select("node", "community").toDF("community", "merged")
+            followed = finest.look_up(members, merges, "community")
+            finished = [members, moved] if graph is finest else [members, moved, graph.edges]
+            members = work.hold(followed.withColumn("community", F.col("merged")).drop("merged"))
+            graph = graph.merged(moved, work)
+            work.release(*finished)
+        # Whole groups were moved at the upper levels; now single nodes get a say again.
+        refined = _move_nodes(finest, members, level + 1, work)
+        found = members if refined is None else refined
+        return materialize(found.select("node", "community"), "communities")
+
+
+def _move_nodes(graph: _Graph, members: DataFrame, level: int, work: Workspace) -> DataFrame | None:
+    """The grouping, held in ``work``, at which moves stop gaining; None if the given one is that.
 
     Moves that are good one by one can be bad together. Each sweep therefore also scores the
-    grouping that it starts from; after a loss the moves are made again, by half as many nodes.
+    grouping that it starts from; unless that is better, the moves are made again by half as many
+    nodes. A node that moves alone always gains, so the search cannot stall.
     """
-    best, best_fit, percent = None, -math.inf, _MOVING_PERCENT
-    for sweep in range(MAX_SWEEPS):
-        moves, measured = materialize_measured(
+    best, best_fit, share = None, -math.inf, _MOVING_SHARE
+    for sweep in itertools.count():
+        moves, measured = work.hold_measured(
             _best_moves(graph, members),
-            "moves",
             fit=F.round(F.zeroifnull(F.sum("fit")) / graph.total, 9),
             gain=F.zeroifnull(F.sum(F.col("best_fit") - F.col("fit"))) * 2 / graph.total,
+            n_willing=F.count_if(F.col("best") != F.col("community")),
         )
         if measured["fit"] > best_fit:
-            best, best_fit, choices = members if sweep else None, measured["fit"], moves
+            if best is not None:
+                work.release(best)
+            best, best_fit, n_willing = moves, measured["fit"], measured["n_willing"]
             if measured["gain"] < MIN_GAIN:
-                break
-        elif measured["fit"] < best_fit:
-            percent //= 2
-            if percent < _MIN_MOVING_PERCENT:
-                break
-        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(100))
-        community = F.when(lot < percent, F.col("best")).otherwise(F.col("community"))
-        members = choices.select("node", "degree", community.alias("community"))
-    return best
+                return best if sweep else None
+            share = min(1.5 * share, _MOVING_SHARE)
+        else:
+            work.release(moves)
+            share = max(share, 1 / n_willing) / 2
+        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(_LOTS))
+        community = F.when(lot < share * _LOTS, F.col("best")).otherwise(F.col("community"))
+        members = best.select("node", "degree", community.alias("community"))
 
 
 def _best_moves(graph: _Graph, members: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE)
     """
     members = materialize(members.dropna().distinct(), "set-members")
     popular_items = members.groupBy("item").count().where(F.col("count") > popular_above)
+    popular_items = popular_items.withColumn("item_no", F.monotonically_increasing_id())
     marked = skew_join(members, materialize(popular_items, "popular-items"), ["item"], "left")
     is_popular = F.col("count").isNotNull()
     # A kind is named by a 64-bit hash of its popular items; it is null for an owner without any.
@@ -34,8 +35,7 @@ def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE)
     owners = marked.groupBy("owner").agg(F.count("*").alias("size"), kind.alias("kind"))
     owners = materialize(owners, "set-owners")
     partners = owners.toDF("partner", "partner_size", "partner_kind")
-    kind_items = skew_join(marked.where(is_popular), owners, ["owner"]).select("item", "kind")
-    kind_overlaps = materialize(_kind_overlaps(kind_items.distinct()), "kind-overlaps")
+    kind_overlaps = _kind_overlaps(skew_join(marked.where(is_popular), owners, ["owner"]))
 
     offered = owners.join(_best_offers(kind_overlaps, partners, k), "kind").select(
         F.least("owner", "partner").alias("owner"), F.greatest("owner", "partner").alias("partner")
@@ -80,21 +80,34 @@ def _ordinary_pairs(members: DataFrame) -> DataFrame:
 
 
 def _kind_overlaps(kind_items: DataFrame) -> DataFrame:
-    """How many items each two kinds share, as a sparse matrix product in tiles of bounded size."""
-    n_tiles = F.ceil(F.count("*").over(Window.partitionBy("item")) / _TILE_SIZE)
+    """How many items each two kinds share; ``item_no`` numbers the items with few gaps.
+
+    A kind's items are bitmaps, so one comparison counts a block of 64 items. The kinds of a block
+    are compared in tiles of bounded size, each two in one order only.
+    """
+    n_tiles = F.ceil(F.count("*").over(Window.partitionBy("block")) / _TILE_SIZE)
     tiles = (
-        kind_items.withColumn("n_tiles", n_tiles)
-        .groupBy("item", "n_tiles", F.pmod("kind", "n_tiles").alias("tile"))
-        .agg(F.collect_list("kind").alias("kinds"))
-        .select("item", "tile", "kinds", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        kind_items.groupBy("kind", F.shiftright("item_no", 6).alias("block"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(item_no % 64))")).alias("bits"))
+        .withColumn("n_tiles", n_tiles)
+        .groupBy("block", "n_tiles", F.pmod("kind", "n_tiles").alias("tile"))
+        .agg(F.collect_list(F.struct("kind", "bits")).alias("kinds"))
+        .select("block", "tile", "kinds", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
     )
-    # Both sides carry both tile numbers, so the tile pairs of one item are spread over all tasks.
-    rows = tiles.toDF("item", "row", "kinds", "column")
-    columns = tiles.toDF("item", "column", "partner_kinds", "row")
-    return (
-        rows.join(columns.hint("merge"), ["item", "row", "column"])
-        .select(F.explode("kinds").alias("kind"), "partner_kinds")
-        .select("kind", F.explode("partner_kinds").alias("partner_kind"))
-        .groupBy("kind", "partner_kind")
-        .agg(F.count("*").alias("n_popular"))
+    # Both sides carry both tile numbers, so the tile pairs of one block are spread over all tasks.
+    rows = tiles.toDF("block", "row", "kinds", "column")
+    columns = tiles.toDF("block", "column", "partners", "row")
+    kind, partner = F.col("kind"), F.col("partner.kind")
+    shared = F.bit_count(F.col("bits").bitwiseAND(F.col("partner.bits")))
+    overlaps = materialize(
+        rows.join(columns.hint("merge"), ["block", "row", "column"])
+        .where(F.col("row") <= F.col("column"))
+        .select(F.inline("kinds"), "partners", (F.col("row") < F.col("column")).alias("apart"))
+        .withColumn("partner", F.explode("partners"))
+        .where((shared > 0) & (F.col("apart") | (kind <= partner)))
+        .groupBy(F.least(kind, partner).alias("low"), F.greatest(kind, partner).alias("high"))
+        .agg(F.sum(shared).alias("n_popular")),
+        "kind-overlaps",
     )
+    mirrored = overlaps.where(F.col("low") != F.col("high")).select("high", "low", "n_popular")
+    return overlaps.union(mirrored).toDF("kind", "partner_kind", "n_popular")

@@ -12,7 +12,9 @@ from storylink.analytics.outlets import outlet_communities
 from storylink.operators import graph, neighbours, similarity
 from storylink.operators.communities import louvain
 from storylink.plans import networks
+from storylink.scratch import shared_folder
 from storylink.sources.archive import NEWS_MENTIONS
+from storylink.sources.files import Folder
 from tests.support import frame, rows, sql_rows
 
 EDGES = "src bigint, dst bigint"
@@ -120,6 +122,31 @@ def test_outlet_communities_recover_regions_despite_a_story_that_all_report(spar
     assert groups(found) == set(map(frozenset, [*regions, chain, ["alone.example"]]))
 
 
+def test_one_more_outlet_on_every_event_leaves_the_communities_as_they_are(spark):
+    regions = [[f"{size}-{n}.example" for n in range(size)] for size in (32, 33)]
+    reports = [(event, outlet) for event in range(8) for outlet in regions[event % 2]]
+    reports += [(8, region[0]) for region in regions]
+    mentions = frame(spark, NEWS_MENTIONS, [{"event_id": e, "source_name": s} for e, s in reports])
+    found = rows(outlet_communities(mentions), "source_name", "community")
+    assert groups(found) == set(map(frozenset, regions))
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        graph.connected_components,
+        lambda edges: louvain(graph.both_directions(edges)),
+        lambda edges: graph.page_rank(edges.sparkSession.range(9).toDF("node"), edges, 0.3),
+    ],
+)
+def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark, search):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    chain = frame(spark, f"{EDGES}, weight bigint", [(n, n + 1, 1) for n in range(8)])
+    assert search(chain).count() == 9
+    assert before <= set(shared.names()) and len(shared.names()) == len(before) + 1
+
+
 @pytest.mark.parametrize("plan", [networks.outlet_influence_rank, networks.outlet_communities])
 def test_no_mentions_give_no_outlets(spark, empty_archive, plan):
     assert rows(plan(spark, empty_archive)) == []
