@@ -20,9 +20,9 @@ def words(text: Column | str) -> Column:
 
 
 def content_words(text: Column | str) -> Column:
-    """The words that can tell what a text is about: no links, handles, numbers or short words."""
+    """All words of a text in lower case, except those of its links and handles."""
     prose = F.regexp_replace(text, r"(?i:https?)://\S+|@\w+", " ")
-    return F.regexp_extract_all(F.lower(prose), F.lit(r"\p{L}{4,}"), 0)
+    return F.regexp_extract_all(F.lower(prose), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def pack(values: Column | str) -> Column:

@@ -1,103 +1,120 @@
 """The topics of the posts that cite news, and which topics surround each event.
 
 A single post is too short to show a topic, and reposts would count the same words over and over.
-So all posts that match an event are pooled into one document, which has each word once.
+So all posts that match an event are pooled into one document, which has each word once. The model
+has a bounded number of slots; words beyond those share slots, so none is left out for lack of room.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylink.functions.text import content_words
 from storylink.operators.matching import distinct_matches
-from storylink.scratch import materialize, materialize_measured
+from storylink.operators.ranking import number_sorted, top_k
+from storylink.operators.skew import skew_join
+from storylink.scratch import Workspace, materialize
 from storylink.session import shuffle_partitions
 
-VOCABULARY_SIZE = 50_000
+MAX_SLOTS = 1 << 17
+# The commonest words, up to this share of all uses of words, are the language's stop words.
+STOP_WORD_SHARE = 0.5
 WORDS_PER_TOPIC = 8
 # An event's lesser topics are listed if they have at least this share of its words.
 MIN_TOPIC_SHARE = 0.15
 
-# A word that is used for more than both this share and this number of events is a stop word.
-_STOP_WORD_SHARE = 0.05
-_STOP_WORD_EVENTS = 50
-_LONGEST_WORD = 60
 # Firm priors: under the sparse defaults, short documents lock into their random first topics.
 _TOPIC_PRIOR = 0.3
 _WORD_PRIOR = 0.5
-_UPDATES = 30
-_DOCUMENTS_PER_UPDATE = 4_000
+# Each pass draws as many documents as there are. One in 500 million is in none of 20 passes.
+_PASSES = 20
 
 
-def event_documents(posts: DataFrame, events: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per matched event, the vocabulary ``words`` of its posts; and the vocabulary.
+def event_topics(
+    posts: DataFrame,
+    events: DataFrame,
+    n_topics: int = 24,
+    stop_word_share: float = STOP_WORD_SHARE,
+    max_slots: int = MAX_SLOTS,
+) -> DataFrame:
+    """Each matched event's main topics: their ``share`` of its words, and their own ``top_words``.
 
-    The vocabulary is the most widespread words that link at least two events and are no stop
-    words. Its size is fixed, so no document outgrows it, however many posts an event has.
+    An event that shares no word with any other, stop words aside, gets one row with null for these.
     """
     matches = distinct_matches(posts, events, ["full_text"])
-    used, measured = materialize_measured(
-        matches.select("event_id", F.explode(content_words("full_text")).alias("word")).distinct(),
-        "event-words",
-        n_events=F.approx_count_distinct("event_id"),
-    )
-    most_events = max(_STOP_WORD_SHARE * measured["n_events"], _STOP_WORD_EVENTS)
-    is_telling = F.col("count").between(2, most_events) & (F.length("word") <= _LONGEST_WORD)
-    telling = used.groupBy("word").count().where(is_telling)
-    vocabulary = materialize(
-        telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word"), "vocabulary"
-    )
-    documents = (
-        used.join(F.broadcast(vocabulary), "word")
-        .repartition(shuffle_partitions(posts.sparkSession), "event_id")
-        .groupBy("event_id")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+    with Workspace(posts.sparkSession, "topics") as work:
+        word = F.explode_outer(content_words("full_text")).alias("word")
+        used = work.hold(matches.select("event_id", word).distinct())
+        matched = used.select("event_id").distinct()
+        linking = _linking_words(used.dropna(), stop_word_share, work)
+        vocabulary, n_words = work.hold_counted(linking)
+        if not n_words:
+            raise ValueError("the matched posts share no words to learn topics from")
+        telling = work.hold(skew_join(used, vocabulary, ["word"]))
+        documents = work.hold(_documents(telling, min(n_words, max_slots)))
+        shares = work.hold(_topic_shares(documents, n_topics))
+        named = shares.join(_top_words(telling, shares), "topic_no")
+        listed = matched.join(named, "event_id", "left")
+        return materialize(listed.select("event_id", "topic_no", "share", "top_words"), "topics")
+
+
+def _linking_words(used: DataFrame, stop_word_share: float, work: Workspace) -> DataFrame:
+    """The words of two events or more that are no stop words, numbered from the commonest on."""
+    counts = work.hold(used.groupBy("word").count())
+    # Among n uses there are at most the square root of 2n different counts, so one task adds them.
+    uses = counts.groupBy("count").agg(F.sum("count").alias("uses"))
+    commonest_first = Window.orderBy(F.desc("count"))
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.sum("uses").over(commonest_first) / F.sum("uses").over(whole)
+    ordinary = uses.withColumn("reached", reached).where(F.col("reached") > stop_word_share)
+    linking = counts.where(F.col("count").between(2, ordinary.agg(F.max("count")).first()[0] or 0))
+    return number_sorted(linking, [F.desc("count"), "word"], "word_no", work).drop("count")
+
+
+def _documents(used: DataFrame, n_slots: int) -> DataFrame:
+    """Each event's words as ``features``; however many posts it has, it fills at most all slots."""
+    slots = F.collect_set((F.col("word_no") % n_slots).cast("string"))
+    sets = (
+        used.groupBy("event_id")
+        .agg(slots.alias("slots"))
+        .repartition(shuffle_partitions(used.sparkSession), F.hash("event_id"))
+        .sortWithinPartitions("event_id")
     )
-    words = sorted(row.word for row in vocabulary.collect())
-    return materialize(documents, "event-documents"), words
+    numbers = [str(slot) for slot in range(n_slots)]
+    counter = CountVectorizerModel.from_vocabulary(numbers, "slots", "features")
+    return counter.transform(sets).select("event_id", "features", F.size("slots").alias("n_words"))
 
 
-def learn_topics(documents: DataFrame, vocabulary: list[str], n_topics: int) -> PipelineModel:
-    """Fit latent Dirichlet allocation in mini-batches that add up to at least one whole pass."""
-    if not vocabulary:
-        raise ValueError("the matched posts share no words to learn topics from")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+def _topic_shares(documents: DataFrame, n_topics: int) -> DataFrame:
+    """Fit latent Dirichlet allocation to all documents, and list the main topics of each."""
     learner = LDA(
         k=n_topics,
-        maxIter=_UPDATES,
-        subsamplingRate=min(0.5, max(_DOCUMENTS_PER_UPDATE / documents.count(), 1 / _UPDATES)),
+        maxIter=_PASSES,
+        subsamplingRate=1.0,
         docConcentration=[_TOPIC_PRIOR],
         topicConcentration=_WORD_PRIOR,
         optimizeDocConcentration=False,
         learningOffset=1.0,
         seed=0,
     )
-    return PipelineModel([counter, learner.fit(counter.transform(documents))])
-
-
-def event_topics(posts: DataFrame, events: DataFrame, n_topics: int = 24) -> DataFrame:
-    """Each event's main topics: their ``share`` of its words, and their own ``top_words``."""
-    documents, vocabulary = event_documents(posts, events)
-    model = learn_topics(documents, vocabulary, n_topics)
-    labels = [
-        " ".join(vocabulary[place] for place in topic.termIndices)
-        for topic in sorted(model.stages[-1].describeTopics(WORDS_PER_TOPIC).collect())
-    ]
     # The model's weights include the prior. Without it, they say how the words themselves divide.
-    n_words = F.size("words")
+    n_words = F.col("n_words")
     share = (F.col("weight") * (n_words + n_topics * _TOPIC_PRIOR) - _TOPIC_PRIOR) / n_words
     return (
-        model.transform(documents)
+        learner.fit(documents)
+        .transform(documents)
         .withColumn("weights", vector_to_array("topicDistribution"))
         .select("*", F.posexplode("weights").alias("topic_no", "weight"))
         .where((share >= MIN_TOPIC_SHARE) | (F.col("weight") == F.array_max("weights")))
-        .select(
-            "event_id",
-            "topic_no",
-            share.alias("share"),
-            F.lit(labels)[F.col("topic_no")].alias("top_words"),
-        )
+        .select("event_id", "topic_no", share.alias("share"))
     )
+
+
+def _top_words(used: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each topic, the words that its events use most."""
+    weights = skew_join(used, shares, ["event_id"]).groupBy("topic_no", "word").sum("share")
+    best = top_k(weights, ["topic_no"], [F.round("sum(share)", 6).desc(), "word"], WORDS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    return best.groupBy("topic_no").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storylink.functions.times import HOUR, shift_time
 from storylink.models import forecasts, lifecycles, post_topics, text_linking
-from storylink.operators.matching import match_normalized_urls
+from storylink.operators.matching import distinct_matches, match_normalized_urls
 from storylink.plans import models
 from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
 from tests.support import at, day, frame, rows, sql_rows
@@ -131,12 +131,15 @@ def test_text_linker_finds_the_events_of_unseen_posts(archive, tmp_path):
     linked = text_linking.link_by_text(
         unseen.select("post_id", "post_date", "words"), str(tmp_path)
     )
-    found = rows(linked, "post_id", "event_id", "probability")
+    assert rows(linked, "post_id") == rows(unseen, "post_id")
+    found = rows(linked.dropna(), "post_id", "event_id", "probability")
     assert sum(truth[post] == event for post, event, _ in found) / len(truth) > 0.75
     assert np.mean([truth[post] == event for post, event, chance in found if chance > 0.5]) > 0.9
 
 
-def test_text_linker_agrees_with_the_respelled_links_that_it_cannot_use(spark, archive):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_text_linker_agrees_with_the_respelled_links_that_it_cannot_use(spark, data_dir, scale):
+    archive = Archive(spark, str(data_dir / scale))
     respelled = match_normalized_urls(archive.posts, archive.events)
     linked = models.link_posts_by_text(spark, archive.folder)
     both = rows(
@@ -147,7 +150,7 @@ def test_text_linker_agrees_with_the_respelled_links_that_it_cannot_use(spark, a
     assert len(both) > 200 and np.mean([found == true for found, true in both]) > 0.8
 
 
-def test_text_linker_keeps_to_the_lookback_and_skips_empty_texts(spark, tmp_path):
+def test_text_linker_keeps_to_the_lookback_and_gives_null_without_evidence(spark, tmp_path):
     # The articles and posts are made up.
     titles = {1: "harbour-bridge-closed", 2: "harbour-festival-opens"}
     urls = {event: f"http://a.example/{title}" for event, title in titles.items()}
@@ -169,7 +172,27 @@ def test_text_linker_keeps_to_the_lookback_and_skips_empty_texts(spark, tmp_path
     texts = text_linking.labelled_texts(frame(spark, SOCIAL_POSTS, linked + unlinked * 2), events)
     text_linking.train_text_linker(texts, events, str(tmp_path))
     found = text_linking.link_by_text(texts.where(F.col("event_id").isNull()), str(tmp_path))
-    assert rows(found, "post_id", "event_id") == [(100, 1)]
+    assert rows(found, "post_id", "event_id") == [(100, 1), (101, None), (102, None), (103, None)]
+
+
+def test_text_linker_finds_an_event_that_leads_on_none_of_its_short_words(spark, tmp_path):
+    # The articles and posts are made up. Each word of event 0 is used more for another event.
+    titles = ["eu oil tax", "eu vote day", "oil rig fire", "tax cut bill"]
+    titles += [f"w{n} w{(n + 1) % 40} w{(n + 7) % 40}" for n in range(40)]
+    urls = [f"http://a.example/{title.replace(' ', '-')}" for title in titles]
+    noon, chance = at("2015-08-01 12:00"), random.Random(0)
+    events = [{"event_id": n, "event_date": noon.date(), "url": url} for n, url in enumerate(urls)]
+    cited = [0] * 3 + list(range(1, len(titles))) * 5
+    posts = [
+        (n, noon, [urls[event]], " ".join(chance.sample(titles[event].split(), 3)))
+        for n, event in enumerate(cited)
+    ]
+    events = frame(spark, NEWS_EVENTS, events)
+    posts = frame(spark, SOCIAL_POSTS, [*posts, (-1, noon, [], "Tax on oil in EU")])
+    texts = text_linking.labelled_texts(posts, events)
+    text_linking.train_text_linker(texts, events, str(tmp_path))
+    found = text_linking.link_by_text(texts.where(F.col("event_id").isNull()), str(tmp_path))
+    assert rows(found, "post_id", "event_id") == [(-1, 0)]
 
 
 def test_topics_recover_the_site_sections_that_the_model_never_sees(spark, data_dir):
@@ -180,6 +203,9 @@ def test_topics_recover_the_site_sections_that_the_model_never_sees(spark, data_
     topics = (
         models.post_topics(spark, archive.folder).join(sections.distinct(), "event_id").toPandas()
     )
+    matched = distinct_matches(archive.posts, archive.events).select("event_id").distinct()
+    assert topics.event_id.nunique() == matched.count()
+    topics = topics.dropna(subset=["topic_no"])
     assert topics.groupby("event_id").share.sum().between(0, 1 + 1e-6).all()
     main = topics.loc[topics.groupby("event_id").share.idxmax()]
     in_commonest_section = main.groupby(["topic_no", "section"]).size().groupby("topic_no").max()
@@ -187,23 +213,24 @@ def test_topics_recover_the_site_sections_that_the_model_never_sees(spark, data_
 
 
 def test_topics_separate_two_vocabularies_and_ignore_odd_posts(spark):
-    # The posts are made up: each has four words from the theme of its event.
+    # The posts are made up: each has four words from the theme of its event, and stop words.
     themes = [
-        "goal match league striker coach season keeper final".split(),
-        "vote ballot senate mayor party poll cabinet debate".split(),
+        "goal match league striker coach cup keeper final".split(),
+        "vote ballot senate mayor party eu cabinet debate".split(),
     ]
     chance, noon = random.Random(0), at("2015-08-01 12:00")
     events = [{"event_id": n, "event_date": noon.date(), "url": f"u{n}"} for n in range(121)]
-    posts = [(n, noon, [f"u{n}"], " ".join(chance.sample(themes[n % 2], 4))) for n in range(120)]
+    texts = [" of the in a ".join(chance.sample(themes[n % 2], 4)) for n in range(120)]
+    posts = [(n, noon, [f"u{n}"], text) for n, text in enumerate(texts)]
     odd = [
         (200, noon, ["u120"], None),
         (201, noon, ["u120"], "@goal http://vote.example 😀"),
         (202, None, ["u0"], "vote ballot senate"),
         (203, noon, None, "vote ballot senate"),
     ]
-    found = post_topics.event_topics(
-        frame(spark, SOCIAL_POSTS, posts + posts[:5] + odd), frame(spark, NEWS_EVENTS, events), 2
-    )
+    all_posts = frame(spark, SOCIAL_POSTS, posts + posts[:5] + odd)
+    found = post_topics.event_topics(all_posts, frame(spark, NEWS_EVENTS, events), 2)
+    assert rows(found.where(F.isnull("topic_no"))) == [(120, None, None, None)]
     main = rows(found.where(F.col("share") > 0.5), "event_id", "top_words")
     assert [event for event, _ in main] == list(range(120))
     assert all(set(words.split()) == set(themes[event % 2]) for event, words in main)
