@@ -19,7 +19,7 @@ def doc_id() -> Column:
 
 
 def row_key() -> Column:
-    """What a finding is joined back on. It is never null, and tells apart texts that share an id."""
+    """What a finding is joined back on. It is never null, and tells apart texts of one id."""
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 

@@ -125,7 +125,7 @@ def _integrate(schedules: DataFrame) -> DataFrame:
 
 
 def _words_per_weight(sources: DataFrame, supply: Column, budget: float) -> float:
-    """Raise the words per unit of weight until the sources, each up to its supply, fill the budget."""
+    """Raise the words per weight until the sources, each up to its supply, fill the budget."""
     level = 0.0
     weighted = sources.where(F.col("weight") > 0)
     while True:

@@ -99,7 +99,7 @@ class Encoder:
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Between texts, before the space that opens a word, and between a letter and a clause's end."""
+    """Between texts, before the space that opens a word, and after a clause's last letter."""
     opens_word = (data[:-1] == ord(" ")) & ~_MAYBE_WHITE_SPACE.take(data[1:])
     opens_word[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False
     ends_clause = _LETTERS.take(data[:-1]) & _AFTER_WORD.take(data[1:])

@@ -84,7 +84,8 @@ def read_duplicate_groups(spark: SparkSession, target: str) -> DataFrame:
     Returns ``doc_id``, ``file``, ``row``, ``digest``, ``group_size``, the group's smallest id as
     ``keep_id``, and ``kept``, which is true for exactly one row of each group.
     """
-    rows = Table.open(spark, target).read().withColumn("group", F.struct("digest", "colliding_text"))
+    group = F.struct("digest", "colliding_text")
+    rows = Table.open(spark, target).read().withColumn("group", group)
     precedence = F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "file", "row")
     groups = rows.groupBy("group").agg(
         F.min(precedence).alias("keeper"), F.count("*").alias("group_size")
@@ -115,7 +116,7 @@ def _judge(rows: DataFrame, source: str, work: Workspace) -> DataFrame:
     is_hit = (F.col("file") != F.col("first.file")) | (F.col("row") != F.col("first.row"))
     matched = work.hold(skew_join(arrivals, firsts, ["digest"], hot=hot))
     hits = matched.where(is_hit)
-    wanted = hits.select("doc_id", "file", "row", "digest", F.lit(True).alias("is_hit")).unionByName(
+    wanted = hits.select(*arrivals.columns, F.lit(True).alias("is_hit")).unionByName(
         hits.select("first.*", "digest", F.lit(False).alias("is_hit")).distinct()
     )
     texts = work.hold(_fetch(wanted, source, work))

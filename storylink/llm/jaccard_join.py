@@ -31,6 +31,7 @@ from storylink.scratch import Workspace, materialize
 # Candidates are compared in tiles with about this many sets on each side, or fewer long ones.
 TILE_SETS = 512
 _SHINGLES_PER_SET = 512
+_SETS = "digest binary, first_id bigint, n_rows bigint, text string, size bigint, n_bands bigint"
 _SEGMENTS = {"signature": "bigint", "home": "boolean", "needed": "int"}
 _INDEX = {**_SEGMENTS, "n_segments": "int", "segment": "int", "whole": "boolean"}
 
@@ -114,10 +115,7 @@ def _distinct_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.first("text").alias("text"),
         )
-        .mapInArrow(
-            measure,
-            "digest binary, first_id bigint, n_rows bigint, text string, size bigint, n_bands bigint",
-        )
+        .mapInArrow(measure, _SETS)
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
@@ -176,6 +174,11 @@ def _links(
     return first_links.unionByName(other_links)
 
 
+def _list_of(whole: Column) -> Column:
+    """A signature has two inverted lists: one of whole subsets, and one of deletions."""
+    return F.xxhash64("signature", whole)
+
+
 def _list_members(sets: DataFrame, n_sets: int, shingling: Shingling, work: Workspace) -> DataFrame:
     """For each inverted ``list`` that is probed, the sets ``probing`` it and those posted in it."""
     index = work.hold(_signatures(sets, shingling, deletions=True))
@@ -191,7 +194,7 @@ def _list_members(sets: DataFrame, n_sets: int, shingling: Shingling, work: Work
     work.release(index)
     probes = work.hold(_allocate(shared))
     postings = shared.select(
-        F.xxhash64("signature", whole).alias("list"),
+        _list_of(whole).alias("list"),
         "set_id",
         F.sum(F.when(whole, F.col("n_whole") / F.col("n_segments")).otherwise(0))
         .over(Window.partitionBy("set_id", "home"))
@@ -221,9 +224,9 @@ def _allocate(shared: DataFrame) -> DataFrame:
         .groupBy("set_id", "segment", (2 * F.col("n_segments") - F.col("needed")).alias("spare"))
         .agg(
             F.sum(F.when(whole, F.col("n_whole") - 1).otherwise(0)).alias("cost_1"),
-            F.collect_list(F.when(whole, F.xxhash64("signature", whole))).alias("lists_1"),
+            F.collect_list(F.when(whole, _list_of(whole))).alias("lists_1"),
             F.sum(n_opposite).alias("cost_2"),
-            F.collect_list(F.when(n_opposite > 0, F.xxhash64("signature", ~whole))).alias("lists_2"),
+            F.collect_list(F.when(n_opposite > 0, _list_of(~whole))).alias("lists_2"),
         )
     )
     # A second point is never cheaper than the first, so it is never spent without it.
@@ -256,7 +259,7 @@ def _families(anchors: DataFrame, components: DataFrame, n_sets: int) -> DataFra
 def _open_meetings(members: DataFrame, hot: HotKeys) -> DataFrame:
     """Per two families, the sets of each that meet the other in a list, unless linked already."""
     family, other = F.col("family"), F.col("other")
-    opposite = members.select("list", F.col("probing").alias("other_probing"), family.alias("other"))
+    opposite = members.select("list", "probing", "family").toDF("list", "other_probing", "other")
     is_open = (F.col("probing") != F.col("other_probing")) & ((family != other) | ~family["inside"])
     met = skew_join(members, opposite.distinct(), ["list"], condition=is_open, hot=hot)
     return met.select(

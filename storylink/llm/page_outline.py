@@ -160,7 +160,8 @@ class Outline:
             # An inline element cannot end the block around it.
             lowest = 0 if tag in _BLOCKS else self._open[-1][2]
             places = range(len(self._open) - 1, lowest, -1)
-            self._close_from(next((at for at in places if self._open[at][0] == tag), len(self._open)))
+            matching = (at for at in places if self._open[at][0] == tag)
+            self._close_from(next(matching, len(self._open)))
 
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:

@@ -117,7 +117,8 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Stream the documents, and tell for each which one stays of those that equal it."""
     target, checkpoint = new_path(spark, "verdicts"), new_path(spark, "dedup-state")
-    start_exact_dedup(spark, f"{corpus_dir}/documents.parquet", target, checkpoint).awaitTermination()
+    source = f"{corpus_dir}/documents.parquet"
+    start_exact_dedup(spark, source, target, checkpoint).awaitTermination()
     return read_duplicate_groups(spark, target).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )

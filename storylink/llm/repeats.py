@@ -53,7 +53,8 @@ def repeated_spans(
         orderly = sized_join(variants, crowded, 32 * n_crowded, ["group"], "left_anti")
         spans.append(_compare(orderly, min_bytes))
         stripe = -(-stripe // _SPLIT_FACTOR)
-        pieces = _stripes(sized_join(variants, crowded, 32 * n_crowded, ["group"]), stripe, min_bytes)
+        to_split = sized_join(variants, crowded, 32 * n_crowded, ["group"])
+        pieces = _stripes(to_split, stripe, min_bytes)
 
 
 def _group(stripe: int, min_bytes: int, head_bytes: int) -> Column:
@@ -65,7 +66,7 @@ def _group(stripe: int, min_bytes: int, head_bytes: int) -> Column:
 
 
 def _stripes(pieces: DataFrame, stripe: int, min_bytes: int) -> DataFrame:
-    """Cut each piece so that all windows of a part have their lead in one multiple of ``stripe``."""
+    """Cut each piece wherever the lead of its windows passes a multiple of ``stripe``."""
     lead, floor = F.col("lead"), F.col("floor")
     last_lead = lead - (F.length("context") - min_bytes)
     floors = F.sequence(last_lead - last_lead % stripe, lead, F.lit(stripe))

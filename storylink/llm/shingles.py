@@ -126,7 +126,7 @@ class Shingling:
         """Who takes part in which band, and whether at home. A pair meets in the smaller's band."""
         filled = np.flatnonzero(sizes)
         least_partner = -(-sizes[filled] * self.threshold.numerator // self.threshold.denominator)
-        own, lowest = np.searchsorted(self._band_starts, [sizes[filled], least_partner], "right") - 1
+        own, lowest = self._band_starts.searchsorted([sizes[filled], least_partner], "right") - 1
         members = np.concatenate([filled, filled[lowest < own]])
         bands = np.concatenate([own, lowest[lowest < own]])
         return members, bands, np.arange(len(members)) < len(filled)

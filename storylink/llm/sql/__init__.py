@@ -1,4 +1,4 @@
-"""What the plans with a fixed result must return, in plain SQL for DuckDB over a corpus's tables."""
+"""What the plans with a fixed result must return, in plain SQL for DuckDB over a corpus."""
 
 from pathlib import Path
 

@@ -77,7 +77,8 @@ def _outline(pages: DataFrame) -> DataFrame:
 
     site = F.lower(F.regexp_extract("url", _HOST, 1)).alias("site")
     located = pages.select(F.col("page_id").cast("long"), "url", "html", site)
-    return located.mapInArrow(parse, _OUTLINES).withColumn("page_no", F.monotonically_increasing_id())
+    outlines = located.mapInArrow(parse, _OUTLINES)
+    return outlines.withColumn("page_no", F.monotonically_increasing_id())
 
 
 def _outline_page(page_id: int | None, url: str | None, html: str | None, site: str | None) -> dict:
@@ -152,7 +153,7 @@ def _judge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _noisy_nodes(nodes: list[dict]) -> list[bool]:
-    """For each node of a page, whether its text is removed. The root is on all pages of the site."""
+    """For each node of a page, whether its text goes. The root is on all pages of the site."""
     most_entropy = math.log(max(nodes[0]["n_pages"], 2))
     novelty = [max(1 - node["spread"] / most_entropy, 0) for node in nodes]
     information = [new * node["plain_chars"] for new, node in zip(novelty, nodes)]

@@ -103,7 +103,9 @@ def train_toxicity_model(
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
         verdicts, n_verdicts = work.hold_counted(
-            labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
+            labels.dropna(subset=["doc_id", "toxic"])
+            .groupBy(doc_id())
+            .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         )
         texts = docs.select(doc_id(), text_or_empty().alias("text"))
         labelled, totals = work.hold_measured(

@@ -38,7 +38,8 @@ def items() -> list[tuple]:
     sizes = [*range(1, 13), 30, 30, 80]
     made = [(n, prose(("item", n), size)) for n, size in enumerate(sizes)]
     repetitive = [(20, prose("few words", 40, 2)), (21, "la " * 14), (22, "Ünï cödé İ")]
-    return [*made, *repetitive, made[-1], (100, made[-2][1]), (None, "no id"), (23, None), (24, "?!")]
+    odd = [made[-1], (100, made[-2][1]), (None, "no id"), (23, None), (24, "?!")]
+    return [*made, *repetitive, *odd]
 
 
 @pytest.fixture(scope="module")
@@ -48,15 +49,16 @@ def records(items) -> list[tuple]:
     def quote() -> str:
         words = (chance.choice(items)[1] or "").split(" ")
         first = chance.choice([0, chance.randrange(len(words))])
-        quoted = chance.choice([" ", ", ", "_\n"]).join(words[first : first + chance.randrange(8, 25)])
-        return f"{quoted.replace('w', chance.choice('wW'))} {prose(chance.random(), chance.randrange(3))}"
+        end, filler = first + chance.randrange(8, 25), prose(chance.random(), chance.randrange(3))
+        quoted = chance.choice([" ", ", ", "_\n"]).join(words[first:end])
+        return f"{quoted.replace('w', chance.choice('wW'))} {filler}"
 
     made = [(n, " ".join(quote() for _ in range(n % 4))) for n in range(300)]
     return [*made, (300, "la " * 500), (301, prose("other", 3_000, 2)), *odd_documents()]
 
 
 @pytest.mark.parametrize("window_words, gram_words", [(10, 5), (13, 2), (4, 4)])
-def test_every_shared_window_is_found_without_python(spark, records, items, window_words, gram_words):
+def test_every_shared_window_is_found_in_the_jvm(spark, records, items, window_words, gram_words):
     docs, benchmark = documents(spark, records), documents(spark, items, ITEMS)
     with recorded_plans() as plans:
         found = find_contamination(docs, benchmark, window_words, gram_words)

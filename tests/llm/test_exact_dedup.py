@@ -1,4 +1,4 @@
-"""The deduplicating stream over several deliveries, with restarts, a crash and colliding digests."""
+"""The deduplicating stream over several deliveries, with restarts, a crash and collisions."""
 
 import collections
 import re

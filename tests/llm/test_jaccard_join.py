@@ -34,7 +34,7 @@ def brute_force(records: list[tuple], shingling: Shingling) -> collections.Count
 
 
 def drifting_families() -> list[tuple]:
-    """Texts of many sizes, each an edit of an earlier one, so that many pairs lie near the limit."""
+    """Texts of many sizes, each an edit of an earlier one, so many pairs lie near the limit."""
     chance, texts = random.Random(2), []
     for size in [1, 2, 3, 4, 6, 9, 13, 19, 27, 40, 41, 60, 62, 93, 140, 400] * 2:
         family = [prose(len(texts), size, chance.choice([12, 5_000])).split()]
@@ -42,7 +42,8 @@ def drifting_families() -> list[tuple]:
             words = list(chance.choice(family))
             for _ in range(1 + chance.randrange(1 + size // 25)):
                 at = chance.choice([0, len(words), chance.randrange(len(words) + 1)])
-                words[at : at + chance.randrange(3)] = prose(chance.random(), chance.randrange(3), 30).split()
+                new = prose(chance.random(), chance.randrange(3), 30).split()
+                words[at : at + chance.randrange(3)] = new
             family.append(words)
         texts += [chance.choice([" ", "\n"]).join(words) for words in family]
     chance.shuffle(texts)

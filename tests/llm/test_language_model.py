@@ -31,7 +31,7 @@ def exact_scores(training: list[tuple], text: str | None, order: int) -> tuple:
     def grams(own: str | None) -> list[list[tuple]]:
         tokens = [END, *words_of(own), END]
         ends = range(2, len(tokens) + 1)
-        return [[tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)] for end in ends]
+        return [[tuple(tokens[e - n : e]) for n in range(1, min(order, e) + 1)] for e in ends]
 
     counts = collections.Counter(g for _, own, *_ in training for at in grams(own) for g in at)
     word_counts = [count for gram, count in counts.items() if len(gram) == 1]

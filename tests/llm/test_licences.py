@@ -55,7 +55,7 @@ def test_the_size_bounds_lose_no_match(spark, threshold):
     def matches(words: list[str]) -> bool:
         spans = itertools.combinations(range(len(words) + 1), 2)
         passages = (set(itertools.pairwise(words[first:end])) for first, end in spans)
-        return any(2 * len(own & wanted) / (len(own) + len(wanted)) >= threshold for own in passages)
+        return any(2 * len(own & wanted) / len([*own, *wanted]) >= threshold for own in passages)
 
     options = {"templates": [("T", " ".join(template))], "threshold": threshold}
     found = scanned(spark, map(" ".join, texts), **options).dropna(subset=["licence"])
@@ -68,4 +68,5 @@ def test_odd_rows_and_no_rows(spark):
     assert rows(found, "licence", "dice") == [(None, None)] * len(odd_documents())
     assert plan_text(scanned(spark, ["a"])).count("Exchange") == 1
     assert rows(scanned(spark, [])) == []
-    assert rows(scanned(spark, ["All rights reserved. " * 2_000]), "matches.first_word") == [((0,),)]
+    endless = scanned(spark, ["All rights reserved. " * 2_000])
+    assert rows(endless, "matches.first_word") == [((0,),)]

@@ -80,10 +80,11 @@ def test_no_pages_give_no_texts(spark):
 
 
 TAGS = "p div nav a li td h1 span button main script".split()
+SOUP = [*"x <>&\"'", "<!--", *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"x <>&\"'", "<!--", *(f"<{s}{t}>" for t in TAGS for s in ("", "/"))])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_tree(pieces):
     page = Outline("site", "".join(pieces))
     assert all(node.parent < number for number, node in enumerate(page.nodes))

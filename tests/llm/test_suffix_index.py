@@ -14,7 +14,9 @@ from tests.support import crashing, recorded_plans
 
 def brute_force(records: list[tuple], min_bytes: int) -> collections.Counter:
     texts = [(text or "").encode() for _, text, *_ in records]
-    windows = [[text[at : at + min_bytes] for at in range(len(text) - min_bytes + 1)] for text in texts]
+    windows = [
+        [text[at : at + min_bytes] for at in range(len(text) - min_bytes + 1)] for text in texts
+    ]
     counts = collections.Counter(window for own in windows for window in own)
     expected = collections.Counter()
     for (doc_id, *_), text, own in zip(records, texts, windows):
@@ -23,7 +25,8 @@ def brute_force(records: list[tuple], min_bytes: int) -> collections.Counter:
             if counts[window] > 1:
                 removed[at : at + min_bytes] = b"\x01" * min_bytes
         spans = tuple(run.span() for run in re.finditer(b"\x01+", removed))
-        expected[doc_id, len(text), spans, bytes(b for b, gone in zip(text, removed) if not gone)] += 1
+        kept = bytes(value for value, is_gone in zip(text, removed) if not is_gone)
+        expected[doc_id, len(text), spans, kept] += 1
     return expected
 
 

@@ -51,11 +51,11 @@ def test_encoding_word_by_word_gives_the_ids_of_running_text(tokenizer, texts):
     ]
 
 
-@pytest.mark.parametrize("sequence_length, end_id", [(7, END_ID), (2_048, 70_000)])
-def test_odd_documents_come_back_in_id_order(spark, toy_tokenizer, tmp_path, sequence_length, end_id):
+@pytest.mark.parametrize("length, end_id", [(7, END_ID), (2_048, 70_000)])
+def test_odd_documents_come_back_in_id_order(spark, toy_tokenizer, tmp_path, length, end_id):
     records = [(n, prose(n, n % 9), "a") for n in range(200)] + odd_documents()
     target = str(tmp_path / "with space")
-    write_token_files(documents(spark, records), target, toy_tokenizer, end_id, False, sequence_length)
+    write_token_files(documents(spark, records), target, toy_tokenizer, end_id, False, length)
     stored = stored_ids(spark, target)
     expected = [(doc_id, encoded(toy_tokenizer, text, end_id)) for doc_id, text, _ in records]
     assert sorted(stored, key=repr) == sorted(expected, key=repr)
