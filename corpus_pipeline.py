@@ -29,7 +29,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, plans.read_table(spark, sf_dir, "benchmark"))
 
 
