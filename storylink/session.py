@@ -13,6 +13,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch or a step of a loop generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every plan is rendered for the event log each time it adapts; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
