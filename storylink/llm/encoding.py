@@ -19,7 +19,7 @@ from storylink.llm.arrays import bounds_of, sorted_distinct, to_binary, to_bytes
 MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_LENGTH = 64
 _WORDS_PER_CALL = 512
-_CLAUSE_ENDS = ".,;:!?\n"
+_WORD_ENDS = " .,;:!?\n"
 
 
 def _byte_set(values: bytes) -> np.ndarray:
@@ -27,9 +27,9 @@ def _byte_set(values: bytes) -> np.ndarray:
 
 
 _LETTERS = _byte_set(string.ascii_letters.encode())
-_AFTER_WORD = _byte_set(_CLAUSE_ENDS.encode())
-# ASCII controls and the space, and the first bytes of all other white space in UTF-8.
-_MAYBE_WHITE_SPACE = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+_AFTER_WORD = _byte_set(_WORD_ENDS.encode())
+# Neither white space, whose first bytes in UTF-8 are listed last, nor an added token begins so.
+_OPENERS = ~_byte_set(string.punctuation.encode() + bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
 
 def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
@@ -46,7 +46,8 @@ def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
-            or set(token["content"]) & set(" " + _CLAUSE_ENDS)
+            or token["content"][0] not in string.punctuation
+            or set(token["content"]) & set(_WORD_ENDS)
             for token in settings["added_tokens"]
         )
     )
@@ -99,9 +100,9 @@ class Encoder:
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Between texts, before the space that opens a word, and after a clause's last letter."""
-    opens_word = (data[:-1] == ord(" ")) & ~_MAYBE_WHITE_SPACE.take(data[1:])
+    """Between texts, before the space that opens a word, and after a word's last letter."""
+    opens_word = (data[:-1] == ord(" ")) & _OPENERS.take(data[1:])
     opens_word[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False
-    ends_clause = _LETTERS.take(data[:-1]) & _AFTER_WORD.take(data[1:])
-    cuts = [bounds, np.flatnonzero(opens_word), np.flatnonzero(ends_clause) + 1]
+    ends_word = _LETTERS.take(data[:-1]) & _AFTER_WORD.take(data[1:])
+    cuts = [bounds, np.flatnonzero(opens_word), np.flatnonzero(ends_word) + 1]
     return sorted_distinct(np.concatenate(cuts))
