@@ -37,8 +37,8 @@ ORDER = 2
 MAX_BROADCAST_BYTES = 256 << 20
 _MIN_SHARDS = 256
 _TEXT_BYTES_PER_SHARD = 16 << 20
-_COUNTING_BLOCK_BYTES = 8 << 20
-_SCORING_BLOCK_BYTES = 2 << 20
+_COUNTING_BLOCK_BYTES = 2 << 20
+_SCORING_BLOCK_BYTES = 1 << 20
 # The token that ends a text. As a history it also stands for the start of one.
 _BOUNDARY = GOLDEN
 # What the baseline adds to every word's count.
