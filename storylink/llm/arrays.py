@@ -38,6 +38,19 @@ def blocks(
             yield batch[rows]
 
 
+def groups(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[tuple[object, Iterator[pa.RecordBatch]]]:
+    """Each value of a column that a task's rows are sorted by, with its rows in bounded pieces."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+            yield from (batch[first:end] for first, end in itertools.pairwise([0, *ends]))
+
+    return itertools.groupby(runs(), lambda run: run[column][0].as_py())
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours begins."""
     changes = np.ones(len(values), bool)

@@ -24,6 +24,7 @@ from storylink.llm.arrays import (
     bounds_of,
     chain,
     expand,
+    groups,
     run_starts,
     split_words,
     to_binary,
@@ -121,7 +122,8 @@ class LanguageModel:
                 keys = np.unique(_Grams(row["texts"].values, settings.order).keys)
                 shards, bounds = _by_shard(keys, settings.n_shards)
                 block = pa.repeat(row["block"], len(shards))
-                yield pa.record_batch({"shard": shards, "block": block, "keys": to_binary(keys, bounds)})
+                asked = to_binary(keys, bounds)
+                yield pa.record_batch({"shard": shards, "block": block, "keys": asked})
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -133,6 +135,7 @@ class LanguageModel:
 
         packed = texts.mapInArrow(pack, "doc_ids array<bigint>, texts array<string>")
         packed = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
+        answer = F.struct("shard", "levels", "exact")
         answers = (
             packed.mapInArrow(ask, "shard bigint, block bigint, keys binary")
             .unionByName(self.shards, allowMissingColumns=True)
@@ -140,7 +143,7 @@ class LanguageModel:
             .sortWithinPartitions("shard", F.asc_nulls_first("block"))
             .mapInArrow(_answer, "block bigint, shard bigint, levels binary, exact binary")
             .groupBy("block")
-            .agg(F.sort_array(F.collect_list(F.struct("shard", "levels", "exact"))).alias("answers"))
+            .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
         )
         return packed.join(answers, "block").mapInArrow(score, _SCORES)
 
@@ -176,8 +179,9 @@ def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     shards, totals = materialize_measured(
         texts.mapInArrow(count, "shard bigint, of_words boolean, keys binary, counts binary")
         .unionByName(every_shard, allowMissingColumns=True)
-        .groupBy("shard")
-        .applyInArrow(_build_shard, _SHARDS),
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_build_shards, _SHARDS),
         "language-model",
         n_tokens=F.sum("n_tokens"),
         cell_bytes=F.sum(F.length("cells")),
@@ -240,22 +244,42 @@ def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     return shards[firsts], np.append(firsts, len(keys))
 
 
-def _build_shard(parts: pa.Table) -> pa.Table:
-    def add_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys = to_bytes(rows["keys"].combine_chunks())[0].view(np.uint64)
-        counts = to_bytes(rows["counts"].combine_chunks())[0].view(np.uint32)
-        distinct, places = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(places, counts).astype(np.uint64)
-
-    words, word_counts = add_up(parts.filter(parts["of_words"]))
-    shard = {
-        "shard": parts["shard"][0].as_py(),
-        "cells": build_filter(*add_up(parts)).tobytes(),
-        "words": words.tobytes(),
-        "word_counts": word_counts.tobytes(),
-        "n_tokens": int(word_counts.sum()),
-    }
-    return pa.Table.from_pylist([shard])
+class _Tally:
+    """Adds up counts as they come, so a key that every block sends takes up room only once."""
+
+    def __init__(self):
+        self._keys, self._counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        self._n_waiting = 0
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        self._keys.append(to_bytes(rows["keys"])[0].view(np.uint64))
+        self._counts.append(to_bytes(rows["counts"])[0].view(np.uint32))
+        self._n_waiting += len(self._keys[-1])
+        if len(self._keys) > 2 and self._n_waiting > len(self._keys[0]):
+            self.totals()
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, places = np.unique(np.concatenate(self._keys), return_inverse=True)
+        counts = np.bincount(places, np.concatenate(self._counts)).astype(np.uint64)
+        self._keys, self._counts, self._n_waiting = [keys], [counts], 0
+        return keys, counts
+
+
+def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, parts in groups(batches, "shard"):
+        of_all, of_words = _Tally(), _Tally()
+        for rows in parts:
+            of_all.add(rows)
+            of_words.add(rows.filter(rows["of_words"]))
+        words, word_counts = of_words.totals()
+        shard = {
+            "shard": number,
+            "cells": build_filter(*of_all.totals()).tobytes(),
+            "words": words.tobytes(),
+            "word_counts": word_counts.tobytes(),
+            "n_tokens": int(word_counts.sum()),
+        }
+        yield pa.RecordBatch.from_pylist([shard])
 
 
 def _unpack(shard) -> tuple:

@@ -11,7 +11,7 @@ from storylink.llm.arrays import mix
 from storylink.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_levels, quantise
 from storylink.llm.language_model import train_language_model
 from tests.llm.corpus import documents, odd_documents, words_of
-from tests.support import rows
+from tests.support import rows, settings
 
 END = " "
 
@@ -62,7 +62,8 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
 def test_scores_follow_exact_counts_broadcast_or_not(spark, order):
     odd = [record for record in odd_documents() if record[0] != -6]
     training, unseen = sentences(0, 300) + odd, sentences(1_000, 5) + [(2_000, "never seen W1")]
-    model = train_language_model(documents(spark, training), order)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        model = train_language_model(documents(spark, training), order)
     docs = documents(spark, unseen + odd_documents())
     found = rows(model.score(docs))
     assert len(found) == docs.count() and rows(model.score(docs, max_broadcast_bytes=0)) == found
