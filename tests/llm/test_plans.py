@@ -1,7 +1,11 @@
 """The corpus plans and the pipeline, on the sample corpus and on small made-up ones."""
 
 import collections
+import hashlib
+import html
+import math
 import os
+import re
 import zlib
 
 import numpy as np
@@ -10,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from storylink.llm import plans
+from storylink.llm.__main__ import main
 from storylink.llm.sql import expected_sql
 from storylink.llm.token_files import TokenSequences
 from storylink.scratch import materialize
@@ -54,6 +59,41 @@ def test_checksums_and_starts_of_the_token_files(spark, data_dir, toy_tokenizer,
     assert rows(plans.token_files(spark, str(corpus))) == expected
 
 
+def test_main_texts_are_the_blocks_of_each_article(spark, data_dir):
+    def article_text(page: str) -> str:
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
+        plain = (html.unescape(re.sub("<br?>", " ", block)).split() for block in blocks)
+        return "\n\n".join(" ".join(words) for words in plain if words)
+
+    corpus = data_dir / "sf0.1"
+    pages = sql_rows(corpus, "SELECT page_id, url, html FROM pages ORDER BY page_id")
+    expected = [(page_id, url, article_text(page)) for page_id, url, page in pages]
+    assert rows(plans.main_texts(spark, str(corpus))) == [(*row, len(row[2])) for row in expected]
+
+
+def test_reports_on_a_corpus_worked_out_by_hand(spark, tmp_path):
+    passage = "é" * 100
+    texts = [f"A {passage} b", f"{passage}!", "a a", None]
+    corpus = write_corpus(tmp_path, zip([1, 2, 5, 6], texts, ["x", "y", "y", None]))
+    figures = [(1, 204, 200, 1), (2, 201, 200, 1), (5, 3, 0, 0), (6, 0, 0, 0)]
+    digests = [hashlib.sha256(kept).hexdigest() for kept in (b"A  b", b"!", b"a a", b"")]
+    repeats = rows(plans.repeated_passages(spark, corpus))
+    assert repeats == [(*own, digest) for own, digest in zip(figures, digests)]
+    mix = rows(plans.source_mix(spark, corpus), "doc_id", "size", "source_size", "target")
+    assert mix == [(1, 3, 3, 2), (2, 1, 3, 4), (5, 2, 3, 4), (6, 0, 0, 0)]
+    # Id 6 is held out. That leaves nine tokens of five kinds: three are "a", and three end a text.
+    baseline = math.log10(3.1 / 9.6)
+    scores = rows(plans.language_model_scores(spark, corpus))
+    assert scores[2][:6] == (5, False, 3, 3, 9, pytest.approx(3 * baseline))
+    assert scores[3][:6] == (6, True, 1, 1, 9, pytest.approx(baseline))
+
+
+def test_a_plan_from_the_command_line(spark, tmp_path):
+    corpus = write_corpus(tmp_path, [(1, "Released under the MIT License.", "a")])
+    main(["licence_scan", corpus, str(tmp_path / "result")])
+    assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(1, "MIT", 1, 0, "MIT")]
+
+
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path, tokenizer_dir):
     records = CLEAN + TOXIC + COPIES + LEAKS + odd_documents()
     corpus, docs = write_corpus(tmp_path, records), documents(spark, records)
