@@ -7,6 +7,7 @@ are joined as usual, and Spark stays free to broadcast a side that turns out to
 """
 
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ class HotKeys:
     ) -> "HotKeys":
         """The hot keys of some rows, from a table that has one row per key with their ``count``."""
         n_rows = F.col(count) if isinstance(count, str) else count
-        load = n_rows / _rows_per_salt(counts.sparkSession)
+        load = n_rows / rows_per_salt(counts.sparkSession)
         loads = counts.select(F.xxhash64(*columns), load.alias("load")).where(F.col("load") > 1)
         hottest = loads.orderBy(F.desc("load")).take(MAX_HOT_KEYS)
         return cls(columns, {key: min(math.ceil(load), MAX_SALTS) for key, load in hottest})
@@ -51,7 +52,8 @@ class HotKeys:
         return F.when(self.is_hot(), count).otherwise(1)
 
 
-def _rows_per_salt(spark: SparkSession) -> int:
+def rows_per_salt(spark: SparkSession) -> int:
+    """How many rows are too few to be worth spreading over tasks."""
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
 
 
@@ -67,10 +69,10 @@ def find_hot_keys(
     if the caller knows ``n_rows`` and one task could take them all. If the keys are costly to
     compute, give the raw rows and a function to ``derive`` them: it runs on a few rows only.
     """
-    rows_per_salt = _rows_per_salt(rows.sparkSession)
-    if rows.isStreaming or (n_rows is not None and n_rows <= rows_per_salt):
+    limit = rows_per_salt(rows.sparkSession)
+    if rows.isStreaming or (n_rows is not None and n_rows <= limit):
         return HotKeys(columns, {})
-    fraction = min(1.0, _OBSERVATIONS_PER_SALT / rows_per_salt)
+    fraction = min(1.0, _OBSERVATIONS_PER_SALT / limit)
     counts = derive(rows.sample(fraction, seed=0)).groupBy(*columns).agg(F.count("*").alias("_n"))
     return HotKeys.from_counts(counts, columns, F.col("_n") / fraction)
 
@@ -97,7 +99,8 @@ def skew_join(
     keys = list(on)
     if hot.salts:
         n_salts = hot.salt_count()
-        salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), n_salts)
+        hashable = [name for name, kind in many.dtypes if not re.search("map<|variant", kind)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), n_salts)
         many = many.withColumn("_salt", F.when(hot.is_hot(), salt).otherwise(0))
         few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys.append("_salt")
