@@ -52,6 +52,7 @@ def odd_documents() -> list[tuple]:
 def documents(spark, records, schema: str = DOCUMENTS):
     """The rows in several partitions, with further columns whose names an operator might use."""
     extras = {name: F.lit("extra") for name in CLASHING}
+    extras["headers"] = F.create_map(F.lit("extra"), F.lit(1))
     return frame(spark, schema, records).repartition(3).withColumns(extras)
 
 
