@@ -20,7 +20,7 @@ from storylink.scratch import Workspace, materialize_measured
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 
 
 def find_contamination(
@@ -41,7 +41,7 @@ def find_contamination(
     an item without an id hits words but is not listed. Other columns are ignored.
     """
     found, n_bytes = _contaminated(docs, benchmark, window_words, gram_words)
-    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+    n_words = F.size(_words()).cast("long")
     counted = docs.select(doc_id(), n_words.alias("n_words"), row_key().alias("key"))
     return sized_join(counted, found, n_bytes, ["key"], "left").select(
         "doc_id",
@@ -97,10 +97,18 @@ def _total(value_bytes: Column) -> Column:
     return F.coalesce(F.sum(value_bytes + ROW_KEY_BYTES), F.lit(0))
 
 
+def _words() -> Column:
+    # Splitting at one character needs no regular expression, and is several times faster than one.
+    spaced = F.translate(
+        text_or_empty(),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-    return with_computed_once(rows, "words", words).drop("text")
+    return with_computed_once(rows, "words", _words()).drop("text")
 
 
 def _gram_hashes(words: Column, gram_words: int) -> Column:
