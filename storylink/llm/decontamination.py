@@ -129,21 +129,15 @@ def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> D
     """
     items = _with_words(benchmark.select(F.col("item_id").cast("string").alias("item"), "text"))
     length = F.col("length")
+    span = F.when(length.between(gram_words, window_words - 1), gram_words).otherwise(length)
+    window = F.array_join(F.slice("words", "first", length), " ")
+    fingerprint = F.array_min(_gram_hashes(F.slice("words", "first", "span"), gram_words))
     return (
         items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
         .where(length > 0)
+        .withColumn("span", span)
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
-        .withColumn(
-            "span", F.when(length.between(gram_words, window_words - 1), gram_words).otherwise(length)
-        )
-        .groupBy(
-            F.array_join(F.slice("words", "first", length), " ").alias("window"),
-            F.array_min(_gram_hashes(F.slice("words", "first", "span"), gram_words)).alias(
-                "fingerprint"
-            ),
-            "span",
-            "length",
-        )
+        .groupBy(window.alias("window"), fingerprint.alias("fingerprint"), "span", "length")
         .agg(F.collect_set("item").alias("items"))
     )
 
