@@ -8,13 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The price of one unit of weight, so that a feature which others explain gets none.
-_SPARSITY = 0.3
-# A slight ridge, which shares weight between features that always come together.
-_RIDGE = 0.02
+_SPARSITY = 0.5
+# How firmly a weight is drawn to its expected value. Features that mostly come together then each
+# keep enough weight to count alone.
+_RIDGE = 0.3
 # The bias sees one more example that is this much positive, so it is finite without any others.
 _PRIOR_RATE = 0.1
 _MAX_SWEEPS = 200
-_TOLERANCE = 1e-3
+_TOLERANCE = 0.01
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -25,15 +26,16 @@ def fit_paired_regression(
     labels: np.ndarray,
     features: pa.ListArray,
     partners: pa.ListArray,
-    n_features: int,
+    expected: np.ndarray,
     pairing_penalty: float,
 ) -> tuple[np.ndarray, float]:
     """Weights that are not negative, and a bias, by coordinate descent.
 
     Example ``i`` has the features numbered ``features[i]``, and each list in ``partners[i]`` is a
     version of it that should score the same. Half of ``pairing_penalty`` times the squared
-    difference of their logits is added to the log loss.
+    difference of their logits is added to the log loss. ``expected`` is a guess at each weight.
     """
+    n_features = len(expected)
     holders = _by_feature(*_entries(features), n_features)
     original = features.take(pc.list_parent_indices(partners))
     losing, gaining = (
@@ -50,7 +52,7 @@ def fit_paired_regression(
         logits += step
         for feature, (rows, lost, gained) in enumerate(zip(holders, losing, gaining)):
             slope, curvature = _derivatives(logits[rows], labels[rows])
-            slope += _SPARSITY + _RIDGE * weights[feature]
+            slope += _SPARSITY + _RIDGE * (weights[feature] - expected[feature])
             slope += pairing_penalty * (gaps[lost].sum() - gaps[gained].sum())
             curvature += _RIDGE + pairing_penalty * (len(lost) + len(gained))
             step = max(_bounded(-slope / curvature), -weights[feature])

@@ -11,6 +11,7 @@ hides an insult. Spark counts the cues of all labelled texts and picks the telli
 last step, weighing those, sees a bounded sample.
 """
 
+import functools
 import random
 import re
 from collections.abc import Iterator, Sequence
@@ -57,8 +58,10 @@ IDENTITY_TERMS = (
 _SWAPS_PER_TEXT = 3
 # Word beginnings of so many bytes let a rare inflection profit from its relatives.
 _STEM_BYTES = (4, 5, 6, 7)
-# The likelihood-ratio statistic that one unrelated cue in a thousand reaches by chance.
-_MIN_EVIDENCE = 10.83
+# The likelihood-ratio statistic that one unrelated cue in two hundred reaches by chance.
+_MIN_EVIDENCE = 7.88
+# So many of a chosen cue's toxic texts may be luck, as it was chosen among millions.
+_LUCKY_TEXTS = 2
 # Latin-1 signs, general punctuation and CJK punctuation, which would otherwise stick to words.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _COUNTING_BLOCK_BYTES = 2 << 20
@@ -113,19 +116,22 @@ def train_toxicity_model(
             n_texts=F.count("*"),
             n_toxic=F.count_if("toxic"),
         )
-        cues = _telling_cues(labelled, totals["n_texts"], totals["n_toxic"], max_cues)
+        cues, expected = _telling_cues(labelled, totals["n_texts"], totals["n_toxic"], max_cues)
         sample = labelled.withColumn("draw", F.xxhash64("doc_id", "text")).where(
             F.pmod("draw", F.lit(max(totals["n_texts"], 1))) < max_training_rows
         )
         described = _describe(sample, cues, identity_terms)
         examples = described.orderBy("draw").limit(max_training_rows).toArrow()
-    weights, bias = fit_paired_regression(
+    fit = functools.partial(
+        fit_paired_regression,
         examples["toxic"].to_numpy(),
         examples["cues"].combine_chunks(),
         examples["swapped"].combine_chunks(),
-        len(cues),
-        pairing_penalty,
+        pairing_penalty=pairing_penalty,
     )
+    # The other words of a much copied insult look telling too. A first fit finds them needless.
+    is_needed = fit(np.zeros(len(cues)))[0] > 0
+    weights, bias = fit(expected * is_needed)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -181,8 +187,11 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_cues(labelled: DataFrame, n_texts: int, n_toxic: int, max_cues: int) -> np.ndarray:
-    """The cues that are most clearly more common in toxic texts, the clearest first."""
+def _telling_cues(labelled: DataFrame, n_texts: int, n_toxic: int, max_cues: int) -> tuple:
+    """The cues that are most clearly more common in toxic texts, and what each would weigh alone.
+
+    That weight is the rise in log odds that the cue brings, times the chance that it is right.
+    """
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         terms = [F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean)]
@@ -203,7 +212,11 @@ def _telling_cues(labelled: DataFrame, n_texts: int, n_toxic: int, max_cues: int
         .orderBy(evidence.desc(), "cue")
         .take(max_cues)
     )
-    return np.array([row.cue for row in best], np.int64).view(np.uint64)
+    cues, in_toxic, in_clean = np.array(best, np.int64).reshape(-1, 3).T.copy()
+    rate, sure = (n_toxic + 1) / (n_texts + 2), np.maximum(in_toxic - _LUCKY_TEXTS, 0)
+    odds = (sure + 2 * rate) / (in_clean + 2 * (1 - rate))
+    rise = np.maximum(np.log(odds * (1 - rate) / rate), 0)
+    return cues.view(np.uint64), rise * odds / (1 + odds)
 
 
 def _describe(
