@@ -48,7 +48,7 @@ def near_duplicate_groups(
     """
     groups = _groups_by_digest(docs, shingling, tile_sets)
     rows = docs.select(doc_id(), _digest())
-    hot = find_hot_keys(docs, ["digest"], derive=lambda some: some.select(_digest()))
+    hot = HotKeys.from_counts(groups, ["digest"], "n_rows")
     alone = F.col("size") == 0
     return skew_join(rows, groups, ["digest"], hot=hot).select(
         "doc_id",
@@ -66,7 +66,8 @@ def drop_near_duplicates(
         (F.col("component_size") > 1) & (F.col("size") > 0)
     )
     rows = docs.select(F.struct("*").alias("doc"), doc_id(), _digest())
-    marked = sized_join(rows, grouped, 128 * grouped.count(), ["digest"], "left")
+    hot = HotKeys.from_counts(grouped, ["digest"], "n_rows")
+    marked = sized_join(rows, grouped, 128 * grouped.count(), ["digest"], "left", hot)
     keepers = marked.where(F.col("has_keeper") & F.col("doc_id").eqNullSafe(F.col("component_id")))
     singles = marked.where(F.isnull("has_keeper"))
     return singles.unionByName(keepers.dropDuplicates(["digest"])).select("doc.*")
@@ -97,8 +98,8 @@ def _groups_by_digest(docs: DataFrame, shingling: Shingling, tile_sets: int) ->
         hot = find_hot_keys(components, ["component"], n_open)
         has_keeper = (F.col("keeper") == F.col("digest")).alias("has_keeper")
         groups = skew_join(labelled, summaries, ["component"], hot=hot)
-        groups = groups.select("digest", "size", "component_id", "component_size", has_keeper)
-        return materialize(groups, "near-duplicates")
+        facts = ["size", "n_rows", "component_id", "component_size", has_keeper]
+        return materialize(groups.select("digest", *facts), "near-duplicates")
 
 
 def _distinct_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
