@@ -20,10 +20,9 @@ import json
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylink.llm.arrays import blocks, to_bytes
@@ -40,14 +39,18 @@ HEAD_BYTES = 32
 # A level is merged with the newer ones unless it is more than this many times their size.
 _LEVEL_RATIO = 1.5
 _TEXTS = "batch int, text_no bigint, doc_id bigint, text string"
-_SUFFIXES = "batch int, text_no bigint, head binary, start int, lead int, length int"
+_SUFFIXES = (
+    "batch int, text_no bigint, head binary, start int, lead int, length int, run_length int"
+)
 _LEVEL = f"{_SUFFIXES}, salt int"
 _PIECES = "batch int, text_no bigint, start int, lead int, context binary"
 _CLEANED = "doc_id bigint, n_bytes int, spans array<struct<begin: int, end: int>>, kept binary"
 _TEXT_KEY = ["batch", "text_no"]
+_NONE_HOT = HotKeys(_TEXT_KEY, {})
 # The suffixes of a head that is too common for one bucket are spread over several by a salt.
 _SORT_KEY = ["head", "salt"]
 _ANCHOR_BLOCK_BYTES = 1 << 17
+_CONTEXTS_PER_BATCH = 1 << 15
 
 
 class SuffixIndex:
@@ -104,19 +107,18 @@ class SuffixIndex:
             doc_id(),
             text_or_empty().alias("text"),
         )
-        numbered, sizes = measuring(
-            numbered, n_texts=F.count("*"), n_bytes=F.sum(F.octet_length("text"))
-        )
+        numbered, size = measuring(numbered, n_bytes=F.sum(F.octet_length("text")))
         texts = write_and_read(numbered, f"{self._path}/texts/{folder}")
-        hot = self._hot_heads(texts, sizes.get["n_texts"])
+        n_bytes = size.get["n_bytes"] or 0
+        hot = self._hot_heads(texts, n_bytes)
         salt = F.pmod(F.hash("text_no"), hot.salt_count()) if hot.salts else F.lit(0)
         suffixes = self._suffixes(texts).withColumn("salt", salt)
-        levels = [*levels, self._write_level(suffixes, sizes.get["n_bytes"] or 0)]
+        levels = [*levels, self._write_level(suffixes, n_bytes)]
         with Workspace(self._spark, "repeats") as work:
             matches = self._scan(levels, hot)
             pieces = self._contexts(matches, self._read("texts", _TEXTS).union(texts), work)
             spans = repeated_spans(pieces, *self._lengths, self._max_group, work)
-            write_and_read(spans, f"{self._path}/spans/{folder}")
+            write_and_read(spans.union(self._runs(levels[-1])), f"{self._path}/spans/{folder}")
         state = {
             **self._state,
             "batches": {**batches, name: folder},
@@ -143,12 +145,14 @@ class SuffixIndex:
 
         spans = self._read("spans", SPANS).groupBy(*_TEXT_KEY)
         spans = spans.agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-        return self._read("texts", _TEXTS).join(spans, _TEXT_KEY, "left").mapInArrow(remove, _CLEANED)
+        texts = self._read("texts", _TEXTS)
+        return texts.join(spans, _TEXT_KEY, "left").mapInArrow(remove, _CLEANED)
 
     def unused_paths(self) -> list[str]:
         """What a retention job may remove: levels that were merged, and unfinished batches."""
         used = {*self._state["batches"].values(), *(one["folder"] for one in self._state["levels"])}
-        parts = [Folder(self._spark, f"{self._path}/{part}") for part in ("levels", "spans", "texts")]
+        kinds = ("levels", "spans", "texts")
+        parts = [Folder(self._spark, f"{self._path}/{kind}") for kind in kinds]
         return [
             f"{part.path}/{name}"
             for part in parts
@@ -173,10 +177,10 @@ class SuffixIndex:
 
         return texts.drop("doc_id").mapInArrow(sample_suffixes, _SUFFIXES)
 
-    def _hot_heads(self, texts: DataFrame, n_texts: int) -> HotKeys:
+    def _hot_heads(self, texts: DataFrame, n_bytes: int) -> HotKeys:
         """A head that was salted once stays so, since its suffixes are in several buckets."""
         salts = dict(self._state["salts"])
-        for head, n_salts in find_hot_keys(texts, ["head"], n_texts, self._suffixes).salts.items():
+        for head, n_salts in find_hot_keys(texts, ["head"], n_bytes, self._suffixes).salts.items():
             if head in salts or len(salts) < 4 * MAX_HOT_KEYS:
                 salts[head] = salts.get(head, 0) + n_salts
         return HotKeys(["head"], salts)
@@ -223,6 +227,12 @@ class SuffixIndex:
         ]
         return functools.reduce(DataFrame.unionByName, matches)
 
+    def _runs(self, level: dict) -> DataFrame:
+        """The spans of a level's periodic runs, which repeat themselves."""
+        suffixes = self._spark.read.schema(_LEVEL).parquet(self._level_path(level["folder"]))
+        end = F.col("start") + F.col("run_length")
+        return suffixes.where(F.col("run_length") > 0).select(*_TEXT_KEY, "start", end)
+
     @staticmethod
     def _contexts(matches: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """Fetch the context of each suffix from its text."""
@@ -230,18 +240,23 @@ class SuffixIndex:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 data, bounds = to_bytes(block["text"])
-                text_no = pc.list_parent_indices(block["places"]).to_numpy()[::3]
-                starts, leads, lengths = block["places"].flatten().to_numpy().reshape(-1, 3).T
-                owners = {key: block[key].take(np.ascontiguousarray(text_no)) for key in _TEXT_KEY}
-                contexts = cut_out(data, bounds[text_no] + starts, lengths)
-                yield pa.record_batch({**owners, "start": starts, "lead": leads, "context": contexts})
+                text_numbers = pc.list_parent_indices(block["places"]).to_numpy()[::3].copy()
+                places = block["places"].flatten().to_numpy().reshape(-1, 3)
+                for first in range(0, len(places), _CONTEXTS_PER_BATCH):
+                    part = slice(first, first + _CONTEXTS_PER_BATCH)
+                    text_no, (starts, leads, lengths) = text_numbers[part], places[part].T
+                    columns = {key: block[key].take(text_no) for key in _TEXT_KEY}
+                    columns |= {"start": starts, "lead": leads}
+                    columns["context"] = cut_out(data, bounds[text_no] + starts, lengths)
+                    yield pa.record_batch(columns)
 
         places = F.flatten(F.collect_list(F.array("start", "lead", "length")))
         wanted, sizes = work.hold_measured(
             matches.groupBy(*_TEXT_KEY).agg(places.alias("places")),
             n_bytes=F.sum(4 * F.size("places") + 80),
         )
-        return sized_join(texts, wanted, sizes["n_bytes"] or 0, _TEXT_KEY).mapInArrow(fetch, _PIECES)
+        located = sized_join(texts, wanted, sizes["n_bytes"] or 0, _TEXT_KEY, hot=_NONE_HOT)
+        return located.mapInArrow(fetch, _PIECES)
 
     def _merge_similar(self, levels: list[dict]) -> list[dict]:
         older, merging = levels[:-1], levels[-1:]

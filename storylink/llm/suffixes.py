@@ -18,7 +18,11 @@ _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
 def find_anchors(texts: pa.Array, min_bytes: int, head_bytes: int) -> dict:
-    """Every anchor's ``text_no`` and ``head``, and its context's ``start``, ``lead``, ``length``."""
+    """Each anchor's ``text_no`` and ``head``, and its context's ``start``, ``lead`` and ``length``.
+
+    A run like "ababab" has an anchor in every period, all with the same context. Only the first is
+    given, and ``run_length`` tells how many bytes from its start they cover; elsewhere that is 0.
+    """
     data, bounds = to_bytes(texts)
     ranks = eight_bytes(data) ^ GOLDEN
     ranks *= GOLDEN
@@ -33,15 +37,34 @@ def find_anchors(texts: pa.Array, min_bytes: int, head_bytes: int) -> dict:
     in_one_text = cuts[:-1] < past_last_window[text_no]
     text_no, firsts, ends = text_no[in_one_text], cuts[:-1][in_one_text], cuts[1:][in_one_text]
     anchors = (lowest[firsts] & _PLACE_BITS).astype(np.int64)
+    lengths = ends - firsts + min_bytes - 1
+    is_echo = _repeats_previous(data, firsts, lengths)
+    kept, lasts = np.flatnonzero(~is_echo), np.flatnonzero(~np.roll(is_echo, -1))
+    run_lengths = np.where(lasts > kept, firsts[lasts] + lengths[lasts] - firsts[kept], 0)
     return {
-        "text_no": text_no,
-        "head": cut_out(data, anchors, np.full(len(anchors), head_bytes)),
-        "start": (firsts - bounds[text_no]).astype(np.int32),
-        "lead": (anchors - firsts).astype(np.int32),
-        "length": (ends - firsts + min_bytes - 1).astype(np.int32),
+        "text_no": text_no[kept],
+        "head": cut_out(data, anchors[kept], np.full(len(kept), head_bytes)),
+        "start": (firsts - bounds[text_no])[kept].astype(np.int32),
+        "lead": (anchors - firsts)[kept].astype(np.int32),
+        "length": lengths[kept].astype(np.int32),
+        "run_length": run_lengths.astype(np.int32),
     }
 
 
+def _repeats_previous(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each stretch of ``data`` overlaps the one before it and has the same bytes."""
+    periods, openings = np.diff(starts, prepend=0), eight_bytes(data)[starts]
+    alike = (lengths[1:] == lengths[:-1]) & (openings[1:] == openings[:-1])
+    suspects = 1 + np.flatnonzero(alike & (periods[1:] < lengths[:-1]))
+    is_echo = np.zeros(len(starts), bool)
+    for period in np.unique(periods[suspects]):
+        own = suspects[periods[suspects] == period]
+        breaks = period + np.flatnonzero(data[period:] != data[:-period])
+        first, last = np.searchsorted(breaks, [starts[own], starts[own] + lengths[own]])
+        is_echo[own] = first == last
+    return is_echo
+
+
 def cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Short stretches of ``data``, which may overlap."""
     width = int(lengths.max(initial=1))

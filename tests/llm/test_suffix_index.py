@@ -52,6 +52,7 @@ def test_odd_texts_and_repeats_at_the_limit(spark):
     just_enough, too_short = prose("enough", 60)[:200], prose("short", 60)[:199]
     edges = [f"a{just_enough}b{too_short}c", f"{too_short}d{just_enough}", "ab" * 100, "cd" * 101]
     edges += [just_enough[:100], just_enough[100:], "\x00" * 199, "\x00" * 200, prose(1, 50) * 2]
+    edges += ["ha " * 200_000, "ha " * 70, "ho " * 300 + "x" + "ho " * 66, ("=" * 30 + "\n") * 20]
     records = patchwork(60, 400) + odd_documents() + list(enumerate(edges, 100))
     assert found(remove_repeats(documents(spark, records))) == brute_force(records, 200)
 
