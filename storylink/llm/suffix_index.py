@@ -58,6 +58,7 @@ class SuffixIndex:
 
     ``min_bytes``, ``head_bytes`` and ``n_buckets`` are fixed when the first batch is added. Choose
     buckets for the size that the corpus will reach; the default is the session's shuffle width.
+    Longer heads make the levels larger, and the suffixes that are compared in vain fewer.
     """
 
     def __init__(
@@ -81,8 +82,8 @@ class SuffixIndex:
             "levels": [],
             "salts": [],
         }
-        if self._versions.exists() and (names := self._versions.names()):
-            self._state = json.loads(self._versions.read_text(names[-1]))
+        if newest := self._versions.last_name("*.json"):
+            self._state = json.loads(self._versions.read_text(newest))
         if tuple(self._state["lengths"]) != self._lengths:
             raise ValueError(f"{path} was built with the lengths {self._state['lengths']}")
 
