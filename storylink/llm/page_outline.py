@@ -39,10 +39,10 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer"
-    " gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies search share sharing sidebar signup social sponsor sponsored subscribe"
-    " toolbar".split()
+    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
+    " copyright dialog foot footer gdpr login masthead menu modal nav navbar navigation newsletter"
+    " notice pager pagination popup promo recommended related replies reply search share sharing"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar trending".split()
 )
 
 
@@ -101,6 +101,7 @@ class Outline:
         self._add_text(page[at:])
         self._end_block()
         self._mark_furniture()
+        self._confine_to_article()
 
     def _add_text(self, text: str) -> None:
         if self._open[-1][1] is not None:
@@ -187,6 +188,20 @@ class Outline:
         for node in self.nodes[1:]:
             node.is_furniture |= self.nodes[node.parent].is_furniture
 
+    def _confine_to_article(self) -> None:
+        """If a declared article has the headline or most of the text, the rest is furniture."""
+        blocks = [block for block in self.blocks if not self.nodes[block.node].is_furniture]
+        inside = [block for block in blocks if self.nodes[block.node].in_article]
+        has_headline = any(block.is_headline for block in inside)
+        if has_headline or 2 * _plain_chars(inside) > _plain_chars(blocks):
+            spared = set() if has_headline else {each.node for each in blocks if each.is_headline}
+            for number, node in enumerate(self.nodes):
+                node.is_furniture |= not node.in_article and number not in spared
+
+
+def _plain_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)
+
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """An element's presentation, without the numbers in its names, and whether it is furniture."""

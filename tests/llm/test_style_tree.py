@@ -31,6 +31,10 @@ SINGLE_PAGES = {
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><th>e</table>f</article>": (
         "a\n\nb\n\nc\n\nd\n\ne\n\nf"
     ),
+    "<div>a long teaser for another page</div><article><h1>T</h1><p>x</article>tail": "T\n\nx",
+    "<div><h1>Title</h1></div><main><p>the story itself</main><div>teaser</div>": (
+        "Title\n\nthe story itself"
+    ),
     "<div>x" * 3_000: "\n\n".join("x" * 3_000),
     f"<p>{prose('long', 100_000)}<a href='cut": prose("long", 100_000),
 }
