@@ -131,6 +131,8 @@ def merge_delivery(
     again, counts nothing twice. Files may come in any order and grouping.
     """
     table = _open_or_create(spark, target)
+    if table.version and "journal" not in table.notes:
+        raise ValueError(f"{target} has no journal that tells which files it holds; build it anew")
     journal = _open_journal(table)
     paths = {
         **list_deliveries(spark, events_folder, EVENTS.suffix),

@@ -17,7 +17,7 @@ from storylink.streaming.runner import Batch, start_staged_batches
 N_OUTLETS = 5
 ALERTS = "event_id bigint, first_ts timestamp, alert_ts timestamp, block int"
 OUTLETS = "event_id bigint, source_name string, slice_ts timestamp, block int"
-# Blocks of about a million ids are numbered round and round, which bounds the partitions.
+# Blocks of about a million ids are numbered in a cycle, which bounds the partitions.
 _BLOCK_BITS = 20
 _N_BLOCKS = 1_024
 
