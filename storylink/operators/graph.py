@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
+from storylink.operators.skew import HotKeys, find_hot_keys, rows_per_salt, skew_join
 from storylink.scratch import Workspace, materialize, materialize_measured
 
 _STEPS_PER_WRITE = 6
@@ -32,9 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a few dozen steps and all steps together cost a small multiple of the first.
     """
     with Workspace(edges.sparkSession, "contraction") as work:
-        edges, n_edges = work.hold_counted(_simple(edges))
+        stored, n_edges = work.hold_counted(_simple(edges))
         merges = []
         for step in itertools.count():
+            edges = _compact(stored, n_edges)
             order = functools.partial(F.xxhash64, F.lit(step))
             earlier_end = F.when(order("dst") < order("src"), F.col("dst")).otherwise(F.col("src"))
             groups, n_nodes = work.hold_counted(
@@ -42,19 +43,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .groupBy(F.col("src").alias("node"))
                 .agg(F.min_by(earlier_end, order(earlier_end)).alias("component"))
             )
+            groups = _compact(groups, n_nodes)
             merges.append((groups, n_nodes))
             hubs = find_hot_keys(edges, ["src"], n_edges, both_directions).salts
-            finer = between = edges
+            finer, between = stored, edges
             for end in ("src", "dst"):
                 labels = groups.toDF(end, f"{end}_group")
                 between = skew_join(between, labels, [end], hot=HotKeys([end], hubs))
             between = between.select("src_group", "dst_group").toDF("src", "dst")
-            edges, n_edges = work.hold_counted(_simple(between))
+            stored, n_edges = work.hold_counted(_simple(between))
             work.release(finer)
             if not n_edges:
                 return materialize(_final_groups(merges), "components")
 
 
+def _compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Every graph ends small. Rows in one partition are joined and grouped without any shuffle."""
+    return rows.coalesce(1) if n_rows <= rows_per_salt(rows.sparkSession) else rows
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
