@@ -11,14 +11,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from storylink.llm.arrays import bounds_of, sorted_distinct, to_binary, to_bytes
 
-# A worker remembers the ids of this many words, about 150 MB; further ones are encoded each time.
+# A worker remembers the ids of this many words, about 30 MB; further ones are encoded each time.
 MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_LENGTH = 64
 _WORDS_PER_CALL = 512
+_NO_ENTRIES = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 _WORD_ENDS = " .,;:!?\n"
 
 
@@ -56,7 +58,7 @@ def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
 class Encoder:
     """Encodes whole texts without adding special tokens. ``known`` is its memory of words."""
 
-    def __init__(self, tokenizer: Tokenizer, id_type: type, known: dict[str, bytes] | None):
+    def __init__(self, tokenizer: Tokenizer, id_type: type, known: list[pa.RecordBatch] | None):
         """Without ``known``, every text goes to the tokenizer as it is."""
         self._tokenizer = tokenizer
         self._id_type = np.dtype(id_type)
@@ -69,8 +71,7 @@ class Encoder:
         data, bounds = to_bytes(texts)
         cuts = _word_cuts(data, bounds)
         words = to_binary(data, cuts).cast(pa.string()).dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = to_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        ids, word_bounds = to_bytes(self._look_up(words.dictionary).take(words.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)] // self._id_type.itemsize
         return ids.view(self._id_type), text_bounds
 
@@ -79,24 +80,25 @@ class Encoder:
         ids = [np.array(encoding.ids, self._id_type) for encoding in encoded]
         return np.concatenate(ids), bounds_of([len(part) for part in ids])
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            has_room = len(self._known) < MAX_REMEMBERED
-            for place, word, ids in zip(places, new, self._encode_words(new)):
-                packed[place] = ids
-                if has_room and len(word) <= _MAX_REMEMBERED_LENGTH:
-                    self._known[word] = ids
-        return packed
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as raw bytes."""
+        known = pa.Table.from_batches([_NO_ENTRIES, *self._known])
+        found = known.filter(pc.is_in(known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        firsts = range(0, len(unknown), _WORDS_PER_CALL)
+        new = [self._encode_words(unknown[first : first + _WORDS_PER_CALL]) for first in firsts]
+        if new and len(known) < MAX_REMEMBERED:
+            is_short = pc.less_equal(pc.binary_length(unknown), _MAX_REMEMBERED_LENGTH)
+            self._known.append(pa.concat_batches(new).filter(is_short))
+        entries = pa.concat_batches([_NO_ENTRIES, *found.to_batches(), *new])
+        return entries["ids"].take(pc.index_in(words, entries["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        packed = to_binary(np.array(encoding.ids, self._id_type), bounds)
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        ids = to_binary(np.array(encoding.ids, self._id_type), bounds)
+        return pa.record_batch({"word": words, "ids": ids})
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

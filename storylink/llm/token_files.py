@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storylink.llm.arrays import blocks, to_binary
+from storylink.llm.arrays import blocks, groups, to_binary
 from storylink.llm.columns import doc_id
 from storylink.llm.encoding import Encoder, encodes_word_by_word
 from storylink.session import shuffle_partitions
@@ -42,7 +42,7 @@ MANIFEST = (
     "sort_key string, file string, n_documents bigint, n_tokens bigint, n_sequences bigint,"
     " sequences_per_batch bigint, batch_offsets array<bigint>"
 )
-_ENCODING_BLOCK_BYTES = 4 << 20
+_ENCODING_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def write_token_files(
     layout = _Layout(id_type, end_id, sequence_length, sequences_per_batch)
     # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
     vocabulary = spark.sparkContext.broadcast(
-        (tokenizer, {} if encodes_word_by_word(tokenizer) else None)
+        (tokenizer, [] if encodes_word_by_word(tokenizer) else None)
     )
     folder = Folder(spark, f"{target}/sequences")
     folder.create()
@@ -100,11 +100,11 @@ def write_token_files(
         own_tokenizer, known_words = vocabulary.value
         encoder = Encoder(own_tokenizer, layout.id_type, known_words)
         files, folder_path = FileSystem.from_uri(folder_uri)
-        for key, runs in itertools.groupby(_runs(batches), lambda run: run["sort_key"][0].as_py()):
+        for key, rows in groups(batches, "sort_key"):
             name = f"{uuid.uuid4().hex}.arrows"
             with files.open_output_stream(f"{folder_path}/{name}") as sink:
                 packer = _Packer(sink, layout)
-                for block in blocks(runs, _ENCODING_BLOCK_BYTES):
+                for block in blocks(rows, _ENCODING_BLOCK_BYTES):
                     packer.add(block["doc_id"], *encoder.encode(block["text"]))
                 entry = {"sort_key": key, "file": name, **packer.finish()}
             yield pa.RecordBatch.from_pylist([entry])
@@ -185,13 +185,6 @@ def _as_stored(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), "text", sort_key.alias("sort_key"))
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in pieces that have one ``sort_key`` each."""
-    for batch in batches:
-        ends = pc.run_end_encode(batch["sort_key"]).run_ends.to_pylist()
-        yield from (batch[first:end] for first, end in itertools.pairwise([0, *ends]))
-
-
 class _Packer:
     """Writes one stream file, holding back only the ids that do not yet fill a record batch."""
 

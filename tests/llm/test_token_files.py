@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
@@ -44,8 +44,11 @@ def tokenizer(request, toy_tokenizer) -> Tokenizer:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
+@example(["  ", "a", "  <|endoftext|>"])
 def test_encoding_word_by_word_gives_the_ids_of_running_text(tokenizer, texts):
-    ids, bounds = Encoder(tokenizer, np.uint16, {}).encode(pa.array(texts, pa.string()))
+    encoder = Encoder(tokenizer, np.uint16, [])
+    encoder.encode(pa.array(texts[::2], pa.string()))
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[first:end].tolist() for first, end in itertools.pairwise(bounds)] == [
         tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts
     ]
