@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylink.llm.columns import WHITE_SPACE, doc_id, text_or_empty
+from storylink.functions.columns import with_computed_once
+from storylink.llm.columns import doc_id, text_or_empty
 from storylink.operators.ranking import number_sorted
 from storylink.scratch import Workspace, materialize
 from storylink.session import shuffle_partitions
@@ -52,10 +53,13 @@ def plan_curriculum(
     """
     n_lanes = _LANES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), doc_id(), "text")
+    # Columns travel one by one, under numbers, so that those which nobody reads are not shuffled.
+    carried = {f"doc_{number}": name for number, name in enumerate(docs.columns)}
+    doc = F.struct(*(F.col(number).alias(name) for number, name in carried.items()))
     sized = docs.select(
-        F.struct("*").alias("doc"),
+        *(F.struct("*")[name].alias(number) for number, name in carried.items()),
         _source_key(),
-        F.regexp_count(text_or_empty(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long").alias("size"),
+        F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long").alias("size"),
         draw.alias("draw"),
         F.shiftright(draw, 64 - n_lanes.bit_length()).alias("lane"),
     )
@@ -66,10 +70,10 @@ def plan_curriculum(
     middles = F.array(*(F.col("middle") + epoch * source_size for epoch in range(max_epochs)))
     taken = F.filter(middles, lambda middle: (middle < target) & (size > 0))
     positions = F.transform(taken, lambda middle: _moment_of(middle / target))
-    return (
-        sized.join(lanes, ["source_key", "lane"])
-        .withColumn("middle", F.col("words_before") + through - size / 2)
-        .select("doc", size, source_size, target, positions.alias("positions"))
+    placed = sized.join(lanes, ["source_key", "lane"])
+    placed = placed.withColumn("middle", F.col("words_before") + through - size / 2)
+    return with_computed_once(placed, "positions", positions).select(
+        doc.alias("doc"), size, source_size, target, "positions"
     )
 
 

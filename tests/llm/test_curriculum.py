@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storylink.llm.curriculum import plan_curriculum, rotating_schedules, training_order
 from tests.llm.corpus import documents, odd_documents, prose, words_of
-from tests.support import frame, rows, settings
+from tests.support import frame, plan_text, rows, settings
 
 SCHEDULES = "source string, schedule array<double>"
 
@@ -67,6 +67,12 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
         assert rows(again, "doc.doc_id", "size", "positions") == expected
 
 
+def test_texts_are_shuffled_only_if_they_are_asked_for(spark):
+    plan = plan_curriculum(corpus(spark, a=3), frame(spark, SCHEDULES, [("a", [1.0])]))
+    narrow = plan.select("doc.doc_id", F.size("positions"), F.get("positions", 0))
+    assert "AS doc_1#" in plan_text(plan) and "AS doc_1#" not in plan_text(narrow)
+
+
 @pytest.mark.parametrize("records", [[], [(1, "", "a")]])
 def test_no_words_give_no_mix(spark, records):
     docs = documents(spark, records)
