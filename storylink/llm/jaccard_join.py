@@ -13,12 +13,13 @@ Then one of these looks must succeed. Each set spends its points where the fewes
    then against all that are not yet known to be in the same group.
 
 The last step is why a million near copies of one page cost a million comparisons, not their square.
+Only ``similar_pairs``, which lists every link, cannot skip any candidate.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from storylink.llm.arrays import blocks
@@ -46,11 +47,8 @@ def near_duplicate_groups(
     or a null one, is a group of its own. Repeated rows are linked like any copies. A null id is
     never the smallest, unless its group has no other. Other columns are ignored.
     """
-    groups = _groups_by_digest(docs, shingling, tile_sets)
-    rows = docs.select(doc_id(), _digest())
-    hot = HotKeys.from_counts(groups, ["digest"], "n_rows")
     alone = F.col("size") == 0
-    return skew_join(rows, groups, ["digest"], hot=hot).select(
+    return _per_document(docs, _groups_by_digest(docs, shingling, tile_sets)).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
@@ -73,6 +71,38 @@ def drop_near_duplicates(
     return singles.unionByName(keepers.dropDuplicates(["digest"])).select("doc.*")
 
 
+def similar_pairs(
+    docs: DataFrame, shingling: Shingling = Shingling(), tile_sets: int = TILE_SETS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and which documents have each text.
+
+    The links are ``text_no``, a greater ``other_no`` and their ``jaccard``. The members are a row
+    per input row: ``doc_id`` and ``text_no``. Equal texts share a number and are not paired up.
+    """
+
+    def pair_up(tile: pa.Table) -> pa.Table:
+        set_ids = tile["set_id"].to_numpy()
+        links = shingling.links(tile["text"].combine_chunks()) * (set_ids[:, None] < set_ids)
+        one, other = links.nonzero()
+        columns = [set_ids[one], set_ids[other], links[one, other]]
+        return pa.table(columns, names=["text_no", "other_no", "jaccard"])
+
+    with Workspace(docs.sparkSession, "jaccard") as work:
+        sets = work.hold(_distinct_sets(docs, shingling))
+        search = _Search(sets, shingling, tile_sets, work)
+        family = F.struct("anchor", F.lit(False).alias("inside")).alias("family")
+        tiles = search.tiles(search.open_meetings(search.anchors.select("set_id", family)))
+        pairs = tiles.applyInArrow(pair_up, "text_no bigint, other_no bigint, jaccard double")
+        pairs = materialize(pairs.distinct(), "similar-pairs")
+        numbers = materialize(sets.select("digest", "set_id", "n_rows"), "text-numbers")
+    return pairs, _per_document(docs, numbers).select("doc_id", F.col("set_id").alias("text_no"))
+
+
+def _per_document(docs: DataFrame, per_digest: DataFrame) -> DataFrame:
+    hot = HotKeys.from_counts(per_digest, ["digest"], "n_rows")
+    return skew_join(docs.select(doc_id(), _digest()), per_digest, ["digest"], hot=hot)
+
+
 def _digest() -> Column:
     return sha256(text_or_empty()).alias("digest")
 
@@ -81,10 +111,8 @@ def _groups_by_digest(docs: DataFrame, shingling: Shingling, tile_sets: int) ->
     """Each distinct text's ``size`` and group, and whether it has the row that stands for that."""
     with Workspace(docs.sparkSession, "jaccard") as work:
         sets = work.hold(_distinct_sets(docs, shingling))
-        open_ids, n_open = work.hold_counted(_unsettled(sets, shingling))
-        texts = sets.select("set_id", "size", "text")
-        suspects = work.hold(sized_join(texts, open_ids, 32 * n_open, ["set_id"], "left_semi"))
-        components = connected_components(_links(suspects, n_open, shingling, tile_sets, work))
+        search = _Search(sets, shingling, tile_sets, work)
+        components = connected_components(search.spanning_links())
         labelled = (
             sets.drop("text")
             .join(components.toDF("set_id", "component"), "set_id", "left")
@@ -95,7 +123,7 @@ def _groups_by_digest(docs: DataFrame, shingling: Shingling, tile_sets: int) ->
             F.sum("n_rows").alias("component_size"),
             F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))["digest"].alias("keeper"),
         )
-        hot = find_hot_keys(components, ["component"], n_open)
+        hot = find_hot_keys(components, ["component"], search.n_sets)
         has_keeper = (F.col("keeper") == F.col("digest")).alias("has_keeper")
         groups = skew_join(labelled, summaries, ["component"], hot=hot)
         facts = ["size", "n_rows", "component_id", "component_size", has_keeper]
@@ -136,12 +164,13 @@ def _signatures(sets: DataFrame, shingling: Shingling, deletions: bool) -> DataF
 
 def _unsettled(sets: DataFrame, shingling: Shingling) -> DataFrame:
     """The sets that, in some band of theirs, have fewer than ``needed`` subsets to themselves."""
+    holder = ("set_id", "home", "needed")
     settled = (
         _signatures(sets, shingling, deletions=False)
         .groupBy("signature")
-        .agg(*(F.max(name).alias(name) for name in ("set_id", "home", "needed")), F.count("*"))
-        .where(F.col("count(1)") == 1)
-        .groupBy("set_id", "home", "needed")
+        .agg(*(F.max(name).alias(name) for name in holder), F.count("*").alias("n_holders"))
+        .where(F.col("n_holders") == 1)
+        .groupBy(*holder)
         .count()
         .where(F.col("count") >= F.col("needed"))
         .groupBy("set_id")
@@ -151,28 +180,105 @@ def _unsettled(sets: DataFrame, shingling: Shingling) -> DataFrame:
     return filled.join(settled, ["set_id", "n_bands"], "left_anti").select("set_id")
 
 
-def _links(
-    sets: DataFrame, n_sets: int, shingling: Shingling, tile_sets: int, work: Workspace
-) -> DataFrame:
-    """Enough verified links between the sets to connect all that any chain of links connects."""
-    members = _list_members(sets, n_sets, shingling, work)
-    hot = find_hot_keys(members, ["list"], n_sets)
-    centres = members.groupBy("list").agg(F.max(F.struct("centrality", "set_id")).alias("centre"))
-    anchors = work.hold(
-        skew_join(members, centres, ["list"], hot=hot)
-        .groupBy("set_id")
-        .agg(F.max("centre")["set_id"].alias("anchor"))
-    )
-    followers = anchors.where(F.col("set_id") != F.col("anchor"))
-    around_anchors = followers.select("anchor", F.lit(True), "set_id").union(
-        followers.select("anchor", F.lit(False), F.col("anchor").alias("set_id")).distinct()
-    )
-    around_anchors = around_anchors.toDF("block", "left", "set_id")
-    first_links = work.hold(_verify(around_anchors, sets, n_sets, shingling, tile_sets))
-    families = _families(anchors, connected_components(first_links), n_sets)
-    meetings = _open_meetings(work.hold(members.join(families, "set_id")), hot)
-    other_links = _verify(work.hold(meetings), sets, n_sets, shingling, tile_sets)
-    return first_links.unionByName(other_links)
+class _Search:
+    """The candidates among the unsettled sets, as inverted lists, and their verification.
+
+    A set's *anchor* is the most central set of the lists that it is in, which may be itself.
+    """
+
+    def __init__(self, sets: DataFrame, shingling: Shingling, tile_sets: int, work: Workspace):
+        self._shingling, self._tile_sets, self._work = shingling, tile_sets, work
+        open_ids, self.n_sets = work.hold_counted(_unsettled(sets, shingling))
+        texts, key = sets.select("set_id", "size", "text"), ["set_id"]
+        self._sets = work.hold(
+            sized_join(texts, open_ids, 32 * self.n_sets, key, "left_semi", HotKeys(key, {}))
+        )
+        self._members = _list_members(self._sets, self.n_sets, shingling, work)
+        self._hot_lists = find_hot_keys(self._members, ["list"], self.n_sets)
+        centre = F.max(F.struct("centrality", "set_id")).alias("centre")
+        centres = self._members.groupBy("list").agg(centre)
+        self.anchors = work.hold(
+            skew_join(self._members, centres, ["list"], hot=self._hot_lists)
+            .groupBy("set_id")
+            .agg(F.max("centre")["set_id"].alias("anchor"))
+        )
+
+    def spanning_links(self) -> DataFrame:
+        """Enough verified links to connect all sets that any chain of links connects."""
+        followers = self.anchors.where(F.col("set_id") != F.col("anchor"))
+        around_anchors = followers.select("anchor", F.lit(True), "set_id").union(
+            followers.select("anchor", F.lit(False), F.col("anchor").alias("set_id")).distinct()
+        )
+        first_links = self._work.hold(self._connect(around_anchors.toDF("block", "left", "set_id")))
+        families = self._families(connected_components(first_links))
+        return first_links.unionByName(self._connect(self.open_meetings(families)))
+
+    def open_meetings(self, families: DataFrame) -> DataFrame:
+        """Per two families, the sets of each that meet the other in a list.
+
+        The sets ``inside`` one family are linked already, and do not meet.
+        """
+        members = self._work.hold(self._members.join(families, "set_id"))
+        family, other = F.col("family"), F.col("other")
+        parties = members.select("list", "probing", "family").toDF("list", "asking", "other")
+        is_open = (F.col("probing") != F.col("asking")) & ((family != other) | ~family["inside"])
+        met = skew_join(members, parties.distinct(), ["list"], "inner", is_open, self._hot_lists)
+        meetings = met.select(
+            F.xxhash64(F.least(family, other), F.greatest(family, other)).alias("block"),
+            F.when(family == other, F.col("probing")).otherwise(family < other).alias("left"),
+            "set_id",
+        )
+        return self._work.hold(meetings.distinct())
+
+    def tiles(self, meetings: DataFrame) -> GroupedData:
+        """Bounded groups of texts in which each ``block``'s ``left`` sets meet all its others."""
+        left = F.col("left")
+        load = (1 + F.col("size") / _SHINGLES_PER_SET).cast("long")
+        grids = (
+            meetings.join(self._sets.select("set_id", "size"), "set_id")
+            .groupBy("block")
+            .agg(
+                F.ceil(F.sum(F.when(left, load)) / self._tile_sets).alias("n_rows"),
+                F.ceil(F.sum(F.when(~left, load)) / self._tile_sets).alias("n_columns"),
+            )
+        )
+
+        def places(count: Column, is_own_axis: Column) -> Column:
+            own = F.array(F.pmod(F.xxhash64("set_id"), count))
+            return F.explode(F.when(is_own_axis, own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+        hot = find_hot_keys(meetings, ["block"], self.n_sets)
+        return (
+            skew_join(meetings, grids, ["block"], hot=hot)
+            .join(self._sets.select("set_id", "text"), "set_id")
+            .withColumn("row", places(F.col("n_rows"), left))
+            .withColumn("column", places(F.col("n_columns"), ~left))
+            .select(F.xxhash64("block", "row", "column").alias("tile"), "set_id", "text")
+            .groupBy("tile")
+        )
+
+    def _connect(self, meetings: DataFrame) -> DataFrame:
+        """Verify the meetings, and return fewer links per tile than it has sets."""
+        shingling = self._shingling
+
+        def link(tile: pa.Table) -> pa.Table:
+            set_ids = tile["set_id"].to_numpy()
+            firsts = set_ids[shingling.components(tile["text"].combine_chunks())]
+            return pa.table({"src": set_ids, "dst": firsts}).filter(set_ids != firsts)
+
+        return self.tiles(meetings).applyInArrow(link, "src bigint, dst bigint")
+
+    def _families(self, components: DataFrame) -> DataFrame:
+        """A set's ``family``: its anchor's component, and whether it is ``inside`` that too."""
+        own, anchored = F.coalesce("own", "set_id"), F.coalesce("anchored", "anchor")
+        family = F.struct(anchored.alias("component"), (own == anchored).alias("inside"))
+        hot = find_hot_keys(self.anchors, ["anchor"], self.n_sets)
+        of_anchors = components.toDF("anchor", "anchored")
+        return (
+            skew_join(self.anchors, of_anchors, ["anchor"], "left", hot=hot)
+            .join(components.toDF("set_id", "own"), "set_id", "left")
+            .select("set_id", family.alias("family"))
+        )
 
 
 def _list_of(whole: Column) -> Column:
@@ -190,8 +296,7 @@ def _list_members(sets: DataFrame, n_sets: int, shingling: Shingling, work: Work
         .where((F.col("n_whole") > 0) & (F.col("n_whole") + F.col("n_deleted") > 1))
     )
     hot = find_hot_keys(index, ["signature"], n_sets)
-    shared = skew_join(index, work.hold(lengths), ["signature"], hot=hot)
-    shared = work.hold(shared)
+    shared = work.hold(skew_join(index, work.hold(lengths), ["signature"], hot=hot))
     work.release(index)
     probes = work.hold(_allocate(shared))
     postings = shared.select(
@@ -242,65 +347,3 @@ def _allocate(shared: DataFrame) -> DataFrame:
         .where(F.col("rank") > F.col("spare"))
         .select(F.explode("lists").alias("list"), "set_id")
     )
-
-
-def _families(anchors: DataFrame, components: DataFrame, n_sets: int) -> DataFrame:
-    """A set's ``family``: its anchor's component, and whether the set is ``inside`` that too."""
-    own = F.coalesce("own", "set_id")
-    anchored = F.coalesce("anchored", "anchor")
-    hot = find_hot_keys(anchors, ["anchor"], n_sets)
-    family = F.struct(anchored.alias("component"), (own == anchored).alias("inside"))
-    return (
-        skew_join(anchors, components.toDF("anchor", "anchored"), ["anchor"], "left", hot=hot)
-        .join(components.toDF("set_id", "own"), "set_id", "left")
-        .select("set_id", family.alias("family"))
-    )
-
-
-def _open_meetings(members: DataFrame, hot: HotKeys) -> DataFrame:
-    """Per two families, the sets of each that meet the other in a list, unless linked already."""
-    family, other = F.col("family"), F.col("other")
-    opposite = members.select("list", "probing", "family").toDF("list", "other_probing", "other")
-    is_open = (F.col("probing") != F.col("other_probing")) & ((family != other) | ~family["inside"])
-    met = skew_join(members, opposite.distinct(), ["list"], condition=is_open, hot=hot)
-    return met.select(
-        F.xxhash64(F.least(family, other), F.greatest(family, other)).alias("block"),
-        F.when(family == other, F.col("probing")).otherwise(family < other).alias("left"),
-        "set_id",
-    ).distinct()
-
-
-def _verify(
-    meetings: DataFrame, sets: DataFrame, n_sets: int, shingling: Shingling, tile_sets: int
-) -> DataFrame:
-    """Compare each ``block``'s ``left`` sets with its others, in tiles; return spanning links."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        set_ids = tile["set_id"].to_numpy()
-        firsts = set_ids[shingling.components(tile["text"].combine_chunks())]
-        return pa.table({"src": set_ids, "dst": firsts}).filter(set_ids != firsts)
-
-    left = F.col("left")
-    load = (1 + F.col("size") / _SHINGLES_PER_SET).cast("long")
-    grids = (
-        meetings.join(sets.select("set_id", "size"), "set_id")
-        .groupBy("block")
-        .agg(
-            F.ceil(F.sum(F.when(left, load)) / tile_sets).alias("n_rows"),
-            F.ceil(F.sum(F.when(~left, load)) / tile_sets).alias("n_columns"),
-        )
-    )
-
-    def places(count: str, is_own_axis: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("set_id"), F.col(count)))
-        return F.explode(F.when(is_own_axis, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-    return (
-        skew_join(meetings, grids, ["block"], hot=find_hot_keys(meetings, ["block"], n_sets))
-        .join(sets.select("set_id", "text"), "set_id")
-        .withColumn("row", places("n_rows", left))
-        .withColumn("column", places("n_columns", ~left))
-        .select(F.xxhash64("block", "row", "column").alias("tile"), "set_id", "text")
-        .groupBy("tile")
-        .applyInArrow(link, "src bigint, dst bigint")
-    )

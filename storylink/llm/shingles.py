@@ -76,7 +76,11 @@ class Shingling:
         }
 
     def components(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the first one that it is linked with, directly or through the others.
+        """For each text, the first one that it is linked with, directly or through the others."""
+        return _first_reachable(self.links(texts) > 0)
+
+    def links(self, texts: pa.Array) -> np.ndarray:
+        """For every two different texts, their similarity if they link, else 0.
 
         No hash is trusted here: shingles are told apart by their words.
         """
@@ -92,7 +96,7 @@ class Shingling:
         common = _overlaps(text_no, shingles, len(texts))
         union = sizes[:, None] + sizes - common
         reached = common * self.threshold.denominator >= union * self.threshold.numerator
-        return _first_reachable(reached & (common > 0))
+        return reached * common / np.maximum(union, 1)
 
     def _shingles(self, bounds: np.ndarray, words: np.ndarray, append) -> tuple:
         """The text and the value of every shingle; a short text is filled up with the word 0."""

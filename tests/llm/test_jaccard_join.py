@@ -8,18 +8,19 @@ from fractions import Fraction
 import pytest
 
 from storylink.llm import jaccard_join
-from storylink.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from storylink.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from storylink.llm.shingles import Shingling
 from tests.llm.corpus import documents, odd_documents, prose, words_of
 from tests.support import rows
 
 
-def brute_force(records: list[tuple], shingling: Shingling) -> collections.Counter:
-    def shingles(text: str | None) -> set:
-        words, n = words_of(text), shingling.n_words
-        return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
+def shingles(text: str | None, n: int) -> set:
+    words = words_of(text)
+    return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
+
 
-    sets = [shingles(text) for _, text, *_ in records]
+def brute_force(records: list[tuple], shingling: Shingling) -> collections.Counter:
+    sets = [shingles(text, shingling.n_words) for _, text, *_ in records]
     group_of = {n: {n} for n in range(len(records))}
     for (n, one), (m, other) in itertools.combinations(enumerate(sets), 2):
         shared = len(one & other)
@@ -59,18 +60,32 @@ def test_groups_equal_brute_force(spark, shingling):
     assert collections.Counter(rows(found)) == brute_force(records, shingling)
 
 
+@pytest.mark.parametrize("shingling", [Shingling(2), Shingling(1, Fraction(1, 2))])
+def test_listing_the_pairs_loses_no_link(spark, shingling):
+    texts = dict(drifting_families())
+    pairs, members = similar_pairs(documents(spark, texts.items()), shingling, tile_sets=16)
+    text_of = {number: texts[doc_id] for doc_id, number in rows(members)}
+    assert members.count() == len(texts) and sorted(text_of.values()) == sorted({*texts.values()})
+    sets = sorted((number, shingles(text, shingling.n_words)) for number, text in text_of.items())
+    assert rows(pairs) == [
+        (n, m, pytest.approx(len(one & other) / len(one | other)))
+        for (n, one), (m, other) in itertools.combinations(sets, 2)
+        if one and len(one & other) >= shingling.threshold * len(one | other)
+    ]
+
+
 def test_a_large_group_is_linked_without_comparing_its_members_with_each_other(
     spark, as_if_large, monkeypatch
 ):
     page = prose("page", 120)
     records = [(n, page + (f" note{n}" if n % 3 else "")) for n in range(300)]
-    verify, n_compared = jaccard_join._verify, []
+    tiles, n_compared = jaccard_join._Search.tiles, []
 
-    def counting(meetings, *others):
+    def counting(search, meetings):
         n_compared.append(meetings.count())
-        return verify(meetings, *others)
+        return tiles(search, meetings)
 
-    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    monkeypatch.setattr(jaccard_join._Search, "tiles", counting)
     found = near_duplicate_groups(documents(spark, records), tile_sets=16)
     assert set(rows(found, "component_id", "component_size")) == {(0, 300)}
     assert sum(n_compared) == 201
