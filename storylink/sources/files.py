@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+import functools
 import re
 import uuid
 from collections.abc import Iterator
@@ -15,7 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = functools.partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,7 +47,14 @@ class Folder:
         """The entries that Spark would read, sorted: those not starting with ``_`` or ``.``."""
         if not self.exists():
             raise FileNotFoundError(self.path)
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+        entries = self._fs.listStatus(self._root)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        if not paths:
+            return []
+        # Calls into the JVM are slow, so all paths come in one string: "{parent/a,parent/b}".
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        _, *names = f",{listing[1:-1]}".split(f",{parent}/")
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last_name(self, pattern: str) -> str | None:

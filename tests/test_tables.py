@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storylink import scratch
 from storylink.sources import tables
+from storylink.sources.files import Folder
 from storylink.sources.tables import Table
 from tests.support import day, frame, rows
 
@@ -103,3 +104,13 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert Path(scratch.shared_folder(session_without_settings("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_without_settings("yarn"))
+
+
+def test_a_folder_lists_names_of_any_spelling(spark, tmp_path):
+    names = sorted(["a,b", "{c}", "d e%20", "é,", "1.json", "2.json"])
+    folder = Folder(spark, str(tmp_path / "x,[y]"))
+    folder.create()
+    assert (folder.names(), folder.last_name("*.json")) == ([], None)
+    for name in [*names, "_hidden"]:
+        folder.write_text(name, "")
+    assert (folder.names(), folder.last_name("*.json")) == (names, "2.json")
