@@ -54,7 +54,7 @@ def _open_or_create(spark: SparkSession, path: str) -> Table:
 def _open_journal(table: Table, name: str | None = None) -> Table:
     """The journal that this version of the table names, or another one of the same table."""
     path = f"{table.path}/journals/{name or table.notes.get('journal')}"
-    return Table.open_or_create(table.spark, path, _JOURNAL, "kind", ["event_id"], show_empty=False)
+    return Table.open_or_create(table.spark, path, _JOURNAL, "kind", show_empty=False)
 
 
 def _with_coverage(events: DataFrame, mentions: DataFrame) -> DataFrame:
