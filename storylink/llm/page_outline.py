@@ -82,7 +82,7 @@ class Outline:
         self.blocks: list[Block] = []
         # For each open element: its tag, the node it is in, and the innermost block's place here.
         self._open = [("", 0, 0)]
-        self._n_open = collections.defaultdict(int)
+        self._places = collections.defaultdict(list)
         self._main_nodes = []
         self._pieces, self._link_chars = [], 0
         at = 0
@@ -106,13 +106,13 @@ class Outline:
     def _add_text(self, text: str) -> None:
         if self._open[-1][1] is not None:
             self._pieces.append(html.unescape(text))
-            if self._n_open["a"]:
+            if self._places["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             node = self._open[self._open[-1][2]][1]
-            is_headline = self._n_open["h1"] > 0
+            is_headline = bool(self._places["h1"])
             self.blocks.append(Block(node, text, min(self._link_chars, len(text)), is_headline))
         self._pieces, self._link_chars = [], 0
 
@@ -135,8 +135,8 @@ class Outline:
             elif is_furniture:
                 # A button or the like inside a sentence: its text has no node, and is left out.
                 node = None
+        self._places[tag].append(len(self._open))
         self._open.append((tag, node, block_place))
-        self._n_open[tag] += 1
 
     def _enter(self, number: int, tag: str, label: str, is_furniture: bool) -> int:
         """The node for a block element: a new one for layout, its parent's for running text."""
@@ -157,16 +157,14 @@ class Outline:
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        if self._n_open[tag]:
-            # An inline element cannot end the block around it.
-            lowest = 0 if tag in _BLOCKS else self._open[-1][2]
-            places = range(len(self._open) - 1, lowest, -1)
-            matching = (at for at in places if self._open[at][0] == tag)
-            self._close_from(next(matching, len(self._open)))
+        places = self._places[tag]
+        # An inline element cannot end a block that was opened inside it.
+        if places and (tag in _BLOCKS or places[-1] > self._open[-1][2]):
+            self._close_from(places[-1])
 
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:
-            self._n_open[self._open.pop()[0]] -= 1
+            self._places[self._open.pop()[0]].pop()
 
     def _mark_furniture(self) -> None:
         """Hand the mark down, except from wrappers like a page-wide form or "has-sidebar"."""

@@ -35,6 +35,7 @@ SINGLE_PAGES = {
     "<div><h1>Title</h1></div><main><p>the story itself</main><div>teaser</div>": (
         "Title\n\nthe story itself"
     ),
+    "<b><p>x" + "<i>" * 50_000 + "</b>" * 50_000: "x",
     "<div>x" * 3_000: "\n\n".join("x" * 3_000),
     f"<p>{prose('long', 100_000)}<a href='cut": prose("long", 100_000),
 }
