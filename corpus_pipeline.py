@@ -16,8 +16,11 @@ from storylink.scratch import Workspace, new_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier of the corpus's labels rejects. Empty texts stay."""
-    return drop_toxic(docs, plans.toxicity_model(docs, sf_dir))
+    """Drop what a classifier of the corpus's labelled documents rejects.
+
+    Null and empty texts get its lowest score.
+    """
+    return drop_toxic(docs, plans.toxicity_model(plans.read_table(spark, sf_dir), sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
