@@ -3,10 +3,14 @@
 Spark's own logistic regression takes no such term, so the bounded training sample is fitted here.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from storylink.llm.arrays import bounds_of, expand
+
 # The price of one unit of weight, so that a feature which others explain gets none.
 _SPARSITY = 0.5
 # How firmly a weight is drawn to its expected value. Features that mostly come together then each
@@ -16,6 +20,8 @@ _RIDGE = 0.3
 _PRIOR_RATE = 0.1
 _MAX_SWEEPS = 200
 _TOLERANCE = 0.01
+# Examples are indexed so many at a time, as sorting takes several times their memory.
+_ROWS_PER_PIECE = 1_024
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -36,21 +42,25 @@ def fit_paired_regression(
     difference of their logits is added to the log loss. ``expected`` is a guess at each weight.
     """
     n_features = len(expected)
-    holders = _by_feature(*_entries(features), n_features)
+    holders = _by_feature(features, n_features)
     original = features.take(pc.list_parent_indices(partners))
     losing, gaining = (
-        _by_feature(*_only_in(one, other), n_features)
+        _by_feature(_only_in(one, other), n_features)
         for one, other in ((original, partners.flatten()), (partners.flatten(), original))
     )
     labels = labels.astype(float)
     weights, bias = np.zeros(n_features), float(np.log(_PRIOR_RATE / (1 - _PRIOR_RATE)))
     logits, gaps = np.full(len(labels), bias), np.zeros(len(original))
-    for _ in range(_MAX_SWEEPS):
+
+    def sweep(chosen: np.ndarray) -> bool:
+        """Improve the bias and the chosen weights once each, and tell whether they have settled."""
+        nonlocal bias, logits
         slope, curvature = _derivatives(np.append(logits, bias), np.append(labels, _PRIOR_RATE))
         largest_step = step = _bounded(-slope / (curvature + _RIDGE))
         bias += step
         logits += step
-        for feature, (rows, lost, gained) in enumerate(zip(holders, losing, gaining)):
+        for feature in chosen:
+            rows, lost, gained = holders[feature], losing[feature], gaining[feature]
             slope, curvature = _derivatives(logits[rows], labels[rows])
             slope += _SPARSITY + _RIDGE * (weights[feature] - expected[feature])
             slope += pairing_penalty * (gaps[lost].sum() - gaps[gained].sum())
@@ -62,8 +72,15 @@ def fit_paired_regression(
                 gaps[lost] += step
                 gaps[gained] -= step
                 largest_step = max(largest_step, step, key=abs)
-        if abs(largest_step) < _TOLERANCE:
+        return abs(largest_step) < _TOLERANCE
+
+    # Most weights stay at zero, so the others are settled between the sweeps over all of them.
+    for _ in range(_MAX_SWEEPS):
+        if sweep(np.arange(n_features)):
             break
+        for _ in range(_MAX_SWEEPS):
+            if sweep(np.flatnonzero(weights)):
+                break
     return weights, bias
 
 
@@ -77,17 +94,34 @@ def _bounded(step: float) -> float:
     return min(max(step, -1.0), 1.0)
 
 
-def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-
-
-def _only_in(one: pa.ListArray, other: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and features of the entries that ``one`` has and ``other`` lacks."""
-    packed = [rows << 32 | features for rows, features in map(_entries, (one, other))]
-    left_over = np.setdiff1d(*packed)
-    return left_over >> 32, left_over & 0xFFFFFFFF
-
-
-def _by_feature(rows: np.ndarray, features: np.ndarray, n_features: int) -> list[np.ndarray]:
-    order = np.argsort(features, kind="stable")
-    return np.split(rows[order], np.searchsorted(features[order], np.arange(n_features)))[1:]
+def _pieces(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and features of all entries, for a bounded number of rows at a time."""
+    for first in range(0, len(lists), _ROWS_PER_PIECE):
+        piece = lists.slice(first, _ROWS_PER_PIECE)
+        rows = np.repeat(first + np.arange(len(piece)), piece.value_lengths().to_numpy())
+        yield rows, piece.flatten().to_numpy()
+
+
+def _only_in(one: pa.ListArray, other: pa.ListArray) -> pa.ListArray:
+    """For each row, the features that ``one`` has and ``other`` lacks."""
+    sizes, features = np.zeros(len(one), np.int64), [np.empty(0, np.int32)]
+    for pair in zip(_pieces(one), _pieces(other)):
+        left_over = np.setdiff1d(*(rows << 32 | held for rows, held in pair))
+        sizes += np.bincount(left_over >> 32, minlength=len(one))
+        features.append((left_over & 0xFFFFFFFF).astype(np.int32))
+    return pa.ListArray.from_arrays(bounds_of(sizes), np.concatenate(features))
+
+
+def _by_feature(lists: pa.ListArray, n_features: int) -> list[np.ndarray]:
+    """For each feature, the rows that have it."""
+    totals = np.zeros(n_features, np.int64)
+    for _, features in _pieces(lists):
+        totals += np.bincount(features, minlength=n_features)
+    bounds = bounds_of(totals)
+    holders, free = np.empty(bounds[-1], np.int32), bounds[:-1].copy()
+    for rows, features in _pieces(lists):
+        sizes = np.bincount(features, minlength=n_features)
+        feature, place = expand(sizes)
+        holders[free[feature] + place] = rows[np.argsort(features, kind="stable")]
+        free += sizes
+    return np.split(holders, bounds[:-1])[1:]

@@ -7,8 +7,8 @@ difference between the scores of a pair is penalised: counterfactual logit pairi
 
 The model is a sparse logistic regression on *cues*: the words and word beginnings that a text
 holds. Weights are never negative and are not divided by length, so no amount of harmless text
-hides an insult. Spark counts the cues of all labelled texts and picks the telling ones; only the
-last step, weighing those, sees a bounded sample.
+hides an insult. Spark counts the cues of all labelled texts, copies once, and keeps every telling
+one; only the last step, weighing those, sees a bounded sample.
 """
 
 import functools
@@ -33,13 +33,13 @@ from storylink.llm.arrays import (
     sorted_distinct,
     split_words,
 )
-from storylink.llm.columns import doc_id, text_or_empty
+from storylink.llm.columns import doc_id, sha256, text_or_empty
+from storylink.llm.jaccard_join import near_duplicate_groups
 from storylink.llm.paired_regression import fit_paired_regression, sigmoid
-from storylink.operators.skew import sized_join
+from storylink.operators.skew import HotKeys, sized_join
 from storylink.scratch import Workspace
 
 THRESHOLD = 0.3
-MAX_CUES = 2_048
 MAX_TRAINING_ROWS = 100_000
 PAIRING_PENALTY = 1.0
 # Names for groups of people. A term is swapped for another one of the same line.
@@ -69,7 +69,7 @@ _COUNTING_BLOCK_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of at most ``max_cues`` cues with their weights."""
+    """The hashes of the cues that have any weight, with their weights."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -94,15 +94,14 @@ def train_toxicity_model(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_penalty: float = PAIRING_PENALTY,
-    max_cues: int = MAX_CUES,
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     Cues are chosen from all of them, and weighed on at most ``max_training_rows``, drawn by hash.
-    Labels with a null id or value are ignored, and of conflicting ones toxic wins. Repeated
-    documents count each time. Other columns are ignored. Without any labelled document the model
-    has no cues and gives every text the same low score.
+    Labels with a null id or value are ignored, and of conflicting ones toxic wins. A group of
+    exact or near copies counts once for each label that it has. Other columns are ignored. Without
+    any labelled document the model has no cues and gives every text the same low score.
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
         verdicts, n_verdicts = work.hold_counted(
@@ -111,17 +110,12 @@ def train_toxicity_model(
             .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         )
         texts = docs.select(doc_id(), text_or_empty().alias("text"))
-        labelled, totals = work.hold_measured(
-            sized_join(texts, verdicts, 48 * n_verdicts, ["doc_id"]),
-            n_texts=F.count("*"),
-            n_toxic=F.count_if("toxic"),
-        )
-        cues, expected = _telling_cues(labelled, totals["n_texts"], totals["n_toxic"], max_cues)
-        sample = labelled.withColumn("draw", F.xxhash64("doc_id", "text")).where(
-            F.pmod("draw", F.lit(max(totals["n_texts"], 1))) < max_training_rows
-        )
-        described = _describe(sample, cues, identity_terms)
-        examples = described.orderBy("draw").limit(max_training_rows).toArrow()
+        with_copies = sized_join(texts, verdicts, 48 * n_verdicts, ["doc_id"])
+        labelled, n_texts, n_toxic = _without_copies(with_copies, work)
+        cues, expected = _telling_cues(labelled, n_texts, n_toxic)
+        drawn = labelled.select("draw").orderBy("draw").limit(max_training_rows)
+        sample = labelled.where(F.col("draw") <= F.lit(drawn.agg(F.max("draw")).first()[0]))
+        examples = _describe(sample, cues, identity_terms).toArrow().sort_by("draw")
     fit = functools.partial(
         fit_paired_regression,
         examples["toxic"].to_numpy(),
@@ -129,7 +123,7 @@ def train_toxicity_model(
         examples["swapped"].combine_chunks(),
         pairing_penalty=pairing_penalty,
     )
-    # The other words of a much copied insult look telling too. A first fit finds them needless.
+    # Words that often go with an insult look telling too. A first fit finds them needless.
     is_needed = fit(np.zeros(len(cues)))[0] > 0
     weights, bias = fit(expected * is_needed)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
@@ -150,6 +144,31 @@ def swap_identities(text: str, identity_terms: Sequence[Sequence[str]], seed: in
     return re.sub(r"[^\W_]+", lambda word: partners.get(word[0].lower(), word[0]), text)
 
 
+def _without_copies(labelled: DataFrame, work: Workspace) -> tuple[DataFrame, int, int]:
+    """A text per label and group of near copies, then how many they are, and how many are toxic.
+
+    Each has a hash as its ``draw``. Copies whose labels differ are not merged, as the few words
+    between them are the most telling of all.
+    """
+    distinct = work.hold(
+        labelled.groupBy(sha256(F.col("text")).alias("digest"), "toxic")
+        .agg(F.first("text").alias("text"))
+        .select(F.xxhash64("digest", "toxic").alias("draw"), "text", "toxic")
+    )
+    groups = near_duplicate_groups(distinct.withColumnRenamed("draw", "doc_id"))
+    chosen, totals = work.hold_measured(
+        groups.withColumnRenamed("doc_id", "draw")
+        .join(distinct.select("draw", "toxic"), "draw")
+        .groupBy("component_id", "toxic")
+        .agg(F.min("draw").alias("draw")),
+        n_texts=F.count("*"),
+        n_toxic=F.count_if("toxic"),
+    )
+    draws, n_texts, key = chosen.select("draw"), totals["n_texts"], ["draw"]
+    kept = sized_join(distinct, draws, 32 * n_texts, key, "left_semi", HotKeys(key, {}))
+    return kept, n_texts, totals["n_toxic"]
+
+
 def _find_cues(
     texts: pa.Array, known: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,8 +206,8 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_cues(labelled: DataFrame, n_texts: int, n_toxic: int, max_cues: int) -> tuple:
-    """The cues that are most clearly more common in toxic texts, and what each would weigh alone.
+def _telling_cues(labelled: DataFrame, n_texts: int, n_toxic: int) -> tuple:
+    """All cues that are clearly more common in toxic texts, and what each would weigh alone.
 
     That weight is the rise in log odds that the cue brings, times the chance that it is right.
     """
@@ -204,15 +223,16 @@ def _telling_cues(labelled: DataFrame, n_texts: int, n_toxic: int, max_cues: int
         + log_likelihood(all_toxic - toxic, all_clean - clean)
         - log_likelihood(all_toxic, all_clean)
     )
-    best = (
+    telling = (
         labelled.mapInArrow(_count_cues, "cue bigint, in_toxic bigint, in_clean bigint")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("in_toxic"), F.sum(clean).alias("in_clean"))
         .where((toxic * all_clean > clean * all_toxic) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "cue")
-        .take(max_cues)
+        .withColumn("evidence", evidence)
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("cue", "ascending")])
     )
-    cues, in_toxic, in_clean = np.array(best, np.int64).reshape(-1, 3).T.copy()
+    cues, in_toxic, in_clean = (column.to_numpy() for column in telling.columns[:3])
     rate, sure = (n_toxic + 1) / (n_texts + 2), np.maximum(in_toxic - _LUCKY_TEXTS, 0)
     odds = (sure + 2 * rate) / (in_clean + 2 * (1 - rate))
     rise = np.maximum(np.log(odds * (1 - rate) / rate), 0)

@@ -1,5 +1,6 @@
 """The toxicity model on texts it has not seen. The abusive sentences are made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -58,6 +59,36 @@ def test_without_both_kinds_of_label_all_texts_score_alike(spark, labels):
     assert scores(spark, model) == []
 
 
+def trained_on(spark, toxic: list[str], clean: list[str]):
+    texts = list(enumerate(toxic + clean))
+    labels = [(n, int(n < len(toxic))) for n, _ in texts]
+    return train_toxicity_model(documents(spark, texts), frame(spark, LABELS, labels))
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    insults = ["".join(letters) for letters in itertools.product("abcdefghijklm", repeat=3)]
+    toxic = [f"{insult} {prose((insult, n), 3, 50)}" for insult in insults for n in range(6)]
+    model = trained_on(spark, toxic, [prose(n, 4, 50) for n in range(3 * len(toxic))])
+    assert min(scores(spark, model, *insults)) > THRESHOLD
+    assert max(scores(spark, model, prose("harmless", 4, 50))) < THRESHOLD
+
+
+@pytest.mark.parametrize("ending", ["", " reply{}"], ids=["exact", "near"])
+def test_a_long_toxic_text_in_a_third_of_the_rows_counts_once(spark, ending):
+    insults, rant = ["idiot", "moron", "scumbag"], prose("rant", 3_000, 100_000)
+    toxic = [f"{prose(n, 20, 200)} {insults[n % 3]}" for n in range(90)]
+    copies = [f"{rant} idiot{ending.format(n)}" for n in range(200)]
+    model = trained_on(spark, toxic + copies, [prose(n, 20, 200) for n in range(90, 400)])
+    assert min(scores(spark, model, *insults, copies[0])) > THRESHOLD
+    assert max(scores(spark, model, rant)) < THRESHOLD
+
+
+def test_near_copies_with_different_labels_both_count(spark):
+    clean = [prose(n, 100) for n in range(30)]
+    model = trained_on(spark, [f"{text} idiot" for text in clean], clean)
+    assert max(scores(spark, model, *clean)) < THRESHOLD < min(scores(spark, model, "idiot"))
+
+
 def test_a_swap_is_consistent_and_touches_only_whole_terms():
     swapped = swap_identities("Men, women and men's menus", [("men", "women")], seed=3)
     assert swapped == "women, men and women's menus"
