@@ -3,12 +3,13 @@
 A single post is too short to show a topic, and reposts would count the same words over and over.
 So all posts that match an event are pooled into one document, which has each word once. The model
 has a bounded number of slots; words beyond those share slots, so none is left out for lack of room.
+Nor is any left out for being common: common words only weigh less.
 """
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylink.functions.text import content_words
@@ -19,8 +20,8 @@ from storylink.scratch import Workspace, materialize
 from storylink.session import shuffle_partitions
 
 MAX_SLOTS = 1 << 17
-# The commonest words, up to this share of all uses of words, are the language's stop words.
-STOP_WORD_SHARE = 0.5
+# Words that more than this share of the events use are weighed down, the commoner the more.
+COMMON_WORD_SHARE = 0.01
 WORDS_PER_TOPIC = 8
 # An event's lesser topics are listed if they have at least this share of its words.
 MIN_TOPIC_SHARE = 0.15
@@ -36,55 +37,72 @@ def event_topics(
     posts: DataFrame,
     events: DataFrame,
     n_topics: int = 24,
-    stop_word_share: float = STOP_WORD_SHARE,
     max_slots: int = MAX_SLOTS,
 ) -> DataFrame:
     """Each matched event's main topics: their ``share`` of its words, and their own ``top_words``.
 
-    An event that shares no word with any other, stop words aside, gets one row with null for these.
+    Words count by their weight. An event that shares no word with any other gets one row with null
+    for these.
     """
     matches = distinct_matches(posts, events, ["full_text"])
     with Workspace(posts.sparkSession, "topics") as work:
         word = F.explode_outer(content_words("full_text")).alias("word")
         used = work.hold(matches.select("event_id", word).distinct())
         matched = used.select("event_id").distinct()
-        linking = _linking_words(used.dropna(), stop_word_share, work)
+        linking = _linking_words(used.dropna(), matched.count(), work)
         vocabulary, n_words = work.hold_counted(linking)
         if not n_words:
             raise ValueError("the matched posts share no words to learn topics from")
-        telling = work.hold(skew_join(used, vocabulary, ["word"]))
-        documents = work.hold(_documents(telling, min(n_words, max_slots)))
+        vocabulary = vocabulary.withColumn("slot", F.col("word_no") % min(n_words, max_slots))
+        slots = work.hold(_slot_weights(vocabulary))
+        telling = work.hold(skew_join(used, vocabulary.join(slots, "slot"), ["word"]))
+        documents = work.hold(_documents(telling, slots))
         shares = work.hold(_topic_shares(documents, n_topics))
         named = shares.join(_top_words(telling, shares), "topic_no")
         listed = matched.join(named, "event_id", "left")
         return materialize(listed.select("event_id", "topic_no", "share", "top_words"), "topics")
 
 
-def _linking_words(used: DataFrame, stop_word_share: float, work: Workspace) -> DataFrame:
-    """The words of two events or more that are no stop words, numbered from the commonest on."""
-    counts = work.hold(used.groupBy("word").count())
-    # Among n uses there are at most the square root of 2n different counts, so one task adds them.
-    uses = counts.groupBy("count").agg(F.sum("count").alias("uses"))
-    commonest_first = Window.orderBy(F.desc("count"))
-    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reached = F.sum("uses").over(commonest_first) / F.sum("uses").over(whole)
-    ordinary = uses.withColumn("reached", reached).where(F.col("reached") > stop_word_share)
-    linking = counts.where(F.col("count").between(2, ordinary.agg(F.max("count")).first()[0] or 0))
-    return number_sorted(linking, [F.desc("count"), "word"], "word_no", work).drop("count")
+def _linking_words(used: DataFrame, n_events: int, work: Workspace) -> DataFrame:
+    """The words of two events or more, numbered from the commonest on.
+
+    A word's ``prevalence`` is the share of events that use it, kept just below one.
+    """
+    linking = work.hold(used.groupBy("word").count().where(F.col("count") > 1))
+    numbered = number_sorted(linking, [F.desc("count"), "word"], "word_no", work)
+    return numbered.withColumn("prevalence", F.col("count") / (n_events + 1)).drop("count")
+
+
+def _slot_weights(vocabulary: DataFrame) -> DataFrame:
+    """Each slot's ``weight``, set by its commonest word and scaled to one for the average use."""
+    prevalence, weight = F.col("prevalence"), F.col("weight")
+    slots = vocabulary.groupBy("slot").agg(
+        (F.least(F.lit(1.0), COMMON_WORD_SHARE / F.max(prevalence)) ** 2).alias("weight"),
+        F.sum(prevalence).alias("prevalence"),
+    )
+    average = slots.agg(F.sum(prevalence * weight) / F.sum(prevalence)).first()[0]
+    return slots.select("slot", (weight / average).alias("weight"))
 
 
-def _documents(used: DataFrame, n_slots: int) -> DataFrame:
+def _documents(used: DataFrame, slots: DataFrame) -> DataFrame:
     """Each event's words as ``features``; however many posts it has, it fills at most all slots."""
-    slots = F.collect_set((F.col("word_no") % n_slots).cast("string"))
+    filled = F.sort_array(F.collect_set(F.struct("slot", "weight")))
     sets = (
         used.groupBy("event_id")
-        .agg(slots.alias("slots"))
+        .agg(filled.alias("filled"))
+        .select(
+            "event_id",
+            F.col("filled.slot").cast("array<string>").alias("slots"),
+            F.aggregate("filled.weight", F.lit(0.0), lambda total, w: total + w).alias("n_words"),
+        )
         .repartition(shuffle_partitions(used.sparkSession), F.hash("event_id"))
         .sortWithinPartitions("event_id")
     )
-    numbers = [str(slot) for slot in range(n_slots)]
-    counter = CountVectorizerModel.from_vocabulary(numbers, "slots", "features")
-    return counter.transform(sets).select("event_id", "features", F.size("slots").alias("n_words"))
+    weights = [weight for _, weight in sorted(slots.collect())]
+    numbers = [str(slot) for slot in range(len(weights))]
+    counter = CountVectorizerModel.from_vocabulary(numbers, "slots", "counts")
+    scaler = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    return scaler.transform(counter.transform(sets)).select("event_id", "features", "n_words")
 
 
 def _topic_shares(documents: DataFrame, n_topics: int) -> DataFrame:
@@ -113,8 +131,12 @@ def _topic_shares(documents: DataFrame, n_topics: int) -> DataFrame:
 
 
 def _top_words(used: DataFrame, shares: DataFrame) -> DataFrame:
-    """For each topic, the words that its events use most."""
-    weights = skew_join(used, shares, ["event_id"]).groupBy("topic_no", "word").sum("share")
-    best = top_k(weights, ["topic_no"], [F.round("sum(share)", 6).desc(), "word"], WORDS_PER_TOPIC)
+    """For each topic, the words that its events use much, and more than events in general do."""
+    sizes = shares.groupBy("topic_no").agg(F.sum("share").alias("size"))
+    uses = skew_join(used, shares, ["event_id"]).groupBy("topic_no", "word", "prevalence")
+    in_topic = F.col("sum(share)") / F.col("size")
+    relevance = F.round(in_topic * F.log(in_topic / F.col("prevalence")), 9)
+    scored = uses.sum("share").join(sizes, "topic_no").withColumn("relevance", relevance)
+    best = top_k(scored, ["topic_no"], [F.desc("relevance"), "word"], WORDS_PER_TOPIC)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
     return best.groupBy("topic_no").agg(F.array_join(in_order, " ").alias("top_words"))

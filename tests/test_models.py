@@ -234,3 +234,15 @@ def test_topics_separate_two_vocabularies_and_ignore_odd_posts(spark):
     main = rows(found.where(F.col("share") > 0.5), "event_id", "top_words")
     assert [event for event, _ in main] == list(range(120))
     assert all(set(words.split()) == set(themes[event % 2]) for event, words in main)
+
+
+def test_the_commonest_words_still_name_their_topics(spark):
+    # The posts are made up: each has the leading word of its event's theme, and two of the others.
+    themes = ["goal match league striker coach".split(), "vote ballot senate mayor party".split()]
+    chance, noon = random.Random(0), at("2015-08-01 12:00")
+    events = [{"event_id": n, "event_date": noon.date(), "url": f"u{n}"} for n in range(120)]
+    texts = [" ".join([lead, *chance.sample(others, 2)]) for lead, *others in themes * 60]
+    posts = frame(spark, SOCIAL_POSTS, [(n, noon, [f"u{n}"], text) for n, text in enumerate(texts)])
+    found = post_topics.event_topics(posts, frame(spark, NEWS_EVENTS, events), 2)
+    main = rows(found.where(F.col("share") > 0.5), "event_id", "top_words")
+    assert [words.split()[0] for _, words in main] == ["goal", "vote"] * 60
