@@ -1,7 +1,7 @@
 """Communities of a weighted graph by the Louvain method (Blondel et al., 2008), as joins and sums.
 
 Nodes move to the neighbouring community that raises modularity most; the communities then become
-the nodes of a smaller graph, until no move is worth making. Weights are integers and every choice
+the nodes of a smaller graph, until no move gains. Weights and gains are integers and every choice
 is decided by a hash, so the result does not depend on how the rows are partitioned.
 """
 
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
 from storylink.scratch import Workspace, materialize
 
-# The search has converged once all possible moves together would add less modularity than this.
-MIN_GAIN = 0.005
+# Once a level's remaining moves would add less modularity than this, merging is the faster way on.
+# It never ends the search: those moves are put off until single nodes get a say again.
+_MERGING_GAIN = 0.005
 # If all nodes moved at once, neighbours would keep swapping communities.
 _MOVING_SHARE = 0.75
 _LOTS = 1 << 30
+# Products of two sums of weights can pass 64 bits.
+_EXACT = "decimal(19, 0)"
 
 
 @dataclass(frozen=True)
@@ -55,29 +58,39 @@ class _Graph:
 
 
 def louvain(edges: DataFrame) -> DataFrame:
-    """A ``community`` for each ``node``, from ``src``, ``dst`` and ``weight`` given both ways."""
+    """A ``community`` for each ``node``, from ``src``, ``dst`` and ``weight`` given both ways.
+
+    In the result, neither moving a node to a neighbouring community nor merging two communities
+    would raise modularity.
+    """
     with Workspace(edges.sparkSession, "louvain") as work:
         finest = graph = _Graph.of(edges, work)
         members = work.hold(finest.each_alone())
         for level in itertools.count():
-            moved = _move_nodes(graph, graph.each_alone(), level, work)
-            if moved is None:
-                break
-            merges = moved.select("node", "community").toDF("community", "merged")
-            followed = finest.look_up(members, merges, "community")
-            finished = [members, moved] if graph is finest else [members, moved, graph.edges]
-            members = work.hold(followed.withColumn("community", F.col("merged")).drop("merged"))
-            graph = graph.merged(moved, work)
-            work.release(*finished)
-        # Whole groups were moved at the upper levels; now single nodes get a say again.
-        refined = _move_nodes(finest, members, level + 1, work)
-        found = members if refined is None else refined
-        return materialize(found.select("node", "community"), "communities")
-
-
-def _move_nodes(graph: _Graph, members: DataFrame, level: int, work: Workspace) -> DataFrame | None:
+            moved = _move_nodes(graph, graph.each_alone(), level, work, _MERGING_GAIN)
+            finished = [members] if graph is finest else [members, graph.edges]
+            if moved is not None:
+                merges = moved.select("node", "community").toDF("community", "merged")
+                followed = finest.look_up(members, merges, "community").drop("community")
+                members = work.hold(followed.withColumnRenamed("merged", "community"))
+                graph = graph.merged(moved, work)
+            else:
+                # Whole groups were moved at the upper levels; now single nodes get a say again.
+                moved = _move_nodes(finest, members, level, work)
+                if moved is None:
+                    return materialize(members.select("node", "community"), "communities")
+                members = work.hold(moved.select("node", "degree", "community"))
+                graph = finest.merged(moved, work)
+            work.release(moved, *finished)
+
+
+def _move_nodes(
+    graph: _Graph, members: DataFrame, level: int, work: Workspace, put_off: float = 0
+) -> DataFrame | None:
     """The grouping, held in ``work``, at which moves stop gaining; None if the given one is that.
 
+    After some progress, moves that together would add less than ``put_off`` are left for later.
+
     Moves that are good one by one can be bad together. Each sweep therefore also scores the
     grouping that it starts from; unless that is better, the moves are made again by half as many
     nodes. A node that moves alone always gains, so the search cannot stall.
@@ -86,15 +99,16 @@ def _move_nodes(graph: _Graph, members: DataFrame, level: int, work: Workspace)
     for sweep in itertools.count():
         moves, measured = work.hold_measured(
             _best_moves(graph, members),
-            fit=F.round(F.zeroifnull(F.sum("fit")) / graph.total, 9),
-            gain=F.zeroifnull(F.sum(F.col("best_fit") - F.col("fit"))) * 2 / graph.total,
+            fit=F.zeroifnull(F.sum("fit")).cast("string"),
+            gain=F.sum(F.col("best_fit") - F.col("fit")).cast("double"),
             n_willing=F.count_if(F.col("best") != F.col("community")),
         )
-        if measured["fit"] > best_fit:
+        fit = int(measured["fit"])
+        if fit > best_fit:
             if best is not None:
                 work.release(best)
-            best, best_fit, n_willing = moves, measured["fit"], measured["n_willing"]
-            if measured["gain"] < MIN_GAIN:
+            best, best_fit, n_willing = moves, fit, measured["n_willing"]
+            if not n_willing or (sweep and 2 * measured["gain"] / graph.total**2 < put_off):
                 return best if sweep else None
             share = min(1.5 * share, _MOVING_SHARE)
         else:
@@ -120,7 +134,8 @@ def _best_moves(graph: _Graph, members: DataFrame) -> DataFrame:
     volumes = members.groupBy("community").agg(F.sum("degree")).toDF("option", "volume")
     is_own = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    fit = F.col("pull") - F.col("degree") / graph.total * others
+    # Scaled by the total weight, so that no rounding hides a gain or makes one up.
+    fit = F.col("pull").cast(_EXACT) * graph.total - F.col("degree").cast(_EXACT) * others
     return (
         graph.look_up(graph.look_up(pulls, volumes, "option"), members, "node")
         .groupBy("node", "degree", "community")

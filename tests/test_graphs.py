@@ -105,6 +105,13 @@ def test_louvain_separates_a_ring_of_cliques(spark, as_if_large):
     assert groups(rows(louvain(graph.both_directions(weighted)))) == set(map(frozenset, cliques))
 
 
+@pytest.mark.parametrize("heavy", [10**4, 10**12])
+def test_louvain_unites_a_network_however_small_its_share_of_the_weight(spark, heavy):
+    edges = [(0, 1, heavy), (2, 3, 5), (3, 4, 1), (4, 5, 5)]
+    found = louvain(graph.both_directions(frame(spark, f"{EDGES}, weight bigint", edges)))
+    assert groups(rows(found)) == {frozenset([0, 1]), frozenset([2, 3, 4, 5])}
+
+
 def test_outlet_communities_recover_regions_despite_a_story_that_all_report(spark):
     chance = random.Random(0)
     regions = [[f"{region}{n}.example" for n in range(25)] for region in "abcd"]
