@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,12 @@ _SPLIT_FACTOR = 16
 _CONTEXTS_PER_COMPARISON = 16_384
 
 
+def compare_by_head(pieces: DataFrame, min_bytes: int, head_bytes: int) -> DataFrame:
+    """``repeated_spans`` in one shuffle, for heads known to have few enough pieces for a task."""
+    head = F.col("context").substr(F.col("lead") + 1, F.lit(head_bytes))
+    return _compare(pieces.withColumn("group", F.xxhash64(head)), min_bytes)
+
+
 def repeated_spans(
     pieces: DataFrame, min_bytes: int, head_bytes: int, max_group: int, work: Workspace
 ) -> DataFrame:
@@ -92,21 +99,28 @@ def _whole_copies(pieces: DataFrame, variants: DataFrame) -> DataFrame:
 def _compare(variants: DataFrame, min_bytes: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            sizes = np.diff(run_starts(rows["group"].to_numpy()), append=len(rows))
-            rows = rows.filter(np.repeat(sizes > 1, sizes))
-            found, begins, ends = repeated_stretches(
-                rows["context"], rows["lead"].to_numpy(), min_bytes
-            )
-            starts = rows["start"].to_numpy()[found]
-            places = rows.select(["batch", "text_no"]).take(found)
-            yield places.append_column("begin", pa.array(starts + begins)).append_column(
-                "end", pa.array(starts + ends)
-            )
+            codes = rows["context"].dictionary_encode().indices.to_numpy()
+            _, firsts, n_copies = np.unique(codes, return_index=True, return_counts=True)
+            copies = np.flatnonzero(n_copies[codes] > 1)
+            yield _spans(rows, copies, 0, pc.binary_length(rows["context"]).to_numpy()[copies])
+            sizes = np.diff(run_starts(rows["group"].to_numpy()[firsts]), append=len(firsts))
+            rows = rows.take(firsts[np.repeat(sizes > 1, sizes)])
+            leads = rows["lead"].to_numpy()
+            yield _spans(rows, *repeated_stretches(rows["context"], leads, min_bytes))
 
     grouped = variants.drop("digest", "n_copies").repartition("group").sortWithinPartitions("group")
     return grouped.mapInArrow(compare, SPANS)
 
 
+def _spans(
+    rows: pa.RecordBatch, found: np.ndarray, begins: np.ndarray | int, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Stretches of the ``found`` rows' contexts as spans of their texts."""
+    starts = rows["start"].to_numpy()[found]
+    owners = {key: rows[key].take(found) for key in ("batch", "text_no")}
+    return pa.record_batch({**owners, "begin": starts + begins, "end": starts + ends})
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by ``group``, in portions that never divide one."""
     waiting = []

@@ -8,7 +8,8 @@ compared in full. Levels of similar size are merged, so there are only logarithm
 each suffix is rewritten logarithmically often.
 
 Levels are bucketed Parquet tables with the same buckets, so the scan is a merge join per level that
-shuffles nothing::
+shuffles nothing. Texts are bucketed too: they are shuffled once, when they are added, and from then
+on the places to fetch or remove travel to them::
 
     <index>/texts/<id>/    <index>/spans/<id>/    per batch: its documents, and what it repeated
     <index>/levels/<id>/
@@ -22,15 +23,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storylink.llm.arrays import blocks, to_bytes
 from storylink.llm.columns import doc_id, text_or_empty
-from storylink.llm.repeats import MAX_GROUP, SPANS, repeated_spans
+from storylink.llm.repeats import MAX_GROUP, SPANS, compare_by_head, repeated_spans
 from storylink.llm.suffixes import cut_out, find_anchors, remove_spans
-from storylink.operators.skew import MAX_HOT_KEYS, HotKeys, find_hot_keys, sized_join
-from storylink.scratch import Workspace, measuring, new_path, write_and_read
+from storylink.operators.skew import MAX_HOT_KEYS, HotKeys, find_hot_keys
+from storylink.scratch import Workspace, new_path, read_buckets, write_and_read, write_buckets
 from storylink.session import shuffle_partitions
 from storylink.sources.files import Folder, no_rows
 
@@ -46,7 +47,6 @@ _LEVEL = f"{_SUFFIXES}, salt int"
 _PIECES = "batch int, text_no bigint, start int, lead int, context binary"
 _CLEANED = "doc_id bigint, n_bytes int, spans array<struct<begin: int, end: int>>, kept binary"
 _TEXT_KEY = ["batch", "text_no"]
-_NONE_HOT = HotKeys(_TEXT_KEY, {})
 # The suffixes of a head that is too common for one bucket are spread over several by a salt.
 _SORT_KEY = ["head", "salt"]
 _ANCHOR_BLOCK_BYTES = 1 << 17
@@ -78,6 +78,7 @@ class SuffixIndex:
         self._state = {
             "lengths": self._lengths,
             "n_buckets": n_buckets or shuffle_partitions(spark),
+            "has_text_buckets": True,
             "batches": {},
             "levels": [],
             "salts": [],
@@ -108,17 +109,16 @@ class SuffixIndex:
             doc_id(),
             text_or_empty().alias("text"),
         )
-        numbered, size = measuring(numbered, n_bytes=F.sum(F.octet_length("text")))
-        texts = write_and_read(numbered, f"{self._path}/texts/{folder}")
-        n_bytes = size.get["n_bytes"] or 0
+        write_buckets(numbered, f"{self._path}/texts/{folder}", _TEXT_KEY, self._state["n_buckets"])
+        texts = self._texts([folder])
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         hot = self._hot_heads(texts, n_bytes)
         salt = F.pmod(F.hash("text_no"), hot.salt_count()) if hot.salts else F.lit(0)
         suffixes = self._suffixes(texts).withColumn("salt", salt)
         levels = [*levels, self._write_level(suffixes, n_bytes)]
         with Workspace(self._spark, "repeats") as work:
-            matches = self._scan(levels, hot)
-            pieces = self._contexts(matches, self._read("texts", _TEXTS).union(texts), work)
-            spans = repeated_spans(pieces, *self._lengths, self._max_group, work)
+            all_texts = self._texts([*batches.values(), folder])
+            spans = self._repeats(self._scan(levels, hot), all_texts, work)
             write_and_read(spans.union(self._runs(levels[-1])), f"{self._path}/spans/{folder}")
         state = {
             **self._state,
@@ -144,10 +144,14 @@ class SuffixIndex:
                 columns = [block["doc_id"], pc.binary_length(block["text"]), spans, kept]
                 yield pa.record_batch(columns, names=["doc_id", "n_bytes", "spans", "kept"])
 
-        spans = self._read("spans", SPANS).groupBy(*_TEXT_KEY)
+        folders = list(self._state["batches"].values())
+        if not folders:
+            return no_rows(self._spark, _CLEANED)
+        paths = [f"{self._path}/spans/{folder}" for folder in folders]
+        spans = self._by_text(self._spark.read.schema(SPANS).parquet(*paths)).groupBy(*_TEXT_KEY)
         spans = spans.agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-        texts = self._read("texts", _TEXTS)
-        return texts.join(spans, _TEXT_KEY, "left").mapInArrow(remove, _CLEANED)
+        marked = self._texts(folders).join(spans.hint("shuffle_hash"), _TEXT_KEY, "left")
+        return marked.mapInArrow(remove, _CLEANED)
 
     def unused_paths(self) -> list[str]:
         """What a retention job may remove: levels that were merged, and unfinished batches."""
@@ -161,11 +165,14 @@ class SuffixIndex:
             if name not in used
         ]
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        paths = [f"{self._path}/{part}/{folder}" for folder in self._state["batches"].values()]
-        if not paths:
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+    def _texts(self, folders: list[str]) -> DataFrame:
+        pattern = f"{self._path}/texts/{{{','.join(folders)}}}"
+        if not self._state.get("has_text_buckets"):
+            return self._spark.read.schema(_TEXTS).parquet(pattern)
+        return read_buckets(self._spark, pattern, _TEXTS, _TEXT_KEY, self._state["n_buckets"])
+
+    def _by_text(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._state["n_buckets"], *_TEXT_KEY)
 
     def _suffixes(self, texts: DataFrame) -> DataFrame:
         lengths = self._lengths
@@ -187,46 +194,51 @@ class SuffixIndex:
         return HotKeys(["head"], salts)
 
     def _write_level(self, suffixes: DataFrame, n_bytes: int) -> dict:
-        """Sort suffixes into a new level. Spark buckets only tables, so it is one for a moment."""
+        """Sort suffixes into a new level."""
         folder, n_buckets = uuid.uuid4().hex, self._state["n_buckets"]
-        writer = suffixes.repartition(n_buckets, *_SORT_KEY).write
-        writer.bucketBy(n_buckets, *_SORT_KEY).sortBy(*_SORT_KEY).saveAsTable(
-            f"suffixes_{folder}", "parquet", path=self._level_path(folder), compression="zstd"
-        )
-        self._spark.sql(f"DROP TABLE suffixes_{folder}")
+        write_buckets(suffixes, self._level_path(folder), _SORT_KEY, n_buckets, in_order=True)
         return {"folder": folder, "n_bytes": n_bytes}
 
     def _read_level(self, level: dict) -> DataFrame:
-        """A level with its buckets declared, so that two levels join bucket by bucket."""
-        table, key = f"suffixes_{uuid.uuid4().hex}", ", ".join(_SORT_KEY)
-        self._spark.sql(
-            f"CREATE TABLE {table} ({_LEVEL}) USING parquet CLUSTERED BY ({key})"
-            f" SORTED BY ({key}) INTO {self._state['n_buckets']} BUCKETS LOCATION {{place}}",
-            place=self._level_path(level["folder"]),
-        )
-        suffixes = self._spark.table(table)
-        self._spark.sql(f"DROP TABLE {table}")
-        return suffixes
+        path = self._level_path(level["folder"])
+        return read_buckets(self._spark, path, _LEVEL, _SORT_KEY, self._state["n_buckets"])
 
     def _level_path(self, folder: str) -> str:
-        return Folder(self._spark, f"{self._path}/levels/{folder}").qualified
+        return f"{self._path}/levels/{folder}"
 
     def _scan(self, levels: list[dict], hot: HotKeys) -> DataFrame:
-        """The suffixes that share their head with another, where one is in the last level."""
-        *older, newest = arrays = [self._read_level(level) for level in levels]
-        new_heads = shared = newest.groupBy(*_SORT_KEY).agg((F.count("*") > 1).alias("is_shared"))
-        for suffixes in older:
-            known = suffixes.groupBy(*_SORT_KEY).count().hint("merge")
-            is_shared = (F.col("is_shared") | F.col("count").isNotNull()).alias("is_shared")
-            shared = shared.join(known, _SORT_KEY, "left").select(*_SORT_KEY, is_shared)
-        wanted = [new_heads] * len(older) + [shared.where("is_shared")]
+        """The suffixes that share their head with another, where one is in the last level.
+
+        A suffix ``is_crowded`` if its head may have more of them than one task should compare.
+        """
+        *older, newest = (self._read_level(level) for level in levels)
         # The suffixes of a salted head do not meet in a bucket, so all of them count as matches.
         is_salted = hot.is_hot() if hot.salts else F.lit(False)
-        matches = [suffixes.where(is_salted) for suffixes in arrays] + [
-            suffixes.where(~is_salted).join(heads.hint("merge"), _SORT_KEY, "left_semi")
-            for suffixes, heads in zip(arrays, wanted)
-        ]
-        return functools.reduce(DataFrame.unionByName, matches)
+        new_heads, met = newest.select(*_SORT_KEY).hint("merge"), newest
+        for suffixes in older:
+            met = met.unionByName(suffixes.where(is_salted)).unionByName(
+                suffixes.where(~is_salted).join(new_heads, _SORT_KEY, "left_semi")
+            )
+        n_alike = F.col("n_alike")
+        return (
+            met.withColumn("n_alike", F.count("*").over(Window.partitionBy(*_SORT_KEY)))
+            .where(is_salted | (n_alike > 1))
+            .withColumn("is_crowded", is_salted | (n_alike > self._max_group))
+        )
+
+    def _repeats(self, matches: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+        """The spans that are repeated among the contexts of these suffixes."""
+        places = F.flatten(F.collect_list(F.array("start", "lead", "length"))).alias("places")
+        wanted, measured = work.hold_measured(
+            self._by_text(matches).groupBy(*_TEXT_KEY, "is_crowded").agg(places),
+            n_crowded=F.count_if("is_crowded"),
+        )
+        orderly = self._contexts(wanted.where(~F.col("is_crowded")), texts)
+        spans = compare_by_head(orderly, *self._lengths)
+        if not measured["n_crowded"]:
+            return spans
+        crowded = self._contexts(wanted.where("is_crowded"), texts)
+        return spans.union(repeated_spans(crowded, *self._lengths, self._max_group, work))
 
     def _runs(self, level: dict) -> DataFrame:
         """The spans of a level's periodic runs, which repeat themselves."""
@@ -235,8 +247,8 @@ class SuffixIndex:
         return suffixes.where(F.col("run_length") > 0).select(*_TEXT_KEY, "start", end)
 
     @staticmethod
-    def _contexts(matches: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-        """Fetch the context of each suffix from its text."""
+    def _contexts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+        """Fetch from each wanted text the contexts at its ``places``."""
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
@@ -251,12 +263,8 @@ class SuffixIndex:
                     columns["context"] = cut_out(data, bounds[text_no] + starts, lengths)
                     yield pa.record_batch(columns)
 
-        places = F.flatten(F.collect_list(F.array("start", "lead", "length")))
-        wanted, sizes = work.hold_measured(
-            matches.groupBy(*_TEXT_KEY).agg(places.alias("places")),
-            n_bytes=F.sum(4 * F.size("places") + 80),
-        )
-        located = sized_join(texts, wanted, sizes["n_bytes"] or 0, _TEXT_KEY, hot=_NONE_HOT)
+        places = wanted.select(*_TEXT_KEY, "places").hint("shuffle_hash")
+        located = texts.drop("doc_id").join(places, _TEXT_KEY)
         return located.mapInArrow(fetch, _PIECES)
 
     def _merge_similar(self, levels: list[dict]) -> list[dict]:

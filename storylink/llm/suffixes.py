@@ -83,10 +83,14 @@ def repeated_stretches(contexts: pa.Array, leads: np.ndarray, min_bytes: int) ->
     anchors = bounds[:-1] + leads
     after_rank, after_common = _sort_rows(_rows(data, anchors, min_bytes))
     before_rank, before_common = _sort_rows(_rows(data[::-1], len(data) - anchors, min_bytes))
-    last_leads = leads - (np.diff(bounds) - min_bytes)
+    # No context agrees with another for longer than with one of its two neighbours.
+    after_most = np.maximum(after_common, np.roll(after_common, -1))[after_rank]
+    before_most = np.maximum(before_common, np.roll(before_common, -1))[before_rank]
+    first_leads = np.minimum(leads, before_most)
+    last_leads = np.maximum(leads - (np.diff(bounds) - min_bytes), min_bytes - after_most)
     begins, ends = np.zeros((2, len(leads)), np.int32)
     for lead in range(int(leads.max(initial=0)) + 1):
-        holders = np.flatnonzero((last_leads <= lead) & (lead <= leads))
+        holders = np.flatnonzero((last_leads <= lead) & (lead <= first_leads))
         after = np.cumsum(after_common < min_bytes - lead)[after_rank[holders]]
         before = np.cumsum(before_common < lead)[before_rank[holders]]
         _, window, counts = np.unique(after << 32 | before, return_inverse=True, return_counts=True)

@@ -9,7 +9,7 @@ import pytest
 from storylink.llm.suffix_index import SuffixIndex, remove_repeats
 from storylink.sources.files import Folder
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import crashing, recorded_plans
+from tests.support import crashing, plan_text, recorded_plans, settings
 
 
 def brute_force(records: list[tuple], min_bytes: int) -> collections.Counter:
@@ -89,3 +89,16 @@ def test_levels_merge_like_a_binary_counter_and_survive_crashes(spark, tmp_path)
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, []), n_batches=2).isEmpty()
+
+
+def test_stored_texts_stay_in_place_and_contexts_are_shuffled_once(spark, tmp_path):
+    records, index = patchwork(100, 60) * 2, SuffixIndex(spark, str(tmp_path), 40, 16)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        index.add("first", documents(spark, records[:120]))
+        with recorded_plans() as plans:
+            index.add("second", documents(spark, records[120:150]))
+        cleaned = index.without_repeats()
+        assert found(cleaned) == brute_force(records[:150], 40)
+    scan, comparison = plans
+    assert scan.count("Exchange") == 1 and comparison.count("Exchange") == 2
+    assert plan_text(cleaned).partition("Initial Plan")[0].count("Exchange") == 1
