@@ -3,7 +3,8 @@
 Every n-gram of the training texts is counted; none is pruned. The counts are dealt to *shards* by
 hash, and each shard builds its own part of the filter. Up to a stated size the parts are broadcast,
 and scoring moves no text. A larger filter stays where it is, and the n-grams of each block of texts
-travel to the shards and back. Both ways give the same scores.
+travel to *racks* of neighbouring shards and back. A rack answers many blocks at once, and probes an
+n-gram that they share only once. Both ways give the same scores.
 
 Beside its filter a shard keeps the exact counts of single words. They serve only the unigram
 baseline that each score is reported with.
@@ -14,18 +15,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylink.llm.arrays import (
     GOLDEN,
+    block_ranges,
     blocks,
     bounds_of,
     chain,
     expand,
     groups,
     run_starts,
+    sorted_distinct,
     split_words,
     to_binary,
     to_bytes,
@@ -40,6 +44,12 @@ _MIN_SHARDS = 256
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _COUNTING_BLOCK_BYTES = 2 << 20
 _SCORING_BLOCK_BYTES = 1 << 20
+# Every block sends a request to every rack, so racks are as few as memory and the cores allow.
+_RACK_BYTES = 16 << 20
+_RACKS_PER_CORE = 8
+_ANSWERING_BLOCK_BYTES = 4 << 20
+# Set in the level of an answer that comes with an exact count.
+_IS_WORD = np.uint8(128)
 # The token that ends a text. As a history it also stands for the start of one.
 _BOUNDARY = GOLDEN
 # What the baseline adds to every word's count.
@@ -48,6 +58,7 @@ _BASELINE_PRIOR = 0.1
 # observations. That is Witten-Bell smoothing, with the variety of next words told by Heaps' law.
 _BACKOFF = (50.0, 20.0, 0.6)
 _SHARDS = "shard bigint, cells binary, words binary, word_counts binary, n_tokens bigint"
+_ANSWERS = "block bigint, rack bigint, levels binary, exact binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -106,11 +117,14 @@ class LanguageModel:
         for row in self.shards.toLocalIterator():
             own_cells = slice(*cell_bounds[row.shard : row.shard + 2])
             own_words = slice(*word_bounds[row.shard : row.shard + 2])
-            cells[own_cells], _, words[own_words], word_counts[own_words] = _unpack(row)
+            cells[own_cells], words[own_words], word_counts[own_words] = _unpack(row)
         return cells, cell_bounds, words, word_counts
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
         settings = self.settings
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        n_racks = max(_RACKS_PER_CORE * cores, math.ceil(self.n_bytes / _RACK_BYTES))
+        per_rack = math.ceil(settings.n_shards / n_racks)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, _SCORING_BLOCK_BYTES):
@@ -119,32 +133,39 @@ class LanguageModel:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
-                keys = np.unique(_Grams(row["texts"].values, settings.order).keys)
-                shards, bounds = _by_shard(keys, settings.n_shards)
-                block = pa.repeat(row["block"], len(shards))
-                asked = to_binary(keys, bounds)
-                yield pa.record_batch({"shard": shards, "block": block, "keys": asked})
+                keys = sorted_distinct(_Grams(row["texts"].values, settings.order).keys)
+                racks = scale(keys, settings.n_shards) // per_rack
+                firsts = run_starts(racks)
+                block = pa.repeat(row["block"], len(firsts))
+                asked = to_binary(keys, np.append(firsts, len(keys)))
+                yield pa.record_batch({"rack": racks[firsts], "block": block, "keys": asked})
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
                 grams = _Grams(row["texts"].values, settings.order)
                 places = np.unique(grams.keys, return_inverse=True)[1]
-                levels = to_bytes(row["answers"].values.field("levels"))[0]
-                exact = to_bytes(row["answers"].values.field("exact"))[0].view(np.uint64)
+                marked = to_bytes(row["answers"].values.field("levels"))[0]
+                word_counts = to_bytes(row["answers"].values.field("exact"))[0].view(np.uint64)
+                levels, exact = marked & ~_IS_WORD, np.zeros(len(marked), np.uint64)
+                exact[marked >= _IS_WORD] = word_counts
                 yield grams.score(row["doc_ids"].values, levels[places], exact[places[0]], settings)
 
         packed = texts.mapInArrow(pack, "doc_ids array<bigint>, texts array<string>")
         packed = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        answer = F.struct("shard", "levels", "exact")
+        racked = self.shards.withColumn("rack", F.floor(F.col("shard") / per_rack))
+        answer = F.struct("rack", "levels", "exact")
         answers = (
-            packed.mapInArrow(ask, "shard bigint, block bigint, keys binary")
-            .unionByName(self.shards, allowMissingColumns=True)
-            .repartition("shard")
-            .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-            .mapInArrow(_answer, "block bigint, shard bigint, levels binary, exact binary")
+            packed.mapInArrow(ask, "rack bigint, block bigint, keys binary")
+            .unionByName(racked, allowMissingColumns=True)
+            .repartitionById(math.ceil(settings.n_shards / per_rack), F.col("rack").cast("int"))
+            .sortWithinPartitions("rack", F.asc_nulls_last("shard"))
+            .mapInArrow(lambda batches: _answer(batches, settings.n_shards), _ANSWERS)
+            .repartition("block")
             .groupBy("block")
             .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
         )
+        # Storing the answers frees the disk of the requests before the texts are shuffled.
+        answers = materialize(answers, "answers").hint("merge")
         return packed.join(answers, "block").mapInArrow(score, _SCORES)
 
 
@@ -282,11 +303,8 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist([shard])
 
 
-def _unpack(shard) -> tuple:
-    cells, words, word_counts = (
-        np.frombuffer(shard[name], np.uint64) for name in ("cells", "words", "word_counts")
-    )
-    return cells, np.array([0, len(cells)]), words, word_counts
+def _unpack(shard) -> list[np.ndarray]:
+    return [np.frombuffer(shard[name], np.uint64) for name in ("cells", "words", "word_counts")]
 
 
 def _look_up(keys, shards, cells, cell_bounds, words, word_counts) -> tuple[np.ndarray, np.ndarray]:
@@ -298,18 +316,42 @@ def _look_up(keys, shards, cells, cell_bounds, words, word_counts) -> tuple[np.n
     return levels, word_counts[nearest] * (words[nearest] == keys)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer requests that each follow the row of their shard."""
-    shard = None
-    for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["block"] is None:
-                shard = _unpack(row)
-                continue
-            keys = np.frombuffer(row["keys"], np.uint64)
-            levels, exact = _look_up(keys, np.zeros(len(keys), np.int64), *shard)
-            found = {"levels": levels.tobytes(), "exact": exact.tobytes()}
-            answers.append({"block": row["block"], "shard": row["shard"], **found})
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
+class _Rack:
+    """Consecutive shards in a row, out of ``n_shards`` in all."""
+
+    def __init__(self, shards: list[dict], n_shards: int):
+        cells, words, word_counts = zip(*map(_unpack, shards))
+        self._filters = np.concatenate(cells), bounds_of([len(own) for own in cells])
+        self._words = np.concatenate(words), np.concatenate(word_counts)
+        self._first, self._n_shards = shards[0]["shard"], n_shards
+
+    def answer(self, requests: pa.RecordBatch) -> pa.RecordBatch:
+        """For each request, the levels of all its keys and the exact counts of its known words."""
+        data, bounds = to_bytes(requests["keys"])
+        places, keys = pd.factorize(data.view(np.uint64))
+        shards = scale(keys, self._n_shards) - self._first
+        levels, exact = _look_up(keys, shards, *self._filters, *self._words)
+        levels[exact > 0] |= _IS_WORD
+        levels, bounds = levels[places], bounds // 8
+        known = np.flatnonzero(levels >= _IS_WORD)
+        return pa.record_batch(
+            {
+                "block": requests["block"],
+                "rack": requests["rack"],
+                "levels": to_binary(levels, bounds),
+                "exact": to_binary(exact[places[known]], np.searchsorted(known, bounds)),
+            }
+        )
+
+
+def _answer(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Answer requests that follow the shards of their rack."""
+    for _, parts in groups(batches, "rack"):
+        shards, rack = [], None
+        for rows in parts:
+            n_leading = rows["block"].null_count
+            shards += rows[:n_leading].to_pylist()
+            requests = rows[n_leading:]
+            for some in block_ranges(requests["keys"], _ANSWERING_BLOCK_BYTES):
+                rack = rack or _Rack(shards, n_shards)
+                yield rack.answer(requests[some])

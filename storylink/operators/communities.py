@@ -3,8 +3,14 @@
 Nodes move to the neighbouring community that raises modularity most; the communities then become
 the nodes of a smaller graph, until no move gains. Weights and gains are integers and every choice
 is decided by a hash, so the result does not depend on how the rows are partitioned.
+
+The search takes dozens of sweeps, so the edges must not travel in each. Nodes and their edges are
+stored in the same buckets. A bounded number of nodes with the most edges are *hubs*, whose labels
+are broadcast; an edge between a hub and another node is stored with that other node alone. A sweep
+then shuffles only what pulls on hubs, summed per bucket, and the edges that touch no hub.
 """
 
+import functools
 import itertools
 import math
 from dataclasses import dataclass
@@ -12,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
-from storylink.scratch import Workspace, materialize
+from storylink.operators.skew import broadcast_bytes, rows_per_salt, sized_join, skew_join
+from storylink.scratch import Workspace, materialize, measuring
 
 # Once a level's remaining moves would add less modularity than this, merging is the faster way on.
 # It never ends the search: those moves are put off until single nodes get a say again.
@@ -23,38 +29,77 @@ _MOVING_SHARE = 0.75
 _LOTS = 1 << 30
 # Products of two sums of weights can pass 64 bits.
 _EXACT = "decimal(19, 0)"
+_EXACT_FROM_TOTAL = 1 << 31
+_EDGES_PER_BUCKET = 4_000_000
+_LABEL_BYTES = 64
+# What is broadcast in every sweep gets only a small part of the room for one broadcast.
+_ROOM_PER_HUB = 4_096
+_ROOM_PER_COMMUNITY = 256
+_MEMBER = ("node", "degree", "is_hub")
 
 
 @dataclass(frozen=True)
 class _Graph:
-    """Stored edges, their total weight, and the nodes with too many edges for one task."""
+    """Stored ``nodes``, and ``edges`` from each ``node`` to an ``other``, in buckets by node."""
 
+    nodes: DataFrame
     edges: DataFrame
     total: int
-    hubs: HotKeys
+    n_nodes: int
+    n_hubs: int
+    n_buckets: int
+    has_edges_without_hub: bool
 
     @classmethod
     def of(cls, edges: DataFrame, work: Workspace) -> "_Graph":
-        stored, measured = work.hold_measured(edges, total=F.sum("weight"), n_edges=F.count("*"))
-        hubs = find_hot_keys(stored, ["src"], measured["n_edges"])
-        return cls(stored, measured["total"] or 1, hubs)
-
-    def look_up(self, rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-        """Join on a column of nodes, or of communities, which are named after nodes."""
-        return skew_join(rows, facts, [key], hot=HotKeys([key], self.hubs.salts))
+        spark = edges.sparkSession
+        given, measured = work.hold_measured(edges, total=F.sum("weight"), n_edges=F.count("*"))
+        n_edges, cores = measured["n_edges"] or 1, spark.sparkContext.defaultParallelism
+        n_buckets = min(
+            math.ceil(n_edges / rows_per_salt(spark)),
+            cores * math.ceil(n_edges / cores / _EDGES_PER_BUCKET),
+        )
+        degrees, n_nodes = work.hold_counted(
+            given.groupBy(F.col("src").alias("node")).agg(
+                F.sum("weight").alias("degree"), F.count("*").alias("n_edges")
+            )
+        )
+        n_hubs = min(n_nodes, max(broadcast_bytes(spark) // _ROOM_PER_HUB, 0))
+        hubs = degrees.orderBy(F.desc("n_edges"), "node").limit(n_hubs).select("node", F.lit(True))
+
+        def marked(rows: DataFrame, key: str, flag: str) -> DataFrame:
+            if n_hubs == n_nodes:
+                return rows.withColumn(flag, F.lit(True))
+            return rows.join(F.broadcast(hubs.toDF(key, flag)), key, "left").fillna(False, flag)
+
+        ends = given.select("src", "dst", "weight").toDF("node", "other", "weight")
+        ends = marked(marked(ends, "node", "from_hub"), "other", "to_hub")
+        kept, counted = measuring(
+            ends.where(F.col("to_hub") | ~F.col("from_hub")), n_without=F.count_if(~F.col("to_hub"))
+        )
+        stored = work.hold_buckets(kept, ["node"], n_buckets)
+        nodes = work.hold_buckets(marked(degrees, "node", "is_hub"), ["node"], n_buckets)
+        work.release(given, degrees)
+        without_hub = n_hubs < n_nodes and counted.get["n_without"] > 0
+        return cls(nodes, stored, measured["total"] or 1, n_nodes, n_hubs, n_buckets, without_hub)
 
     def each_alone(self) -> DataFrame:
         """Every ``node`` with its ``degree``, in a ``community`` of its own."""
-        nodes = self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-        return nodes.withColumn("community", F.col("node"))
+        return self.nodes.select(*_MEMBER, F.col("node").alias("community"))
 
     def merged(self, members: DataFrame, work: Workspace) -> "_Graph":
         """The graph whose nodes are the communities of this one."""
-        labels = members.select("node", "community")
-        edges = self.look_up(self.edges, labels.toDF("src", "from"), "src")
-        edges = self.look_up(edges, labels.toDF("dst", "to"), "dst")
-        ends = [F.col("from").alias("src"), F.col("to").alias("dst")]
-        return _Graph.of(edges.groupBy(*ends).agg(F.sum("weight").alias("weight")), work)
+        labels = members.select("node", F.col("community").alias("src")).hint("shuffle_hash")
+        of_hubs = members.where("is_hub").select("node", "community").toDF("other", "dst")
+        edges = self.edges.join(labels, "node")
+        ends = F.array(F.struct("src", "dst"))
+        back = F.array(F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        both_ways = F.inline(F.when(F.col("from_hub"), ends).otherwise(F.concat(ends, back)))
+        between = edges.join(F.broadcast(of_hubs), "other").select(both_ways, "weight")
+        if self.has_edges_without_hub:
+            rest = edges.where(~F.col("to_hub")).join(labels.toDF("other", "dst"), "other")
+            between = between.union(rest.select("src", "dst", "weight"))
+        return _Graph.of(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), work)
 
 
 def louvain(edges: DataFrame) -> DataFrame:
@@ -65,27 +110,40 @@ def louvain(edges: DataFrame) -> DataFrame:
     """
     with Workspace(edges.sparkSession, "louvain") as work:
         finest = graph = _Graph.of(edges, work)
-        members = work.hold(finest.each_alone())
+        members = finest.each_alone()
         for level in itertools.count():
-            moved = _move_nodes(graph, graph.each_alone(), level, work, _MERGING_GAIN)
-            finished = [members] if graph is finest else [members, graph.edges]
+            n_groups = graph.n_nodes
+            moved = _move_nodes(graph, graph.each_alone(), n_groups, level, work, _MERGING_GAIN)
+            if graph is finest:
+                if moved is None:
+                    break
+                members, graph = moved, graph.merged(moved, work)
+                continue
+            finished = [members, graph.nodes, graph.edges]
             if moved is not None:
                 merges = moved.select("node", "community").toDF("community", "merged")
-                followed = finest.look_up(members, merges, "community").drop("community")
-                members = work.hold(followed.withColumnRenamed("merged", "community"))
+                followed = sized_join(members, merges, n_groups * _LABEL_BYTES, ["community"])
+                followed = followed.select(*_MEMBER, F.col("merged").alias("community"))
+                members = work.hold_buckets(followed, ["node"], finest.n_buckets)
                 graph = graph.merged(moved, work)
+                finished.append(moved)
             else:
                 # Whole groups were moved at the upper levels; now single nodes get a say again.
-                moved = _move_nodes(finest, members, level, work)
+                moved = _move_nodes(finest, members, n_groups, level, work)
                 if moved is None:
-                    return materialize(members.select("node", "community"), "communities")
-                members = work.hold(moved.select("node", "degree", "community"))
-                graph = finest.merged(moved, work)
-            work.release(moved, *finished)
+                    break
+                members, graph = moved, finest.merged(moved, work)
+            work.release(*finished)
+        return materialize(members.select("node", "community"), "communities")
 
 
 def _move_nodes(
-    graph: _Graph, members: DataFrame, level: int, work: Workspace, put_off: float = 0
+    graph: _Graph,
+    members: DataFrame,
+    n_groups: int,
+    level: int,
+    work: Workspace,
+    put_off: float = 0,
 ) -> DataFrame | None:
     """The grouping, held in ``work``, at which moves stop gaining; None if the given one is that.
 
@@ -97,17 +155,13 @@ def _move_nodes(
     """
     best, best_fit, share = None, -math.inf, _MOVING_SHARE
     for sweep in itertools.count():
-        moves, measured = work.hold_measured(
-            _best_moves(graph, members),
-            fit=F.zeroifnull(F.sum("fit")).cast("string"),
-            gain=F.sum(F.col("best_fit") - F.col("fit")).cast("double"),
-            n_willing=F.count_if(F.col("best") != F.col("community")),
-        )
+        moves, measured = _sweep(graph, members, n_groups, work)
         fit = int(measured["fit"])
         if fit > best_fit:
             if best is not None:
                 work.release(best)
             best, best_fit, n_willing = moves, fit, measured["n_willing"]
+            n_groups = measured["n_groups"]
             if not n_willing or (sweep and 2 * measured["gain"] / graph.total**2 < put_off):
                 return best if sweep else None
             share = min(1.5 * share, _MOVING_SHARE)
@@ -116,29 +170,68 @@ def _move_nodes(
             share = max(share, 1 / n_willing) / 2
         lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(_LOTS))
         community = F.when(lot < share * _LOTS, F.col("best")).otherwise(F.col("community"))
-        members = best.select("node", "degree", community.alias("community"))
+        members = best.select(*_MEMBER, community.alias("community"))
+
+
+def _sweep(
+    graph: _Graph, members: DataFrame, n_groups: int, work: Workspace
+) -> tuple[DataFrame, dict]:
+    """Hold and sum up the best moves of members that form at most about ``n_groups``."""
+    members = members.select(*_MEMBER, "community")
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    with Workspace(members.sparkSession, "volumes") as step:
+        if n_groups * _ROOM_PER_COMMUNITY <= broadcast_bytes(members.sparkSession):
+            members = members.join(F.broadcast(volumes), "community")
+        else:
+            members = skew_join(members, volumes.hint("merge"), ["community"])
+            members = step.hold_buckets(members, ["node"], graph.n_buckets)
+        moves, measured = measuring(
+            _best_moves(graph, members),
+            fit=F.zeroifnull(F.sum("fit")).cast("string"),
+            gain=F.sum(F.col("best_fit") - F.col("fit")).cast("double"),
+            n_willing=F.count_if(F.col("best") != F.col("community")),
+            n_groups=F.approx_count_distinct("community", 0.2),
+        )
+        stored = work.hold_buckets(moves.drop("fit", "best_fit"), ["node"], graph.n_buckets)
+        return stored, measured.get
 
 
 def _best_moves(graph: _Graph, members: DataFrame) -> DataFrame:
     """How well each node fits its community, and which neighbouring one it would fit ``best``."""
-    labels = members.select("node", "community")
-    between_nodes = graph.edges.where(F.col("src") != F.col("dst"))
-    staying = labels.toDF("node", "option").withColumn("weight", F.lit(0))
+    label = ["node", F.col("community").alias("option"), "volume"]
+    hubs, rest = members.where("is_hub"), members.where(~F.col("is_hub"))
+    sent = graph.edges.join(members.select(label).hint("shuffle_hash"), "node")
+    sent = sent.withColumn("node", F.col("other"))
+    hub_moves = _choose(graph, [sent.where("to_hub")], hubs, "broadcast")
+    if graph.n_hubs == graph.n_nodes:
+        return hub_moves
+    of_hubs = F.broadcast(hubs.select(label).withColumnRenamed("node", "other"))
+    ties = [graph.edges.where(~F.col("from_hub")).join(of_hubs, "other")]
+    if graph.has_edges_without_hub:
+        ties.append(sent.where(~F.col("to_hub")).repartition(graph.n_buckets, "node"))
+    moves = _choose(graph, ties, rest, "shuffle_hash")
+    return moves.union(hub_moves.repartition(graph.n_buckets, "node"))
+
+
+def _choose(graph: _Graph, ties: list[DataFrame], members: DataFrame, join_hint: str) -> DataFrame:
+    """``_best_moves`` for some members, given each ``weight`` that ties one to an ``option``."""
+    staying = members.select("node", "community", "volume", F.lit(0))
+    parts = [*(part.select("node", "option", "volume", "weight") for part in ties), staying]
+    # A union keeps the buckets that its parts share, provided that each names the key anew.
     pulls = (
-        graph.look_up(between_nodes, labels.toDF("dst", "option"), "dst")
-        .select(F.col("src").alias("node"), "option", "weight")
-        .unionByName(staying)
-        .groupBy("node", "option")
+        functools.reduce(DataFrame.union, (part.withColumnRenamed("node", "key") for part in parts))
+        .groupBy("key", "option", "volume")
         .agg(F.sum("weight").alias("pull"))
+        .withColumnRenamed("key", "node")
     )
-    volumes = members.groupBy("community").agg(F.sum("degree")).toDF("option", "volume")
     is_own = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     # Scaled by the total weight, so that no rounding hides a gain or makes one up.
-    fit = F.col("pull").cast(_EXACT) * graph.total - F.col("degree").cast(_EXACT) * others
+    exact = _EXACT if graph.total >= _EXACT_FROM_TOTAL else "bigint"
+    fit = F.col("pull").cast(exact) * graph.total - F.col("degree").cast(exact) * others
     return (
-        graph.look_up(graph.look_up(pulls, volumes, "option"), members, "node")
-        .groupBy("node", "degree", "community")
+        pulls.join(members.drop("volume").hint(join_hint), "node")
+        .groupBy(*_MEMBER, "community")
         .agg(
             F.max_by("option", F.struct(fit, is_own, "option")).alias("best"),
             F.max(fit).alias("best_fit"),

@@ -3,15 +3,17 @@
 import collections
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from storylink.llm import language_model
 from storylink.llm.arrays import mix
 from storylink.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_levels, quantise
 from storylink.llm.language_model import train_language_model
 from tests.llm.corpus import documents, odd_documents, words_of
-from tests.support import rows, settings
+from tests.support import arrow_table, rows, settings
 
 END = " "
 
@@ -86,3 +88,16 @@ def test_a_model_of_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert rows(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
     assert rows(model.score(documents(spark, []))) == []
+
+
+def test_many_requests_to_a_filter_that_is_not_broadcast_share_one_probe(spark):
+    keys, counts = np.sort(mix(np.arange(50, dtype=np.uint64))), np.arange(1, 51, dtype=np.uint64)
+    cells = build_filter(keys, counts)
+    shard = (0, None, None, 0, cells.tobytes(), keys.tobytes(), counts.tobytes())
+    requests = [(0, block, keys[block % 50 :].tobytes()) for block in range(500)]
+    schema = "rack long, block long, keys binary, shard long, cells binary, words binary"
+    table = arrow_table(f"{schema}, word_counts binary", [shard, *requests])
+    with mock.patch.object(language_model, "probe_levels", wraps=probe_levels) as probing:
+        [answers] = language_model._answer(table.to_batches(), 1)
+    assert [len(call.args[1]) for call in probing.call_args_list] == [50]
+    assert answers["exact"].to_pylist() == [counts[block % 50 :].tobytes() for block in range(500)]

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from storylink.analytics.outlets import outlet_communities
-from storylink.operators import graph, neighbours, similarity
+from storylink.operators import communities, graph, neighbours, similarity
 from storylink.operators.communities import louvain
+from storylink.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from storylink.plans import networks
-from storylink.scratch import shared_folder
+from storylink.scratch import Workspace, shared_folder
 from storylink.sources.archive import NEWS_MENTIONS
 from storylink.sources.files import Folder
-from tests.support import frame, rows, sql_rows
+from tests.support import frame, plan_text, recorded_plans, rows, settings, sql_rows
 
 EDGES = "src bigint, dst bigint"
 
@@ -77,6 +78,14 @@ def test_page_rank_with_dead_ends_and_swings(spark, edges):
     assert dict(rows(scores)) == pytest.approx(solved_page_rank(nodes, edges), abs=1e-9)
 
 
+def test_page_rank_broadcasts_neither_moves_nor_scores(spark):
+    edges = frame(spark, f"{EDGES}, weight bigint", [(0, 1, 1), (1, 2, 2)])
+    with recorded_plans() as plans:
+        graph.page_rank(spark.range(3).toDF("node"), edges, tolerance=0.1)
+    steps = [plan for plan in plans if "before#" in plan]
+    assert steps and not any("BroadcastExchange" in plan for plan in steps)
+
+
 def test_outlet_influence(spark, odd_archive):
     reports = sql_rows(
         odd_archive,
@@ -112,6 +121,26 @@ def test_louvain_unites_a_network_however_small_its_share_of_the_weight(spark, h
     assert groups(rows(found)) == {frozenset([0, 1]), frozenset([2, 3, 4, 5])}
 
 
+@pytest.mark.parametrize("n_hubs", [0, 2, 4, 100])
+def test_a_sweep_finds_the_same_moves_and_stores_no_edge_with_its_hub(spark, n_hubs):
+    pairs = [(n % 4, n) for n in range(4, 40)] + [((n + 1) % 4, n) for n in range(4, 40)]
+    ties = pairs + [pair[::-1] for pair in pairs]
+    degrees = collections.Counter(node for node, _ in ties)
+    edges = frame(spark, f"{EDGES}, weight bigint", [(*tie, 1) for tie in ties])
+    room = {BROADCAST_BYTES_SETTING: str(n_hubs * 4_096), ROWS_PER_SALT_SETTING: "50"}
+    with settings(spark, room), Workspace(spark, "sweep") as work:
+        stored = communities._Graph.of(edges, work)
+        assert stored.edges.count() == len(ties) - (18 * n_hubs if n_hubs <= 4 else 0)
+        alone = stored.each_alone().selectExpr("*", "degree AS volume")
+        alone = work.hold_buckets(alone, ["node"], stored.n_buckets)
+        assert plan_text(communities._best_moves(stored, alone)).count("hashpartitioning(key") == 1
+        moves, _ = communities._sweep(stored, stored.each_alone(), 40, work)
+        assert rows(moves, "node", "best") == [
+            (node, max((-degrees[other], other) for own, other in ties if own == node)[1])
+            for node in range(40)
+        ]
+
+
 def test_outlet_communities_recover_regions_despite_a_story_that_all_report(spark):
     chance = random.Random(0)
     regions = [[f"{region}{n}.example" for n in range(25)] for region in "abcd"]

@@ -11,7 +11,7 @@ from storylink.models import forecasts, lifecycles, post_topics, text_linking
 from storylink.operators.matching import distinct_matches, match_normalized_urls
 from storylink.plans import models
 from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
-from tests.support import at, day, frame, rows, sql_rows
+from tests.support import at, day, frame, recorded_plans, rows, sql_rows
 
 LONG_EVENTS = """
     SELECT event_id, count(*) FILTER (date_sub('minute', event_ts, mention_ts) >= 1440) > 0
@@ -195,6 +195,20 @@ def test_text_linker_finds_an_event_that_leads_on_none_of_its_short_words(spark,
     assert rows(found, "post_id", "event_id") == [(-1, 0)]
 
 
+def test_text_linker_broadcasts_no_table_that_grows_with_the_archive(spark, tmp_path):
+    # The articles and posts are made up.
+    noon, urls = at("2015-08-01 12:00"), ["http://a.example/oil-rig", "http://a.example/oil-tax"]
+    events = [{"event_id": n, "event_date": noon.date(), "url": url} for n, url in enumerate(urls)]
+    events = frame(spark, NEWS_EVENTS, events)
+    posts = [(n, noon, [urls[n % 2]], ["oil rig", "oil tax"][n % 2]) for n in range(40)]
+    texts = text_linking.labelled_texts(frame(spark, SOCIAL_POSTS, posts), events)
+    with recorded_plans() as plans:
+        text_linking.train_text_linker(texts, events, str(tmp_path))
+        found = text_linking.link_by_text(texts, str(tmp_path))
+    assert rows(found, "post_id", "event_id") == [(n, n % 2) for n in range(40)]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_topics_recover_the_site_sections_that_the_model_never_sees(spark, data_dir):
     archive = Archive(spark, str(data_dir / "sf0.1"))
     sections = archive.events.select(
