@@ -63,6 +63,24 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def distinct_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit hashes, and in the shape of the given ones their places there.
+
+    Sorting values is much faster than sorting indices, so each index rides in its hash's low bits.
+    """
+    flat = hashes.ravel()
+    low = np.uint64((1 << len(flat).bit_length()) - 1)
+    order = (np.sort(flat & ~low | np.arange(len(flat), dtype=np.uint64)) & low).view(np.int64)
+    ordered = flat[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = flat[order]
+    firsts = run_starts(ordered)
+    places = np.empty(len(flat), np.int64)
+    places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(flat)))
+    return ordered[firsts], places.reshape(hashes.shape)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -10,6 +10,7 @@ Beside its filter a shard keeps the exact counts of single words. They serve onl
 baseline that each score is reported with.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from storylink.llm.arrays import (
     blocks,
     bounds_of,
     chain,
+    distinct_places,
     expand,
     groups,
     run_starts,
@@ -48,6 +50,8 @@ _SCORING_BLOCK_BYTES = 1 << 20
 _RACK_BYTES = 16 << 20
 _RACKS_PER_CORE = 8
 _ANSWERING_BLOCK_BYTES = 4 << 20
+# Requests are larger than their texts. Blocks ask in turns, which divides the disk needed at once.
+_ASKING_TURNS = 2
 # Set in the level of an answer that comes with an exact count.
 _IS_WORD = np.uint8(128)
 # The token that ends a text. As a history it also stands for the start of one.
@@ -101,7 +105,7 @@ class LanguageModel:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, _SCORING_BLOCK_BYTES):
                 grams = _Grams(block["text"], settings.order)
-                keys, places = np.unique(grams.keys, return_inverse=True)
+                keys, places = distinct_places(grams.keys)
                 levels, exact = _look_up(keys, scale(keys, settings.n_shards), *counts.value)
                 yield grams.score(block["doc_id"], levels[places], exact[places[0]], settings)
 
@@ -143,7 +147,7 @@ class LanguageModel:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
                 grams = _Grams(row["texts"].values, settings.order)
-                places = np.unique(grams.keys, return_inverse=True)[1]
+                places = distinct_places(grams.keys)[1]
                 marked = to_bytes(row["answers"].values.field("levels"))[0]
                 word_counts = to_bytes(row["answers"].values.field("exact"))[0].view(np.uint64)
                 levels, exact = marked & ~_IS_WORD, np.zeros(len(marked), np.uint64)
@@ -154,19 +158,25 @@ class LanguageModel:
         packed = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
         racked = self.shards.withColumn("rack", F.floor(F.col("shard") / per_rack))
         answer = F.struct("rack", "levels", "exact")
-        answers = (
-            packed.mapInArrow(ask, "rack bigint, block bigint, keys binary")
-            .unionByName(racked, allowMissingColumns=True)
-            .repartitionById(math.ceil(settings.n_shards / per_rack), F.col("rack").cast("int"))
-            .sortWithinPartitions("rack", F.asc_nulls_last("shard"))
-            .mapInArrow(lambda batches: _answer(batches, settings.n_shards), _ANSWERS)
-            .repartition("block")
-            .groupBy("block")
-            .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
-        )
-        # Storing the answers frees the disk of the requests before the texts are shuffled.
-        answers = materialize(answers, "answers").hint("merge")
-        return packed.join(answers, "block").mapInArrow(score, _SCORES)
+        turn = F.pmod(F.xxhash64("block"), F.lit(_ASKING_TURNS))
+
+        def answers_of(number: int) -> DataFrame:
+            answers = (
+                packed.where(turn == number)
+                .mapInArrow(ask, "rack bigint, block bigint, keys binary")
+                .unionByName(racked, allowMissingColumns=True)
+                .repartitionById(math.ceil(settings.n_shards / per_rack), F.col("rack").cast("int"))
+                .sortWithinPartitions("rack", F.asc_nulls_last("shard"))
+                .mapInArrow(lambda batches: _answer(batches, settings.n_shards), _ANSWERS)
+                .repartition("block")
+                .groupBy("block")
+                .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+            )
+            # Storing the answers frees the disk of the requests before anything else is shuffled.
+            return materialize(answers, "answers")
+
+        answered = functools.reduce(DataFrame.union, map(answers_of, range(_ASKING_TURNS)))
+        return packed.join(answered.hint("merge"), "block").mapInArrow(score, _SCORES)
 
 
 def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
@@ -280,7 +290,7 @@ class _Tally:
             self.totals()
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, places = np.unique(np.concatenate(self._keys), return_inverse=True)
+        keys, places = distinct_places(np.concatenate(self._keys))
         counts = np.bincount(places, np.concatenate(self._counts)).astype(np.uint64)
         self._keys, self._counts, self._n_waiting = [keys], [counts], 0
         return keys, counts

@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 
 from storylink.llm import language_model
-from storylink.llm.arrays import mix
+from storylink.llm.arrays import distinct_places, mix
 from storylink.llm.count_filter import COUNT_OF_LEVEL, build_filter, probe_levels, quantise
 from storylink.llm.language_model import train_language_model
 from tests.llm.corpus import documents, odd_documents, words_of
-from tests.support import arrow_table, rows, settings
+from tests.support import arrow_table, recorded_plans, rows, settings
 
 END = " "
 
@@ -101,3 +101,22 @@ def test_many_requests_to_a_filter_that_is_not_broadcast_share_one_probe(spark):
         [answers] = language_model._answer(table.to_batches(), 1)
     assert [len(call.args[1]) for call in probing.call_args_list] == [50]
     assert answers["exact"].to_pylist() == [counts[block % 50 :].tobytes() for block in range(500)]
+
+
+def test_blocks_ask_in_turns_and_each_is_answered_once(spark):
+    docs = documents(spark, sentences(0, 40))
+    model = train_language_model(docs)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        with recorded_plans() as plans:
+            scored = model.score(docs, max_broadcast_bytes=0)
+    assert sum("collect_list" in plan for plan in plans) == 2
+    assert rows(scored) == rows(model.score(docs))
+
+
+@pytest.mark.parametrize("n_columns", [0, 1, 512])
+def test_hashes_are_placed_exactly_even_if_only_their_low_bits_differ(n_columns):
+    small = np.random.default_rng(0).integers(0, 300, (2, n_columns), np.uint64)
+    for hashes in (small, mix(small)):
+        distinct, places = distinct_places(hashes)
+        assert np.array_equal(distinct, np.unique(hashes))
+        assert np.array_equal(distinct[places], hashes)
