@@ -120,11 +120,12 @@ def _topic_shares(documents: DataFrame, n_topics: int) -> DataFrame:
     # The model's weights include the prior. Without it, they say how the words themselves divide.
     n_words = F.col("n_words")
     share = (F.col("weight") * (n_words + n_topics * _TOPIC_PRIOR) - _TOPIC_PRIOR) / n_words
+    # A plain explode makes Spark filter out empty lists first, and infer the topics again for that.
     return (
         learner.fit(documents)
         .transform(documents)
         .withColumn("weights", vector_to_array("topicDistribution"))
-        .select("*", F.posexplode("weights").alias("topic_no", "weight"))
+        .select("*", F.posexplode_outer("weights").alias("topic_no", "weight"))
         .where((share >= MIN_TOPIC_SHARE) | (F.col("weight") == F.array_max("weights")))
         .select("event_id", "topic_no", share.alias("share"))
     )

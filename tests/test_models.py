@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from storylink.functions.times import HOUR, shift_time
@@ -11,7 +12,7 @@ from storylink.models import forecasts, lifecycles, post_topics, text_linking
 from storylink.operators.matching import distinct_matches, match_normalized_urls
 from storylink.plans import models
 from storylink.sources.archive import NEWS_EVENTS, NEWS_MENTIONS, SOCIAL_POSTS, Archive
-from tests.support import at, day, frame, recorded_plans, rows, sql_rows
+from tests.support import at, day, frame, plan_text, recorded_plans, rows, sql_rows
 
 LONG_EVENTS = """
     SELECT event_id, count(*) FILTER (date_sub('minute', event_ts, mention_ts) >= 1440) > 0
@@ -260,3 +261,11 @@ def test_the_commonest_words_still_name_their_topics(spark):
     found = post_topics.event_topics(posts, frame(spark, NEWS_EVENTS, events), 2)
     main = rows(found.where(F.col("share") > 0.5), "event_id", "top_words")
     assert [words.split()[0] for _, words in main] == ["goal", "vote"] * 60
+
+
+def test_the_topics_of_a_document_are_inferred_once(spark):
+    counts = array_to_vector(F.array(F.col("id") % 2, 1 - F.col("id") % 2))
+    documents = spark.range(0, 4, 1, 1).select("id", counts, F.lit(1.0))
+    shares = post_topics._topic_shares(documents.toDF("event_id", "features", "n_words"), 2)
+    assert plan_text(shares).count("UDF(UDF(") == 1
+    assert set(rows(shares, "event_id")) == {(n,) for n in range(4)}
