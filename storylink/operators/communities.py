@@ -200,7 +200,9 @@ def _best_moves(graph: _Graph, members: DataFrame) -> DataFrame:
     """How well each node fits its community, and which neighbouring one it would fit ``best``."""
     label = ["node", F.col("community").alias("option"), "volume"]
     hubs, rest = members.where("is_hub"), members.where(~F.col("is_hub"))
-    sent = graph.edges.join(members.select(label).hint("shuffle_hash"), "node")
+    # A loop moves with its node, so it pulls towards no community.
+    between_nodes = graph.edges.where(F.col("node") != F.col("other"))
+    sent = between_nodes.join(members.select(label).hint("shuffle_hash"), "node")
     sent = sent.withColumn("node", F.col("other"))
     hub_moves = _choose(graph, [sent.where("to_hub")], hubs, "broadcast")
     if graph.n_hubs == graph.n_nodes:

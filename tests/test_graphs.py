@@ -141,6 +141,16 @@ def test_a_sweep_finds_the_same_moves_and_stores_no_edge_with_its_hub(spark, n_h
         ]
 
 
+@pytest.mark.parametrize("n_hubs", [1, 2])
+def test_a_loop_does_not_hold_a_node_in_its_community(spark, n_hubs):
+    ties = [(0, 0, 10), (1, 1, 10), (0, 1, 1), (1, 0, 1), (2, 2, 10_000)]
+    room = {BROADCAST_BYTES_SETTING: str(n_hubs * 4_096)}
+    with settings(spark, room), Workspace(spark, "sweep") as work:
+        stored = communities._Graph.of(frame(spark, f"{EDGES}, weight bigint", ties), work)
+        moves, _ = communities._sweep(stored, stored.each_alone(), 3, work)
+        assert rows(moves, "node", "best") == [(0, 1), (1, 0), (2, 2)]
+
+
 def test_outlet_communities_recover_regions_despite_a_story_that_all_report(spark):
     chance = random.Random(0)
     regions = [[f"{region}{n}.example" for n in range(25)] for region in "abcd"]
