@@ -210,6 +210,17 @@ def test_text_linker_broadcasts_no_table_that_grows_with_the_archive(spark, tmp_
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
 
 
+def test_texts_are_labelled_without_broadcasting_the_link_index(spark):
+    # The article and posts are made up.
+    noon, url = at("2015-08-01 12:00"), "http://a.example/oil-rig"
+    events = frame(spark, NEWS_EVENTS, [{"event_id": 7, "event_date": noon.date(), "url": url}])
+    posts = frame(spark, SOCIAL_POSTS, [(1, noon, [url], "Oil rig"), (2, noon, [], "Tax")] * 2)
+    with recorded_plans() as plans:
+        texts = text_linking.labelled_texts(posts, events)
+    assert rows(texts, "words", "event_id") == [(("oil", "rig"), 7), (("tax",), None)]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_topics_recover_the_site_sections_that_the_model_never_sees(spark, data_dir):
     archive = Archive(spark, str(data_dir / "sf0.1"))
     sections = archive.events.select(
