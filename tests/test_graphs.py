@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from storylink.analytics.outlets import outlet_communities
+from storylink.analytics.outlets import _co_reporting, outlet_communities
 from storylink.operators import communities, graph, neighbours, similarity
 from storylink.operators.communities import louvain
 from storylink.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
@@ -106,6 +106,24 @@ def test_outlet_influence(spark, odd_archive):
     ]
 
 
+def test_outlet_influence_broadcasts_nothing(spark, odd_archive):
+    with recorded_plans() as plans:
+        ranks = networks.outlet_influence_rank(spark, odd_archive)
+    assert plans and not any("BroadcastExchange" in plan for plan in [*plans, plan_text(ranks)])
+
+
+def test_outlet_profile_joins_reports_to_their_events_by_a_shuffle(spark, odd_archive):
+    plan = plan_text(networks.outlet_profile(spark, odd_archive))
+    assert "Join [event_id" in plan and "BroadcastHashJoin [event_id" not in plan
+
+
+def test_shared_events_are_found_without_a_broadcast(spark):
+    coverage = frame(spark, "event_id bigint, node bigint", [(1, 10), (1, 11), (2, 10)])
+    edges = _co_reporting(coverage)
+    assert "BroadcastExchange" not in plan_text(edges)
+    assert edges.count() == 4
+
+
 def test_louvain_separates_a_ring_of_cliques(spark, as_if_large):
     cliques = [range(start, start + 6) for start in range(0, 36, 6)]
     edges = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
