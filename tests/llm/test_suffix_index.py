@@ -80,8 +80,10 @@ def test_levels_merge_like_a_binary_counter_and_survive_crashes(spark, tmp_path)
         n_levels.append(len(index.level_sizes))
     assert n_levels == [1, 1, 2, 1]
     assert found(index.without_repeats()) == brute_force(records, 40)
-    [scan] = [plan for plan in plans if "Bucketed: true" in plan]
+    [scan, comparison] = [plan for plan in plans if "Bucketed: true" in plan]
     assert "SortMergeJoin [head" in scan and "hashpartitioning(head" not in scan
+    assert "ShuffledHashJoin [batch" in comparison
+    assert comparison.count("hashpartitioning(batch") == 1
     assert len(index.unused_paths()) == 9 and not spark.catalog.listTables()
     with pytest.raises(ValueError):
         SuffixIndex(spark, str(tmp_path), 50, 16)
