@@ -148,25 +148,29 @@ def _without_copies(labelled: DataFrame, work: Workspace) -> tuple[DataFrame, in
     """A text per label and group of near copies, then how many they are, and how many are toxic.
 
     Each has a hash as its ``draw``. Copies whose labels differ are not merged, as the few words
-    between them are the most telling of all.
+    between them are the most telling of all. The Jaccard join merges exact copies itself, so they
+    are not shuffled for that here: the rows that stay are chosen by number, without their texts.
     """
-    distinct = work.hold(
-        labelled.groupBy(sha256(F.col("text")).alias("digest"), "toxic")
-        .agg(F.first("text").alias("text"))
-        .select(F.xxhash64("digest", "toxic").alias("draw"), "text", "toxic")
+    draw = F.xxhash64(sha256(F.col("text")), "toxic").alias("draw")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = work.hold(labelled.select(draw, "text", "toxic", row_no))
+    groups = (
+        near_duplicate_groups(rows.withColumnRenamed("draw", "doc_id"))
+        .groupBy(F.col("doc_id").alias("draw"))
+        .agg(F.first("component_id").alias("component_id"))
     )
-    groups = near_duplicate_groups(distinct.withColumnRenamed("draw", "doc_id"))
     chosen, totals = work.hold_measured(
-        groups.withColumnRenamed("doc_id", "draw")
-        .join(distinct.select("draw", "toxic"), "draw")
+        rows.groupBy("draw")
+        .agg(F.first("toxic").alias("toxic"), F.min("row_no").alias("row_no"))
+        .join(groups, "draw")
         .groupBy("component_id", "toxic")
-        .agg(F.min("draw").alias("draw")),
+        .agg(F.min_by("row_no", "draw").alias("row_no")),
         n_texts=F.count("*"),
         n_toxic=F.count_if("toxic"),
     )
-    draws, n_texts, key = chosen.select("draw"), totals["n_texts"], ["draw"]
-    kept = sized_join(distinct, draws, 32 * n_texts, key, "left_semi", HotKeys(key, {}))
-    return kept, n_texts, totals["n_toxic"]
+    numbers, n_texts, key = chosen.select("row_no"), totals["n_texts"], ["row_no"]
+    kept = sized_join(rows, numbers, 32 * n_texts, key, "left_semi", HotKeys(key, {}))
+    return kept.drop("row_no"), n_texts, totals["n_toxic"]
 
 
 def _find_cues(

@@ -5,11 +5,20 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storylink.llm import plans
-from storylink.llm.toxicity import THRESHOLD, drop_toxic, swap_identities, train_toxicity_model
+from storylink.llm.columns import sha256
+from storylink.llm.toxicity import (
+    THRESHOLD,
+    _without_copies,
+    drop_toxic,
+    swap_identities,
+    train_toxicity_model,
+)
+from storylink.scratch import Workspace
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import frame, rows
+from tests.support import frame, recorded_plans, rows
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -89,6 +98,22 @@ def test_near_copies_with_different_labels_both_count(spark):
     assert max(scores(spark, model, *clean)) < THRESHOLD < min(scores(spark, model, "idiot"))
 
 
+def test_one_shuffle_of_the_texts_leaves_the_lowest_draw_per_group_and_label(spark):
+    text, other = prose("copied", 100), prose("other", 100)
+    alike = [(text, True), (f"{text} again", True)]
+    apart = [(text, False), (other, False), ("", False), ("", True), (" ", True), (None, True)]
+    records = [(doc_id, *row) for row in alike + apart for doc_id in (1, 1, 2, None)]
+    labelled = frame(spark, "doc_id bigint, text string, toxic boolean", records)
+    drawn = rows(labelled, "text", "toxic", F.xxhash64(sha256(F.col("text")), "toxic"))
+    draws = {row[:2]: row[2] for row in drawn}
+    with Workspace(spark, "copies") as work, recorded_plans() as written:
+        kept, n_texts, n_toxic = _without_copies(labelled, work)
+        found = rows(kept, "text", "toxic", "draw")
+    assert set(found) == {(*row, draws[row]) for row in [min(alike, key=draws.get), *apart]}
+    assert (len(found), n_texts, n_toxic) == (7, 7, 4)
+    assert sum("partial_first(text" in plan for plan in written) == 1
+
+
 def test_a_swap_is_consistent_and_touches_only_whole_terms():
     swapped = swap_identities("Men, women and men's menus", [("men", "women")], seed=3)
     assert swapped == "women, men and women's menus"
