outlet_overlap: pair outlets from per-event lists of numbers

Symptom: The report wrote and read 196 MB of shuffle for 0.03 GB of mentions.
Evidence: Reports were shuffled three times, to drop copies, count and list them (55 MB), pairs carried both outlet names through two shuffles (85 MB), and overlaps were shuffled in both directions (27 MB).
Fix: Number the outlets in name order, gather them once per event (hot events in parts), look each overlap up in one direction, and give only the result its names back.
Effect: at 1 GB of input CPU 449 -> 446 s, shuffle 1.15 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1597 -> 1032 s, shuffle 5.00 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.59 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 471 -> 369 s, shuffle 0.86 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,10 +7,11 @@ without giving up a single result.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylink.operators.ranking import top_k
+from storylink.operators.ranking import number_sorted, top_k
 from storylink.operators.similarity import jaccard
-from storylink.operators.skew import skew_join
-from storylink.scratch import materialize
+from storylink.operators.skew import HotKeys, find_hot_keys, skew_join
+from storylink.scratch import Workspace, materialize
+from storylink.session import shuffle_partitions
 
 # An item with more owners than this is popular, and its owners are never paired directly.
 POPULAR_ABOVE = 64
@@ -24,24 +25,66 @@ def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE)
     popular items, owners that hold the same ones form a *kind*, and overlaps are counted between
     kinds. Among partners that share equally many popular items with an owner and nothing else,
     the smallest sets are the most similar, so only the first few of those need to be scored.
+
+    Pairs far outnumber owners, so owners go by numbers, and only the result gets their names back.
+    """
+    members = members.dropna().withColumnRenamed("owner", "name")
+    names = _numbered_names(members)
+    hot_names = HotKeys.from_counts(names, ["name"], "count")
+    names = names.select("name", "owner")
+    numbered = skew_join(members, names, ["name"], hot=hot_names)
+    lists = _owner_lists(numbered, find_hot_keys(members, ["item"]), popular_above)
+    return (
+        _nearest_owners(lists, k)
+        .join(names, "owner")
+        .join(names.toDF("partner_name", "partner"), "partner")
+        .select("name", "partner_name", "n_shared", "jaccard", "rank_no")
+        .withColumnsRenamed({"name": "owner", "partner_name": "partner"})
+    )
+
+
+def _numbered_names(members: DataFrame) -> DataFrame:
+    """Each ``name`` with its ``count`` of rows and an ``owner`` number that sorts as it does."""
+    with Workspace(members.sparkSession, "set-names") as work:
+        names = number_sorted(work.hold(members.groupBy("name").count()), ["name"], "owner", work)
+        return materialize(names.withColumn("owner", F.col("owner").cast("int")), "set-names")
+
+
+def _owner_lists(members: DataFrame, hot_items: HotKeys, popular_above: int) -> DataFrame:
+    """Each ``item`` with its distinct ``owners``, and whether it ``is_popular``.
+
+    The owners of a hot item are dealt over several rows, so that no task gathers them all. Such an
+    item counts as popular, which leaves every ordinary item with a single row.
     """
-    members = materialize(members.dropna().distinct(), "set-members")
-    popular_items = members.groupBy("item").count().where(F.col("count") > popular_above)
-    popular_items = popular_items.withColumn("item_no", F.monotonically_increasing_id())
-    marked = skew_join(members, materialize(popular_items, "popular-items"), ["item"], "left")
-    is_popular = F.col("count").isNotNull()
+    n_parts = hot_items.salt_count() if hot_items.salts else F.lit(1)
+    lists = members.groupBy("item", F.pmod("owner", n_parts)).agg(
+        F.collect_set("owner").alias("owners")
+    )
+    is_popular = (n_parts > 1) | (F.size("owners") > popular_above)
+    return materialize(lists.select("item", "owners", is_popular.alias("is_popular")), "set-items")
+
+
+def _nearest_owners(lists: DataFrame, k: int) -> DataFrame:
+    """The result of ``nearest_sets``, with numbers for ``owner`` and ``partner``."""
+    is_popular, owner = F.col("is_popular"), F.explode("owners").alias("owner")
     # A kind is named by a 64-bit hash of its popular items; it is null for an owner without any.
     kind = F.bit_xor(F.when(is_popular, F.xxhash64("item")))
+    marked = lists.select("item", is_popular, owner)
     owners = marked.groupBy("owner").agg(F.count("*").alias("size"), kind.alias("kind"))
     owners = materialize(owners, "set-owners")
     partners = owners.toDF("partner", "partner_size", "partner_kind")
-    kind_overlaps = _kind_overlaps(skew_join(marked.where(is_popular), owners, ["owner"]))
+
+    popular, item_no = lists.where(is_popular), F.monotonically_increasing_id().alias("item_no")
+    numbers = materialize(popular.select("item").distinct().select("*", item_no), "popular-items")
+    held = popular.join(numbers, "item").select("item_no", owner)
+    hot_owners = HotKeys.from_counts(owners, ["owner"], "size")
+    kind_overlaps = _kind_overlaps(skew_join(held, owners, ["owner"], hot=hot_owners))
 
     offered = owners.join(_best_offers(kind_overlaps, partners, k), "kind").select(
         F.least("owner", "partner").alias("owner"), F.greatest("owner", "partner").alias("partner")
     )
     pairs = (
-        _ordinary_pairs(marked.where(~is_popular))
+        _ordinary_pairs(lists.where(~is_popular))
         .unionByName(offered, allowMissingColumns=True)
         .where(F.col("owner") < F.col("partner"))
         .groupBy("owner", "partner")
@@ -51,10 +94,14 @@ def nearest_sets(members: DataFrame, k: int, popular_above: int = POPULAR_ABOVE)
         F.struct("owner", "partner"),
         F.struct(F.col("partner").alias("owner"), F.col("owner").alias("partner")),
     )
+    kinds = [F.col("kind"), F.col("partner_kind")]
+    both_have_kinds = kinds[0].isNotNull() & kinds[1].isNotNull()
+    same_kinds = (F.least(*kinds) == F.col("low")) & (F.greatest(*kinds) == F.col("high"))
     scored = (
         pairs.join(owners, "owner")
         .join(partners, "partner")
-        .join(kind_overlaps, ["kind", "partner_kind"], "left")
+        # Stored overlaps look small, but grow with the square of the kinds: never broadcast them.
+        .join(kind_overlaps.hint("merge"), both_have_kinds & same_kinds, "left")
         .withColumn("n_shared", F.col("n_ordinary") + F.zeroifnull("n_popular"))
         .select(F.inline(both_ways), "n_shared", jaccard())
     )
@@ -68,19 +115,25 @@ def _best_offers(kind_overlaps: DataFrame, partners: DataFrame, k: int) -> DataF
     """
     smallest_first = ["partner_size", "partner"]
     stand_ins = top_k(partners, ["partner_kind"], smallest_first, k + 1)
-    reachable = kind_overlaps.join(stand_ins, "partner_kind")
+    mirrored = kind_overlaps.where(F.col("low") != F.col("high")).select("high", "low", "n_popular")
+    both_ways = kind_overlaps.union(mirrored).toDF("kind", "partner_kind", "n_popular")
+    reachable = both_ways.join(stand_ins, "partner_kind")
     return top_k(reachable, ["kind", "n_popular"], smallest_first, k + 1)
 
 
-def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    """A row per item and two of its owners, for items whose owners are known to be few."""
-    lists = members.groupBy("item").agg(F.collect_list("owner").alias("owners"))
-    paired = lists.withColumn("owner", F.explode("owners"))
+def _ordinary_pairs(lists: DataFrame) -> DataFrame:
+    """A row per item and two of its owners, for items whose owners are known to be few.
+
+    Lists are far smaller than their pairs, so their files are no measure of what fits a task.
+    """
+    shared = lists.where(F.size("owners") > 1)
+    dealt = shared.repartition(shuffle_partitions(lists.sparkSession), "item")
+    paired = dealt.withColumn("owner", F.explode("owners"))
     return paired.select("item", "owner", F.explode("owners").alias("partner"))
 
 
 def _kind_overlaps(kind_items: DataFrame) -> DataFrame:
-    """How many items each two kinds share; ``item_no`` numbers the items with few gaps.
+    """How many items the kinds ``low`` and ``high`` share; ``item_no`` numbers them with few gaps.
 
     A kind's items are bitmaps, so one comparison counts a block of 64 items. The kinds of a block
     are compared in tiles of bounded size, each two in one order only.
@@ -99,7 +152,7 @@ def _kind_overlaps(kind_items: DataFrame) -> DataFrame:
     columns = tiles.toDF("block", "column", "partners", "row")
     kind, partner = F.col("kind"), F.col("partner.kind")
     shared = F.bit_count(F.col("bits").bitwiseAND(F.col("partner.bits")))
-    overlaps = materialize(
+    return materialize(
         rows.join(columns.hint("merge"), ["block", "row", "column"])
         .where(F.col("row") <= F.col("column"))
         .select(F.inline("kinds"), "partners", (F.col("row") < F.col("column")).alias("apart"))
@@ -109,5 +162,3 @@ def _kind_overlaps(kind_items: DataFrame) -> DataFrame:
         .agg(F.sum(shared).alias("n_popular")),
         "kind-overlaps",
     )
-    mirrored = overlaps.where(F.col("low") != F.col("high")).select("high", "low", "n_popular")
-    return overlaps.union(mirrored).toDF("kind", "partner_kind", "n_popular")

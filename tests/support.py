@@ -88,6 +88,18 @@ def plan_text(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_schemas(result) -> list[str]:
+    """The names and types of the columns in each shuffle of a plan that has not run yet."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.schema().catalogString()
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def recorded_plans():
     """Collect the physical plan of everything that is written as Parquet within the block."""

@@ -8,15 +8,23 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from storylink.analytics.outlets import _co_reporting, outlet_communities
+from storylink.analytics.outlets import _co_reporting, outlet_communities, outlet_overlap
 from storylink.operators import communities, graph, neighbours, similarity
 from storylink.operators.communities import louvain
-from storylink.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
+from storylink.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING, find_hot_keys
 from storylink.plans import networks
 from storylink.scratch import Workspace, shared_folder
 from storylink.sources.archive import NEWS_MENTIONS
 from storylink.sources.files import Folder
-from tests.support import frame, plan_text, recorded_plans, rows, settings, sql_rows
+from tests.support import (
+    frame,
+    plan_text,
+    recorded_plans,
+    rows,
+    settings,
+    shuffled_schemas,
+    sql_rows,
+)
 
 EDGES = "src bigint, dst bigint"
 
@@ -259,3 +267,27 @@ def test_nearest_sets_are_exact_wherever_popular_starts(spark, sets, monkeypatch
         expected += [(owner, place, *row[:2]) for place, row in enumerate(best, 1)]
     found = neighbours.nearest_sets(members(spark, sets), 3, popular_above)
     assert rows(found, "owner", "rank_no", "partner", "n_shared") == expected
+
+
+def test_outlets_are_paired_without_their_names_and_still_tie_by_them(spark, as_if_large):
+    # Event 0 is hot. Two outlets lack it, and so have no popular event at all.
+    reported = {name: {0} for name in ["", " ", "B", "a", "\uffff", "\U0001f600"]}
+    reported |= {"both": {0, 1, 2}, "local": {1, 2}, "alone": {3}}
+    records = [(name, event_id) for name, ids in reported.items() for event_id in ids]
+    records = [*records, *records, (None, 1), ("a", None), ("silent", None)]
+    found = outlet_overlap(frame(spark, "source_name string, event_id bigint", records))
+    of_pairs = [schema for schema in shuffled_schemas(found) if "n_ordinary" in schema]
+    expected = []
+    for name, ids in sorted(reported.items()):
+        scored = [(other, *overlap(ids, reported[other])) for other in reported if other != name]
+        best = sorted((row for row in scored if row[1]), key=lambda row: (-row[2], row[0]))[:5]
+        expected += [(name, place, *row[:2]) for place, row in enumerate(best, 1)]
+    assert rows(found.drop("jaccard")) == expected
+    assert of_pairs and not any("string" in schema for schema in of_pairs)
+
+
+def test_the_owners_of_a_hot_item_are_never_gathered_in_one_list(spark, as_if_large):
+    held = frame(spark, "owner int, item bigint", [(owner, 7) for owner in range(40)])
+    lists = neighbours._owner_lists(held, find_hot_keys(held, ["item"]), popular_above=64)
+    parts = [owners for (owners,) in rows(lists.where("is_popular"), "owners")]
+    assert sorted(itertools.chain(*parts)) == list(range(40)) and max(map(len, parts)) == 5
