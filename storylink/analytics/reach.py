@@ -210,10 +210,13 @@ def coordinated_sharing(
 
 def account_sourcing(posts: DataFrame, events: DataFrame) -> DataFrame:
     """Per account, how many of its posts have a link and how many of those lead to an event."""
-    signed = posts.dropna(subset=["user_id"])
-    counts = distinct_matches(signed, events, ["user_id"], how="left").groupBy("user_id").agg(
+    # Noted ahead of the match, so that no URL has to be shuffled beyond the join.
+    has_link = F.col("link").isNotNull() & F.col("post_date").isNotNull()
+    signed = post_links(posts.dropna(subset=["user_id"])).withColumn("has_link", has_link)
+    traced = distinct_matches(signed, events, ["user_id", "has_link"], how="left")
+    counts = traced.groupBy("user_id").agg(
         F.count("*").alias("n_posts"),
-        F.count_if(F.col("link").isNotNull() & F.col("post_date").isNotNull()).alias("n_linked"),
+        F.count_if("has_link").alias("n_linked"),
         F.count_if(F.col("event_id").isNotNull()).alias("n_matched"),
         F.count_distinct("event_id").alias("n_events"),
     )
