@@ -154,16 +154,14 @@ def _without_copies(labelled: DataFrame, work: Workspace) -> tuple[DataFrame, in
     draw = F.xxhash64(sha256(F.col("text")), "toxic").alias("draw")
     row_no = F.monotonically_increasing_id().alias("row_no")
     rows = work.hold(labelled.select(draw, "text", "toxic", row_no))
-    groups = (
-        near_duplicate_groups(rows.withColumnRenamed("draw", "doc_id"))
-        .groupBy(F.col("doc_id").alias("draw"))
-        .agg(F.first("component_id").alias("component_id"))
-    )
+    groups = near_duplicate_groups(rows.withColumnRenamed("row_no", "doc_id"))
+    # The join links no texts without words, so their exact copies are told by their draw.
+    has_words = F.col("n_shingles") > 0
+    group = F.when(has_words, F.col("component_id")).otherwise(F.col("draw"))
     chosen, totals = work.hold_measured(
-        rows.groupBy("draw")
-        .agg(F.first("toxic").alias("toxic"), F.min("row_no").alias("row_no"))
-        .join(groups, "draw")
-        .groupBy("component_id", "toxic")
+        groups.withColumnRenamed("doc_id", "row_no")
+        .join(rows.drop("text"), "row_no")
+        .groupBy(has_words, group, "toxic")
         .agg(F.min_by("row_no", "draw").alias("row_no")),
         n_texts=F.count("*"),
         n_toxic=F.count_if("toxic"),
